@@ -36,9 +36,12 @@ def postal_region(postcode: Column) -> Column:
     return F.left(postcode, F.lit(1))
 
 
-def clean_street(street: Column) -> Column:
-    """The street without a trailing number: `Am Markt 5` gives `Am Markt`, and `Ringweg 12a` stays."""
-    return F.regexp_replace(street, _TRAILING_NUMBER, "")
+def clean_street(street: Column, first_token: bool = False) -> Column:
+    """The street without a trailing number: `Am Markt 5` gives `Am Markt`, and `Ringweg 12a` stays.
+
+    `first_token` keeps only the first word, to match streets in tables that were cut that way.
+    """
+    return F.substring_index(street, " ", 1) if first_token else F.regexp_replace(street, _TRAILING_NUMBER, "")
 
 
 def fill_house_number(house_number: Column, street: Column) -> Column:

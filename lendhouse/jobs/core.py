@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lendhouse import schemas
 from lendhouse.operators import cleansing, core, messages
-from lendhouse.runtime import cached
 from lendhouse.sources.batches import INITIAL_LOAD, BatchTable
 from lendhouse.sources.warehouse import Warehouse
 
@@ -35,28 +34,27 @@ def backfill_customers(warehouse: Warehouse, existing: DataFrame) -> None:
         customers.write(cleansing.clean_customers(existing), INITIAL_LOAD)
 
 
-def append_customers(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Add the batch's registrations to the customer table."""
-    BatchTable(warehouse, schemas.CUSTOMERS).write(cleansing.registrations_of(batch), batch_id)
+def append_customers(warehouse: Warehouse, registrations: DataFrame, batch_id: int) -> None:
+    """Add cleaned registrations to the customer table."""
+    BatchTable(warehouse, schemas.CUSTOMERS).write(registrations, batch_id)
 
 
-def append_fee_payments(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def append_fee_payments(warehouse: Warehouse, registrations: DataFrame, batch_id: int) -> None:
     """Open a blank fee payment per registration. The tiers that will price it start as an empty table."""
     warehouse.ensure(schemas.MEMBERSHIP_TIERS)
-    BatchTable(warehouse, schemas.FEE_PAYMENTS).write(cleansing.registrations_of(batch), batch_id)
+    BatchTable(warehouse, schemas.FEE_PAYMENTS).write(registrations.select("customer_id"), batch_id)
 
 
-def append_ratings(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Add the batch's ratings, also those of a customer who has rated the book before."""
-    BatchTable(warehouse, schemas.RATINGS).write(cleansing.ratings_of(batch), batch_id)
+def append_ratings(warehouse: Warehouse, ratings: DataFrame, batch_id: int) -> None:
+    """Add typed ratings, also those of a customer who has rated the book before."""
+    BatchTable(warehouse, schemas.RATINGS).write(ratings, batch_id)
 
 
-def append_loan_events(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Add the batch's transactions as loan events, continuing the numbering of the stored ones."""
+def append_loan_events(warehouse: Warehouse, transactions: DataFrame, batch_id: int) -> None:
+    """Add typed transactions as loan events, continuing the numbering of the stored ones."""
     events = BatchTable(warehouse, schemas.LOAN_EVENTS)
     last_id = events.highest(F.col("event_id"), before=batch_id)
-    with cached(cleansing.transactions_of(batch).select(*schemas.LOAN_TRANSACTIONS.schema.names)) as transactions:
-        events.write(core.loan_events(transactions, 0 if last_id is None else last_id + 1), batch_id)
+    events.write(core.loan_events(transactions, 0 if last_id is None else last_id + 1), batch_id)
 
 
 def quarantine(

@@ -43,7 +43,9 @@ class RunningLedger:
         self._journal().merge_new(topic_messages, self.apply_messages)
 
     def apply_messages(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(cleansing.transactions_of(batch), batch_id)
+        """Book the transactions among a batch of raw messages."""
+        with cached(cleansing.desk_events_of(batch)) as transactions:
+            self.apply(transactions, batch_id)
 
     def apply(self, transactions: DataFrame, batch_id: int) -> None:
         """Insert the batch's loans, close those it returns, and record the returns that cannot be booked."""
@@ -51,7 +53,7 @@ class RunningLedger:
         inserted_id = F.when(F.col("change_kind") == INSERTED, F.col("loan_id"))
         last_id = self.loans.versions.highest(inserted_id, before=batch_id) or 0
         with cached(ledger.book(transactions, carried)) as booked:
-            is_new_loan = F.col("is_new") & (F.col("outcome") == ledger.OPENED)
+            is_new_loan = F.col("is_new") & F.col("is_loan")
             new_loans = number_rows(booked.where(is_new_loan).drop("loan_id"), ["seq"], "loan_id", last_id + 1)
             entries = new_loans.unionByName(booked.where(~is_new_loan))
             changed = (

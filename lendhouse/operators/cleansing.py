@@ -8,7 +8,7 @@ from lendhouse.functions.dates import parse_event_time, parse_mixed_date
 from lendhouse.functions.text import clean_text, to_flag, to_integer
 from lendhouse.operators import messages
 from lendhouse.operators.tables import with_computed_once
-from lendhouse.schemas import CATALOGUE_TEXTS, CUSTOMER_TEXTS
+from lendhouse.schemas import CATALOGUE_TEXTS, CUSTOMER_TEXTS, LOAN_TRANSACTIONS
 
 
 def clean_transactions(staged: DataFrame) -> DataFrame:
@@ -56,6 +56,11 @@ def transactions_of(topic_messages: DataFrame) -> DataFrame:
     return clean_transactions(messages.decode(topic_messages, messages.TRANSACTIONS))
 
 
+def desk_events_of(topic_messages: DataFrame) -> DataFrame:
+    """The typed transactions without their catalogue fields, in the shape of the circulation log."""
+    return transactions_of(topic_messages).select(*LOAN_TRANSACTIONS.schema.names)
+
+
 def ratings_of(topic_messages: DataFrame) -> DataFrame:
     """The typed ratings among raw messages."""
     return clean_ratings(messages.decode(topic_messages, messages.RATINGS))

@@ -51,8 +51,8 @@ def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame
     `carried` is what `open_pairs` left over from earlier events. Each of its rows goes ahead of the new events as
     one entry that opens all of the pair's open loans, with `is_new` false.
 
-    Each entry gets its `outcome`, the `loan_seq` of the loan that it opens or closes, the pair's `open_count`
-    after it, the `returned_at` of a loan that the next entry closes, and whether it `is_last` of its pair.
+    Each entry gets `is_loan`, its `outcome`, the `loan_seq` of the loan that it opens or closes, the pair's
+    `open_count` after it, the `returned_at` of a loan that the next entry closes, and whether it `is_last` of its pair.
     """
     entries = bookable(transactions).select(
         *PAIR,
@@ -88,18 +88,19 @@ def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame
                 "outcome": (
                     F.when(is_loan, OPENED).when(closes_loan, CLOSED).when(open_count == 0, ORPHAN).otherwise(AMBIGUOUS)
                 ),
+                "is_loan": is_loan,
                 "loan_seq": F.when(is_loan, F.col("seq")).when(closes_loan, F.col("previous_seq")),
                 "returned_at": F.when((open_count == 1) & (F.col("next_opens") == 0), F.col("next_ts")),
                 "is_last": F.col("next_opens").isNull(),
             }
         )
-        .select(*entries.drop("opens").columns, "outcome", "loan_seq", "open_count", "returned_at", "is_last")
+        .select(*entries.drop("opens").columns, "is_loan", "outcome", "loan_seq", "open_count", "returned_at", "is_last")
     )
 
 
 def ledger_rows(booked: DataFrame) -> DataFrame:
     """The loans among booked entries, with their `loaned_at` and `returned_at`."""
-    return booked.where(F.col("outcome") == OPENED).withColumn("loaned_at", F.col("event_ts"))
+    return booked.where("is_loan").withColumn("loaned_at", F.col("event_ts"))
 
 
 def changes(booked: DataFrame) -> DataFrame:

@@ -47,15 +47,15 @@ def address_versions(records: DataFrame, current: DataFrame) -> DataFrame:
     those of their customers who are known. A record starts a version unless it repeats the address before it.
     """
     new = records.where(F.col("customer_id").isNotNull()).select("customer_id", "source_pos", *ADDRESS, "valid_from")
-    # A stored version has no position, which puts it ahead of its customer's new records.
-    entries = union_all(new, current.select("customer_id", "version_no", *ADDRESS, "valid_from"))
+    stored = current.select("customer_id", "version_no", *ADDRESS, "valid_from")
+    entries = union_all(stored.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
     address = F.struct(*ADDRESS)
     versions = (
-        OrderedGroups.of(entries, ["customer_id"], ["source_pos"])
+        OrderedGroups.of(entries, ["customer_id"], ["is_new", "source_pos"])
         .scan(previous_address=previous(address))
         .where(~address.eqNullSafe(F.col("previous_address")))
         .scan(number=running_sum(F.coalesce("version_no", F.lit(1))), successor=following(F.struct("valid_from")))
-        .rows.where(F.col("version_no").isNull() | F.col("successor").isNotNull())
+        .rows.where(F.col("is_new") | F.col("successor").isNotNull())
         .withColumns(
             {
                 "version_no": F.col("number"),

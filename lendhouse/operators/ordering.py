@@ -7,6 +7,7 @@ Samples only decide which groups are cut and where. Both become constants of the
 same slices, and the result is the same for any choice of cuts.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from lendhouse.operators.tables import with_computed_once
 from lendhouse.session import shuffle_partitions
 
 # Session setting: slices smaller than this are not worth their overhead.
@@ -28,7 +30,7 @@ MIN_SLICES_OF_HOT_GROUP = 4
 SAMPLES_PER_SLICE = 25
 
 _SLICE = "_slice"
-_UNCUT = -1
+_POSITION = "_position"
 
 
 @dataclass(frozen=True)
@@ -95,23 +97,22 @@ def _running(
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null keys and ordered within each group. Successive scans share one shuffle."""
+    """Rows grouped by non-null keys and ordered within each group. Successive scans share one shuffle.
+
+    The first order column must not be null. In later ones, nulls come first.
+    """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_cuts: bool
+    is_cut: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Sample `rows` for hot groups and slice those. Without keys, the whole table is one group."""
-        if keys:
-            slice_number = _slice_hot_groups(rows, keys, order)
-        else:
-            row_count = rows.count()
-            slice_number = _slice_number(rows, order, row_count, _slice_count(rows.sparkSession, row_count))
-        has_cuts = slice_number is not None
-        return cls(rows.withColumn(_SLICE, slice_number) if has_cuts else rows, tuple(keys), tuple(order), has_cuts)
+        is_cut, row_count = _hot_groups(rows, keys) if keys else (F.lit(True), rows.count())
+        sliced = rows if is_cut is None else _with_slices(rows, order, is_cut, row_count)
+        return cls(sliced, tuple(keys), tuple(order), is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -126,10 +127,10 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan."""
-        partition = [*self.keys, _SLICE] if self.has_cuts else list(self.keys)
+        partition = list(self.keys) if self.is_cut is None else [*self.keys, _SLICE]
         window = Window.partitionBy(*partition).orderBy(*self.order)
         scanned = self.sliced.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
-        if self.has_cuts:
+        if self.is_cut is not None:
             whole = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
             scanned = scanned.join(self._carried(scans), partition, "left").withColumns(whole).drop("_carried")
         return replace(self, sliced=scanned)
@@ -137,9 +138,9 @@ class OrderedGroups:
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What the other slices of its group contribute to each slice: at most `MAX_SLICES` rows per group."""
         summaries = (
-            self.sliced.where(F.col(_SLICE) != _UNCUT)
+            self.sliced.where(self.is_cut)
             .groupBy(*self.keys, _SLICE)
-            .agg(*[scan.slice_summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()])
+            .agg(*[scan.slice_summary(_position(self.order)).alias(name) for name, scan in scans.items()])
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [scan.from_other_slices(F.col(name), slices).alias(name) for name, scan in scans.items()]
@@ -153,7 +154,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int) ->
     """
     row_count = rows.count()
     slice_count = _slice_count(rows.sparkSession, row_count)
-    sliced = rows.withColumn(_SLICE, _slice_number(rows, order, row_count, slice_count))
+    sliced = _with_slices(rows, order, F.lit(True), row_count)
     sizes = dict(sliced.groupBy(_SLICE).count().collect()) if slice_count > 1 else {}
     offsets = accumulate((sizes.get(number, 0) for number in range(slice_count)), initial=start - 1)
     offset = F.expr(f"array({_bigints(list(offsets))})")[F.col(_SLICE)]
@@ -173,8 +174,12 @@ def _slice_count(spark: SparkSession, row_count: float) -> int:
     return max(1, min(int(row_count // _min_slice_rows(spark)), _max_slices(spark)))
 
 
-def _slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """The slice of each row if any group holds more than one slice's share of the table, else None."""
+def _position(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, float]:
+    """A test for the groups that hold more than one slice's share of the table, if any, and their estimated rows."""
     spark = rows.sparkSession
     max_slices = _max_slices(spark)
     fraction = min(1.0, SAMPLES_PER_SLICE / _min_slice_rows(spark))
@@ -184,37 +189,34 @@ def _slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     sampled = dict(largest.orderBy(F.desc("count")).limit(max_slices + 1).collect())
     threshold = max(sampled.pop(None, 0) / max_slices, MIN_SLICES_OF_HOT_GROUP * _min_slice_rows(spark) * fraction)
     hot = {hashed: count / fraction for hashed, count in sampled.items() if count >= threshold}
-    if not hot:
-        return None
-    is_hot = F.expr(f"{group} IN ({_bigints(list(hot))})")
-    hot_rows = sum(hot.values())
-    slice_number = _slice_number(rows.where(is_hot), order, hot_rows, _slice_count(spark, hot_rows))
-    return F.when(is_hot, slice_number).otherwise(_UNCUT)
-
-
-def _slice_number(rows: DataFrame, order: Sequence[str], row_count: float, slice_count: int) -> Column:
-    """A number below `slice_count` that never falls along the order: a binary search among sampled cuts."""
-    position = F.struct(*order)
-    positions = rows.select(position.alias("position"))
-    cuts_json = _sample_cuts(positions, row_count, slice_count) if slice_count > 1 else "[]"
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(positions.schema["position"].dataType))
-    strides = F.lit([1 << power for power in reversed(range(slice_count.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
-def _sample_cuts(positions: DataFrame, row_count: float, slice_count: int) -> str:
-    """Evenly spaced positions of a sample of about `SAMPLES_PER_SLICE` rows per slice, as a JSON array."""
+    return F.expr(f"{group} IN ({_bigints(list(hot))})") if hot else None, sum(hot.values())
+
+
+def _with_slices(rows: DataFrame, order: Sequence[str], is_cut: Column, row_count: float) -> DataFrame:
+    """Give the `row_count` rows to be cut a slice number that never falls along the order, and all others 0."""
+    sliced = rows.withColumns({_POSITION: F.when(is_cut, _position(order)), _SLICE: F.lit(0)})
+    cuts = _sample_cuts(sliced.where(is_cut).select(_POSITION), row_count)
+    cuts_type = ArrayType(sliced.schema[_POSITION].dataType)
+    # A binary search among the cuts, with one projection per level, which keeps it in generated code.
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), cuts_type)
+        passes_pivot = F.when(F.get(pivots, F.col(_SLICE)) <= F.col(_POSITION), 1).otherwise(0)
+        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + passes_pivot)
+    return with_computed_once(sliced.drop(_POSITION), **{_SLICE: F.col(_SLICE)})
+
+
+def _sample_cuts(positions: DataFrame, row_count: float) -> list:
+    """Evenly spaced positions of a sample of about `SAMPLES_PER_SLICE` rows per slice, as JSON values."""
+    slice_count = _slice_count(positions.sparkSession, row_count)
+    if slice_count == 1:
+        return []
     fraction = min(1.0, SAMPLES_PER_SLICE * slice_count / row_count)
-    sample = positions.sample(fraction, seed=2).agg(F.sort_array(F.collect_list("position")).alias("sample"))
+    sample = positions.sample(fraction, seed=2).agg(F.sort_array(F.collect_list(_POSITION)).alias("sample"))
     cuts = F.transform(
         F.sequence(F.lit(1), F.lit(slice_count - 1)),
         lambda cut: F.get("sample", (cut / slice_count * F.size("sample")).cast("int")),
     )
-    return sample.select(F.to_json(cuts)).first()[0]
+    return json.loads(sample.select(F.to_json(cuts)).first()[0])
 
 
 def _bigints(values: Sequence[int]) -> str:

@@ -1,17 +1,14 @@
 """The core warehouse: normalized tables, and master data that is merged in place."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lendhouse import schemas
 from lendhouse.jobs import core, delivery
 from lendhouse.jobs.master_data import AddressHistory, CurrentRatings, Stock
-from lendhouse.operators import messages
+from lendhouse.operators import cleansing, messages
 from lendhouse.operators.core import customer_records
 from lendhouse.plans.exports import Exports
-from lendhouse.runtime import run_together
-from lendhouse.schemas import Table
+from lendhouse.runtime import cached, run_together
 from lendhouse.sources.warehouse import Warehouse
 
 
@@ -35,31 +32,29 @@ def core_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the rating messages and append them to the rating table."""
-    return _appended(spark, data_dir, messages.RATINGS, core.append_ratings, schemas.RATINGS)
+    """Type the rating messages and append them to the rating table. Those without both ids are quarantined."""
+    warehouse, batch = Warehouse.scratch(spark), Exports(spark, data_dir).messages
+    run_together(
+        spark,
+        lambda: core.append_ratings(warehouse, cleansing.ratings_of(batch), batch_id=0),
+        lambda: core.quarantine(warehouse, batch, batch_id=0, layouts=[messages.RATINGS]),
+    )
+    return warehouse.read(schemas.RATINGS.name)
 
 
 def core_loan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every transaction message as a numbered loan event, with its time in the loan or the return column."""
-    return _appended(spark, data_dir, messages.TRANSACTIONS, core.append_loan_events, schemas.LOAN_EVENTS)
+    warehouse = Warehouse.scratch(spark)
+    with cached(cleansing.desk_events_of(Exports(spark, data_dir).messages)) as transactions:
+        core.append_loan_events(warehouse, transactions, batch_id=0)
+    return warehouse.read(schemas.LOAN_EVENTS.name)
 
 
 def core_fee_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open a blank fee payment for every registration, beside the empty table of membership tiers."""
-    return _appended(spark, data_dir, messages.REGISTRATIONS, core.append_fee_payments, schemas.FEE_PAYMENTS)
-
-
-def _appended(
-    spark: SparkSession,
-    data_dir: str,
-    layout: messages.Layout,
-    append: Callable[[Warehouse, DataFrame, int], None],
-    table: Table,
-) -> DataFrame:
-    """Append a whole topic to its table as one batch, quarantine its bad messages, and read the table."""
-    warehouse, batch = Warehouse.scratch(spark), Exports(spark, data_dir).messages
-    run_together(spark, lambda: append(warehouse, batch, 0), lambda: core.quarantine(warehouse, batch, 0, [layout]))
-    return warehouse.read(table.name)
+    warehouse = Warehouse.scratch(spark)
+    core.append_fee_payments(warehouse, cleansing.registrations_of(Exports(spark, data_dir).messages), batch_id=0)
+    return warehouse.read(schemas.FEE_PAYMENTS.name)
 
 
 def core_copies(spark: SparkSession, data_dir: str) -> DataFrame:

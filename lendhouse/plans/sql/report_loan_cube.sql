@@ -11,3 +11,4 @@ FROM (
     LEFT JOIN dim_book USING (copy_id)
 )
 GROUP BY CUBE (genre, age_band, region, loan_year)
+HAVING count(*) > 0

@@ -6,7 +6,7 @@ from 0, and an initial load goes ahead of them as `INITIAL_LOAD`.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ UPDATED = "updated"
 DELETED = "deleted"
 UNCHANGED = "unchanged"
 
+_BATCH_PREFIX = "batch_id="
+
 
 class BatchOrderError(RuntimeError):
     """A batch does not follow the stored ones, as when a stream's progress folder was lost or swapped."""
@@ -38,7 +40,10 @@ class BatchTable:
 
     def batch_ids(self) -> list[int]:
         """The batches that began to write, oldest first."""
-        return sorted(int(name.removeprefix("batch_id=")) for name in self._folder.entry_names())
+        names = self._folder.entry_names()
+        if not all(name.startswith(_BATCH_PREFIX) for name in names):
+            raise BatchOrderError(f"{self.table.name} was written as a whole; keep its batches in another namespace")
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch finished writing."""
@@ -76,11 +81,11 @@ class BatchTable:
         spark = self.warehouse.spark
         if not batch_ids:
             return empty_table(spark, self.table.schema)
-        root = self._folder.literal
-        return spark.read.schema(self.table.schema).parquet(*[f"{root}/batch_id={batch_id}" for batch_id in batch_ids])
+        prefix = f"{self._folder.literal}/{_BATCH_PREFIX}"
+        return spark.read.schema(self.table.schema).parquet(*[f"{prefix}{batch_id}" for batch_id in batch_ids])
 
     def _batch_folder(self, batch_id: int) -> StoragePath:
-        return self._folder / f"batch_id={batch_id}"
+        return self._folder / f"{_BATCH_PREFIX}{batch_id}"
 
 
 class KeyedTable:
@@ -126,7 +131,7 @@ class KeyedTable:
         change_kind = F.coalesce("first_change", F.lit(UNCHANGED)).alias("change_kind")
         return self._newest(versions).select(*self.table.schema.names, change_kind)
 
-    def _newest_first(self):
+    def _newest_first(self) -> WindowSpec:
         return Window.partitionBy(*self.table.key).orderBy(F.desc("version"))
 
     def _newest(self, versions: DataFrame) -> DataFrame:

@@ -6,15 +6,17 @@ replacement characters without complaint, and overlooks a wrong number of fields
 
 import codecs
 import csv
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from lendhouse.functions.text import MISSING_MARKERS, to_integer
+from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import with_computed_once
+from lendhouse.runtime import materialize
 from lendhouse.sources.paths import StoragePath
 
 # Candidate delimiters; the first wins a tie.
@@ -172,12 +174,20 @@ def _with_fields(lines: DataFrame, delimiter: str, width: int) -> DataFrame:
 def declared_columns(schema: StructType) -> list[Column]:
     """A record's fields by position, under a declared schema. A field that does not fit its type is null."""
 
-    def typed(text: Column, data_type) -> Column:
+    def typed(text: Column, data_type: DataType) -> Column:
         return to_integer(text, data_type) if isinstance(data_type, IntegralType) else text.try_cast(data_type)
 
     return [typed(F.col("fields")[number], field.dataType).alias(field.name) for number, field in enumerate(schema)]
 
 
+def read_csv(spark: SparkSession, path: str, dialect: Dialect, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """A file of known dialect: its records under a declared schema with their `row_no`, and its rejected lines."""
+    parsed = parse(spark, DeliveredFile(StoragePath(spark, path).name, path), dialect, width=len(schema))
+    # Positions are comparable only within one scan, and numbering takes several.
+    file = replace(parsed, lines=materialize(parsed.lines))
+    return number_rows(file.records, ["position"], "row_no", 1).select("row_no", *declared_columns(schema)), file.rejects
+
+
 def cell(field: Column) -> Column:
     """A field of a file without a schema: null if it is a missing-value marker, and otherwise untouched."""
     return F.when(~field.isin(*MISSING_MARKERS), field)
@@ -218,14 +228,8 @@ def value_counts(file: ParsedFile) -> DataFrame:
 
 
 def export(rows: DataFrame, folder: str) -> None:
-    """Write comma-separated UTF-8 with a header and doubled quotes, in place of an earlier export.
-
-    A folder that holds anything else is refused, so that a mistyped path cannot wipe it.
-    """
-    target = StoragePath(rows.sparkSession, folder)
-    entries = target.entry_names() if target.exists() else []
-    if not all(name.startswith("part-") and name.endswith(".csv") for name in entries):
-        raise FileExistsError(f"{folder} holds files that are not an earlier export")
+    """Write comma-separated UTF-8 with a header and doubled quotes, in place of an earlier export but nothing else."""
+    StoragePath(rows.sparkSession, folder).check_replaceable(".csv")
     writer = rows.write.mode("overwrite").options(**_EXPORT_OPTIONS)
     writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 

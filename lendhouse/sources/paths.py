@@ -40,6 +40,12 @@ class StoragePath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def check_replaceable(self, suffix: str) -> None:
+        """Raise unless the path is free or holds only Spark's own part files, so that a slip cannot wipe a folder."""
+        entries = self.entry_names() if self.exists() else []
+        if not all(name.startswith("part-") and name.endswith(suffix) for name in entries):
+            raise FileExistsError(f"{self} holds something other than an earlier {suffix} output and is not replaced")
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendhouse.operators.tables import check_constraints, conform
 from lendhouse.runtime import cached, scratch_folder
@@ -58,6 +58,9 @@ class Warehouse:
 
     def sql(self, question: str) -> DataFrame:
         """Answer SQL whose plain table names mean this namespace's tables or the session's temporary views."""
+        for name in self.location.entry_names() if self.location.exists() else []:
+            if is_identifier(name) and not self._is_registered(name) and self.folder(name).entry_names():
+                self._register(name)
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.namespace)
@@ -68,7 +71,9 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's schema and content, and return the stored table."""
-        self._writer(name, rows).mode("overwrite").saveAsTable(self.qualified(name))
+        folder = self.folder(name)
+        folder.check_replaceable(".parquet")
+        rows.write.saveAsTable(self.qualified(name), format="parquet", mode="overwrite", path=str(folder))
         return self.spark.table(self.qualified(name))
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -96,9 +101,6 @@ class Warehouse:
             self.qualified(name), str(self.folder(name)), "parquet", recursiveFileLookup="true", **definition
         )
 
-    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").option("path", str(self.folder(name)))
-
 
 def is_identifier(name: str) -> bool:
     """Whether every catalog and file system accepts the name for a table or namespace."""

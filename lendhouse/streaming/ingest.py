@@ -1,7 +1,6 @@
 """The consumer: from the three topics to the core tables and the ledger."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +10,12 @@ from lendhouse import schemas
 from lendhouse.jobs import core
 from lendhouse.jobs.ledger import RunningLedger
 from lendhouse.jobs.star import rebuild_star_from_core
+from lendhouse.operators import cleansing
 from lendhouse.operators.messages import TOPICS
 from lendhouse.operators.tables import union_all
 from lendhouse.runtime import cached, run_together
 from lendhouse.schemas import Table
+from lendhouse.sources.batches import BatchTable
 from lendhouse.sources.topics import Topics
 from lendhouse.sources.warehouse import Warehouse
 from lendhouse.streaming.runner import StreamRun
@@ -42,18 +43,21 @@ def start_ingest(
         lambda: core.backfill_customers(warehouse, existing_customers),
     )
 
-    writers = [
-        ledger.apply_messages,
-        partial(core.append_loan_events, warehouse),
-        partial(core.append_customers, warehouse),
-        partial(core.append_fee_payments, warehouse),
-        partial(core.append_ratings, warehouse),
-        partial(core.quarantine, warehouse),
-    ]
-
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            run_together(spark, *[partial(write, batch, batch_id) for write in writers])
+        with (
+            cached(batch),
+            cached(cleansing.desk_events_of(batch)) as transactions,
+            cached(cleansing.registrations_of(batch)) as registrations,
+        ):
+            run_together(
+                spark,
+                lambda: ledger.apply(transactions, batch_id),
+                lambda: core.append_loan_events(warehouse, transactions, batch_id),
+                lambda: core.append_customers(warehouse, registrations, batch_id),
+                lambda: core.append_fee_payments(warehouse, registrations, batch_id),
+                lambda: core.append_ratings(warehouse, cleansing.ratings_of(batch), batch_id),
+                lambda: core.quarantine(warehouse, batch, batch_id),
+            )
 
     return run.start(messages, ingest)
 
@@ -81,6 +85,11 @@ def core_table_sizes(warehouse: Warehouse) -> DataFrame:
     return union_all(*[measure(table) for table in CORE_TABLES])
 
 
+def start_archive(warehouse: Warehouse, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Keep the raw messages in a table, from which they can be replayed once the broker has dropped them."""
+    return run.start(messages, BatchTable(warehouse, schemas.TOPIC_MESSAGES).write)
+
+
 def start_deduplication(output: Topics, messages: DataFrame, run: StreamRun) -> StreamingQuery:
     """Pass on only the first arrival of each message. A resent loan would otherwise block its pair's returns.
 
