@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendhouse import schemas
 from lendhouse.functions.text import to_integer, to_wire_text
@@ -18,7 +19,7 @@ from lendhouse.operators import feeds
 from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import conform, empty_table, name_by_position, union_all
 from lendhouse.runtime import cached, run_together
-from lendhouse.schemas import BIGINT, INT, TEXT
+from lendhouse.schemas import BIGINT, INT, TEXT, Table
 from lendhouse.sources import delimited
 from lendhouse.sources.delimited import DeliveredFile, Dialect, ParsedFile
 from lendhouse.sources.topics import Topics
@@ -80,6 +81,11 @@ def bulk_load(warehouse: Warehouse, folder: str) -> list[LoadedFile]:
     return run_together(warehouse.spark, *[partial(_load_file, warehouse, *job) for job in zip(files, tables)])
 
 
+def rejects_table(table: str) -> str:
+    """Where the malformed lines of a table's file are kept."""
+    return f"{table}__rejects"
+
+
 def _table_names(stems: Sequence[str]) -> list[str]:
     """A table is named after its file. A name that a catalog would refuse or confuse is made safe and unique."""
     folded = [stem.lower() for stem in stems]
@@ -101,7 +107,7 @@ def _load_file(warehouse: Warehouse, file: DeliveredFile, table: str) -> LoadedF
         rejected_count = parsed.rejects.count()
         try:
             warehouse.replace(table, rows)
-            warehouse.replace(f"{table}__rejects", parsed.rejects)
+            warehouse.replace(rejects_table(table), parsed.rejects)
         except (PySparkException, Py4JJavaError, OSError) as failure:
             error = str(failure)
             logger.error("Could not write %s to table %s: %s", file.name, table, error)
@@ -142,6 +148,23 @@ def find_stock_file(spark: SparkSession, folder: str) -> ParsedFile | None:
     return None
 
 
+def stage_master_files(warehouse: Warehouse, stock_file: str, customer_file: str) -> list[DataFrame]:
+    """The stock file and the customer file as tables. Each file is read only if its table is not there yet."""
+
+    def stage(table: Table, path: str, dialect: Dialect, schema: StructType) -> DataFrame:
+        def read() -> DataFrame:
+            records, rejects = delimited.read_csv(warehouse.spark, path, dialect, schema)
+            warehouse.replace(rejects_table(table.name), rejects)
+            return records
+
+        return warehouse.write_if_absent(table, read)
+
+    return [
+        stage(schemas.INVENTORY, stock_file, STOCK_DIALECT, schemas.STOCK_FILE),
+        stage(schemas.EXISTING_CUSTOMERS, customer_file, CUSTOMER_DIALECT, schemas.CUSTOMER_FILE),
+    ]
+
+
 def trial_load(warehouse: Warehouse, table: str, file_rows: DataFrame, row_count: int = 5) -> DataFrame:
     """Replace a table by the first rows of a file and read them back, to try a load before running it in full."""
     return warehouse.replace(table, file_rows.orderBy("row_no").limit(row_count))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lendhouse import schemas
 from lendhouse.operators import cleansing, ledger
-from lendhouse.operators.ordering import number_rows
 from lendhouse.runtime import cached, run_together
-from lendhouse.sources.batches import INSERTED, BatchTable, CarriedRows, KeyedTable, MergeJournal
+from lendhouse.sources.batches import BatchTable, CarriedRows, KeyedTable, MergeJournal
+from lendhouse.sources.versioning import INSERTED
 from lendhouse.sources.warehouse import Warehouse
 
 
@@ -52,12 +52,11 @@ class RunningLedger:
         carried = self._open_pairs.before(batch_id)
         inserted_id = F.when(F.col("change_kind") == INSERTED, F.col("loan_id"))
         last_id = self.loans.versions.highest(inserted_id, before=batch_id) or 0
-        with cached(ledger.book(transactions, carried)) as booked:
-            is_new_loan = F.col("is_new") & F.col("is_loan")
-            new_loans = number_rows(booked.where(is_new_loan).drop("loan_id"), ["seq"], "loan_id", last_id + 1)
-            entries = new_loans.unionByName(booked.where(~is_new_loan))
+        entries = ledger.book(ledger.with_loan_ids(transactions, last_id + 1), carried)
+        # A return that closes a loan has left its time on that loan, and is not needed further.
+        with cached(entries.where(F.col("outcome") != ledger.CLOSED)) as booked:
             changed = (
-                ledger.ledger_rows(entries)
+                ledger.ledger_rows(booked)
                 .where(F.col("is_new") | F.col("returned_at").isNotNull())
                 .withColumn("change_kind", F.when(F.col("is_new"), INSERTED).otherwise(ledger.CLOSED))
             )
@@ -65,7 +64,7 @@ class RunningLedger:
                 self._warehouse.spark,
                 lambda: self.loans.upsert(changed, batch_id),
                 lambda: self.anomalies.write(ledger.anomalies(booked), batch_id),
-                lambda: self._open_pairs.save(ledger.open_pairs(entries), batch_id),
+                lambda: self._open_pairs.save(ledger.open_pairs(booked), batch_id),
             )
 
     def _journal(self) -> MergeJournal:

@@ -14,8 +14,9 @@ from lendhouse.operators.master_data import RATING_KEY
 from lendhouse.operators.tables import last_per_key
 from lendhouse.runtime import cached, run_together
 from lendhouse.schemas import TEXT, Table
-from lendhouse.sources.batches import INSERTED, UPDATED, BatchTable, KeyedTable, MergeJournal
+from lendhouse.sources.batches import BatchTable, KeyedTable, MergeJournal
 from lendhouse.sources.delimited import ParsedFile, declared_columns
+from lendhouse.sources.versioning import INSERTED, UPDATED
 from lendhouse.sources.warehouse import Warehouse
 
 STOCK_REJECTS = Table("stock_rejects", schemas.columns(line=TEXT, reason=TEXT))

@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 
 from lendhouse import schemas
 from lendhouse.functions.dates import duration_days, midnight
-from lendhouse.operators.ordering import OrderedGroups, following, number_rows, previous, running_min, running_sum
+from lendhouse.operators.ordering import (
+    OrderedGroups,
+    following,
+    max_before,
+    number_rows,
+    previous,
+    running_min,
+    running_sum,
+)
 from lendhouse.operators.tables import conform, lookup, union_all
-from lendhouse.schemas import LOAN, PAIR, RETURN
+from lendhouse.runtime import materialize
+from lendhouse.schemas import LOAN, PAIR, REMINDER_FEE, RENEWAL, RETURN
 
 OPENED = "opened"
 CLOSED = "closed"
@@ -54,14 +63,8 @@ def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame
     Each entry gets `is_loan`, its `outcome`, the `loan_seq` of the loan that it opens or closes, the pair's
     `open_count` after it, the `returned_at` of a loan that the next entry closes, and whether it `is_last` of its pair.
     """
-    entries = bookable(transactions).select(
-        *PAIR,
-        "seq",
-        "event_ts",
-        "interlibrary",
-        (F.col("action_type") == LOAN).cast("bigint").alias("opens"),
-        F.lit(True).alias("is_new"),
-    )
+    marks = {"opens": (F.col("action_type") == LOAN).cast("bigint"), "is_new": F.lit(True)}
+    entries = bookable(transactions).withColumns(marks).drop("action_type")
     order = ["seq"]
     if carried is not None:
         entries = union_all(entries, carried.withColumnRenamed("open_count", "opens").withColumn("is_new", F.lit(False)))
@@ -98,6 +101,12 @@ def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame
     )
 
 
+def with_loan_ids(transactions: DataFrame, first_id: int) -> DataFrame:
+    """The bookable events, the loans among them with a `loan_id` that counts on in order of arrival."""
+    returns = bookable(transactions).where(F.col("action_type") == RETURN)
+    return union_all(number_rows(loans(transactions), ["seq"], "loan_id", first_id), returns)
+
+
 def ledger_rows(booked: DataFrame) -> DataFrame:
     """The loans among booked entries, with their `loaned_at` and `returned_at`."""
     return booked.where("is_loan").withColumn("loaned_at", F.col("event_ts"))
@@ -137,6 +146,28 @@ def number_loans(ledger: DataFrame) -> DataFrame:
     return conform(number_rows(ledger, ["loan_seq"], "loan_id", 1), schemas.LOAN_LEDGER.schema)
 
 
+def with_statuses(ledger: DataFrame, log: DataFrame, loan_receipts: DataFrame) -> DataFrame:
+    """Add how often each loan was renewed (`renewal_status`) and how many reminders were paid (`reminder_status`).
+
+    A renewal belongs to the latest loan of its customer and copy, unless a return has arrived since.
+    """
+    action, seq = F.col("action_type"), F.col("seq")
+    renewed_pairs = log.where(action == RENEWAL).select(*PAIR).distinct()
+    moves = lookup(bookable(log), renewed_pairs, PAIR).unionByName(log.where(action == RENEWAL).dropna(subset=PAIR))
+    renewals = (
+        OrderedGroups.of(materialize(moves.select(*PAIR, "seq", "action_type")), PAIR, ["seq"])
+        .scan(loan_seq=max_before(F.when(action == LOAN, seq)), last_move=max_before(F.when(action != RENEWAL, seq)))
+        .rows.where((action == RENEWAL) & (F.col("loan_seq") == F.col("last_move")))
+    )
+    reminders = loan_receipts.where(F.lower("payment_kind") == REMINDER_FEE.lower()).distinct()
+    statuses = (
+        union_all(renewals.select("loan_seq", "seq"), reminders.select("loan_seq", "payment_id"))
+        .groupBy("loan_seq")
+        .agg(F.count("seq").cast("int").alias("renewal_status"), F.count("payment_id").cast("int").alias("reminder_status"))
+    )
+    return ledger.join(statuses, "loan_seq", "left").fillna(0, ["renewal_status", "reminder_status"])
+
+
 def still_out(ledger: DataFrame) -> DataFrame:
     """The ledger rows without a return."""
     return ledger.where(F.col("returned_at").isNull())

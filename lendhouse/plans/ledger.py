@@ -9,7 +9,7 @@ from lendhouse.operators import feeds, ledger
 from lendhouse.plans.exports import AS_OF, Exports
 from lendhouse.reports import stock
 from lendhouse.runtime import materialize
-from lendhouse.schemas import PAIR
+from lendhouse.schemas import LOAN_RECEIPTS, PAIR
 from lendhouse.sources.topics import FolderTopics
 from lendhouse.sources.warehouse import Warehouse
 
@@ -24,6 +24,17 @@ def ledger_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.anomalies(ledger.book(Exports(spark, data_dir).log))
 
 
+def ledger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the logged loans and returns that never reach the ledger, for lack of a customer, a copy or a time."""
+    return ledger.unbookable(Exports(spark, data_dir).log)
+
+
+def loan_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the ledger's two status columns: how often each loan was renewed, and how many reminders were paid."""
+    exports = Exports(spark, data_dir)
+    return ledger.with_statuses(exports.ledger, exports.log, exports.read(LOAN_RECEIPTS))
+
+
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's ledger, merge the newer messages in, and tell what that did to each loan."""
     running, exports = RunningLedger(Warehouse.scratch(spark)), Exports(spark, data_dir)

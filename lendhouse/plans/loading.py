@@ -67,6 +67,11 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(feeds.transaction_feed(exports.log, exports.inventory))
 
 
+def rating_feed(spark: SparkSession, data_dir: str, mode: str = feeds.REVIEWS_WITH_SCORES) -> DataFrame:
+    """Show the ratings that a feed mode would send; by default, the reviews with their scores."""
+    return feeds.select_ratings(Exports(spark, data_dir).ratings, mode)
+
+
 def publish_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ratings in each feed mode, and read the topics back."""
     ratings = Exports(spark, data_dir).ratings

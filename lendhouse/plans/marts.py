@@ -41,6 +41,12 @@ def dim_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_dim_book(Warehouse.scratch(spark), inventory, inventory)
 
 
+def dim_book_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the copies that the book dimension leaves out, and why, so that the catalogue can be corrected."""
+    inventory = Exports(spark, data_dir).inventory
+    return star.dim_book_violations(star.classify_copies(inventory, inventory), inventory)
+
+
 def dim_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the age dimension from the customers' birth dates."""
     return rebuild_dimension(Warehouse.scratch(spark), star.AGES, Exports(spark, data_dir).customers)

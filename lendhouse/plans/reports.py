@@ -28,6 +28,11 @@ def report_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return circulation.geography(Exports(spark, data_dir).loan_facts)
 
 
+def report_popularity(spark: SparkSession, data_dir: str, by: str = "genre", places: int = 10) -> DataFrame:
+    """List the genres, or the values of another column of the loans, that are borrowed most."""
+    return popularity.most_borrowed(Exports(spark, data_dir).book_loans, by, places)
+
+
 def report_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hundred books that are borrowed most."""
     exports = Exports(spark, data_dir)
@@ -83,6 +88,14 @@ def fee_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.fee_balances(read(schemas.MEMBERSHIPS), read(schemas.TIER_PRICES), read(schemas.FEE_RECEIPTS), LAST_DAY)
 
 
+def customer_memberships(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Give each customer the tier and the membership dates that the customer table leaves empty."""
+    read = Exports(spark, data_dir).read
+    return accounts.customer_memberships(
+        read(schemas.EXISTING_CUSTOMERS), read(schemas.MEMBERSHIPS), read(schemas.TIER_PRICES), as_of
+    )
+
+
 def overdue_reminders(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, loan_period: timedelta = accounts.LOAN_PERIOD
 ) -> DataFrame:

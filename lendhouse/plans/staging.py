@@ -6,6 +6,7 @@ from lendhouse import schemas
 from lendhouse.jobs import core
 from lendhouse.operators import author_names, cleansing, messages
 from lendhouse.plans.exports import Exports
+from lendhouse.reports import audits
 from lendhouse.sources.warehouse import Warehouse
 
 
@@ -68,6 +69,16 @@ def clean_customer_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Exports(spark, data_dir).customers.select("row_no", "customer_id", "birth_date", "id_card_valid_to", "age")
 
 
+def cleansing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each column of the customer file, the values that cleansing keeps, rewrites or cannot read."""
+    return audits.cleansing_audit(Exports(spark, data_dir).customer_file)
+
+
+def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stock file's publication years their type."""
+    return cleansing.clean_inventory(Exports(spark, data_dir).inventory)
+
+
 def split_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stock file's author field into single authors with given and family names."""
     return author_names.split_author_names(Exports(spark, data_dir).inventory)

@@ -12,7 +12,16 @@ from lendhouse.schemas import PAIR
 from lendhouse.sources.topics import FolderTopics
 from lendhouse.sources.warehouse import Warehouse
 from lendhouse.streaming import activity, circulation, ingest
-from lendhouse.streaming.runner import replay
+from lendhouse.streaming.runner import StreamRun, replay
+
+
+def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe to the three topics and keep their raw messages in a table. Stray topics stay out."""
+    warehouse, topics = Warehouse.scratch(spark), FolderTopics.scratch(spark)
+    topics.publish(Exports(spark, data_dir).messages)
+    run = StreamRun(scratch_folder(spark, "progress"))
+    ingest.start_archive(warehouse, topics.subscribe(TOPICS), run).awaitTermination()
+    return warehouse.read(schemas.TOPIC_MESSAGES.name)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,9 @@ from lendhouse.functions.people import postal_region
 from lendhouse.functions.text import ascii_lower
 from lendhouse.operators import ledger, star
 from lendhouse.operators.graphs import component_roots
-from lendhouse.operators.tables import lookup, union_all
+from lendhouse.operators.tables import last_per_key, lookup, union_all
 from lendhouse.runtime import materialize
-from lendhouse.schemas import LOAN, MONEY_TOTAL
-
-# The payment kind under which membership fees are booked.
-MEMBERSHIP_FEE = "Beitrag"
+from lendhouse.schemas import LOAN, MEMBERSHIP_FEE, MONEY_TOTAL
 
 LOAN_PERIOD = timedelta(days=28)
 
@@ -69,6 +66,25 @@ def fee_balances(memberships: DataFrame, tier_prices: DataFrame, fee_receipts: D
     )
 
 
+def customer_memberships(customers: DataFrame, memberships: DataFrame, tier_prices: DataFrame, as_of: date) -> DataFrame:
+    """Each customer's tier and membership dates on a day, which neither the customer file nor a registration has.
+
+    Of the periods that have begun, one that still runs wins, then the one that began last. `is_member` says
+    whether it still runs.
+    """
+    today = day_literal(as_of)
+    ends_on = F.coalesce("member_until", day_literal(date.max))
+    begun = memberships.where(F.col("member_since") <= F.least(today, ends_on)).withColumn("is_member", ends_on >= today)
+    chosen = last_per_key(begun, ["customer_id"], F.struct("is_member", "member_since", ends_on, "tier_id"))
+    return (
+        _distinct_ids(customers)
+        .join(chosen, "customer_id", "left")
+        .join(tier_prices, "tier_id", "left")
+        .select("customer_id", "tier_id", "tier_name", "member_since", "member_until", "is_member")
+        .fillna({"is_member": False})
+    )
+
+
 def overdue_reminders(
     loan_ledger: DataFrame, memberships: DataFrame, tier_prices: DataFrame, as_of: date, loan_period: timedelta = LOAN_PERIOD
 ) -> DataFrame:

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse import schemas
+from lendhouse.functions.text import is_missing
 from lendhouse.operators import star
+from lendhouse.operators.cleansing import clean_customers
 from lendhouse.operators.tables import lookup, union_all
 from lendhouse.schemas import LOAN, PAIR, Table
 
@@ -63,10 +65,32 @@ def _audit_key(read: Callable[[Table], DataFrame], key: ForeignKey) -> DataFrame
     )
 
 
-def _rows_where(condition):
+def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
 
+def cleansing_audit(customers: DataFrame) -> DataFrame:
+    """What cleansing does to each column of a customer file.
+
+    Bad values become null without failing a job, so `unreadable_count` is the only sign that a branch has
+    changed a format.
+    """
+    typed_in = customers.withColumn("typed_in", F.struct(*schemas.CUSTOMER_TEXTS))
+
+    def outcomes(name: str) -> Column:
+        before, after = F.col("typed_in")[name], F.col(name).cast("string")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(after == before).alias("unchanged_count"),
+            F.count_if((after != before) & ~is_missing(before)).alias("rewritten_count"),
+            F.count_if(is_missing(before)).alias("missing_count"),
+            F.count_if(after.isNull() & ~is_missing(before)).alias("unreadable_count"),
+        )
+
+    per_column = F.array(*[outcomes(name) for name in schemas.CUSTOMER_TEXTS])
+    return clean_customers(typed_in).agg(per_column.alias("outcomes")).select(F.inline("outcomes"))
+
+
 def fact_losses(loan_events: DataFrame, customers: DataFrame) -> DataFrame:
     """The pairs of customer and copy that do not have exactly one loan fact, with the reason."""
     records = customers.groupBy("customer_id").agg(F.count_if(star.can_carry_facts()).alias("usable_records"))

@@ -14,9 +14,12 @@ MONEY_TOTAL = T.DecimalType(18, 2)
 TEXT = T.StringType()
 TIME = T.TimestampNTZType()
 
-# The two desk actions that move a copy, as the operational system spells them.
+# The desk's actions and two kinds of payment, as the operational system spells them.
 LOAN = "Leihe"
 RETURN = "Rückgabe"
+RENEWAL = "Verlängerung"
+MEMBERSHIP_FEE = "Beitrag"
+REMINDER_FEE = "Mahnung"
 
 # Loans and returns are matched within one customer and one copy.
 PAIR = ["customer_id", "copy_id"]

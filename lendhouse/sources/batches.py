@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendhouse.operators.tables import conform, empty_table
-from lendhouse.schemas import BIGINT, TEXT, Table, columns
+from lendhouse.schemas import BIGINT, Table, columns
 from lendhouse.sources.paths import StoragePath
+from lendhouse.sources.versioning import DELETED, UNCHANGED, versions_of
 from lendhouse.sources.warehouse import Warehouse
 
 INITIAL_LOAD = -1
 
-INSERTED = "inserted"
-UPDATED = "updated"
-DELETED = "deleted"
-UNCHANGED = "unchanged"
-
 _BATCH_PREFIX = "batch_id="
 
 
@@ -91,25 +87,13 @@ class BatchTable:
 class KeyedTable:
     """A table whose rows are inserted, updated and deleted by key.
 
-    Parquet files cannot change, so each batch appends the rows it changed to `<name>_versions`, and the view
+    Parquet files cannot change, so each batch appends the rows it changed to `<name>__versions`, and the view
     `<name>` shows each key's newest version. A batch thus costs what it changes, not what the table holds.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
         self.table = table
-        versioned = StructType([*table.schema, *columns(version=BIGINT, change_kind=TEXT)])
-        self.versions = BatchTable(warehouse, Table(f"{table.name}_versions", versioned))
-        warehouse.spark.sql(
-            f"""
-            CREATE VIEW IF NOT EXISTS {warehouse.qualified(table.name)} AS
-            SELECT {", ".join(table.schema.names)}
-            FROM (
-                SELECT *, row_number() OVER (PARTITION BY {", ".join(table.key)} ORDER BY version DESC) AS recency
-                FROM {warehouse.qualified(self.versions.table.name)}
-            )
-            WHERE recency = 1 AND change_kind IS DISTINCT FROM '{DELETED}'
-            """
-        )
+        self.versions = BatchTable(warehouse, versions_of(table))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one new version per key. An optional `change_kind` column says what happened, such as `DELETED`."""

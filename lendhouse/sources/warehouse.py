@@ -5,10 +5,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lendhouse.operators.tables import check_constraints, conform
 from lendhouse.runtime import cached, scratch_folder
 from lendhouse.schemas import Table
+from lendhouse.sources import versioning
 from lendhouse.sources.paths import StoragePath
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
@@ -52,15 +54,13 @@ class Warehouse:
         """The table as it is now."""
         if self._is_registered(name):
             self.spark.catalog.refreshTable(self.qualified(name))
-        elif self.folder(name).exists():
-            self._register(name)
+        else:
+            self._register_stored_tables()
         return self.spark.table(self.qualified(name))
 
     def sql(self, question: str) -> DataFrame:
         """Answer SQL whose plain table names mean this namespace's tables or the session's temporary views."""
-        for name in self.location.entry_names() if self.location.exists() else []:
-            if is_identifier(name) and not self._is_registered(name) and self.folder(name).entry_names():
-                self._register(name)
+        self._register_stored_tables()
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.namespace)
@@ -96,10 +96,17 @@ class Warehouse:
     def _is_registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def _register(self, name: str, **definition) -> None:
-        self.spark.catalog.createTable(
-            self.qualified(name), str(self.folder(name)), "parquet", recursiveFileLookup="true", **definition
-        )
+    def _register_stored_tables(self) -> None:
+        for name in self.location.entry_names() if self.location.exists() else []:
+            if is_identifier(name) and not self._is_registered(name) and self.folder(name).entry_names():
+                self._register(name)
+
+    def _register(self, name: str, schema: StructType | None = None) -> None:
+        path = str(self.folder(name))
+        stored = self.spark.catalog.createTable(self.qualified(name), path, "parquet", schema, recursiveFileLookup="true")
+        if name.endswith(versioning.SUFFIX):
+            current_rows = versioning.current_rows_sql(self.qualified(name), stored.schema)
+            self.spark.sql(f"CREATE VIEW {self.qualified(name.removesuffix(versioning.SUFFIX))} AS {current_rows}")
 
 
 def is_identifier(name: str) -> bool:

@@ -11,7 +11,8 @@ from lendhouse.operators import cleansing, ledger, visits
 from lendhouse.operators.tables import union_all
 from lendhouse.runtime import cached
 from lendhouse.schemas import BIGINT, LOAN, RETURN, TEXT, TIME, Table, columns
-from lendhouse.sources.batches import DELETED, BatchTable, KeyedTable
+from lendhouse.sources.batches import BatchTable, KeyedTable
+from lendhouse.sources.versioning import DELETED
 from lendhouse.sources.warehouse import Warehouse
 from lendhouse.streaming.runner import StreamRun
 
