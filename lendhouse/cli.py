@@ -82,6 +82,15 @@ def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _present(ready_made_queries()[arguments.name](spark, arguments.data), arguments)
 
 
+def store(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a ready-made query into a warehouse: the tables that it keeps, or else its result under its name."""
+    function, warehouse = ready_made_queries()[arguments.name], _warehouse(spark, arguments)
+    if "warehouse" in inspect.signature(function).parameters:
+        function(spark, arguments.data, warehouse=warehouse)
+    else:
+        warehouse.replace(arguments.name, function(spark, arguments.data))
+
+
 _ARGUMENTS = {
     "name": dict(choices=list(ready_made_queries()), metavar="NAME", help="one of those that 'list' shows"),
     "question": dict(help="the SQL text"),
@@ -114,6 +123,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     ledger: ("--log", *_WAREHOUSE),
     sql: ("question", *_WAREHOUSE, "--output"),
     query: ("name", "--data", "--output"),
+    store: ("name", "--data", *_WAREHOUSE),
 }
 
 

@@ -3,9 +3,10 @@
 import hashlib
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, repeat
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,7 +18,7 @@ from lendhouse import schemas
 from lendhouse.functions.text import to_integer, to_wire_text
 from lendhouse.operators import feeds
 from lendhouse.operators.ordering import number_rows
-from lendhouse.operators.tables import conform, empty_table, name_by_position, union_all
+from lendhouse.operators.tables import conform, empty_table, select_rename, union_all
 from lendhouse.runtime import cached, run_together
 from lendhouse.schemas import BIGINT, INT, TEXT, Table
 from lendhouse.sources import delimited
@@ -34,6 +35,17 @@ CUSTOMER_TABLE = "Kunde"
 RATING_TABLE = "Bewertung"
 REVIEW_TABLE = "Rezensionen"
 
+# The catalogue's columns that go into a transaction message.
+CATALOGUE_COLUMNS = {
+    "copy_id": "ID_Bestand",
+    "title": "Titel",
+    "author": "Autoren",
+    "pub_year": "Jahr",
+    "genre": "Gattung",
+    "copy_label": "Kennung",
+    "copy_location": "Zugriffsort",
+}
+
 STOCK_DIALECT = Dialect(";", delimited.LATIN_1)
 CUSTOMER_DIALECT = Dialect(",", delimited.LATIN_1)
 
@@ -194,7 +206,7 @@ def load_and_publish(
 
 
 def _rating_feed(stored: DataFrame, mode: str) -> DataFrame:
-    ratings = _numbered(stored, ["customer_id", "book_id", "score", "review"])
+    ratings = _numbered(stored, _by_position(stored, ["customer_id", "book_id", "score", "review"]))
     if mode == feeds.REVIEWS_ONLY:
         ratings = ratings.withColumn("score", F.lit(None).cast("int"))
     # The branch has already chosen the rows of its review table, so all of them go out.
@@ -202,17 +214,24 @@ def _rating_feed(stored: DataFrame, mode: str) -> DataFrame:
 
 
 def _registration_feed(stored: DataFrame) -> DataFrame:
-    return feeds.registration_feed(_numbered(stored, schemas.CUSTOMER_FILE.names))
+    return feeds.registration_feed(_numbered(stored, _by_position(stored, schemas.CUSTOMER_FILE.names)))
 
 
 def _transaction_feed(stored: DataFrame, transactions: DataFrame) -> DataFrame:
-    catalogue = _numbered(stored, ["copy_id", *schemas.CATALOGUE_TEXTS])
+    catalogue = _located(stored, CATALOGUE_COLUMNS).withColumnRenamed("place", "row_no")
     copy_id = to_integer(to_wire_text(F.col("copy_id"), catalogue.schema["copy_id"].dataType))
     return feeds.transaction_feed(transactions, catalogue.withColumn("copy_id", copy_id))
 
 
-def _numbered(stored: DataFrame, names: Sequence[str]) -> DataFrame:
-    """A loaded table's columns named by position, with a `row_no` in the order in which the rows are stored."""
-    located = stored.select("_metadata.file_name", "_metadata.row_index", "*")
-    order = ["stored_file", "stored_row"]
-    return number_rows(name_by_position(located, [*order, *names]), order, "row_no", 1).drop(*order)
+def _by_position(stored: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
+    return dict(zip(names, chain(stored.columns, repeat(None))))
+
+
+def _located(stored: DataFrame, sources: Mapping[str, str | None]) -> DataFrame:
+    """The chosen columns of a loaded table, with a `place` that sorts the rows as they are stored."""
+    place = F.struct(*[stored.metadataColumn("_metadata")[part].alias(part) for part in ("file_name", "row_index")])
+    return select_rename(stored.withColumn("_place", place), {"place": "_place", **sources})
+
+
+def _numbered(stored: DataFrame, sources: Mapping[str, str | None]) -> DataFrame:
+    return number_rows(_located(stored, sources), ["place"], "row_no", 1)

@@ -1,6 +1,8 @@
 """From staged text to typed rows. Every step is row by row, so it serves tables and streams alike."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse.functions import people
@@ -31,19 +33,25 @@ def clean_ratings(staged: DataFrame) -> DataFrame:
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Clean what the desk typed in about customers, whether it came by file or by message. No row is lost."""
-    trimmed = customers.withColumns({name: clean_text(F.col(name)) for name in CUSTOMER_TEXTS})
-    return trimmed.withColumns(
-        {
-            "customer_no": to_integer(F.col("customer_no")),
-            "salutation": people.normalize_salutation(F.col("salutation")),
-            "gender": people.normalize_gender(F.col("gender")),
-            "postcode": people.pad_postcode(F.col("postcode")),
-            "street": people.clean_street(F.col("street")),
-            "house_number": people.fill_house_number(F.col("house_number"), F.col("street")),
-            "birth_date": parse_mixed_date(F.col("birth_date")),
-            "id_card_valid_to": parse_mixed_date(F.col("id_card_valid_to")),
-        }
-    )
+    trimming, repairs = _customer_rules()
+    return customers.withColumns(trimming).withColumns(repairs)
+
+
+@cache
+def _customer_rules() -> tuple[dict[str, Column], dict[str, Column]]:
+    """Kept, because building these expressions takes longer than applying them to a micro-batch."""
+    trimming = {name: clean_text(F.col(name)) for name in CUSTOMER_TEXTS}
+    repairs = {
+        "customer_no": to_integer(F.col("customer_no")),
+        "salutation": people.normalize_salutation(F.col("salutation")),
+        "gender": people.normalize_gender(F.col("gender")),
+        "postcode": people.pad_postcode(F.col("postcode")),
+        "street": people.clean_street(F.col("street")),
+        "house_number": people.fill_house_number(F.col("house_number"), F.col("street")),
+        "birth_date": parse_mixed_date(F.col("birth_date")),
+        "id_card_valid_to": parse_mixed_date(F.col("id_card_valid_to")),
+    }
+    return trimming, repairs
 
 
 def clean_inventory(inventory: DataFrame) -> DataFrame:

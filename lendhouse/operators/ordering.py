@@ -8,7 +8,7 @@ same slices, and the result is the same for any choice of cuts.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from lendhouse.functions.numbers import ceiling_quotient
 from lendhouse.operators.tables import with_computed_once
 from lendhouse.session import shuffle_partitions
 
@@ -110,9 +111,10 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Sample `rows` for hot groups and slice those. Without keys, the whole table is one group."""
-        is_cut, row_count = _hot_groups(rows, keys) if keys else (F.lit(True), rows.count())
-        sliced = rows if is_cut is None else _with_slices(rows, order, is_cut, row_count)
-        return cls(sliced, tuple(keys), tuple(order), is_cut)
+        is_cut = _hot_groups(rows, keys) if keys else F.lit(True)
+        if is_cut is not None:
+            rows = _with_slices(rows, F.when(is_cut, _position(order)), _sample_cuts(rows.where(is_cut), order))
+        return cls(rows, tuple(keys), tuple(order), is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -150,54 +152,64 @@ class OrderedGroups:
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int) -> DataFrame:
     """Put a column first that counts the rows from `start` in the given order, without gaps.
 
-    The order columns are read up to three times ahead of the result, so cache an input that is costly to compute.
+    The order columns are read twice ahead of the result, so cache an input that is costly to compute.
     """
-    row_count = rows.count()
-    slice_count = _slice_count(rows.sparkSession, row_count)
-    sliced = _with_slices(rows, order, F.lit(True), row_count)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if slice_count > 1 else {}
-    offsets = accumulate((sizes.get(number, 0) for number in range(slice_count)), initial=start - 1)
-    offset = F.expr(f"array({_bigints(list(offsets))})")[F.col(_SLICE)]
+    cuts = _sample_cuts(rows, order)
+    sliced = _with_slices(rows, _position(order), cuts)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if cuts else {}
+    offsets = accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=start - 1)
+    offset = F.expr(f"array({_bigints(offsets)})")[F.col(_SLICE)]
     place = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
     return sliced.select((offset + place).alias(name), "*").drop(_SLICE)
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A thin sample, and how many of its rows stand for the smallest slice."""
+    min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    per_slice = min(SAMPLES_PER_SLICE, min_slice_rows)
+    return rows.sample(per_slice / min_slice_rows, seed=1), per_slice
 
 
 def _max_slices(spark: SparkSession) -> int:
     return min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
 
 
-def _slice_count(spark: SparkSession, row_count: float) -> int:
-    return max(1, min(int(row_count // _min_slice_rows(spark)), _max_slices(spark)))
-
-
 def _position(order: Sequence[str]) -> Column:
     return F.struct(*order) if len(order) > 1 else F.col(order[0])
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, float]:
-    """A test for the groups that hold more than one slice's share of the table, if any, and their estimated rows."""
-    spark = rows.sparkSession
-    max_slices = _max_slices(spark)
-    fraction = min(1.0, SAMPLES_PER_SLICE / _min_slice_rows(spark))
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the groups that hold more than one slice's share of the table, or None if there are none."""
+    max_slices = _max_slices(rows.sparkSession)
     group = f"xxhash64({', '.join(keys)})"
+    sample, per_slice = _sample(rows.select(*keys))
     # The rollup adds the sample's size under the null group. Only `max_slices` groups can exceed their share.
-    largest = rows.selectExpr(f"{group} AS hashed").sample(fraction, seed=1).rollup("hashed").count()
-    sampled = dict(largest.orderBy(F.desc("count")).limit(max_slices + 1).collect())
-    threshold = max(sampled.pop(None, 0) / max_slices, MIN_SLICES_OF_HOT_GROUP * _min_slice_rows(spark) * fraction)
-    hot = {hashed: count / fraction for hashed, count in sampled.items() if count >= threshold}
-    return F.expr(f"{group} IN ({_bigints(list(hot))})") if hot else None, sum(hot.values())
-
-
-def _with_slices(rows: DataFrame, order: Sequence[str], is_cut: Column, row_count: float) -> DataFrame:
-    """Give the `row_count` rows to be cut a slice number that never falls along the order, and all others 0."""
-    sliced = rows.withColumns({_POSITION: F.when(is_cut, _position(order)), _SLICE: F.lit(0)})
-    cuts = _sample_cuts(sliced.where(is_cut).select(_POSITION), row_count)
+    counts = sample.selectExpr(f"{group} AS hashed").rollup("hashed").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(max_slices + 1).collect())
+    threshold = max(largest.pop(None, 0) / max_slices, MIN_SLICES_OF_HOT_GROUP * per_slice)
+    hot = [hashed for hashed, count in largest.items() if count >= threshold]
+    return F.expr(f"{group} IN ({_bigints(hot)})") if hot else None
+
+
+def _sample_cuts(rows: DataFrame, order: Sequence[str]) -> list:
+    """Positions that cut the rows into at most `_max_slices` slices of about equal size, as JSON values."""
+    sample, per_slice = _sample(rows.select(_position(order).alias(_POSITION)))
+    max_slices = _max_slices(rows.sparkSession)
+    # One random position from each of a fixed number of hash buckets bounds the sample without counting the rows.
+    # There are twice as many buckets as positions needed, since some stay empty.
+    bucket = F.pmod(F.xxhash64(_POSITION), F.lit(2 * per_slice * max_slices))
+    bounded = sample.groupBy(bucket).agg(F.min_by(_POSITION, F.hash(_POSITION)).alias(_POSITION))
+    in_order = bounded.agg(F.sort_array(F.collect_list(_POSITION)).alias("sample"))
+    stride = F.greatest(F.lit(per_slice), ceiling_quotient(F.size("sample"), max_slices))
+    cuts = F.filter("sample", lambda _, place: (place > 0) & (place % stride == 0))
+    return json.loads(in_order.select(F.to_json(cuts)).first()[0])
+
+
+def _with_slices(rows: DataFrame, position: Column, cuts: list) -> DataFrame:
+    """Number each row's slice by how many cuts lie at or before its position. A null position is in slice 0."""
+    sliced = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
     cuts_type = ArrayType(sliced.schema[_POSITION].dataType)
-    # A binary search among the cuts, with one projection per level, which keeps it in generated code.
+    # A binary search with one projection per level, which keeps it in generated code.
     for level in reversed(range(len(cuts).bit_length())):
         pivots = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), cuts_type)
         passes_pivot = F.when(F.get(pivots, F.col(_SLICE)) <= F.col(_POSITION), 1).otherwise(0)
@@ -205,19 +217,5 @@ def _with_slices(rows: DataFrame, order: Sequence[str], is_cut: Column, row_coun
     return with_computed_once(sliced.drop(_POSITION), **{_SLICE: F.col(_SLICE)})
 
 
-def _sample_cuts(positions: DataFrame, row_count: float) -> list:
-    """Evenly spaced positions of a sample of about `SAMPLES_PER_SLICE` rows per slice, as JSON values."""
-    slice_count = _slice_count(positions.sparkSession, row_count)
-    if slice_count == 1:
-        return []
-    fraction = min(1.0, SAMPLES_PER_SLICE * slice_count / row_count)
-    sample = positions.sample(fraction, seed=2).agg(F.sort_array(F.collect_list(_POSITION)).alias("sample"))
-    cuts = F.transform(
-        F.sequence(F.lit(1), F.lit(slice_count - 1)),
-        lambda cut: F.get("sample", (cut / slice_count * F.size("sample")).cast("int")),
-    )
-    return json.loads(sample.select(F.to_json(cuts)).first()[0])
-
-
-def _bigints(values: Sequence[int]) -> str:
+def _bigints(values: Iterable[int]) -> str:
     return ", ".join(f"{value}L" for value in values)

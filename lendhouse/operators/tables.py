@@ -1,6 +1,6 @@
 """Shaping, joining and checking whole tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +25,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*map(aligned, schema))
 
 
-def name_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name the leading columns and drop the rest. Names left over become null text columns."""
-    numbered = rows.toDF(*[f"column_{number}" for number in range(len(rows.columns))])
-    values = [F.col(column) for column in numbered.columns] + [F.lit(None).cast("string")] * len(names)
-    return numbered.select(*[value.alias(name) for name, value in zip(names, values)])
+def select_rename(rows: DataFrame, sources: Mapping[str, str | None]) -> DataFrame:
+    """One column per new name, taken from its source column. A source that the rows lack gives null text."""
+
+    def value(source: str | None) -> Column:
+        return F.col(f"`{source.replace('`', '``')}`") if source in rows.columns else F.lit(None).cast("string")
+
+    return rows.select(*[value(source).alias(name) for name, source in sources.items()])
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

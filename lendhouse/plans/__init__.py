@@ -1,6 +1,6 @@
 """Ready-made queries over a library's exported tables.
 
 Each takes a session and the folder that holds `<table>.parquet`, and returns a DataFrame. One that stores tables
-does so in a scratch warehouse; call the job behind it to store them for good. The `sql` folder states, in DuckDB's
-SQL, the result of every query that has a single right answer.
+does so in the `warehouse` it is given, or else in a scratch one. The `sql` folder states, in DuckDB's SQL, the result
+of every query that has a single right answer.
 """

@@ -3,14 +3,12 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lendhouse.plans import core, insights, ledger, loading, marts, reports, staging, streams
 
-Query = Callable[[SparkSession, str], DataFrame]
 
-
-def ready_made_queries() -> dict[str, Query]:
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, from the sources to the models."""
     return {
         name: member

@@ -9,31 +9,36 @@ from lendhouse.operators import cleansing, messages
 from lendhouse.operators.core import customer_records
 from lendhouse.plans.exports import Exports
 from lendhouse.runtime import cached, run_together
+from lendhouse.sources.batches import BatchTable
 from lendhouse.sources.warehouse import Warehouse
 
 
-def backfill_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the cleaned customer file into the customer table. A second run adds nothing."""
-    warehouse, customer_file = Warehouse.scratch(spark), Exports(spark, data_dir).customer_file
+    warehouse = warehouse or Warehouse.scratch(spark)
+    customer_file = Exports(spark, data_dir).customer_file
     core.backfill_customers(warehouse, customer_file)
     core.backfill_customers(warehouse, customer_file)
     return warehouse.read(schemas.CUSTOMERS.name)
 
 
-def core_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bring existing and newly registered customers together in one table, each with its origin."""
-    warehouse, exports = Warehouse.scratch(spark), Exports(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    exports = Exports(spark, data_dir)
+    records = customer_records(exports.customer_file, exports.messages)
     run_together(
         spark,
-        lambda: warehouse.append(schemas.CUSTOMER_RECORDS, customer_records(exports.customer_file, exports.messages)),
+        lambda: BatchTable(warehouse, schemas.CUSTOMER_RECORDS).write(records, batch_id=0),
         lambda: core.quarantine(warehouse, exports.messages, batch_id=0, layouts=[messages.REGISTRATIONS]),
     )
     return warehouse.read(schemas.CUSTOMER_RECORDS.name)
 
 
-def core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_ratings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type the rating messages and append them to the rating table. Those without both ids are quarantined."""
-    warehouse, batch = Warehouse.scratch(spark), Exports(spark, data_dir).messages
+    warehouse = warehouse or Warehouse.scratch(spark)
+    batch = Exports(spark, data_dir).messages
     run_together(
         spark,
         lambda: core.append_ratings(warehouse, cleansing.ratings_of(batch), batch_id=0),
@@ -42,57 +47,63 @@ def core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(schemas.RATINGS.name)
 
 
-def core_loan_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_loan_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every transaction message as a numbered loan event, with its time in the loan or the return column."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     with cached(cleansing.desk_events_of(Exports(spark, data_dir).messages)) as transactions:
         core.append_loan_events(warehouse, transactions, batch_id=0)
     return warehouse.read(schemas.LOAN_EVENTS.name)
 
 
-def core_fee_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_fee_payments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Open a blank fee payment for every registration, beside the empty table of membership tiers."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     core.append_fee_payments(warehouse, cleansing.registrations_of(Exports(spark, data_dir).messages), batch_id=0)
     return warehouse.read(schemas.FEE_PAYMENTS.name)
 
 
-def core_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_copies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the physical copies from the stock file. A second run finds the table and leaves it alone."""
-    warehouse, inventory = Warehouse.scratch(spark), Exports(spark, data_dir).inventory
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inventory = Exports(spark, data_dir).inventory
     core.load_copies(warehouse, inventory)
     return core.load_copies(warehouse, inventory)
 
 
-def core_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_authors(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Derive the numbered author table from the stock file."""
-    return core.load_authors(Warehouse.scratch(spark), Exports(spark, data_dir).inventory)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return core.load_authors(warehouse, Exports(spark, data_dir).inventory)
 
 
-def core_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_books(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Derive the book table from the stock file, with typed years and author ids."""
-    return core.load_books(Warehouse.scratch(spark), Exports(spark, data_dir).inventory)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return core.load_books(warehouse, Exports(spark, data_dir).inventory)
 
 
-def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep one current rating per customer and book: store the file's, then merge the messages in."""
-    ratings, exports = CurrentRatings(Warehouse.scratch(spark)), Exports(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    ratings, exports = CurrentRatings(warehouse), Exports(spark, data_dir)
     ratings.load(exports.ratings)
     ratings.merge_messages(exports.messages)
     return ratings.table.read()
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep every customer's address history: store the file's versions, then merge the registrations in."""
-    history, exports = AddressHistory(Warehouse.scratch(spark)), Exports(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    history, exports = AddressHistory(warehouse), Exports(spark, data_dir)
     history.load(exports.customer_file)
     history.merge_messages(exports.messages)
     return history.table.read()
 
 
-def inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the stock, merge the delivered stock file in, and tell what that did to each copy."""
-    stock, exports = Stock(Warehouse.scratch(spark)), Exports(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    stock, exports = Stock(warehouse), Exports(spark, data_dir)
     _, stock_file = run_together(
         spark, lambda: stock.load(exports.inventory), lambda: delivery.find_stock_file(spark, exports.unpack_delivery())
     )

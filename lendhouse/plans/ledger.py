@@ -14,9 +14,10 @@ from lendhouse.sources.topics import FolderTopics
 from lendhouse.sources.warehouse import Warehouse
 
 
-def loan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the whole circulation log into the stored ledger, matching returns to loans."""
-    return rebuild_ledger(Warehouse.scratch(spark), Exports(spark, data_dir).log)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return rebuild_ledger(warehouse, Exports(spark, data_dir).log)
 
 
 def ledger_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +36,10 @@ def loan_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.with_statuses(exports.ledger, exports.log, exports.read(LOAN_RECEIPTS))
 
 
-def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the log's ledger, merge the newer messages in, and tell what that did to each loan."""
-    running, exports = RunningLedger(Warehouse.scratch(spark)), Exports(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    running, exports = RunningLedger(warehouse), Exports(spark, data_dir)
     running.load_log(exports.log)
     running.merge_messages(exports.messages)
     return running.loans.read_with_changes().select("loan_id", *PAIR, "loaned_at", "returned_at", "change_kind")

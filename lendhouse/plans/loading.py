@@ -17,27 +17,29 @@ from lendhouse.sources.topics import FolderTopics
 from lendhouse.sources.warehouse import Warehouse
 
 
-def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load every CSV file of the delivery into a table of its own, and describe the stored columns."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     return delivery.column_report(warehouse, delivery.bulk_load(warehouse, Exports(spark, data_dir).unpack_delivery()))
 
 
-def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_and_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the delivery, publish it to the three topics, and count the messages that each then holds."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     exports = Exports(spark, data_dir)
     topics = FolderTopics.scratch(spark)
-    delivery.load_and_publish(Warehouse.scratch(spark), exports.unpack_delivery(), exports.log, topics)
+    delivery.load_and_publish(warehouse, exports.unpack_delivery(), exports.log, topics)
     counts = [F.count_if(F.col("topic") == topic).alias(topic) for topic in messages.TOPICS]
     return topics.read(messages.TOPICS).agg(*counts).unpivot([], None, "topic", "message_count")
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Read the delivered stock file in its known dialect and declared schema, keeping malformed lines apart."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     stock_file = delivery.find_stock_file(spark, Exports(spark, data_dir).unpack_delivery())
     if stock_file is None:
         return empty_table(spark, schemas.STOCK_FILE)
-    Warehouse.scratch(spark).replace("stock_rejects", stock_file.rejects)
+    warehouse.replace("stock_rejects", stock_file.rejects)
     return stock_file.records.select(*delimited.declared_columns(schemas.STOCK_FILE))
 
 
@@ -55,9 +57,10 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.read_export(spark, folder, indexed.schema)
 
 
-def trial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the first five rows of the customer file to a trial table, and read them back."""
-    stored = delivery.trial_load(Warehouse.scratch(spark), "customers_trial", Exports(spark, data_dir).customer_file)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    stored = delivery.trial_load(warehouse, "customers_trial", Exports(spark, data_dir).customer_file)
     return stored.select("row_no", "customer_id", "last_name", "postcode", "birth_date")
 
 

@@ -25,20 +25,20 @@ EVENT_PAIRING = """
 """
 
 
-def fact_loan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def fact_loan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF) -> DataFrame:
     """Rebuild the loan star: how long copies were kept, by borrower age, postcode and loan date."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     exports = Exports(spark, data_dir)
     customers = cleansing.clean_customers(exports.customer_file)
-    facts = rebuild_star(
-        Warehouse.scratch(spark), exports.loan_events, customers, exports.inventory, exports.inventory, as_of
-    )
+    facts = rebuild_star(warehouse, exports.loan_events, customers, exports.inventory, exports.inventory, as_of)
     return facts.drop("customer_id")
 
 
-def dim_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_book(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the book dimension: one row per copy with its book and genre."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     inventory = Exports(spark, data_dir).inventory
-    return rebuild_dim_book(Warehouse.scratch(spark), inventory, inventory)
+    return rebuild_dim_book(warehouse, inventory, inventory)
 
 
 def dim_book_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,20 +47,23 @@ def dim_book_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_book_violations(star.classify_copies(inventory, inventory), inventory)
 
 
-def dim_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_age(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the age dimension from the customers' birth dates."""
-    return rebuild_dimension(Warehouse.scratch(spark), star.AGES, Exports(spark, data_dir).customers)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return rebuild_dimension(warehouse, star.AGES, Exports(spark, data_dir).customers)
 
 
-def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_location(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the location dimension from the customers' postcodes."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     customers = cleansing.clean_customers(Exports(spark, data_dir).customer_file)
-    return rebuild_dimension(Warehouse.scratch(spark), star.LOCATIONS, customers)
+    return rebuild_dimension(warehouse, star.LOCATIONS, customers)
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the date dimension: one row per loan timestamp, with its calendar attributes."""
-    return rebuild_dimension(Warehouse.scratch(spark), star.DATES, Exports(spark, data_dir).loan_events)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return rebuild_dimension(warehouse, star.DATES, Exports(spark, data_dir).loan_events)
 
 
 def loan_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,30 +71,34 @@ def loan_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.with_duration(star.latest_per_pair(Exports(spark, data_dir).loan_events))
 
 
-def fact_loan_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_loan_per_loan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the loan fact from the ledger, so that repeat loans each keep their own duration."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     exports = Exports(spark, data_dir)
     facts = star.facts_per_loan(exports.ledger, exports.latest_customers("age", "postcode"), exports.dim_book)
-    return Warehouse.scratch(spark).replace("fact_loan_per_loan", facts)
+    return warehouse.replace("fact_loan_per_loan", facts)
 
 
-def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the log's star, then bring it up to date with the messages without changing its dimension keys."""
-    running, exports = RunningStar(Warehouse.scratch(spark), AS_OF), Exports(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    running, exports = RunningStar(warehouse, AS_OF), Exports(spark, data_dir)
     running.load(exports.log, exports.customer_file)
     running.merge_messages(exports.messages)
     return running.read()
 
 
-def availability_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def availability_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the availability star: a daily snapshot of the copies out and on the shelf, by genre."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     exports = Exports(spark, data_dir)
     snapshots = stock.daily_availability(exports.dim_book, exports.ledger, FIRST_DAY, LAST_DAY)
-    return Warehouse.scratch(spark).replace("fact_availability", snapshots)
+    return warehouse.replace("fact_availability", snapshots)
 
 
-def payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the payment star: membership fees and loan payments by kind, date, and the payer's age and postcode."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     exports = Exports(spark, data_dir)
     facts = accounts.payment_facts(
         exports.read(schemas.FEE_RECEIPTS),
@@ -99,12 +106,14 @@ def payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         exports.log,
         exports.latest_customers("age", "postcode"),
     )
-    return Warehouse.scratch(spark).replace("fact_payment", facts)
+    return warehouse.replace("fact_payment", facts)
 
 
-def query_scan(spark: SparkSession, data_dir: str, question: str = EVENT_PAIRING) -> DataFrame:
+def query_scan(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, question: str = EVENT_PAIRING
+) -> DataFrame:
     """Answer SQL over the stored table `loan_events` and the temporary view `events_per_pair`."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     events = Exports(spark, data_dir).loan_events.select(*PAIR, "loaned_at", "returned_at")
     stored = warehouse.replace(schemas.LOAN_EVENTS.name, events)
     stored.groupBy(*PAIR).agg(F.count("*").alias("event_count")).createOrReplaceTempView("events_per_pair")

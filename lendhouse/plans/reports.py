@@ -111,10 +111,11 @@ def reader_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return circulation.reader_retention(ledger.loans(Exports(spark, data_dir).log))
 
 
-def approx_active_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_readers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a sketch of the borrowers per month and genre, and estimate their numbers and totals from it."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     sketches = circulation.reader_sketches(Exports(spark, data_dir).book_loans)
-    return circulation.active_readers(Warehouse.scratch(spark).replace("reader_sketches", sketches))
+    return circulation.active_readers(warehouse.replace("reader_sketches", sketches))
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,17 +25,18 @@ def decode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode(Exports(spark, data_dir).messages, messages.REGISTRATIONS)
 
 
-def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Quarantine every message that cannot enter the warehouse, with the reason."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     core.quarantine(warehouse, Exports(spark, data_dir).messages, batch_id=0)
     return warehouse.read(schemas.REJECTS.name)
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type the staged transactions, and quarantine those without both ids and a time."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     topic_messages = Exports(spark, data_dir).messages
-    core.quarantine(Warehouse.scratch(spark), topic_messages, batch_id=0, layouts=[messages.TRANSACTIONS])
+    core.quarantine(warehouse, topic_messages, batch_id=0, layouts=[messages.TRANSACTIONS])
     return cleansing.transactions_of(topic_messages)
 
 

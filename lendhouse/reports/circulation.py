@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lendhouse.functions.dates import age_band, month_number, month_start, whole_periods
@@ -13,7 +13,7 @@ from lendhouse.operators.ordering import OrderedGroups, max_before
 from lendhouse.operators.tables import lookup
 from lendhouse.schemas import LOAN
 
-# 2 ** 14 registers keep a reader count within about 0.8%, in 8 KB.
+# 2 ** 14 registers keep a reader count within about 0.8%, in 16 KB.
 READER_SKETCH_BITS = 14
 
 # The rank of an estimated percentile is off by at most one in this many.
@@ -55,13 +55,13 @@ def loan_cube(facts: DataFrame, dim_book: DataFrame) -> DataFrame:
     )
 
 
-def _duration_totals(groups) -> DataFrame:
+def _duration_totals(groups: GroupedData) -> DataFrame:
     return groups.agg(
         F.count("*").alias("loans"), F.count("duration_days").alias("returned"), F.sum("duration_days").alias("days")
     )
 
 
-def _mean_duration():
+def _mean_duration() -> Column:
     return F.try_divide(F.sum("days"), F.sum("returned")).alias("mean_duration_days")
 
 
@@ -90,9 +90,9 @@ def monthly_circulation(transactions: DataFrame) -> DataFrame:
 
 def reader_retention(loans: DataFrame) -> DataFrame:
     """How many of the customers who first borrowed in a month also borrow in each later month."""
-    # A customer's set holds each calendar month once, however many loans they have.
-    readers = loans.groupBy("customer_id").agg(F.collect_set(month_start(F.col("event_ts"))).alias("months"))
-    active = readers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    # The window sees one row per calendar month, however many loans a customer has.
+    months = loans.select("customer_id", month_start(F.col("event_ts")).alias("month")).distinct()
+    active = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     months_since = month_number(F.col("month")) - month_number(F.col("cohort_month"))
     return (
         active.groupBy("cohort_month", months_since.alias("months_since"))

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhouse.functions.dates import age_band, quarter_start
@@ -30,9 +30,8 @@ def most_borrowed(book_loans: DataFrame, by: str, places: int) -> DataFrame:
 
 def popular_books(book_loans: DataFrame, inventory: DataFrame, places: int = 100) -> DataFrame:
     """The most borrowed books, each with the title of its first row in the stock file."""
-    titles = first_per_key(inventory.select("book_id", "row_no", "title"), ["book_id"], "row_no")
-    ranked = most_borrowed(book_loans, "book_id", places).join(titles, "book_id")
-    return ranked.select("place", "book_id", "title", "loan_count", "reader_count")
+    listings = inventory.select("book_id", "row_no", "title").join(most_borrowed(book_loans, "book_id", places), "book_id")
+    return first_per_key(listings, ["book_id"], "row_no").select("place", "book_id", "title", "loan_count", "reader_count")
 
 
 def popular_genres(book_loans: DataFrame, customer_ages: DataFrame) -> DataFrame:
@@ -61,10 +60,36 @@ def popular_authors(loans: DataFrame, inventory: DataFrame, places: int = 10) ->
     )
 
 
-def _loans_and_readers():
+def _loans_and_readers() -> tuple[Column, Column]:
     return F.count("*").alias("loan_count"), F.count_distinct("customer_id").alias("reader_count")
 
 
+def update_frequent_books(summary: DataFrame, loans: DataFrame, dim_book: DataFrame, counters: int) -> DataFrame:
+    """Add loans to a Misra-Gries summary of `book_id` and `loan_estimate`. The null book holds the exact total.
+
+    The summary keeps at most `counters` books. An estimate is never too high, and too low by less than one in
+    `counters` of all loans, however they were split into batches (Agarwal et al., "Mergeable Summaries").
+    """
+    per_copy = loans.groupBy("copy_id").count().join(dim_book, "copy_id")
+    added = per_copy.rollup("book_id").agg(F.sum("count").alias("loan_estimate"))
+    ranking = [F.desc("loan_estimate"), F.asc_nulls_first("book_id")]
+    merged = summary.unionByName(added).groupBy("book_id").agg(F.sum("loan_estimate").alias("loan_estimate"))
+
+    # The total comes first, then the books that keep a counter, then the best one that does not.
+    rows_needed = counters + 2
+    all_kept = Window.orderBy(*ranking).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    best_dropped = F.coalesce(F.nth_value("loan_estimate", rows_needed).over(all_kept), F.lit(0))
+    lowered = F.col("loan_estimate") - F.when(F.col("book_id").isNull(), 0).otherwise(best_dropped)
+    return merged.orderBy(*ranking).limit(rows_needed).withColumn("loan_estimate", lowered).where("loan_estimate > 0")
+
+
+def frequent_books(summary: DataFrame, counters: int) -> DataFrame:
+    """Every book with at least two in `counters` of the loans, and none with fewer than one in `counters`."""
+    total = summary.where(F.col("book_id").isNull()).select("loan_estimate").scalar()
+    books = summary.where(F.col("book_id").isNotNull()).withColumn("total_loans", total)
+    return books.where(F.col("loan_estimate") * counters >= F.col("total_loans"))
+
+
 def book_ratings(ratings: DataFrame, book_loans: DataFrame) -> DataFrame:
     """Each book's scores and reviews, by every rater's last valid score, and how many raters have borrowed it."""
     latest = latest_valid_scores(ratings.withColumn("has_review", ~is_missing(F.col("review"))), "has_review")
@@ -110,11 +135,11 @@ def similar_books(book_loans: DataFrame, min_similarity: Fraction = Fraction(3,
     part, whole = min_similarity.as_integer_ratio()
     readers = book_loans.select(F.col("book_id").alias("item"), F.col("customer_id").alias("group")).distinct()
 
-    def needed_overlap(size_a, size_b):
+    def needed_overlap(size_a: Column, size_b: Column) -> Column:
         return ceiling_quotient(part * (size_a + size_b), part + whole)
 
-    def least_overlap(size):
-        return F.greatest(ceiling_quotient(part * size, whole), needed_overlap(size, min_readers))
+    def least_overlap(size: Column) -> Column:
+        return F.greatest(ceiling_quotient(part * size, whole), needed_overlap(size, F.lit(min_readers)))
 
     pairs = overlapping_pairs(materialize(readers), min_readers, least_overlap, needed_overlap)
     return pairs.select(

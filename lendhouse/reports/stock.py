@@ -5,7 +5,7 @@ A copy is on loan while it has any open ledger row. Arguments named `open_loans`
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhouse.functions.dates import day_literal, midnight
@@ -158,5 +158,5 @@ def concurrent_loans(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _takes_time():
+def _takes_time() -> Column:
     return F.col("returned_at").isNull() | (F.col("returned_at") > F.col("loaned_at"))

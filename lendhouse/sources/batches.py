@@ -43,7 +43,7 @@ class BatchTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch finished writing."""
-        return (self._batch_folder(batch_id) / "_DONE").exists()
+        return self._batch_folder(batch_id).is_marked()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, in place of any that an earlier attempt at it left."""
@@ -52,7 +52,7 @@ class BatchTable:
             raise BatchOrderError(f"{self.table.name} has batch {newest} already and cannot take batch {batch_id}")
         folder = self._batch_folder(batch_id)
         conform(rows, self.table.schema).write.mode("overwrite").parquet(str(folder))
-        (folder / "_DONE").touch()
+        folder.mark()
         self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(self.table.name))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -137,7 +137,7 @@ class CarriedRows:
 
     def before(self, batch_id: int) -> DataFrame:
         """What the previous batch left; no rows for the first."""
-        if self._marker(batch_id - 1).exists():
+        if self._slot(batch_id - 1).is_marked(f"BATCH_{batch_id - 1}"):
             return self.after(batch_id - 1)
         if batch_id > 0 or self._slot(batch_id - 1).exists():
             raise BatchOrderError(f"{self._folder} does not hold what batch {batch_id} has to start from")
@@ -148,14 +148,11 @@ class CarriedRows:
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         conform(rows, self._schema).write.mode("overwrite").parquet(str(self._slot(batch_id)))
-        self._marker(batch_id).touch()
+        self._slot(batch_id).mark(f"BATCH_{batch_id}")
 
     def _slot(self, batch_id: int) -> StoragePath:
         return self._folder / ("odd" if batch_id % 2 else "even")
 
-    def _marker(self, batch_id: int) -> StoragePath:
-        return self._slot(batch_id) / f"_BATCH_{batch_id}"
-
 
 class MergeJournal:
     """Does for a batch job what a progress folder does for a stream: numbers its runs and knows how far they got.

@@ -4,13 +4,16 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Marks a folder whose write has finished. Spark's own marker can be switched off.
+COMPLETE = "COMPLETE"
+
 
 class StoragePath:
     """The few file operations that DataFrame readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
+        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unqualified)
 
@@ -56,8 +59,12 @@ class StoragePath:
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
-    def touch(self) -> None:
-        self._files.create(self._path).close()
+    def mark(self, marker: str = COMPLETE) -> None:
+        """Leave an empty, hidden file in this folder. Overwriting the folder takes it away."""
+        self._files.create((self / f"_{marker}")._path).close()
+
+    def is_marked(self, marker: str = COMPLETE) -> bool:
+        return (self / f"_{marker}").exists()
 
     def rename(self, target: "StoragePath") -> None:
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,14 +21,14 @@ class Warehouse:
     """The tables of one namespace, each in a folder of its name under `location`.
 
     The namespace is created if it is missing. Tables that an earlier application left at the location are entered
-    into the catalog when they are first read, so a warehouse works with or without a lasting metastore.
+    into the catalog, so a warehouse works with or without a lasting metastore.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
         self.spark = spark
         self.namespace = _checked(namespace)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-        self.location = StoragePath(spark, location or spark.catalog.getDatabase(namespace).locationUri)
+        self.location = _ensure_namespace(spark, namespace, location)
+        self._register_stored_tables()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -42,25 +43,21 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table is there. A first write that broke off does not count."""
-        return self._is_registered(name) or (self.folder(name) / "_SUCCESS").exists()
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def ensure(self, table: Table) -> None:
         """Create the table, empty and with its declared schema, unless the catalog has it."""
-        if not self._is_registered(table.name):
+        if not self.exists(table.name):
             self.folder(table.name).make_folder()
             self._register(table.name, schema=table.schema)
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now."""
-        if self._is_registered(name):
-            self.spark.catalog.refreshTable(self.qualified(name))
-        else:
-            self._register_stored_tables()
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def sql(self, question: str) -> DataFrame:
         """Answer SQL whose plain table names mean this namespace's tables or the session's temporary views."""
-        self._register_stored_tables()
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.namespace)
@@ -74,12 +71,14 @@ class Warehouse:
         folder = self.folder(name)
         folder.check_replaceable(".parquet")
         rows.write.saveAsTable(self.qualified(name), format="parquet", mode="overwrite", path=str(folder))
+        folder.mark()
         return self.spark.table(self.qualified(name))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, aligned to the declared schema. The table is created on first use."""
         self.ensure(table)
         conform(rows, table.schema).write.insertInto(self.qualified(table.name))
+        self.folder(table.name).mark()
 
     def write_if_absent(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the stored table. Only if there is none are its rows built and written."""
@@ -93,12 +92,9 @@ class Warehouse:
             check_constraints(aligned, table)
             return self.replace(table.name, aligned)
 
-    def _is_registered(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
-
     def _register_stored_tables(self) -> None:
         for name in self.location.entry_names() if self.location.exists() else []:
-            if is_identifier(name) and not self._is_registered(name) and self.folder(name).entry_names():
+            if is_identifier(name) and not self.exists(name) and _holds_table(self.location / name):
                 self._register(name)
 
     def _register(self, name: str, schema: StructType | None = None) -> None:
@@ -114,6 +110,22 @@ def is_identifier(name: str) -> bool:
     return _IDENTIFIER.fullmatch(name) is not None
 
 
+def _ensure_namespace(spark: SparkSession, namespace: str, location: str | None) -> StoragePath:
+    """Create the namespace if it is missing, and return its folder."""
+    wanted = location and str(StoragePath(spark, location))
+    clause = "LOCATION :wanted" if wanted else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` {clause}", args={"wanted": wanted})
+    actual = StoragePath(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
+    if wanted and str(actual) != wanted:
+        raise ValueError(f"The namespace {namespace} lives at {actual}, not at {wanted}")
+    return actual
+
+
+def _holds_table(folder: StoragePath) -> bool:
+    """Whether a write of the whole table, or of one of its batches, has finished."""
+    return folder.is_marked() or any((folder / entry).is_marked() for entry in folder.entry_names())
+
+
 def _checked(name: str) -> str:
     if not is_identifier(name):
         raise ValueError(f"{name!r} is no valid name: use letters, digits and, after the first character, underscores")

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lendhouse.functions.dates import hour_start, interval, period_number
 from lendhouse.operators import cleansing, ledger, visits
 from lendhouse.operators.tables import union_all
+from lendhouse.reports import popularity
 from lendhouse.runtime import cached
 from lendhouse.schemas import BIGINT, LOAN, RETURN, TEXT, TIME, Table, columns
-from lendhouse.sources.batches import BatchTable, KeyedTable
+from lendhouse.sources.batches import BatchTable, CarriedRows, KeyedTable
 from lendhouse.sources.versioning import DELETED
 from lendhouse.sources.warehouse import Warehouse
 from lendhouse.streaming.runner import StreamRun
@@ -120,26 +121,17 @@ def start_signup_loans(warehouse: Warehouse, messages: DataFrame, run: StreamRun
 
 
 def start_popular_books(
-    warehouse: Warehouse, dim_book: DataFrame, transactions: DataFrame, run: StreamRun, one_in: int = 5_000
+    warehouse: Warehouse, dim_book: DataFrame, transactions: DataFrame, run: StreamRun, counters: int = 10_000
 ) -> StreamingQuery:
-    """Keep the books that account for at least one in `one_in` loans.
+    """Keep a table of the most borrowed books, from a summary that does not grow with the catalogue.
 
-    The state is a single frequent-items sketch, whatever the size of the catalogue. A sketch never counts too few,
-    and with `m` counters at most 3.5 / `m` of all loans too many. Here that is less than half the threshold, so no
-    book above the threshold is missed and none below half of it is listed.
+    By default it lists every book with 0.02% of the loans, none below 0.01%, and is off by less than 0.01%.
     """
-    counters = 8 * one_in
-    summary = (
-        ledger.loans(transactions)
-        .join(dim_book, "copy_id")
-        .agg(
-            F.expr(f"approx_top_k(book_id, {2 * one_in}, {counters})").alias("top"),
-            F.count("*").alias("total_loans"),
-        )
-    )
+    summary = CarriedRows(warehouse, POPULAR_BOOKS, columns(book_id=BIGINT, loan_estimate=BIGINT))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        books = batch.select(F.inline("top").alias("book_id", "loan_estimate"), "total_loans")
-        warehouse.replace(POPULAR_BOOKS, books.where(F.col("loan_estimate") * one_in >= F.col("total_loans")))
+    def track(batch: DataFrame, batch_id: int) -> None:
+        updated = popularity.update_frequent_books(summary.before(batch_id), ledger.loans(batch), dim_book, counters)
+        summary.save(updated, batch_id)
+        warehouse.replace(POPULAR_BOOKS, popularity.frequent_books(summary.after(batch_id), counters))
 
-    return run.start(summary, publish, output_mode="complete")
+    return run.start(transactions, track)

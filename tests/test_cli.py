@@ -41,3 +41,9 @@ def test_ready_made_queries_are_listed_and_run(spark, odd_dir, capsys):
     assert "fact_loan: Rebuild the loan star" in capsys.readouterr().out
     main(["query", "fee_balances", "--data", odd_dir], spark)
     assert "amount_due" in capsys.readouterr().out
+
+
+def test_a_ready_made_query_can_be_stored_for_good(spark, odd_dir):
+    for name in ("fee_balances", "core_copies"):
+        main(["store", name, "--data", odd_dir, "--namespace", "cli_kept"], spark)
+    assert {table.name for table in spark.catalog.listTables("cli_kept") if not table.isTemporary} == {"fee_balances", "copies"}

@@ -1,5 +1,7 @@
 """Every query with a single right answer equals its SQL definition."""
 
+from inspect import signature
+
 import pytest
 
 from lendhouse.plans import definitions
@@ -10,8 +12,8 @@ QUERIES = ready_made_queries()
 DEFINED = [name for name in QUERIES if name in definitions.defined_names()]
 
 
-def assert_matches_definition(spark, name, folder):
-    result = QUERIES[name](spark, folder)
+def assert_matches_definition(spark, name, folder, **options):
+    result = QUERIES[name](spark, folder, **options)
     definition = duck(folder).sql(definitions.sql_for(name))
     expected = definition.fetchall()
     assert result.columns == list(definition.columns)
@@ -29,6 +31,12 @@ def test_on_odd_rows_with_hot_groups_sliced(spark, odd_dir, thin_slices, name):
     assert assert_matches_definition(spark, name, odd_dir), "the odd library should give this query some rows"
 
 
+@pytest.mark.parametrize("name", [name for name in DEFINED if "warehouse" in signature(QUERIES[name]).parameters])
+def test_a_second_run_into_the_same_warehouse_gives_the_same_rows(spark, odd_dir, warehouse, name):
+    QUERIES[name](spark, odd_dir, warehouse=warehouse)
+    assert_matches_definition(spark, name, odd_dir, warehouse=warehouse)
+
+
 def test_only_estimates_and_heuristics_lack_a_definition():
     assert set(QUERIES) - set(DEFINED) == {
         "approx_active_readers",

@@ -1,5 +1,7 @@
 """Each stream is stopped, made to repeat a batch and resumed, and must still end at its defined result."""
 
+from functools import partial
+
 import pytest
 
 from lendhouse import schemas
@@ -32,10 +34,7 @@ def assert_holds(rows, folder, definition):
 
 def test_ingest(spark, warehouse, odd_dir, tmp_path):
     exports = Exports(spark, odd_dir)
-
-    def job(messages, run):
-        return ingest.start_ingest(warehouse, exports.inventory, exports.customer_file, messages, run)
-
+    job = partial(ingest.start_ingest, warehouse, exports.inventory, exports.customer_file)
     run_with_a_crash(exports.messages, job, tmp_path)
     for table in ("customers", "ratings", "loan_events", "fee_payments", "copies", "authors", "books"):
         assert_holds(warehouse.read(table), odd_dir, f"core_{table}")
@@ -55,23 +54,19 @@ def test_ingest(spark, warehouse, odd_dir, tmp_path):
     ],
 )
 def test_streams_into_one_table(spark, warehouse, odd_dir, tmp_path, start, source, table, definition):
-    run_with_a_crash(getattr(Exports(spark, odd_dir), source), lambda *stream: start(warehouse, *stream), tmp_path)
+    run_with_a_crash(getattr(Exports(spark, odd_dir), source), partial(start, warehouse), tmp_path)
     assert_holds(warehouse.read(table), odd_dir, definition)
 
 
 def test_availability(spark, warehouse, odd_dir, tmp_path):
     exports = Exports(spark, odd_dir)
-
-    def job(transactions, run):
-        return circulation.start_availability(warehouse, exports.dim_book, transactions, run)
-
-    run_with_a_crash(exports.log, job, tmp_path)
+    run_with_a_crash(exports.log, partial(circulation.start_availability, warehouse, exports.dim_book), tmp_path)
     assert_holds(warehouse.read("book_availability"), odd_dir, "stream_availability")
 
 
 def test_deduplication(spark, odd_dir, tmp_path):
     output = FolderTopics.scratch(spark)
-    run_with_a_crash(Exports(spark, odd_dir).messages, lambda *stream: ingest.start_deduplication(output, *stream), tmp_path)
+    run_with_a_crash(Exports(spark, odd_dir).messages, partial(ingest.start_deduplication, output), tmp_path)
     assert_holds(output.read(TOPICS), odd_dir, "stream_dedup_messages")
 
 
@@ -81,7 +76,7 @@ def test_popular_books_keep_their_bounds_with_far_more_books_than_counters(spark
     log = log_of(spark, [story("L1", copy_id=book, first_seq=seq)[0] for seq, (_, book) in enumerate(copies)])
     dim_book = spark.range(9_001).selectExpr("id AS copy_id", "id AS book_id")
 
-    run_with_a_crash(log, lambda *stream: activity.start_popular_books(warehouse, dim_book, *stream, one_in=100), tmp_path)
+    run_with_a_crash(log, partial(activity.start_popular_books, warehouse, dim_book, counters=200), tmp_path)
 
     listed, total = warehouse.read("popular_books").collect(), len(copies)
     assert {row.total_loans for row in listed} == {total}
@@ -93,7 +88,7 @@ def test_popular_books_keep_their_bounds_with_far_more_books_than_counters(spark
 def test_a_late_event_joins_two_visits(spark, warehouse):
     times = [day(1).replace(hour=10), day(1), day(1).replace(minute=30)]
     log = log_of(spark, [(seq, schemas.LOAN, time, False, 7, seq) for seq, time in enumerate(times)])
-    replay(log, lambda *stream: activity.start_visits(warehouse, *stream), batches=3)
+    replay(log, partial(activity.start_visits, warehouse), batches=3)
     assert bag(warehouse.read("visits")) == {(7, times[1], times[0], 3, 0): 1}
 
 

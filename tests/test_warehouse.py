@@ -57,6 +57,14 @@ def test_a_folder_that_is_not_a_table_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "letters" / "keep.txt").exists()
 
 
+def test_a_namespace_keeps_its_one_location(spark, tmp_path):
+    home = tmp_path / "Ida's 100% tables"
+    Warehouse(spark, "settled", str(home)).replace("numbers", spark.range(2))
+    assert (home / "numbers").is_dir() and Warehouse(spark, "settled").read("numbers").count() == 2
+    with pytest.raises(ValueError, match="lives at"):
+        Warehouse(spark, "settled", str(tmp_path / "elsewhere"))
+
+
 def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse):
     with pytest.raises(ValueError, match="no valid name"):
         warehouse.replace("../elsewhere", spark.range(1))
@@ -64,7 +72,7 @@ def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse):
 
 def test_sql_comes_from_the_caller_and_leaves_the_session_as_it_was(spark, odd_dir):
     question = "SELECT (SELECT sum(event_count) FROM events_per_pair) = count(*) FROM loan_events"
-    assert bag(query_scan(spark, odd_dir, question)) == {(True,): 1}
+    assert bag(query_scan(spark, odd_dir, question=question)) == {(True,): 1}
     assert spark.catalog.currentDatabase() == "default"
     assert spark.catalog.getTable("events_per_pair").isTemporary
 
