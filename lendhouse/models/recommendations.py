@@ -6,7 +6,7 @@ as the reader has chosen it so far. The whole stock is one more shelf, which eve
 The best books for a reader are among the first unread ones of their shelves, so only those are ever scored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhouse.operators.ordering import OrderedGroups, following, running_sum
@@ -44,10 +44,9 @@ def recommend_books(book_loans: DataFrame, places: int = 10) -> DataFrame:
 def _shelves(read: DataFrame) -> DataFrame:
     """Each book on both its shelves, with its `rank` there and its share of that shelf's and of all readings."""
     books = read.groupBy("book_id", "shelf").agg(F.count("*").alias("readers"))
-    placed = materialize(
-        books.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_STOCK)))).withColumn("fewer", -F.col("readers"))
-    )
-    ranked = OrderedGroups.of(placed, ["shelf"], ["fewer", "book_id"]).scan(rank=running_sum(F.lit(1))).rows
+    on_both = books.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_STOCK))))
+    placed = materialize(on_both.withColumn("obscurity", -F.col("readers")))
+    ranked = OrderedGroups.of(placed, ["shelf"], ["obscurity", "book_id"]).scan(rank=running_sum(F.lit(1))).rows
     totals = placed.groupBy("shelf").agg(F.sum("readers").alias("shelf_readers"))
     all_readers = totals.where(F.col("shelf") == _WHOLE_STOCK).select("shelf_readers").scalar()
     return lookup(ranked, totals, "shelf").select(
@@ -66,7 +65,7 @@ def _first_unread(ranks_read: DataFrame, count: int) -> DataFrame:
     so even a reader who has had most of the stock yields only `count` ranks.
     """
 
-    def between(first, last):
+    def between(first: Column, last: Column) -> Column:
         return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
     rank, passed = F.col("rank"), F.col("passed")

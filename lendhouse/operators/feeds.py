@@ -10,8 +10,8 @@ from lendhouse.operators.tables import first_per_key, lookup
 from lendhouse.schemas import CATALOGUE_TEXTS, LOAN, RETURN
 
 # The action words of the rating and registration messages, and the first id given to a new customer.
-RATING_ACTION = "Bewertung"
-REGISTRATION_ACTION = "Neukunde"
+RATING = "Bewertung"
+REGISTRATION = "Neukunde"
 FIRST_NEW_CUSTOMER_ID = 501
 
 # The rating feed sends everything, reviews with their scores, or reviews alone.
@@ -48,14 +48,14 @@ def select_ratings(ratings: DataFrame, mode: str = REVIEWS_WITH_SCORES) -> DataF
 
 def rating_feed(ratings: DataFrame, mode: str = REVIEWS_WITH_SCORES) -> DataFrame:
     """One message per rating that the mode takes, keyed by its row."""
-    selected = select_ratings(ratings, mode).withColumn("action_type", F.lit(RATING_ACTION))
+    selected = select_ratings(ratings, mode).withColumn("action_type", F.lit(RATING))
     return messages.encode(selected, messages.RATINGS, seq="row_no", key="row_no")
 
 
 def registration_feed(customers: DataFrame, first_id: int = FIRST_NEW_CUSTOMER_ID) -> DataFrame:
     """One registration per customer row, under ids counted in row order. The old id goes along as `source_id`."""
-    renumbered = number_rows(customers.withColumnRenamed("customer_id", "source_id"), ["row_no"], "customer_id", first_id)
-    registrations = renumbered.withColumn("action_type", F.lit(REGISTRATION_ACTION))
+    tagged = customers.withColumnRenamed("customer_id", "source_id").withColumn("action_type", F.lit(REGISTRATION))
+    registrations = number_rows(tagged, ["row_no"], "customer_id", first_id)
     return messages.encode(registrations, messages.REGISTRATIONS, seq="row_no", key="row_no")
 
 

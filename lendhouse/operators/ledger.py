@@ -67,14 +67,21 @@ def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame
     entries = bookable(transactions).withColumns(marks).drop("action_type")
     order = ["seq"]
     if carried is not None:
-        entries = union_all(entries, carried.withColumnRenamed("open_count", "opens").withColumn("is_new", F.lit(False)))
-        order = ["is_new", "seq"]
+        earlier = carried.withColumnRenamed("open_count", "opens").withColumn("is_new", F.lit(False))
+        entries, order = union_all(entries, earlier), ["is_new", "seq"]
 
     opens, loans_so_far, open_count = F.col("opens"), F.col("loans_so_far"), F.col("open_count")
     just_opened = F.coalesce(F.col("previous_opens"), F.lit(0))
     is_loan = opens > 0
     blocks_pair = is_loan & (opens + just_opened > 1)
     closes_loan = ~is_loan & (open_count == 0) & (just_opened == 1)
+    verdict = {
+        "is_loan": is_loan,
+        "outcome": F.when(is_loan, OPENED).when(closes_loan, CLOSED).when(open_count == 0, ORPHAN).otherwise(AMBIGUOUS),
+        "loan_seq": F.when(is_loan, F.col("seq")).when(closes_loan, F.col("previous_seq")),
+        "returned_at": F.when((open_count == 1) & (F.col("next_opens") == 0), F.col("next_ts")),
+        "is_last": F.col("next_opens").isNull(),
+    }
     return (
         OrderedGroups.of(entries, PAIR, order)
         .scan(
@@ -86,18 +93,8 @@ def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame
         )
         .scan(closed_before_block=running_min(F.when(blocks_pair, loans_so_far - opens - just_opened)))
         .rows.withColumn("open_count", F.coalesce(loans_so_far - F.col("closed_before_block"), opens))
-        .withColumns(
-            {
-                "outcome": (
-                    F.when(is_loan, OPENED).when(closes_loan, CLOSED).when(open_count == 0, ORPHAN).otherwise(AMBIGUOUS)
-                ),
-                "is_loan": is_loan,
-                "loan_seq": F.when(is_loan, F.col("seq")).when(closes_loan, F.col("previous_seq")),
-                "returned_at": F.when((open_count == 1) & (F.col("next_opens") == 0), F.col("next_ts")),
-                "is_last": F.col("next_opens").isNull(),
-            }
-        )
-        .select(*entries.drop("opens").columns, "is_loan", "outcome", "loan_seq", "open_count", "returned_at", "is_last")
+        .withColumns(verdict)
+        .select(*entries.drop("opens").columns, "open_count", *verdict)
     )
 
 
@@ -163,7 +160,10 @@ def with_statuses(ledger: DataFrame, log: DataFrame, loan_receipts: DataFrame) -
     statuses = (
         union_all(renewals.select("loan_seq", "seq"), reminders.select("loan_seq", "payment_id"))
         .groupBy("loan_seq")
-        .agg(F.count("seq").cast("int").alias("renewal_status"), F.count("payment_id").cast("int").alias("reminder_status"))
+        .agg(
+            F.count("seq").cast("int").alias("renewal_status"),
+            F.count("payment_id").cast("int").alias("reminder_status"),
+        )
     )
     return ledger.join(statuses, "loan_seq", "left").fillna(0, ["renewal_status", "reminder_status"])
 

@@ -194,13 +194,11 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def _sample_cuts(rows: DataFrame, order: Sequence[str]) -> list:
     """Positions that cut the rows into at most `_max_slices` slices of about equal size, as JSON values."""
     sample, per_slice = _sample(rows.select(_position(order).alias(_POSITION)))
-    max_slices = _max_slices(rows.sparkSession)
     # One random position from each of a fixed number of hash buckets bounds the sample without counting the rows.
-    # There are twice as many buckets as positions needed, since some stay empty.
-    bucket = F.pmod(F.xxhash64(_POSITION), F.lit(2 * per_slice * max_slices))
+    bucket = F.pmod(F.xxhash64(_POSITION), F.lit(SAMPLES_PER_SLICE * MAX_SLICES))
     bounded = sample.groupBy(bucket).agg(F.min_by(_POSITION, F.hash(_POSITION)).alias(_POSITION))
     in_order = bounded.agg(F.sort_array(F.collect_list(_POSITION)).alias("sample"))
-    stride = F.greatest(F.lit(per_slice), ceiling_quotient(F.size("sample"), max_slices))
+    stride = F.greatest(F.lit(per_slice), ceiling_quotient(F.size("sample"), _max_slices(rows.sparkSession)))
     cuts = F.filter("sample", lambda _, place: (place > 0) & (place % stride == 0))
     return json.loads(in_order.select(F.to_json(cuts)).first()[0])
 

@@ -69,13 +69,11 @@ def classify_copies(copies: DataFrame, books: DataFrame) -> DataFrame:
         .groupBy("copy_id")
         .agg(F.min("book_id").alias("book_id"), (F.min("book_id") != F.max("book_id")).alias("several_books"))
     )
+    partly_null = F.count("genre").between(1, F.count("*") - 1)
     per_book = (
         books.where(has_book)
         .groupBy("book_id")
-        .agg(
-            F.min("genre").alias("genre"),
-            ((F.min("genre") != F.max("genre")) | F.count("genre").between(1, F.count("*") - 1)).alias("several_genres"),
-        )
+        .agg(F.min("genre").alias("genre"), ((F.min("genre") != F.max("genre")) | partly_null).alias("several_genres"))
     )
     violation = (
         F.when(F.col("copy_id").isNull(), "no_copy_id")

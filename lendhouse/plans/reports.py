@@ -85,7 +85,9 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def fee_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the membership fees that each customer owes with those they paid."""
     read = Exports(spark, data_dir).read
-    return accounts.fee_balances(read(schemas.MEMBERSHIPS), read(schemas.TIER_PRICES), read(schemas.FEE_RECEIPTS), LAST_DAY)
+    return accounts.fee_balances(
+        read(schemas.MEMBERSHIPS), read(schemas.TIER_PRICES), read(schemas.FEE_RECEIPTS), LAST_DAY
+    )
 
 
 def customer_memberships(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -2,7 +2,9 @@
 -- messages.
 -- uses: logged_moves, clean_transactions
 WITH RECURSIVE moves AS (
-    SELECT 'log' AS source, seq, action_type, event_ts, coalesce(interlibrary, false) AS interlibrary, customer_id, copy_id
+    SELECT
+        'log' AS source, seq, action_type, event_ts,
+        coalesce(interlibrary, false) AS interlibrary, customer_id, copy_id
     FROM logged_moves
     UNION ALL
     SELECT 'messages', seq, action_type, event_ts, interlibrary, customer_id, copy_id
@@ -12,7 +14,9 @@ WITH RECURSIVE moves AS (
     SELECT *, row_number() OVER (PARTITION BY history, customer_id, copy_id ORDER BY source, seq) AS turn
     FROM (SELECT unnest([source, 'both']) AS history, * FROM moves)
 ), states AS (
-    SELECT history, customer_id, copy_id, 0::BIGINT AS turn, '' AS outcome, 0::BIGINT AS open_count, NULL::BIGINT AS loan_seq
+    SELECT
+        history, customer_id, copy_id,
+        0::BIGINT AS turn, '' AS outcome, 0::BIGINT AS open_count, NULL::BIGINT AS loan_seq
     FROM turns
     WHERE turns.turn = 1
     UNION ALL

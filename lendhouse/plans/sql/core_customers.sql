@@ -42,7 +42,8 @@ SELECT
         WHEN regexp_full_match(split_part(birth_date, ' ', 1), date_shape)
             AND split_part(birth_date, ' ', 1) NOT LIKE '%0000%'
         THEN try_strptime(
-            split_part(birth_date, ' ', 1), ['%Y-%m-%d', '%Y/%m/%d', '%d.%m.%Y', '%d/%m/%Y', '%d-%m-%Y', '%m/%d/%Y']
+            split_part(birth_date, ' ', 1),
+            ['%Y-%m-%d', '%Y/%m/%d', '%d.%m.%Y', '%d/%m/%Y', '%d-%m-%Y', '%m/%d/%Y']
         )::DATE
     END AS birth_date,
     occupation,
@@ -51,7 +52,8 @@ SELECT
         WHEN regexp_full_match(split_part(id_card_valid_to, ' ', 1), date_shape)
             AND split_part(id_card_valid_to, ' ', 1) NOT LIKE '%0000%'
         THEN try_strptime(
-            split_part(id_card_valid_to, ' ', 1), ['%Y-%m-%d', '%Y/%m/%d', '%d.%m.%Y', '%d/%m/%Y', '%d-%m-%Y', '%m/%d/%Y']
+            split_part(id_card_valid_to, ' ', 1),
+            ['%Y-%m-%d', '%Y/%m/%d', '%d.%m.%Y', '%d/%m/%Y', '%d-%m-%Y', '%m/%d/%Y']
         )::DATE
     END AS id_card_valid_to,
     NULL::DATE AS member_since,

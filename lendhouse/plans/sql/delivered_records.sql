@@ -7,7 +7,9 @@ WITH decoded AS (
         -- The characters that cp1252 has from 128 to 159, where it defines any.
         translate(
             latin_1,
-            array_to_string([chr(code::INTEGER) FOR code IN range(128, 160) IF code NOT IN (129, 141, 143, 144, 157)], ''),
+            array_to_string(
+                [chr(code::INTEGER) FOR code IN range(128, 160) IF code NOT IN (129, 141, 143, 144, 157)], ''
+            ),
             '€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ'
         ) AS cp1252
     FROM delivered_lines

@@ -5,7 +5,9 @@ WITH usage AS (
         copy_id, book_id, genre,
         count(loan_id) AS loan_count,
         max(loaned_at) AS last_loaned_at,
-        count(loan_id) FILTER (returned_at IS NULL OR loaned_at >= '2023-10-01' OR returned_at >= '2023-10-01') AS recent
+        count(loan_id) FILTER (
+            returned_at IS NULL OR loaned_at >= '2023-10-01' OR returned_at >= '2023-10-01'
+        ) AS recent
     FROM dim_book
     LEFT JOIN loan_ledger USING (copy_id)
     GROUP BY ALL

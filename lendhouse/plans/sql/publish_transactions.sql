@@ -7,7 +7,7 @@ SELECT
     array_to_string([coalesce(field, 'None') FOR field IN [
         action_type,
         strftime(event_ts, '%Y-%m-%d %H:%M:%S'),
-        CASE WHEN action_type = 'Rückgabe' THEN NULL WHEN interlibrary THEN 'True' WHEN NOT interlibrary THEN 'False' END,
+        CASE WHEN action_type = 'Leihe' AND interlibrary IS NOT NULL THEN if(interlibrary, 'True', 'False') END,
         customer_id::VARCHAR, copy_id::VARCHAR, title, author, pub_year, genre, copy_label, copy_location
     ]], '; ') AS msg_value
 FROM loan_transactions

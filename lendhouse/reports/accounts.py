@@ -34,7 +34,8 @@ def shipment_summary(shipments: DataFrame, transactions: DataFrame, latest_custo
     transit_days = F.datediff("delivered_on", "shipped_on")
     return (
         lookup(parcels, latest_customers, "customer_id", "left")
-        .groupBy(month_start(F.col("shipped_on")).alias("month_start"), postal_region(F.col("postcode")).alias("region"))
+        .withColumns({"month_start": month_start(F.col("shipped_on")), "region": postal_region(F.col("postcode"))})
+        .groupBy("month_start", "region")
         .agg(
             F.count("*").alias("shipment_count"),
             F.count_if(F.col("delivered_on").isNull()).alias("undelivered_count"),
@@ -47,7 +48,7 @@ def shipment_summary(shipments: DataFrame, transactions: DataFrame, latest_custo
 def fee_balances(memberships: DataFrame, tier_prices: DataFrame, fee_receipts: DataFrame, last_day: date) -> DataFrame:
     """The membership fees that each customer owes up to a day, against those paid.
 
-    Each calendar year that a membership touches costs its tier's annual fee. Where several touch it, the dearest counts.
+    Each calendar year costs the annual fee of the dearest membership that touches it.
     """
     ends_on = F.least("member_until", day_literal(last_day))
     years = F.when(F.col("member_since") <= ends_on, F.sequence(F.year("member_since"), F.year(ends_on)))
@@ -66,7 +67,9 @@ def fee_balances(memberships: DataFrame, tier_prices: DataFrame, fee_receipts: D
     )
 
 
-def customer_memberships(customers: DataFrame, memberships: DataFrame, tier_prices: DataFrame, as_of: date) -> DataFrame:
+def customer_memberships(
+    customers: DataFrame, memberships: DataFrame, tier_prices: DataFrame, as_of: date
+) -> DataFrame:
     """Each customer's tier and membership dates on a day, which neither the customer file nor a registration has.
 
     Of the periods that have begun, one that still runs wins, then the one that began last. `is_member` says
@@ -74,8 +77,9 @@ def customer_memberships(customers: DataFrame, memberships: DataFrame, tier_pric
     """
     today = day_literal(as_of)
     ends_on = F.coalesce("member_until", day_literal(date.max))
-    begun = memberships.where(F.col("member_since") <= F.least(today, ends_on)).withColumn("is_member", ends_on >= today)
-    chosen = last_per_key(begun, ["customer_id"], F.struct("is_member", "member_since", ends_on, "tier_id"))
+    begun = memberships.where(F.col("member_since") <= F.least(today, ends_on))
+    precedence = F.struct("is_member", "member_since", ends_on, "tier_id")
+    chosen = last_per_key(begun.withColumn("is_member", ends_on >= today), ["customer_id"], precedence)
     return (
         _distinct_ids(customers)
         .join(chosen, "customer_id", "left")
@@ -86,7 +90,11 @@ def customer_memberships(customers: DataFrame, memberships: DataFrame, tier_pric
 
 
 def overdue_reminders(
-    loan_ledger: DataFrame, memberships: DataFrame, tier_prices: DataFrame, as_of: date, loan_period: timedelta = LOAN_PERIOD
+    loan_ledger: DataFrame,
+    memberships: DataFrame,
+    tier_prices: DataFrame,
+    as_of: date,
+    loan_period: timedelta = LOAN_PERIOD,
 ) -> DataFrame:
     """The customers with loans out for longer than the loan period, and what their tier charges for the reminder."""
     overdue = (
@@ -150,9 +158,9 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     identified = customers.where(F.col("customer_id").isNotNull())
     marked = materialize(identified.select("customer_id", F.explode(marks).alias("mark")).distinct())
     lowest = marked.groupBy("mark").agg(F.min("customer_id").alias("lowest_id"), F.count("*").alias("holders"))
-    roots = component_roots(lookup(marked, lowest.where(F.col("holders") > 1), "mark").select("customer_id", "lowest_id"))
+    links = lookup(marked, lowest.where(F.col("holders") > 1), "mark").select("customer_id", "lowest_id")
 
-    further_ids = roots.select(F.col("node").alias("customer_id"), F.col("root").alias("person_id"))
+    further_ids = component_roots(links).select(F.col("node").alias("customer_id"), F.col("root").alias("person_id"))
     persons = _distinct_ids(marked).join(further_ids, "customer_id", "left")
     persons = persons.withColumn("person_id", F.coalesce("person_id", "customer_id"))
     return lookup(persons, further_ids.groupBy("person_id").count(), "person_id", "left").select(

@@ -46,7 +46,9 @@ FOREIGN_KEYS = (
 )
 
 
-def integrity_audit(read: Callable[[Table], DataFrame], foreign_keys: tuple[ForeignKey, ...] = FOREIGN_KEYS) -> DataFrame:
+def integrity_audit(
+    read: Callable[[Table], DataFrame], foreign_keys: tuple[ForeignKey, ...] = FOREIGN_KEYS
+) -> DataFrame:
     """One row per foreign key, with how many of its rows are null and how many point to nothing."""
     return union_all(*[_audit_key(read, key) for key in foreign_keys])
 

@@ -131,7 +131,9 @@ def active_readers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def duration_percentiles(loan_ledger: DataFrame, dim_book: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def duration_percentiles(
+    loan_ledger: DataFrame, dim_book: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Estimated percentiles of the hours that copies were kept, by genre, for local and remote loans."""
     hours = whole_periods(F.col("loaned_at"), F.col("returned_at"), timedelta(hours=1))
     estimates = F.percentile_approx(hours, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)

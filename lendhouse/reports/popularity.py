@@ -30,8 +30,9 @@ def most_borrowed(book_loans: DataFrame, by: str, places: int) -> DataFrame:
 
 def popular_books(book_loans: DataFrame, inventory: DataFrame, places: int = 100) -> DataFrame:
     """The most borrowed books, each with the title of its first row in the stock file."""
-    listings = inventory.select("book_id", "row_no", "title").join(most_borrowed(book_loans, "book_id", places), "book_id")
-    return first_per_key(listings, ["book_id"], "row_no").select("place", "book_id", "title", "loan_count", "reader_count")
+    top = most_borrowed(book_loans, "book_id", places)
+    titled = first_per_key(inventory.select("book_id", "row_no", "title").join(top, "book_id"), ["book_id"], "row_no")
+    return titled.select("place", "book_id", "title", "loan_count", "reader_count")
 
 
 def popular_genres(book_loans: DataFrame, customer_ages: DataFrame) -> DataFrame:
@@ -122,11 +123,12 @@ def borrowed_together(book_loans: DataFrame, min_baskets: int = 3) -> DataFrame:
         least_overlap=lambda size: F.lit(min_baskets),
         needed_overlap=lambda size_a, size_b: F.lit(min_baskets),
     )
+    by_chance = F.col("size_a").cast("double") * F.col("size_b")
     return pairs.select(
         F.col("item_a").alias("book_a"),
         F.col("item_b").alias("book_b"),
         F.col("shared").alias("basket_count"),
-        (F.col("shared").cast("double") * all_baskets / (F.col("size_a").cast("double") * F.col("size_b"))).alias("lift"),
+        (F.col("shared").cast("double") * all_baskets / by_chance).alias("lift"),
     )
 
 

@@ -85,7 +85,8 @@ def daily_availability(dim_book: DataFrame, ledger: DataFrame, first_day: date,
         .withColumn("change", (running > 0).cast("int") - (running > F.col("change")).cast("int"))
     )
     days = F.explode(F.sequence(day_literal(first_day), day_literal(last_day))).alias("snapshot_date")
-    calendar = dim_book.groupBy("genre").agg(F.count("*").alias("copy_count")).select("*", days, F.lit(0).alias("change"))
+    genres = dim_book.groupBy("genre").agg(F.count("*").alias("copy_count"))
+    calendar = genres.select("*", days, F.lit(0).alias("change"))
     return (
         union_all(calendar, copy_changes.join(dim_book, "copy_id").select("genre", "snapshot_date", "change"))
         .groupBy("snapshot_date", "genre")
@@ -100,7 +101,9 @@ def idle_stock(dim_book: DataFrame, ledger: DataFrame, idle_since: date) -> Data
     """The copies that have stood on the shelf since a day, with how many copies of their book have not."""
     moved = F.col("returned_at").isNull() | (F.greatest("loaned_at", "returned_at") >= midnight(idle_since))
     usage = ledger.groupBy("copy_id").agg(
-        F.count("*").alias("loan_count"), F.max("loaned_at").alias("last_loaned_at"), F.bool_or(moved).alias("is_active")
+        F.count("*").alias("loan_count"),
+        F.max("loaned_at").alias("last_loaned_at"),
+        F.bool_or(moved).alias("is_active"),
     )
     copies = materialize(dim_book.join(usage, "copy_id", "left").fillna({"loan_count": 0, "is_active": False}))
     active = copies.groupBy("book_id").agg(F.count_if("is_active").alias("active_copy_count"))

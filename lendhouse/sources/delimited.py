@@ -91,7 +91,9 @@ def _file_name(entry: str) -> str:
     return unquote(entry.removeprefix(_PARTS_PREFIX)) if entry.startswith(_PARTS_PREFIX) else entry
 
 
-def parse(spark: SparkSession, file: DeliveredFile, dialect: Dialect | None = None, width: int | None = None) -> ParsedFile:
+def parse(
+    spark: SparkSession, file: DeliveredFile, dialect: Dialect | None = None, width: int | None = None
+) -> ParsedFile:
     """Split a file's lines into fields. Empty lines are skipped and empty fields are null.
 
     Without a dialect, the encoding is UTF-8 if all of the file is valid as that and cp1252 otherwise, and the
@@ -185,7 +187,8 @@ def read_csv(spark: SparkSession, path: str, dialect: Dialect, schema: StructTyp
     parsed = parse(spark, DeliveredFile(StoragePath(spark, path).name, path), dialect, width=len(schema))
     # Positions are comparable only within one scan, and numbering takes several.
     file = replace(parsed, lines=materialize(parsed.lines))
-    return number_rows(file.records, ["position"], "row_no", 1).select("row_no", *declared_columns(schema)), file.rejects
+    numbered = number_rows(file.records, ["position"], "row_no", 1)
+    return numbered.select("row_no", *declared_columns(schema)), file.rejects
 
 
 def cell(field: Column) -> Column:

@@ -16,7 +16,9 @@ _BOOKKEEPING = columns(version=BIGINT, change_kind=TEXT)
 
 def versions_of(table: Table) -> Table:
     """The table of versions. Its schema marks the key, so the files alone are enough to restore the view."""
-    marked = [StructField(field.name, field.dataType, metadata={"key": field.name in table.key}) for field in table.schema]
+    marked = [
+        StructField(field.name, field.dataType, metadata={"key": field.name in table.key}) for field in table.schema
+    ]
     return Table(table.name + SUFFIX, StructType([*marked, *_BOOKKEEPING]))
 
 
@@ -25,6 +27,9 @@ def current_rows_sql(versions: str, schema: StructType) -> str:
     key = [field.name for field in schema if field.metadata.get("key")]
     return f"""
         SELECT {", ".join(name for name in schema.names if name not in _BOOKKEEPING.names)}
-        FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY version DESC) AS recency FROM {versions})
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY version DESC) AS recency
+            FROM {versions}
+        )
         WHERE recency = 1 AND change_kind IS DISTINCT FROM '{DELETED}'
     """

@@ -98,10 +98,10 @@ class Warehouse:
                 self._register(name)
 
     def _register(self, name: str, schema: StructType | None = None) -> None:
-        path = str(self.folder(name))
-        stored = self.spark.catalog.createTable(self.qualified(name), path, "parquet", schema, recursiveFileLookup="true")
+        table, path = self.qualified(name), str(self.folder(name))
+        stored = self.spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
         if name.endswith(versioning.SUFFIX):
-            current_rows = versioning.current_rows_sql(self.qualified(name), stored.schema)
+            current_rows = versioning.current_rows_sql(table, stored.schema)
             self.spark.sql(f"CREATE VIEW {self.qualified(name.removesuffix(versioning.SUFFIX))} AS {current_rows}")
 
 

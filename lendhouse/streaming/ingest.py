@@ -63,7 +63,12 @@ def start_ingest(
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, inventory: DataFrame, existing_customers: DataFrame, topics: Topics, progress: str, as_of: date
+    warehouse: Warehouse,
+    inventory: DataFrame,
+    existing_customers: DataFrame,
+    topics: Topics,
+    progress: str,
+    as_of: date,
 ) -> DataFrame:
     """All layers in one run: consume what the topics hold, then rebuild the loan star from the core tables."""
     messages = topics.subscribe(TOPICS)

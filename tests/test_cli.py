@@ -5,7 +5,7 @@ from lendhouse.cli import main
 from tests.support import bag, log_of, story
 
 FILES = {
-    "Bestand.csv": "ID_Bestand;Nr;Titel;Autor;Herkunft;Jahr;Art;Kennung;Zugriffsort;Zustand\n41;3;T;A;H;1987.0;Bühne;k;z;\n",
+    "Bestand.csv": ";".join(schemas.STOCK_FILE.names) + "\n41;3;T;A;H;1987.0;Bühne;k;z;\n",
     "Katalog.csv": "ID_Bestand;Titel\n41;T\n",
     "Kunde.csv": ",".join(schemas.CUSTOMER_FILE.names) + "\n7,1,Ida,,Beispiel,Fr.,1067,Weg 5,,,,w,1.1.1990,,,,\n",
 }
@@ -46,4 +46,5 @@ def test_ready_made_queries_are_listed_and_run(spark, odd_dir, capsys):
 def test_a_ready_made_query_can_be_stored_for_good(spark, odd_dir):
     for name in ("fee_balances", "core_copies"):
         main(["store", name, "--data", odd_dir, "--namespace", "cli_kept"], spark)
-    assert {table.name for table in spark.catalog.listTables("cli_kept") if not table.isTemporary} == {"fee_balances", "copies"}
+    kept = {table.name for table in spark.catalog.listTables("cli_kept") if not table.isTemporary}
+    assert kept == {"fee_balances", "copies"}

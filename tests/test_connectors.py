@@ -1,6 +1,5 @@
 """What is handed to the Kafka and JDBC connectors. No broker or database runs; the addresses are made up."""
 
-from datetime import datetime
 from unittest.mock import MagicMock
 
 import pytest
@@ -8,7 +7,7 @@ import pytest
 from lendhouse import schemas
 from lendhouse.sources.database import Database
 from lendhouse.sources.topics import KafkaTopics, to_kafka_records
-from tests.support import frame, messages_of, story, transaction_message
+from tests.support import day, frame, messages_of, story, transaction_message
 
 KAFKA_RECORD = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 URL = "jdbc:mysql://database.example/library"
@@ -16,7 +15,7 @@ URL = "jdbc:mysql://database.example/library"
 
 def test_a_kafka_subscription_gives_messages_in_the_order_of_each_partition(spark):
     sent = [(3, 9, "Rückgabe".encode()), (0, 9, None), (3, 2, b"Leihe\xff")]
-    records = [(b"41", value, "Transaktion", partition, offset, datetime(2024, 1, 1)) for partition, offset, value in sent]
+    records = [(b"41", value, "Transaktion", partition, offset, day(0)) for partition, offset, value in sent]
     session = MagicMock()
     session.readStream.load.return_value = frame(spark, KAFKA_RECORD, records)
 
@@ -55,8 +54,11 @@ def test_a_database_table_is_read_in_ranges_of_a_column(bounds, ranges):
     assert {name: value for name, value in scan.items() if name not in probe} == {"dbtable": "loans", **ranges}
 
 
-@pytest.mark.parametrize(("write", "mode"), [("replace", "overwrite"), ("append", "append"), ("write_if_absent", "ignore")])
+@pytest.mark.parametrize(
+    ("write", "mode"), [("replace", "overwrite"), ("append", "append"), ("write_if_absent", "ignore")]
+)
 def test_database_writes_choose_their_save_mode(write, mode):
     rows = MagicMock()
     getattr(Database(MagicMock(), URL), write)("copies", rows)
-    assert {"format": "jdbc", "url": URL, "dbtable": "copies", "mode": mode}.items() <= rows.write.save.call_args.kwargs.items()
+    expected = {"format": "jdbc", "url": URL, "dbtable": "copies", "mode": mode}
+    assert expected.items() <= rows.write.save.call_args.kwargs.items()

@@ -7,7 +7,7 @@ from lendhouse import schemas
 from lendhouse.jobs import delivery
 from lendhouse.operators.messages import TOPICS
 from lendhouse.sources import delimited
-from lendhouse.sources.delimited import DeliveredFile, Dialect
+from lendhouse.sources.delimited import Dialect
 from lendhouse.sources.topics import FolderTopics
 from lendhouse.sources.warehouse import Warehouse
 from tests.support import bag, frame, log_of, settings, story
@@ -45,7 +45,7 @@ def test_a_file_read_in_many_splits_keeps_its_order_and_loses_only_its_header(sp
 
 
 def test_an_empty_file_has_no_records(spark, tmp_path):
-    assert delimited.parse(spark, DeliveredFile("empty.csv", deliver(tmp_path, empty=b"") + "/empty.csv")).lines.isEmpty()
+    assert delimited.parse(spark, *delimited.list_csv_files(spark, deliver(tmp_path, empty=b""))).lines.isEmpty()
 
 
 def test_a_rerun_replaces_each_table_and_its_rejects(spark, warehouse, tmp_path):
@@ -67,7 +67,7 @@ def test_a_failed_write_is_reported_and_the_other_files_load(spark, tmp_path):
 def test_the_loaded_tables_are_published_as_keyed_messages(spark, warehouse, tmp_path):
     folder = deliver(
         tmp_path,
-        Katalog=b"ID_Bestand,Titel,Autoren,Jahr,Gattung,Kennung,Zugriffsort\n41,Hafen,,1987.0,Roman,abC1,xyZ2\n41,,,,,,\n",
+        Katalog=b"Titel,ID_Bestand,Jahr,Gattung,Kennung,Zugriffsort\nHafen,41,1987.0,Roman,abC1,xyZ2\n,41,,,,\n",
         Kunde=b"ID_Kunde,Kundennr\n0,88\n9,\n",
         Rezensionen=b"ID_Kunde;ID_Buch;Wertung;Rezension\n7;3;8;gut\n",
     )

@@ -108,7 +108,8 @@ def test_recommendations_hit_more_often_than_the_bestsellers(spark, folder):
 def test_a_reader_of_nearly_everything_gets_what_remains(spark, thin_slices):
     unread = {17: {0, 23, 39}, 18: set(), 19: set(range(1, 40))}
     loans = [(reader, book, [None, "Roman"][book % 2]) for reader in unread for book in set(range(40)) - unread[reader]]
-    suggested = recommendations.recommend_books(frame(spark, "customer_id int, book_id int, genre string", loans)).collect()
+    book_loans = frame(spark, "customer_id int, book_id int, genre string", loans)
+    suggested = recommendations.recommend_books(book_loans).collect()
     assert {row.book_id for row in suggested if row.customer_id == 17} == unread[17]
     assert bag([row[:1] for row in suggested]) == {(17,): 3, (19,): 10}
 
@@ -136,7 +137,8 @@ def test_models_with_next_to_nothing_to_learn_from_still_answer(spark):
     assert scores.predict_from_reviews(rating, rating).first().predicted_score == 8
 
     loan = frame(spark, "loan_kind string, age_band int, customer_id int, duration_days int", [(None, None, 7, 3)])
-    assert durations.predict_durations(loan.limit(0), loan).first().predicted_days == pytest.approx(durations.PRIOR_DAYS)
+    guess = durations.predict_durations(loan.limit(0), loan).first()
+    assert guess.predicted_days == pytest.approx(durations.PRIOR_DAYS)
 
     one_reader = frame(spark, "customer_id int, genre string", [(7, "Roman")] * 5)
     assert bag(segments.segment_readers(one_reader)) == {(7, 5, 0, 0.0): 1}

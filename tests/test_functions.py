@@ -23,7 +23,8 @@ TEXT_CASES = {
     "flag": (text.to_flag, {" True": True, "False": False, "None": False, "True/False": False, "true": None}),
     "missing": (
         text.clean_text,
-        {" Ida ": "Ida", "Ferdinand": "Ferdinand", "NAN": "NAN", "\t": "\t"} | dict.fromkeys([" nan", "None", "NaN", " "]),
+        {" Ida ": "Ida", "Ferdinand": "Ferdinand", "NAN": "NAN", "\t": "\t"}
+        | dict.fromkeys([" nan", "None", "NaN", " "]),
     ),
     "salutation": (people.normalize_salutation, {"Fr.": "Frau", "Hr. Dr.": "Herr Dr.", "Frau": "Frau", "fr.": "fr."}),
     "gender": (people.normalize_gender, {"w": "Weiblich", "M": "Männlich", "divers": "divers", None: None}),
@@ -60,8 +61,10 @@ def test_text_is_read_without_errors(spark, case, ansi):
 
 
 def test_house_number_comes_from_the_street_only_if_none_is_given(spark):
-    cases = {(None, "Am Markt 5"): 5, ("7.0", "Weg 9"): 7, ("12b", "Weg 9"): None, (None, "Weg 12a"): None, (None, "12"): None}
-    assert evaluate(spark, "number string, street string", people.fill_house_number, list(cases)) == list(cases.values())
+    cases = {(None, "Am Markt 5"): 5, ("7.0", "Weg 9"): 7}
+    cases |= dict.fromkeys([("12b", "Weg 9"), (None, "Weg 12a"), (None, "12")])
+    schema = "number string, street string"
+    assert evaluate(spark, schema, people.fill_house_number, list(cases)) == list(cases.values())
 
 
 def test_age_counts_completed_years_toward_zero(spark):

@@ -15,7 +15,8 @@ def solved_exactly(nodes, steps):
     for source, target in steps:
         walk[nodes.index(target), nodes.index(source)] += 1
     walk[:, walk.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk / walk.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk / walk.sum(axis=0), jumps)
     return dict(zip(nodes, scores))
 
 
@@ -36,7 +37,7 @@ def test_page_rank_with_a_cycle_a_dead_end_and_a_lone_node(spark):
 def test_book_rank_follows_each_customer_to_their_next_book(spark, odd_dir, thin_slices):
     ordered = f"SELECT customer_id, book_id FROM ({definitions.sql_for('book_loans')}) ORDER BY 1, event_ts, seq"
     loans = duck(odd_dir).sql(ordered).fetchall()
-    steps = [(book, then) for (reader, book), (next_reader, then) in pairwise(loans) if reader == next_reader and book != then]
+    steps = [(book, then) for (reader, book), (other, then) in pairwise(loans) if reader == other and book != then]
     books = sorted({book for _, book in loans})
 
     ranked = insights.book_rank(spark, odd_dir).collect()

@@ -59,7 +59,8 @@ def test_a_batch_border_at_every_position_and_a_replay_change_nothing(spark, war
 
 def test_numbering_goes_on_after_batches_without_a_new_loan(spark, warehouse):
     running = RunningLedger(warehouse)
-    batches = [story("L1") + story("L2", copy_id=42, first_seq=1), story("R3", first_seq=2), [], story("L4", first_seq=3)]
+    two_loans = story("L1") + story("L2", copy_id=42, first_seq=1)
+    batches = [two_loans, story("R3", first_seq=2), [], story("L4", first_seq=3)]
     for batch_id, rows in enumerate(batches):
         running.apply(log_of(spark, rows), batch_id)
     stored = running.loans.read().select("loan_id", "loaned_at", "returned_at")

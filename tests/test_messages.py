@@ -11,7 +11,8 @@ def test_decoding_inverts_encoding_also_for_customer_zero(spark):
     catalogue = frame(spark, schemas.INVENTORY, [dict(row_no=1, copy_id=41, title="Hafen, Band 2", pub_year="-551.0")])
     sent = feeds.transaction_feed(log, catalogue)
     assert bag(cleansing.desk_events_of(sent)) == bag(log)
-    assert bag(cleansing.transactions_of(sent).select("title", "author", "pub_year")) == {("Hafen, Band 2", None, -551): 2}
+    book_fields = cleansing.transactions_of(sent).select("title", "author", "pub_year")
+    assert bag(book_fields) == {("Hafen, Band 2", None, -551): 2}
 
 
 def test_the_copy_first_layout_exchanges_the_two_ids(spark):

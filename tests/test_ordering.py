@@ -40,8 +40,8 @@ def test_scans_carry_across_slices(spark, thin_slices, keys):
 
 
 def test_a_group_with_a_third_of_the_rows_is_spread_even_if_they_tie(spark):
-    is_hot = F.col("id") % 3 == 0
-    rows = spark.range(150_000).select(F.when(is_hot, -1).otherwise(F.col("id")).alias("key"), F.lit(1).alias("at"), "id")
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(150_000).select(key.alias("key"), F.lit(1).alias("at"), "id")
     sliced = OrderedGroups.of(rows, ["key"], ["at", "id"]).sliced
     assert sliced.groupBy(*sliced.drop("at", "id").columns).count().agg(F.max("count")).first()[0] < 10_000
 
