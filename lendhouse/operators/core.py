@@ -66,6 +66,5 @@ def books(inventory: DataFrame, numbered_authors: DataFrame) -> DataFrame:
     Copies collapse to books before the join, and books without an author match the authors without a name.
     """
     distinct_books = cleansing.clean_inventory(inventory).select("author", "book_id", "title", "pub_year", "genre")
-    names = numbered_authors.select("author_id", F.col("author").alias("name"))
-    joined = lookup(distinct_books.distinct(), names, F.col("author").eqNullSafe(F.col("name")))
+    joined = lookup(distinct_books.distinct(), numbered_authors, "author", nulls_match=True)
     return conform(joined, schemas.BOOKS.schema)

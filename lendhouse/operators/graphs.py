@@ -8,6 +8,9 @@ from lendhouse.runtime import materialize
 
 STEPS_PER_PASS = 5
 
+# A score that changes by less than this share of itself has settled, however large it is.
+_NEGLIGIBLE = 1e-7
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked `node` with the `root` of its component, the lowest node in it. Roots have no row of their own.
@@ -62,6 +65,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     # For any constant jump, the limit is a multiple of the scores. Choosing the jump that keeps their total where
     # it is gets there sooner. No score is further from its limit, relatively, than the largest change over the jump.
+    # Dividing by the total may double that error, and the last third of the tolerance covers negligible changes.
     scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
     while True:
         for _ in range(STEPS_PER_PASS):
@@ -69,10 +73,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         scores = materialize(scores)
         total, largest_change, next_jump = scores.agg(
             F.sum("score"),
-            F.max(F.abs(F.col("score") - F.col("former_score"))),
+            F.max(F.abs(F.col("score") - F.col("former_score")) - _NEGLIGIBLE * F.col("score")),
             F.avg(F.col("score") * (1 - damping * F.coalesce("passed_on", F.lit(0.0)))),
         ).first()
-        if total is None or largest_change / jump <= tolerance / (2 + tolerance):
+        if total is None or largest_change / jump <= tolerance / 3:
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
         jump = next_jump
 

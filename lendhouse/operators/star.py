@@ -90,10 +90,9 @@ def dim_book(classified_copies: DataFrame) -> DataFrame:
 
 def dim_book_violations(classified_copies: DataFrame, copies: DataFrame) -> DataFrame:
     """The pairs of copy and book that the book dimension leaves out, with the reason."""
-    violations = classified_copies.where(F.col("violation").isNotNull())
-    faulty = violations.select(F.col("copy_id").alias("faulty_id"), "violation")
+    faulty = classified_copies.where(F.col("violation").isNotNull()).select("copy_id", "violation")
     listed = copies.where(F.col("book_id").isNotNull()).select("copy_id", "book_id")
-    return lookup(listed, faulty, F.col("copy_id").eqNullSafe(F.col("faulty_id"))).drop("faulty_id").distinct()
+    return lookup(listed, faulty, "copy_id", nulls_match=True).distinct()
 
 
 def with_age(customers: DataFrame, as_of: date) -> DataFrame:
@@ -126,7 +125,7 @@ def loan_facts(loans: DataFrame, customers: DataFrame) -> DataFrame:
     `loans` are the rows of `latest_per_pair`, or ledger rows for one fact per single loan.
     """
     dated = with_duration(loans.where(F.col("loaned_at").isNotNull()))
-    return lookup(dated, customers.where(can_carry_facts()), "customer_id")
+    return dated.join(customers.where(can_carry_facts()), "customer_id")
 
 
 def keyed_facts(
@@ -145,6 +144,7 @@ def described_facts(facts: DataFrame, ages: DataFrame, locations: DataFrame, dat
 
 def facts_per_loan(ledger: DataFrame, latest_customers: DataFrame, book_dimension: DataFrame) -> DataFrame:
     """One fact per ledger row, so that repeat loans of a customer and copy each keep their own duration."""
-    return lookup(loan_facts(ledger, latest_customers), book_dimension, "copy_id", "left").select(
+    facts = lookup(with_duration(ledger), latest_customers.where(can_carry_facts()), "customer_id")
+    return lookup(facts, book_dimension, "copy_id", "left").select(
         "loan_seq", "copy_id", "genre", "age", "postcode", "loaned_at", "interlibrary", "duration_days"
     )

@@ -65,14 +65,22 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], choice: Column, further: S
     return rows.groupBy(*key).agg(choice.alias("chosen"), *further).select("*", "chosen.*").drop("chosen")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join rows that may crowd on one key to a table that was itself just grouped by that key.
-
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a
-    shuffle. A side that ends in an aggregate on the join key does not, so it is rebalanced first. That also
-    measures it, and Spark broadcasts it if, and only if, it turns out to be small.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """Join rows that may crowd on one key to a table that was just grouped by that key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a shuffle
+    of the join's own. A side that is still partitioned by its grouping gets none, so the table is spread anew, by a
+    hash that a retried task computes alike. That also measures it: Spark broadcasts it only if it is small.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    spread = table.repartition(F.xxhash64(*keys))
+    if not nulls_match:
+        return rows.join(spread, keys, how)
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
+    return rows.join(spread.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:

@@ -14,14 +14,15 @@ from lendhouse.schemas import PAIR
 from lendhouse.sources.warehouse import Warehouse
 
 # Pairing each event with all events of its customer and copy repeats it once per such event, so counting is enough.
+# The hash in the join lets Spark split a hot pair, as in `lookup`.
 EVENT_PAIRING = """
     SELECT customer_id, copy_id, loaned_at, returned_at, equal_events * event_count AS row_count
     FROM (
-        SELECT customer_id, copy_id, loaned_at, returned_at, count(*) AS equal_events
+        SELECT customer_id, copy_id, loaned_at, returned_at, count(*) AS equal_events, hash(copy_id) AS hashed
         FROM loan_events
         GROUP BY customer_id, copy_id, loaned_at, returned_at
     )
-    JOIN (SELECT /*+ REBALANCE */ * FROM events_per_pair) USING (customer_id, copy_id)
+    JOIN (SELECT *, hash(copy_id) AS hashed FROM events_per_pair) USING (customer_id, copy_id, hashed)
 """
 
 
