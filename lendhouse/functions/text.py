@@ -35,7 +35,7 @@ def to_wire_text(value: Column, data_type: T.DataType) -> Column:
     """Spell a value the way messages do: `True`, `2024-03-01 09:00:00`, `1987.0`, and `None` for null."""
     text = value.cast("string")
     if isinstance(data_type, T.BooleanType):
-        text = F.initcap(text)
+        text = F.when(value, "True").when(~value, "False")
     elif isinstance(data_type, T.TimestampNTZType):
         text = F.substring_index(text, ".", 1)
     elif isinstance(data_type, T.DoubleType):

@@ -1,13 +1,15 @@
 """Filling the core tables: the static ones from the stock file, the others batch by batch from the messages."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse import schemas
 from lendhouse.operators import cleansing, core, messages
-from lendhouse.sources.batches import INITIAL_LOAD, BatchTable
+from lendhouse.schemas import Table
+from lendhouse.sources.batches import INITIAL_LOAD, BatchTable, MergeJournal
 from lendhouse.sources.warehouse import Warehouse
 
 
@@ -57,8 +59,37 @@ def append_loan_events(warehouse: Warehouse, transactions: DataFrame, batch_id:
     events.write(core.loan_events(transactions, 0 if last_id is None else last_id + 1), batch_id)
 
 
-def quarantine(
-    warehouse: Warehouse, batch: DataFrame, batch_id: int, layouts: Sequence[messages.Layout] = messages.LAYOUTS
-) -> None:
+def quarantine(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add the batch's unusable messages to the rejects table, each with its reason."""
-    BatchTable(warehouse, schemas.REJECTS).write(messages.rejects(batch, layouts), batch_id)
+    BatchTable(warehouse, schemas.REJECTS).write(messages.rejects(batch), batch_id)
+
+
+def quarantine_new(warehouse: Warehouse, archive: DataFrame, only: messages.Layout | None = None) -> DataFrame:
+    """Quarantine the unusable messages that no earlier run has seen. A single topic has a table of its own."""
+    table = replace(schemas.REJECTS, name=f"rejects_{only.topic.lower()}") if only else schemas.REJECTS
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        BatchTable(warehouse, table).write(messages.rejects(batch, [only] if only else messages.LAYOUTS), batch_id)
+
+    return append_new(warehouse, table, archive, append)
+
+
+def append_new(
+    warehouse: Warehouse, table: Table, archive: DataFrame, append: Callable[[DataFrame, int], None]
+) -> DataFrame:
+    """Keep a table without a stream: `append` the archived messages that no earlier run has seen, and read it."""
+    warehouse.ensure(table)
+    MergeJournal(warehouse, table.name).merge_new(archive, append)
+    return warehouse.read(table.name)
+
+
+def load_customer_records(warehouse: Warehouse, existing: DataFrame, archive: DataFrame) -> DataFrame:
+    """Keep every customer record with its origin: the file's once, and the registrations as they are archived."""
+    records = BatchTable(warehouse, schemas.CUSTOMER_RECORDS)
+    if not records.has_batch(INITIAL_LOAD):
+        records.write(core.file_customers(existing), INITIAL_LOAD)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        records.write(core.streamed_customers(batch), batch_id)
+
+    return append_new(warehouse, records.table, archive, append)

@@ -6,10 +6,8 @@ from lendhouse import schemas
 from lendhouse.jobs import core, delivery
 from lendhouse.jobs.master_data import AddressHistory, CurrentRatings, Stock
 from lendhouse.operators import cleansing, messages
-from lendhouse.operators.core import customer_records
 from lendhouse.plans.exports import Exports
 from lendhouse.runtime import cached, run_together
-from lendhouse.sources.batches import BatchTable
 from lendhouse.sources.warehouse import Warehouse
 
 
@@ -26,40 +24,49 @@ def core_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     """Bring existing and newly registered customers together in one table, each with its origin."""
     warehouse = warehouse or Warehouse.scratch(spark)
     exports = Exports(spark, data_dir)
-    records = customer_records(exports.customer_file, exports.messages)
-    run_together(
+    stored, _ = run_together(
         spark,
-        lambda: BatchTable(warehouse, schemas.CUSTOMER_RECORDS).write(records, batch_id=0),
-        lambda: core.quarantine(warehouse, exports.messages, batch_id=0, layouts=[messages.REGISTRATIONS]),
+        lambda: core.load_customer_records(warehouse, exports.customer_file, exports.messages),
+        lambda: core.quarantine_new(warehouse, exports.messages, only=messages.REGISTRATIONS),
     )
-    return warehouse.read(schemas.CUSTOMER_RECORDS.name)
+    return stored
 
 
 def core_ratings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type the rating messages and append them to the rating table. Those without both ids are quarantined."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    batch = Exports(spark, data_dir).messages
-    run_together(
+    archive = Exports(spark, data_dir).messages
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        core.append_ratings(warehouse, cleansing.ratings_of(batch), batch_id)
+
+    stored, _ = run_together(
         spark,
-        lambda: core.append_ratings(warehouse, cleansing.ratings_of(batch), batch_id=0),
-        lambda: core.quarantine(warehouse, batch, batch_id=0, layouts=[messages.RATINGS]),
+        lambda: core.append_new(warehouse, schemas.RATINGS, archive, append),
+        lambda: core.quarantine_new(warehouse, archive, only=messages.RATINGS),
     )
-    return warehouse.read(schemas.RATINGS.name)
+    return stored
 
 
 def core_loan_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every transaction message as a numbered loan event, with its time in the loan or the return column."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    with cached(cleansing.desk_events_of(Exports(spark, data_dir).messages)) as transactions:
-        core.append_loan_events(warehouse, transactions, batch_id=0)
-    return warehouse.read(schemas.LOAN_EVENTS.name)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(cleansing.desk_events_of(batch)) as transactions:
+            core.append_loan_events(warehouse, transactions, batch_id)
+
+    return core.append_new(warehouse, schemas.LOAN_EVENTS, Exports(spark, data_dir).messages, append)
 
 
 def core_fee_payments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Open a blank fee payment for every registration, beside the empty table of membership tiers."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    core.append_fee_payments(warehouse, cleansing.registrations_of(Exports(spark, data_dir).messages), batch_id=0)
-    return warehouse.read(schemas.FEE_PAYMENTS.name)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        core.append_fee_payments(warehouse, cleansing.registrations_of(batch), batch_id)
+
+    return core.append_new(warehouse, schemas.FEE_PAYMENTS, Exports(spark, data_dir).messages, append)
 
 
 def core_copies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

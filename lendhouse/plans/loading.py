@@ -39,7 +39,7 @@ def csv_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = N
     stock_file = delivery.find_stock_file(spark, Exports(spark, data_dir).unpack_delivery())
     if stock_file is None:
         return empty_table(spark, schemas.STOCK_FILE)
-    warehouse.replace("stock_rejects", stock_file.rejects)
+    warehouse.replace(delivery.rejects_table("stock_file"), stock_file.rejects)
     return stock_file.records.select(*delimited.declared_columns(schemas.STOCK_FILE))
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendhouse import schemas
 from lendhouse.jobs import core
 from lendhouse.operators import author_names, cleansing, messages
 from lendhouse.plans.exports import Exports
@@ -28,15 +27,14 @@ def decode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Quarantine every message that cannot enter the warehouse, with the reason."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    core.quarantine(warehouse, Exports(spark, data_dir).messages, batch_id=0)
-    return warehouse.read(schemas.REJECTS.name)
+    return core.quarantine_new(warehouse, Exports(spark, data_dir).messages)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type the staged transactions, and quarantine those without both ids and a time."""
     warehouse = warehouse or Warehouse.scratch(spark)
     topic_messages = Exports(spark, data_dir).messages
-    core.quarantine(warehouse, topic_messages, batch_id=0, layouts=[messages.TRANSACTIONS])
+    core.quarantine_new(warehouse, topic_messages, only=messages.TRANSACTIONS)
     return cleansing.transactions_of(topic_messages)
 
 

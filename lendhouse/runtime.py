@@ -1,6 +1,7 @@
 """Scratch space, lineage cuts and concurrent actions."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,8 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SESSION_SETTINGS = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
@@ -47,13 +50,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache for the actions inside the block. Lost blocks are recomputed."""
-    rows.persist()
+    _persist_in_sized_partitions(rows)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def _persist_in_sized_partitions(rows: DataFrame) -> None:
+    """By default a cache keeps every shuffle partition, and a small batch would be written as that many files."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with _SESSION_SETTINGS:
+        chosen = conf.get(setting)
+        conf.set(setting, "true")
+        try:
+            rows.persist()
+        finally:
+            conf.set(setting, chosen)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. Waits for all of them, then raises the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let adaptive execution coalesce and split the last stage of a cached plan too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # No event is ever too late, so streaming state is kept for good and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

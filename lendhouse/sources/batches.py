@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendhouse.operators.tables import conform, empty_table
-from lendhouse.schemas import BIGINT, Table, columns
+from lendhouse.schemas import Table
 from lendhouse.sources.paths import StoragePath
 from lendhouse.sources.versioning import DELETED, UNCHANGED, versions_of
 from lendhouse.sources.warehouse import Warehouse
@@ -157,41 +157,39 @@ class CarriedRows:
 class MergeJournal:
     """Does for a batch job what a progress folder does for a stream: numbers its runs and knows how far they got.
 
-    A run is entered only once it is complete. One that broke off is repeated under the same batch id.
+    A finished run leaves an empty file named after its batch id and the last `seq` taken so far. A run that broke
+    off leaves none, and is repeated under the same batch id.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self._runs = BatchTable(warehouse, Table(f"{name}_journal", columns(last_seq=BIGINT)))
+        self._folder = warehouse.location / "_journal" / name
+        self._folder.make_folder()
 
     def load_once(self, load: Callable[[int], None]) -> None:
         """Call `load(INITIAL_LOAD)` unless a run is on record."""
-        if self._last_run() is None:
+        if not self._folder.entry_names():
             load(INITIAL_LOAD)
             self._record(INITIAL_LOAD, None)
 
     def run(self, merge: Callable[[int], None]) -> None:
         """Call `merge(batch_id)` as the next run."""
-        batch_id = self._next_run()
+        batch_id, taken_up_to = self._next_run()
         merge(batch_id)
-        self._record(batch_id, None)
+        self._record(batch_id, taken_up_to)
 
     def merge_new(self, messages: DataFrame, merge: Callable[[DataFrame, int], None]) -> None:
         """Call `merge(new_messages, batch_id)` with the messages that arrived after those of the last run, if any."""
-        batch_id = self._next_run()
-        merged_up_to = self._runs.highest(F.col("last_seq"), before=batch_id)
-        new = messages if merged_up_to is None else messages.where(F.col("seq") > merged_up_to)
+        batch_id, taken_up_to = self._next_run()
+        new = messages if taken_up_to is None else messages.where(F.col("seq") > taken_up_to)
         last_seq = new.agg(F.max("seq")).first()[0]
         if last_seq is not None:
             merge(new.where(F.col("seq") <= last_seq), batch_id)
             self._record(batch_id, last_seq)
 
-    def _last_run(self) -> int | None:
-        return next((batch_id for batch_id in reversed(self._runs.batch_ids()) if self._runs.has_batch(batch_id)), None)
-
-    def _next_run(self) -> int:
-        last_run = self._last_run()
-        return 0 if last_run is None else last_run + 1
+    def _next_run(self) -> tuple[int, int | None]:
+        runs = [name.split("_") for name in self._folder.entry_names()]
+        batch_id, last_seq = max(runs, key=lambda run: int(run[0]), default=(INITIAL_LOAD, ""))
+        return int(batch_id) + 1, int(last_seq) if last_seq else None
 
     def _record(self, batch_id: int, last_seq: int | None) -> None:
-        entry = self._runs.warehouse.spark.range(1, numPartitions=1).select(F.lit(last_seq).alias("last_seq"))
-        self._runs.write(entry, batch_id)
+        (self._folder / f"{batch_id}_{'' if last_seq is None else last_seq}").touch()

@@ -59,9 +59,12 @@ class StoragePath:
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def touch(self) -> None:
+        self._files.create(self._path).close()
+
     def mark(self, marker: str = COMPLETE) -> None:
         """Leave an empty, hidden file in this folder. Overwriting the folder takes it away."""
-        self._files.create((self / f"_{marker}")._path).close()
+        (self / f"_{marker}").touch()
 
     def is_marked(self, marker: str = COMPLETE) -> bool:
         return (self / f"_{marker}").exists()

@@ -105,7 +105,7 @@ def _log(dice):
     return [
         (
             7 * position - 50,
-            dice.choice(["leihe", "Leihe ", "Rückgabe", None]) if dice.random() < 0.02 else action,
+            dice.choice(["leihe", "Leihe ", "Ru\u0308ckgabe", None]) if dice.random() < 0.02 else action,
             dice.choice(TIMES) if dice.random() < 0.04 else time,
             dice.choice([True, False, None]),
             customer,
@@ -175,7 +175,7 @@ def _delivery(dice, stock):
     catalogue_header = "ID_Bestand Titel Autoren Jahr Gattung Kennung Zugriffsort".split()
     catalogue = [(copy, "„Hin“ – her", "Émile", 1987.0, "Roman", "abC1", "xyZ2") for copy in [1, 1, "2.0", 3, "??"]]
     customers = [schemas.CUSTOMER_FILE.names, *[[number, *_customer(dice)] for number in range(9)]]
-    review_header = "﻿ID_Kunde;ID_Buch;Wertung;Rezension".encode()
+    review_header = "\ufeffID_Kunde;ID_Buch;Wertung;Rezension".encode()
     files = {
         "Bestand.csv": lines([stock_header, *[row[1:] for row in stock[30:]], stock_header], ";", "latin-1")
         + [b"", b"1;2", b" 900.0 ;x;a\\;b\x96;;-3.00;None;;;", b"900;1;;;;;;;;"],

@@ -29,7 +29,7 @@ def test_a_kafka_subscription_gives_messages_in_the_order_of_each_partition(spar
         "maxOffsetsPerTrigger": "180",
     }
     assert messages.schema.simpleString() == schemas.TOPIC_MESSAGES.schema.simpleString()
-    assert [row.msg_value for row in messages.orderBy("seq").collect()] == ["Leihe�", None, "Rückgabe"]
+    assert [row.msg_value for row in messages.orderBy("seq").collect()] == ["Leihe\ufffd", None, "Rückgabe"]
 
 
 def test_the_messages_of_a_key_go_to_kafka_in_order(spark):

@@ -1,40 +1,64 @@
 """Every query with a single right answer equals its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 
 import pytest
 
+from lendhouse.operators.ordering import MIN_SLICE_ROWS_SETTING
 from lendhouse.plans import definitions
 from lendhouse.plans.catalogue import ready_made_queries
+from lendhouse.sources.warehouse import Warehouse
 from tests.support import bag, duck
 
 QUERIES = ready_made_queries()
 DEFINED = [name for name in QUERIES if name in definitions.defined_names()]
+STORING = [name for name in DEFINED if "warehouse" in signature(QUERIES[name]).parameters]
 
 
-def assert_matches_definition(spark, name, folder, **options):
-    result = QUERIES[name](spark, folder, **options)
-    definition = duck(folder).sql(definitions.sql_for(name))
-    expected = definition.fetchall()
-    assert result.columns == list(definition.columns)
-    assert bag(result) == bag(expected)
-    return expected
+def on_exported_tables(spark, query, exported_dir, odd_dir):
+    return exported_dir, query(spark, exported_dir)
+
+
+def on_odd_rows_with_hot_groups_sliced(spark, query, exported_dir, odd_dir):
+    spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    return odd_dir, query(spark, odd_dir)
+
 
+def on_a_second_run_into_the_same_warehouse(spark, query, exported_dir, odd_dir):
+    warehouse = Warehouse.scratch(spark)
+    query(spark, odd_dir, warehouse=warehouse)
+    return odd_dir, query(spark, odd_dir, warehouse=warehouse)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_exported_tables(spark, data_root, name):
-    assert_matches_definition(spark, name, str(data_root / "sf0.001"))
 
+CASES = [
+    *[(name, on_exported_tables) for name in DEFINED],
+    *[(name, on_odd_rows_with_hot_groups_sliced) for name in DEFINED],
+    *[(name, on_a_second_run_into_the_same_warehouse) for name in STORING],
+]
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_hot_groups_sliced(spark, odd_dir, thin_slices, name):
-    assert assert_matches_definition(spark, name, odd_dir), "the odd library should give this query some rows"
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_root, odd_dir):
+    """The selected cases, a few running at a time in sessions of their own. A small query leaves most cores idle."""
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if "warehouse" in signature(QUERIES[name]).parameters])
-def test_a_second_run_into_the_same_warehouse_gives_the_same_rows(spark, odd_dir, warehouse, name):
-    QUERIES[name](spark, odd_dir, warehouse=warehouse)
-    assert_matches_definition(spark, name, odd_dir, warehouse=warehouse)
+    def run(name, scenario):
+        folder, result = scenario(spark.newSession(), QUERIES[name], str(data_root / "sf0.001"), odd_dir)
+        return folder, result.columns, bag(result)
+
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["scenario"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "scenario"), CASES)
+def test_query_equals_its_definition(runs, name, scenario):
+    folder, columns, rows = runs[name, scenario].result()
+    definition = duck(folder).sql(definitions.sql_for(name))
+    assert columns == list(definition.columns)
+    assert rows == bag(definition.fetchall())
+    assert rows or scenario is on_exported_tables, "the odd library should give every query some rows"
 
 
 def test_only_estimates_and_heuristics_lack_a_definition():

@@ -23,7 +23,7 @@ def deliver(folder, **files):
 @pytest.mark.parametrize(
     ("content", "dialect", "fields"),
     [
-        ("﻿a;b,c\nä;1\n".encode(), Dialect(";", "UTF-8"), ["ä", "1"]),
+        ("\ufeffa;b,c\nä;1\n".encode(), Dialect(";", "UTF-8"), ["ä", "1"]),
         ("a\tb\r\n„x“ – €\t1\r\n".encode("cp1252"), Dialect("\t", "cp1252"), ["„x“ – €", "1"]),
         (b'a,b\n\n" x,""y""",\\', Dialect(",", "UTF-8"), [' x,"y"', "\\"]),
     ],

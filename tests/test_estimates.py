@@ -5,15 +5,20 @@ import pandas as pd
 import pytest
 
 from lendhouse.models import durations, recommendations, scores, segments
-from lendhouse.plans import definitions, insights, reports
+from lendhouse.plans import definitions, insights, reports, streams
 from tests.support import bag, duck, frame
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def folder(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(params=["exported", "odd"])
+def any_folder(request, folder, odd_dir):
+    return {"exported": folder, "odd": odd_dir}[request.param]
+
+
 def table(folder, name):
     rows = duck(folder).sql(definitions.sql_for(name) if name in definitions.defined_names() else f"FROM {name}")
     return pd.DataFrame(rows.fetchall(), columns=list(rows.columns))
@@ -23,8 +28,8 @@ def root_mean_square(errors):
     return np.sqrt(np.mean(errors**2))
 
 
-def test_reader_estimates_are_within_five_percent(spark, folder):
-    exact = duck(folder).sql(
+def test_reader_estimates_are_within_five_percent(spark, any_folder):
+    exact = duck(any_folder).sql(
         f"""
         SELECT month_start, genre, count(*), count(DISTINCT customer_id)
         FROM (SELECT *, date_trunc('month', event_ts)::DATE AS month_start FROM ({definitions.sql_for("book_loans")}))
@@ -32,15 +37,15 @@ def test_reader_estimates_are_within_five_percent(spark, folder):
         GROUP BY CUBE (month_start, genre)
         """
     )
-    estimates = {tuple(row[:3]): row.reader_estimate for row in reports.approx_active_readers(spark, folder).collect()}
+    estimates = {tuple(row[:3]): row[3] for row in reports.approx_active_readers(spark, any_folder).collect()}
     assert estimates == pytest.approx({tuple(row[:3]): row[3] for row in exact.fetchall()}, rel=0.05, abs=2)
 
 
-def test_duration_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    loans = table(folder, "loan_ledger").merge(table(folder, "dim_book")).query("returned_at >= loaned_at")
+def test_duration_percentiles_are_within_half_a_percent_of_their_rank(spark, any_folder):
+    loans = table(any_folder, "loan_ledger").merge(table(any_folder, "dim_book")).query("returned_at >= loaned_at")
     loans["hours"] = (loans.returned_at - loans.loaned_at) // pd.Timedelta(hours=1)
     groups = loans.fillna({"genre": ""}).groupby(["genre", "interlibrary"]).hours
-    estimates = reports.approx_duration_percentiles(spark, folder).collect()
+    estimates = reports.approx_duration_percentiles(spark, any_folder).collect()
     assert len(estimates) == groups.ngroups
     for row in estimates:
         hours = groups.get_group((row.genre or "", row.interlibrary))
@@ -130,6 +135,22 @@ def test_segments_are_tight_and_their_distances_exact(spark, folder):
     assert (own**2).sum() <= 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize(
+    ("query", "lowest", "highest"),
+    [(insights.rating_prediction, 1, 10), (insights.review_score_model, 1, 10), (insights.loan_duration_model, 0, 999)],
+)
+def test_odd_rows_each_get_one_prediction_in_range(spark, odd_dir, query, lowest, highest):
+    predicted = query(spark, odd_dir).collect()
+    assert predicted and len({row[0] for row in predicted}) == len(predicted)
+    assert all(lowest <= row[-1] <= highest for row in predicted)
+
+
+def test_a_summary_with_room_for_every_book_counts_exactly(spark, odd_dir):
+    loans = table(odd_dir, "book_loans")
+    exact = [(book, count, len(loans)) for book, count in loans.book_id.value_counts().items()]
+    assert bag(streams.approx_popular_books(spark, odd_dir)) == bag(exact)
+
+
 def test_models_with_next_to_nothing_to_learn_from_still_answer(spark):
     rating = frame(spark, "customer_id int, book_id int, score int, review string", [(7, 3, 8, "gut")])
     assert scores.predict_ratings(rating.limit(0), rating).first().predicted_score == scores.MIDDLE_SCORE

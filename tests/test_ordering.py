@@ -55,7 +55,7 @@ def test_even_groups_are_left_whole(spark):
     ("value_type", "ordered"),
     [
         ("bigint", [-(2**63), *range(0, 900, 7), 2**63 - 1]),
-        ("string", [None, "", *sorted(f"{number}ä" for number in range(100)), "￮", "😀"]),
+        ("string", [None, "", *sorted(f"{number}ä" for number in range(100)), "\uffee", "😀"]),
         ("int", [4]),
         ("int", []),
     ],

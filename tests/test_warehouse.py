@@ -7,6 +7,8 @@ from lendhouse import schemas
 from lendhouse.jobs import core
 from lendhouse.operators import cleansing
 from lendhouse.operators.tables import ConstraintViolation
+from lendhouse.plans.core import core_loan_events
+from lendhouse.plans.exports import Exports
 from lendhouse.plans.marts import query_scan
 from lendhouse.runtime import materialize, run_together, scratch_folder
 from lendhouse.sources.batches import BatchOrderError, BatchTable, KeyedTable, MergeJournal
@@ -127,6 +129,13 @@ def test_event_ids_continue_across_appends(spark, warehouse):
     assert bag(warehouse.read("loan_events").select("event_id")) == bag([(0,), (1,), (2,)])
 
 
+def test_a_grown_archive_adds_only_its_new_messages(spark, warehouse, odd_dir, tmp_path):
+    Exports(spark, odd_dir).messages.where("seq < 100").write.parquet(str(tmp_path / "topic_messages.parquet"))
+    core_loan_events(spark, str(tmp_path), warehouse)
+    assert bag(core_loan_events(spark, odd_dir, warehouse)) == bag(core_loan_events(spark, odd_dir))
+    assert BatchTable(warehouse, schemas.LOAN_EVENTS).batch_ids() == [0, 1]
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
