@@ -158,7 +158,7 @@ class MergeJournal:
     """Does for a batch job what a progress folder does for a stream: numbers its runs and knows how far they got.
 
     A finished run leaves an empty file named after its batch id and the last `seq` taken so far. A run that broke
-    off leaves none, and is repeated under the same batch id.
+    off leaves none, and is repeated under the same batch id. `seq` must rise with arrival, as it does in an archive.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):

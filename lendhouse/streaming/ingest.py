@@ -12,6 +12,7 @@ from lendhouse.jobs.ledger import RunningLedger
 from lendhouse.jobs.star import rebuild_star_from_core
 from lendhouse.operators import cleansing
 from lendhouse.operators.messages import TOPICS
+from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import union_all
 from lendhouse.runtime import cached, run_together
 from lendhouse.schemas import Table
@@ -91,8 +92,18 @@ def core_table_sizes(warehouse: Warehouse) -> DataFrame:
 
 
 def start_archive(warehouse: Warehouse, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the raw messages in a table, from which they can be replayed once the broker has dropped them."""
-    return run.start(messages, BatchTable(warehouse, schemas.TOPIC_MESSAGES).write)
+    """Keep the raw messages in a table, from which they can be replayed or merged once the broker has dropped them.
+
+    A broker counts within each partition, so the archive gives them a new `seq` that rises over all topics.
+    """
+    archive = BatchTable(warehouse, schemas.TOPIC_MESSAGES)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        last_seq = archive.highest(F.col("seq"), before=batch_id) or 0
+        with cached(batch.withColumnRenamed("seq", "offset")) as received:
+            archive.write(number_rows(received, ["offset"], "seq", last_seq + 1), batch_id)
+
+    return run.start(messages, append)
 
 
 def start_deduplication(output: Topics, messages: DataFrame, run: StreamRun) -> StreamingQuery:
