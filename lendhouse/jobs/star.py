@@ -110,12 +110,12 @@ class RunningStar:
 
     def _affected_pairs(self, batch_id: int) -> DataFrame:
         """The latest loan and return of the pairs that have an event, or a new customer record, in this batch."""
-        touched = self._pairs.read_batch(batch_id)
+        touched = self._pairs.read_batches(batch_id)
         if batch_id == INITIAL_LOAD:
             return touched
         earlier = self._pairs.read(before=batch_id)
         with_new_event = earlier.join(touched, PAIR, "left_semi")
-        with_new_record = earlier.join(self._customers.read_batch(batch_id), "customer_id", "left_semi")
+        with_new_record = earlier.join(self._customers.read_batches(batch_id), "customer_id", "left_semi")
         return star.latest_per_pair(touched.unionByName(with_new_event).unionByName(with_new_record))
 
 

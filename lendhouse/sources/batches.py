@@ -11,35 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendhouse.operators.tables import conform, empty_table
-from lendhouse.schemas import Table
+from lendhouse.schemas import BIGINT, Table, columns
 from lendhouse.sources.paths import StoragePath
-from lendhouse.sources.versioning import DELETED, UNCHANGED, versions_of
+from lendhouse.sources.versioning import DELETED, SUFFIX, UNCHANGED, versions_of
 from lendhouse.sources.warehouse import Warehouse
 
 INITIAL_LOAD = -1
 
-_BATCH_PREFIX = "batch_id="
-
 
 class BatchOrderError(RuntimeError):
     """A batch does not follow the stored ones, as when a stream's progress folder was lost or swapped."""
 
 
 class BatchTable:
-    """An append-only table. The catalog shows just the declared columns."""
+    """An append-only table. The catalog shows just the declared columns.
+
+    Writing a batch never lists the earlier ones, so it takes as long in a table's tenth year as on its first day.
+    """
 
     def __init__(self, warehouse: Warehouse, table: Table):
-        warehouse.ensure(table)
-        self.warehouse = warehouse
         self.table = table
+        self._spark = warehouse.spark
         self._folder = warehouse.folder(table.name)
-
-    def batch_ids(self) -> list[int]:
-        """The batches that began to write, oldest first."""
-        names = self._folder.entry_names()
-        if not all(name.startswith(_BATCH_PREFIX) for name in names):
-            raise BatchOrderError(f"{self.table.name} was written as a whole; keep its batches in another namespace")
-        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
+        name = table.name.removesuffix(SUFFIX)
+        if warehouse.folder(name).is_marked():
+            raise BatchOrderError(f"{name} was written as a whole; keep its batches in another namespace")
+        warehouse.ensure(table)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch finished writing."""
@@ -47,41 +44,37 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, in place of any that an earlier attempt at it left."""
-        newest = max(self.batch_ids(), default=INITIAL_LOAD)
-        if INITIAL_LOAD < batch_id < newest:
-            raise BatchOrderError(f"{self.table.name} has batch {newest} already and cannot take batch {batch_id}")
+        if batch_id != INITIAL_LOAD and self.has_batch(batch_id + 1):
+            raise BatchOrderError(f"{self.table.name} has a later batch already and cannot take batch {batch_id}")
         folder = self._batch_folder(batch_id)
         conform(rows, self.table.schema).write.mode("overwrite").parquet(str(folder))
         folder.mark()
-        self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(self.table.name))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
-        return self._read([batch_id for batch_id in self.batch_ids() if before is None or batch_id < before])
+        if before == INITIAL_LOAD:
+            return empty_table(self._spark, self.table.schema)
+        partitioned = StructType([*self.table.schema, *columns(batch_id=BIGINT)])
+        rows = self._spark.read.schema(partitioned).parquet(self._folder.literal)
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read([batch_id])
+    def read_batches(self, *batch_ids: int) -> DataFrame:
+        folders = [self._batch_folder(batch_id).literal for batch_id in batch_ids]
+        return self._spark.read.schema(self.table.schema).parquet(*folders)
 
     def highest(self, value: Column, before: int) -> int | None:
         """The greatest of a value that rises from batch to batch, such as an id. Reads only as far back as needed."""
-        earlier = [batch_id for batch_id in self.batch_ids() if batch_id < before]
-        reach = 1
+        earlier, reach = range(INITIAL_LOAD, before), 1
         while earlier:
-            found = self._read(earlier[-reach:]).agg(F.max(value)).first()[0]
+            recent = [batch_id for batch_id in earlier[-reach:] if self.has_batch(batch_id)]
+            found = self.read_batches(*recent).agg(F.max(value)).first()[0] if recent else None
             if found is not None:
                 return found
             earlier, reach = earlier[:-reach], reach * 2
         return None
 
-    def _read(self, batch_ids: list[int]) -> DataFrame:
-        spark = self.warehouse.spark
-        if not batch_ids:
-            return empty_table(spark, self.table.schema)
-        prefix = f"{self._folder.literal}/{_BATCH_PREFIX}"
-        return spark.read.schema(self.table.schema).parquet(*[f"{prefix}{batch_id}" for batch_id in batch_ids])
-
     def _batch_folder(self, batch_id: int) -> StoragePath:
-        return self._folder / f"{_BATCH_PREFIX}{batch_id}"
+        return self._folder / f"batch_id={batch_id}"
 
 
 class KeyedTable:

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 # Marks a folder whose write has finished. Spark's own marker can be switched off.
@@ -13,7 +14,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        unqualified = self._hadoop("fs.Path")(path)
         self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unqualified)
 
@@ -40,7 +41,10 @@ class StoragePath:
 
     def entry_names(self) -> list[str]:
         """The names in this folder, less those that Spark treats as hidden."""
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        # Joined inside the JVM, since a call per entry takes minutes for a large table.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        joined = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def check_replaceable(self, suffix: str) -> None:
@@ -72,3 +76,6 @@ class StoragePath:
     def rename(self, target: "StoragePath") -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self} to {target}")
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")

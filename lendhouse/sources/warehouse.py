@@ -52,13 +52,17 @@ class Warehouse:
             self._register(table.name, schema=table.schema)
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now."""
-        self.spark.catalog.refreshTable(self.qualified(name))
+        """The table as it is now, with any batches that were added since the session last looked."""
+        versions = name + versioning.SUFFIX
+        self.spark.catalog.refreshTable(self.qualified(versions if self.exists(versions) else name))
         return self.spark.table(self.qualified(name))
 
     def sql(self, question: str) -> DataFrame:
         """Answer SQL whose plain table names mean this namespace's tables or the session's temporary views."""
         catalog = self.spark.catalog
+        for name in self._folder_names():
+            if name.removesuffix(versioning.SUFFIX) in question.lower() and self.exists(name):
+                catalog.refreshTable(self.qualified(name))
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.namespace)
         try:
@@ -92,9 +96,12 @@ class Warehouse:
             check_constraints(aligned, table)
             return self.replace(table.name, aligned)
 
+    def _folder_names(self) -> list[str]:
+        return list(filter(is_identifier, self.location.entry_names())) if self.location.exists() else []
+
     def _register_stored_tables(self) -> None:
-        for name in self.location.entry_names() if self.location.exists() else []:
-            if is_identifier(name) and not self.exists(name) and _holds_table(self.location / name):
+        for name in self._folder_names():
+            if not self.exists(name) and _holds_table(self.location / name):
                 self._register(name)
 
     def _register(self, name: str, schema: StructType | None = None) -> None:

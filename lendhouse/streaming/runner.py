@@ -40,9 +40,9 @@ def replay(archive: DataFrame, job: Callable[[DataFrame, StreamRun], StreamingQu
     source = FolderStream(spark, f"{folder}/source", archive.schema)
     run = StreamRun(f"{folder}/progress")
 
-    shares = [number / batches for number in range(1, batches)]
-    borders = sorted({int(border) for border in archive.approxQuantile("seq", shares, 0.1 / batches)}) if shares else []
-    for after, up_to in pairwise([None, *borders, None]):
+    shares = [(number + 1) / batches for number in range(batches)]
+    ends = archive.agg(F.percentile_approx("seq", shares, accuracy=20 * batches)).first()[0] or []
+    for after, up_to in pairwise([None, *ends[:-1], None]):
         batch = archive if after is None else archive.where(F.col("seq") > after)
         source.append(batch if up_to is None else batch.where(F.col("seq") <= up_to))
         job(source.stream(), run).awaitTermination()

@@ -89,6 +89,20 @@ def test_a_batch_may_run_again_but_not_after_a_later_one(spark, warehouse):
         table.write(frame(spark, AGES, []), 0)
 
 
+def test_sql_sees_the_batches_written_since_the_last_question(spark, warehouse):
+    table = KeyedTable(warehouse, AGES)
+    for batch_id in range(2):
+        table.upsert(frame(spark, AGES, [(1, batch_id)]), batch_id)
+        assert bag(warehouse.sql("SELECT age FROM dim_age")) == {(batch_id,): 1}
+
+
+def test_a_table_is_either_rebuilt_or_kept_in_batches(spark, warehouse):
+    warehouse.rebuild(AGES, frame(spark, AGES, []))
+    for kind in (BatchTable, KeyedTable):
+        with pytest.raises(BatchOrderError, match="as a whole"):
+            kind(warehouse, AGES)
+
+
 def test_a_keyed_table_shows_the_newest_version_of_each_key(spark, warehouse):
     table, schema = KeyedTable(warehouse, AGES), "age_id bigint, age int, change_kind string"
     table.upsert(frame(spark, AGES, [(1, 10), (2, 20), (3, 30)]), 0)
@@ -133,7 +147,7 @@ def test_a_grown_archive_adds_only_its_new_messages(spark, warehouse, odd_dir, t
     Exports(spark, odd_dir).messages.where("seq < 100").write.parquet(str(tmp_path / "topic_messages.parquet"))
     core_loan_events(spark, str(tmp_path), warehouse)
     assert bag(core_loan_events(spark, odd_dir, warehouse)) == bag(core_loan_events(spark, odd_dir))
-    assert BatchTable(warehouse, schemas.LOAN_EVENTS).batch_ids() == [0, 1]
+    assert BatchTable(warehouse, schemas.LOAN_EVENTS).has_batch(1)
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
