@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from lendhouse.operators.messages import TOPICS
 from lendhouse.plans.catalogue import ready_made_queries
 from lendhouse.session import build_session
 from lendhouse.sources import delimited
+from lendhouse.sources.database import Database
 from lendhouse.sources.topics import FolderTopics, KafkaTopics, Topics
 from lendhouse.sources.warehouse import Warehouse
 from lendhouse.streaming.ingest import refresh_warehouse, start_deduplication, start_ingest
@@ -72,6 +74,17 @@ def ledger(spark: SparkSession, arguments: argparse.Namespace) -> None:
     rebuild_ledger(_warehouse(spark, arguments), _log(spark, arguments))
 
 
+def pull(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Replace a warehouse table by the database table of the same name."""
+    rows = _database(spark, arguments).read(arguments.table, arguments.split_by)
+    _warehouse(spark, arguments).replace(arguments.table, rows)
+
+
+def push(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Replace a database table by the warehouse table of the same name, for dashboards that read from there."""
+    _database(spark, arguments).replace(arguments.table, _warehouse(spark, arguments).read(arguments.table))
+
+
 def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Answer an SQL question over a warehouse's tables."""
     _present(_warehouse(spark, arguments).sql(arguments.question), arguments)
@@ -93,6 +106,7 @@ def store(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 _ARGUMENTS = {
     "name": dict(choices=list(ready_made_queries()), metavar="NAME", help="one of those that 'list' shows"),
+    "table": dict(help="the table's name on both sides"),
     "question": dict(help="the SQL text"),
     "--data": dict(required=True, help="folder of exported tables"),
     "--delivery": dict(required=True, help="folder of delivered CSV files"),
@@ -104,6 +118,9 @@ _ARGUMENTS = {
     "--topics": dict(required=True, help=f"a folder, or {KAFKA_SCHEME}host:port"),
     "--to-topics": dict(required=True, help="where the output goes, in the same form as --topics"),
     "--kafka-option": dict(action="append", default=[], metavar="NAME=VALUE", help="option of the Kafka connector"),
+    "--database": dict(required=True, help="JDBC URL"),
+    "--jdbc-options": dict(type=Path, metavar="FILE", help="lines of NAME=VALUE, such as the user and password"),
+    "--split-by": dict(help="a numeric or time column by whose ranges the table is read in parallel"),
     "--progress": dict(required=True, help="folder in which the stream keeps its progress"),
     "--every": dict(help="keep running at an interval such as '1 minute', instead of stopping when caught up"),
     "--feed-mode": dict(choices=feeds.FEED_MODES, default=feeds.REVIEWS_WITH_SCORES, help="which ratings to send"),
@@ -121,6 +138,8 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     star: (*_WAREHOUSE, "--as-of"),
     refresh: (*_CONSUMER, "--as-of"),
     ledger: ("--log", *_WAREHOUSE),
+    pull: ("table", "--database", "--jdbc-options", "--split-by", *_WAREHOUSE),
+    push: ("table", "--database", "--jdbc-options", *_WAREHOUSE),
     sql: ("question", *_WAREHOUSE, "--output"),
     query: ("name", "--data", "--output"),
     store: ("name", "--data", *_WAREHOUSE),
@@ -156,8 +175,16 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
 def _topics(spark: SparkSession, address: str, arguments: argparse.Namespace) -> Topics:
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopics(spark, address)
-    options = dict(option.split("=", 1) for option in arguments.kafka_option)
-    return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME), options)
+    return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME), _options(arguments.kafka_option))
+
+
+def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
+    lines = arguments.jdbc_options.read_text(encoding="utf-8").splitlines() if arguments.jdbc_options else []
+    return Database(spark, arguments.database, _options(lines))
+
+
+def _options(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments if assignment)
 
 
 def _log(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

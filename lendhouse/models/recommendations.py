@@ -37,6 +37,7 @@ def recommend_books(book_loans: DataFrame, places: int = 10) -> DataFrame:
         .groupBy("customer_id", "book_id")
         .agg(F.max(own_interest + CURIOSITY * F.col("stock_share")).alias("score"))
     )
+    # A reader has at most `places` candidates per shelf.
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "book_id"))
     return scored.select("customer_id", place.alias("place"), "book_id").where(F.col("place") <= places)
 

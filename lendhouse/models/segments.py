@@ -66,7 +66,7 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
 
 
 def _profiles(shares: DataFrame, dimensions: int) -> DataFrame:
-    """One vector of `features` per customer."""
+    """One vector of `features` per customer, collected from at most `dimensions` rows each."""
     dimension = F.least("dimension", F.lit(dimensions - 1)).cast("int").alias("dimension")
     entries = shares.groupBy("customer_id", dimension).agg(F.sum("share").alias("share"))
     sparse = entries.groupBy("customer_id").agg(

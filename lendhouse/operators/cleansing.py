@@ -59,9 +59,9 @@ def clean_inventory(inventory: DataFrame) -> DataFrame:
     return inventory.withColumn("pub_year", to_integer(F.col("pub_year").cast("string"), "int"))
 
 
-def transactions_of(topic_messages: DataFrame) -> DataFrame:
+def transactions_of(topic_messages: DataFrame, layout: messages.Layout = messages.TRANSACTIONS) -> DataFrame:
     """The typed transactions among raw messages."""
-    return clean_transactions(messages.decode(topic_messages, messages.TRANSACTIONS))
+    return clean_transactions(messages.decode(topic_messages, layout))
 
 
 def desk_events_of(topic_messages: DataFrame) -> DataFrame:

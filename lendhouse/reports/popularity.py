@@ -25,6 +25,7 @@ def most_borrowed(book_loans: DataFrame, by: str, places: int) -> DataFrame:
     """The values of a column, such as `book_id` or `genre`, with the most loans. The lower value wins a tie."""
     ranking = [F.desc("loan_count"), by]
     top = book_loans.groupBy(by).agg(*_loans_and_readers()).orderBy(*ranking).limit(places)
+    # The window has no partitions, but it sees only the top places.
     return top.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
 
 
@@ -38,6 +39,7 @@ def popular_books(book_loans: DataFrame, inventory: DataFrame, places: int = 100
 def popular_genres(book_loans: DataFrame, customer_ages: DataFrame) -> DataFrame:
     """Each genre's loans, share and place within each age band. Customers of unknown age form a band too."""
     per_customer = book_loans.groupBy("customer_id", "genre").count()
+    # The windows see one row per genre.
     band = Window.partitionBy("age_band")
     return (
         per_customer.join(customer_ages, "customer_id", "left")
@@ -77,6 +79,7 @@ def update_frequent_books(summary: DataFrame, loans: DataFrame, dim_book: DataFr
     merged = summary.unionByName(added).groupBy("book_id").agg(F.sum("loan_estimate").alias("loan_estimate"))
 
     # The total comes first, then the books that keep a counter, then the best one that does not.
+    # The window sees only those.
     rows_needed = counters + 2
     all_kept = Window.orderBy(*ranking).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     best_dropped = F.coalesce(F.nth_value("loan_estimate", rows_needed).over(all_kept), F.lit(0))

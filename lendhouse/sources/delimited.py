@@ -27,8 +27,7 @@ LATIN_1 = "ISO-8859-1"
 CP1252 = "cp1252"
 
 _PARTS_PREFIX = "file_name="
-_BIGINT = r"\A-?[0-9]+\z"
-_DOUBLE = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _EXPORT_OPTIONS = {"header": "true", "escape": '"', "lineSep": "\n"}
 
 # cp1252 is Latin-1 with printable characters in place of most control codes from 0x80 to 0x9F.
@@ -191,22 +190,27 @@ def read_csv(spark: SparkSession, path: str, dialect: Dialect, schema: StructTyp
     return numbered.select("row_no", *declared_columns(schema)), file.rejects
 
 
-def cell(field: Column) -> Column:
-    """A field of a file without a schema: null if it is a missing-value marker, and otherwise untouched."""
-    return F.when(~field.isin(*MISSING_MARKERS), field)
-
-
 def infer_table(file: ParsedFile) -> DataFrame:
     """The records under the header's names. All values of a column decide if it is bigint, double or string."""
-    cells = [cell(F.col("fields")[number]) for number in range(len(file.header))]
-    types = file.records.agg(*[_narrowest_type(text) for text in cells]).first()
-    typed = file.records.select(*[text.try_cast(column_type) for text, column_type in zip(cells, types)])
-    return typed.toDF(*_column_names(file.header))
+    text = F.col("cell_text")
+    is_bigint = F.when(~text.contains("."), text.try_cast("bigint")).isNotNull()
+    width = F.when(~text.rlike(_NUMBER), 2).when(is_bigint, 0).otherwise(1)
+    widest_type = F.lit(["bigint", "double", "string"])[F.max(width)]
+    types = dict(_cells(file).where(text.isNotNull()).groupBy("column_no").agg(widest_type).collect())
+
+    records = file.records.select(F.transform("fields", _without_marker).alias("cells"))
+    typed = [records.cells[number].try_cast(types.get(number, "string")) for number in range(len(file.header))]
+    return records.select(*typed).toDF(*_column_names(file.header))
 
 
-def _narrowest_type(text: Column) -> Column:
-    is_bigint = F.when(text.isNotNull(), text.rlike(_BIGINT) & to_integer(text).isNotNull())
-    return F.when(F.bool_and(is_bigint), "bigint").when(F.bool_and(text.rlike(_DOUBLE)), "double").otherwise("string")
+def _cells(file: ParsedFile) -> DataFrame:
+    fields = file.records.select(F.posexplode("fields").alias("column_no", "field"))
+    return fields.select("column_no", _without_marker(F.col("field")).alias("cell_text"))
+
+
+def _without_marker(field: Column) -> Column:
+    """A field of a file without a schema: null if it is a missing-value marker, and otherwise untouched."""
+    return F.when(~field.isin(*MISSING_MARKERS), field)
 
 
 def _column_names(header: tuple[str, ...]) -> list[str]:
@@ -222,8 +226,7 @@ def _column_names(header: tuple[str, ...]) -> list[str]:
 
 def value_counts(file: ParsedFile) -> DataFrame:
     """How often each text stands in each column, to inspect a file before it is loaded."""
-    cells = file.records.select(F.posexplode("fields").alias("column_no", "field"))
-    counts = cells.groupBy("column_no", cell(F.col("field")).alias("cell_text")).agg(F.count("*").alias("cell_count"))
+    counts = _cells(file).groupBy("column_no", "cell_text").agg(F.count("*").alias("cell_count"))
     column_name = F.lit(list(file.header))[F.col("column_no")]
     return counts.select(
         F.lit(file.name).alias("file_name"), "column_no", column_name.alias("column_name"), "cell_text", "cell_count"

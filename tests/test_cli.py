@@ -1,8 +1,10 @@
-"""The commands, from delivered files to an answer. The files are made up for the tests."""
+"""The commands, from delivered files to an answer. The files and the credentials are made up for the tests."""
+
+from unittest.mock import patch
 
 from lendhouse import schemas
 from lendhouse.cli import main
-from tests.support import bag, log_of, story
+from tests.support import bag, day, log_of, story
 
 FILES = {
     "Bestand.csv": ";".join(schemas.STOCK_FILE.names) + "\n41;3;T;A;H;1987.0;Bühne;k;z;\n",
@@ -36,6 +38,20 @@ def test_publish_deduplicate_refresh_and_ask(spark, tmp_path):
     assert spark.table("cli_source.Kunde").count() == 1
 
 
+def test_a_log_pulled_from_a_database_goes_back_as_a_ledger(spark, tmp_path):
+    (tmp_path / "options").write_text("user=nobody\npassword=made=up\n")
+    warehouse = ["--namespace", "cli_mirror", "--location", str(tmp_path / "tables")]
+    database = ["--database", "jdbc:mysql://database.example/library", "--jdbc-options", str(tmp_path / "options")]
+    with patch("lendhouse.cli.Database") as stand_in:
+        stand_in.return_value.read.return_value = log_of(spark, story("L1 R4"))
+        main(["pull", "desk_log", *database, *warehouse], spark)
+        main(["ledger", "--log", str(tmp_path / "tables" / "desk_log"), *warehouse], spark)
+        main(["push", "loan_ledger", *database, *warehouse], spark)
+    assert stand_in.call_args.args[2] == {"user": "nobody", "password": "made=up"}
+    table, rows = stand_in.return_value.replace.call_args.args
+    assert (table, bag(rows.select("loaned_at", "returned_at"))) == ("loan_ledger", {(day(1), day(4)): 1})
+
+
 def test_ready_made_queries_are_listed_and_run(spark, odd_dir, capsys):
     main(["list"])
     assert "fact_loan: Rebuild the loan star" in capsys.readouterr().out
