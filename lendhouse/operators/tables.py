@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from lendhouse.schemas import Table
 
@@ -16,13 +16,8 @@ class ConstraintViolation(ValueError):
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Align rows to a schema by name: order and cast the columns, drop extra ones, add missing ones as null."""
-    present = set(rows.columns)
-
-    def aligned(field: StructField) -> Column:
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        return value.cast(field.dataType.simpleString()).alias(field.name, metadata=field.metadata)
-
-    return rows.select(*map(aligned, schema))
+    missing = set(schema.names) - set(rows.columns)
+    return rows.withColumns(dict.fromkeys(missing, F.lit(None))).to(schema)
 
 
 def select_rename(rows: DataFrame, sources: Mapping[str, str | None]) -> DataFrame:
