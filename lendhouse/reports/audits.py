@@ -11,6 +11,7 @@ from lendhouse.functions.text import is_missing
 from lendhouse.operators import star
 from lendhouse.operators.cleansing import clean_customers
 from lendhouse.operators.tables import lookup, union_all
+from lendhouse.runtime import materialize
 from lendhouse.schemas import LOAN, PAIR, Table
 
 
@@ -111,42 +112,22 @@ def fact_losses(loan_events: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def swapped_id_audit(transactions: DataFrame, customers: DataFrame, inventory: DataFrame) -> DataFrame:
-    """How well the messages' ids fit the master data: as the `producer` writes them, and exchanged (`consumer`).
-
-    Under each layout a message claims a customer, a copy, and a label for that copy. All claims are counted and then
-    checked in one join against what the master data knows.
-    """
-
-    def claim(kind: str, id_column: str, label=F.lit("")):
-        return F.struct(F.lit(kind).alias("kind"), F.col(id_column).alias("id"), label.alias("label"))
-
-    def copy_claims(id_column: str):
-        return [claim("copy", id_column), claim("label", id_column, F.col("copy_label"))]
-
-    known = union_all(
-        customers.select(F.inline(F.array(claim("customer", "customer_id")))),
-        inventory.select(F.inline(F.array(*copy_claims("copy_id")))),
-    ).distinct()
-
-    layouts = {"producer": ("customer_id", "copy_id"), "consumer": ("copy_id", "customer_id")}
-    claims = [
-        made.withField("id_layout", F.lit(layout))
-        for layout, (customer, copy) in layouts.items()
-        for made in [claim("customer", customer), *copy_claims(copy)]
-    ]
-    counted = transactions.select(F.inline(F.array(*claims))).groupBy("id_layout", *known.columns).count()
-    checked = counted.join(known.withColumn("is_known", F.lit(True)), known.columns, "left")
-
-    def verdict(layout: str):
-        def of_kind(kind: str):
-            return (F.col("id_layout") == layout) & (F.col("kind") == kind)
-
-        return F.struct(
-            F.lit(layout).alias("id_layout"),
-            _rows_where(of_kind("customer")).alias("message_count"),
-            _rows_where(of_kind("customer") & F.col("is_known")).alias("known_customer_count"),
-            _rows_where(of_kind("copy") & F.col("is_known")).alias("known_copy_count"),
-            _rows_where(of_kind("label") & F.col("is_known")).alias("label_match_count"),
+    """How well the messages' ids fit the master data: as the `producer` writes them, and exchanged (`consumer`)."""
+    known = {
+        "known_customer_count": customers.select("customer_id"),
+        "known_copy_count": inventory.select("copy_id"),
+        "label_match_count": inventory.select("copy_id", "copy_label"),
+    }
+
+    def fit(id_layout: str, counted: DataFrame) -> DataFrame:
+        for name, keys in known.items():
+            counted = lookup(counted, keys.distinct().withColumn(name, F.lit(True)), keys.columns, "left")
+        return counted.agg(
+            F.lit(id_layout).alias("id_layout"),
+            _rows_where(F.lit(True)).alias("message_count"),
+            *[_rows_where(F.col(name)).alias(name) for name in known],
         )
 
-    return checked.agg(F.array(*[verdict(layout) for layout in layouts]).alias("verdicts")).select(F.inline("verdicts"))
+    as_sent = materialize(transactions.groupBy("customer_id", "copy_id", "copy_label").count())
+    exchanged = as_sent.toDF("copy_id", "customer_id", "copy_label", "count")
+    return fit("producer", as_sent).union(fit("consumer", exchanged))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from lendhouse.functions.text import MISSING_MARKERS, to_integer
 from lendhouse.operators.ordering import number_rows
-from lendhouse.operators.tables import with_computed_once
+from lendhouse.operators.tables import lookup, with_computed_once
 from lendhouse.runtime import materialize
 from lendhouse.sources.paths import StoragePath
 
@@ -74,9 +74,15 @@ def unpack(lines: DataFrame, folder: str) -> None:
 
     Each file becomes a folder of ordered parts, so that no single task has to write all of it.
     """
-    ordered = lines.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
-    raw = ordered.select("file_name", F.col("line_bytes").cast("string"))
-    raw.write.partitionBy("file_name").text(folder, lineSep="\r\n")
+    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("header_id"))
+    # Readers drop a byte-order mark at the start of any part. An empty line shields one that belongs to a record.
+    raw = F.col("line_bytes")
+    needs_shield = (F.col("line_id") > F.col("header_id")) & F.startswith(raw, F.lit(codecs.BOM_UTF8))
+    text = F.when(needs_shield, F.concat(F.lit(b"\n"), raw)).otherwise(raw).cast("string")
+
+    order = ["file_name", "line_id"]
+    parts = lookup(lines, headers, "file_name").repartitionByRange(*order).sortWithinPartitions(*order)
+    parts.select("file_name", text).write.partitionBy("file_name").text(folder, lineSep="\r\n")
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[DeliveredFile]:

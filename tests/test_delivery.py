@@ -44,6 +44,16 @@ def test_a_file_read_in_many_splits_keeps_its_order_and_loses_only_its_header(sp
     assert bag(rejects) == {("1;2;3", "field_count"): 1}
 
 
+def test_a_file_restored_in_many_parts_keeps_every_line_as_it_was(spark, tmp_path):
+    lines = [f"\ufeff{number}" for number in range(40)]
+    archived = frame(spark, schemas.CSV_LINES, [(number, "a.csv", line.encode()) for number, line in enumerate(lines)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"}):
+        delimited.unpack(archived, str(tmp_path / "files"))
+    parsed = delimited.parse(spark, *delimited.list_csv_files(spark, str(tmp_path / "files")))
+    assert parsed.header == ("0",)
+    assert [row.line for row in parsed.lines.orderBy("position").collect()] == lines[1:]
+
+
 def test_an_empty_file_has_no_records(spark, tmp_path):
     assert delimited.parse(spark, *delimited.list_csv_files(spark, deliver(tmp_path, empty=b""))).lines.isEmpty()
 
