@@ -69,6 +69,11 @@ def _persist_in_sized_partitions(rows: DataFrame) -> None:
             conf.set(setting, chosen)
 
 
+def current_stream_id(spark: SparkSession) -> str | None:
+    """Inside a micro-batch, the id of its stream, which lasts as long as the stream's progress folder."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. Waits for all of them, then raises the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

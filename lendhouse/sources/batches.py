@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendhouse.operators.tables import conform, empty_table
+from lendhouse.runtime import current_stream_id
 from lendhouse.schemas import BIGINT, Table, columns
-from lendhouse.sources.paths import StoragePath
+from lendhouse.sources.paths import COMPLETE, StoragePath
 from lendhouse.sources.versioning import DELETED, SUFFIX, UNCHANGED, versions_of
 from lendhouse.sources.warehouse import Warehouse
 
@@ -23,6 +24,17 @@ class BatchOrderError(RuntimeError):
     """A batch does not follow the stored ones, as when a stream's progress folder was lost or swapped."""
 
 
+def _write_batch(rows: DataFrame, batch_id: int, folder: StoragePath, marker: str) -> None:
+    """Write and mark a batch's folder. Every writer starts at batch 0, so that batch remembers whose it is."""
+    writer = f"WRITER_{current_stream_id(rows.sparkSession) or 'job'}"
+    if batch_id == 0 and folder.is_marked(marker) and not folder.is_marked(writer):
+        raise BatchOrderError(f"{folder} belongs to another stream or job")
+    rows.write.mode("overwrite").parquet(str(folder))
+    if batch_id == 0:
+        folder.mark(writer)
+    folder.mark(marker)
+
+
 class BatchTable:
     """An append-only table. The catalog shows just the declared columns.
 
@@ -46,9 +58,7 @@ class BatchTable:
         """Store the rows of one batch, in place of any that an earlier attempt at it left."""
         if batch_id != INITIAL_LOAD and self.has_batch(batch_id + 1):
             raise BatchOrderError(f"{self.table.name} has a later batch already and cannot take batch {batch_id}")
-        folder = self._batch_folder(batch_id)
-        conform(rows, self.table.schema).write.mode("overwrite").parquet(str(folder))
-        folder.mark()
+        _write_batch(conform(rows, self.table.schema), batch_id, self._batch_folder(batch_id), COMPLETE)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
@@ -140,8 +150,7 @@ class CarriedRows:
         return self._spark.read.schema(self._schema).parquet(self._slot(batch_id).literal)
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
-        conform(rows, self._schema).write.mode("overwrite").parquet(str(self._slot(batch_id)))
-        self._slot(batch_id).mark(f"BATCH_{batch_id}")
+        _write_batch(conform(rows, self._schema), batch_id, self._slot(batch_id), f"BATCH_{batch_id}")
 
     def _slot(self, batch_id: int) -> StoragePath:
         return self._folder / ("odd" if batch_id % 2 else "even")

@@ -14,7 +14,7 @@ from lendhouse.operators import cleansing
 from lendhouse.operators.messages import TOPICS
 from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import union_all
-from lendhouse.runtime import cached, run_together
+from lendhouse.runtime import cached, current_stream_id, run_together
 from lendhouse.schemas import Table
 from lendhouse.sources.batches import BatchTable
 from lendhouse.sources.topics import Topics
@@ -128,6 +128,6 @@ def start_deduplication(output: Topics, messages: DataFrame, run: StreamRun) ->
         with cached(batch):
             # The state advances only as the batch is read, even if an earlier attempt has published it already.
             batch.count()
-            output.publish(batch.where("is_new"), publication=f"first-arrivals-{batch_id}")
+            output.publish(batch.where("is_new"), publication=f"{current_stream_id(batch.sparkSession)}-{batch_id}")
 
     return run.start(seen, publish, output_mode="update")

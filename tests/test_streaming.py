@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lendhouse import schemas
 from lendhouse.operators.messages import TOPICS
@@ -92,6 +93,14 @@ def test_a_late_event_joins_two_visits(spark, warehouse):
     assert bag(warehouse.read("visits")) == {(7, times[1], times[0], 3, 0): 1}
 
 
+def test_a_stream_that_lost_its_progress_cannot_overwrite_the_ledger(spark, warehouse):
+    first, second = [messages_of(spark, [transaction_message(row)]) for row in story("L1 L2")]
+    replay(first, partial(circulation.start_ledger, warehouse), batches=1)
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        replay(second, partial(circulation.start_ledger, warehouse), batches=1)
+    assert bag(warehouse.read("loan_ledger").select("loaned_at")) == {(day(1),): 1}
+
+
 def test_a_stream_with_an_interval_keeps_following_its_topic(spark, warehouse, tmp_path):
     topics = FolderTopics.scratch(spark)
     query = circulation.start_ledger(warehouse, topics.subscribe(TOPICS), StreamRun(str(tmp_path), "100 milliseconds"))
