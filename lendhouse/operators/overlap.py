@@ -16,6 +16,9 @@ from lendhouse.operators.tables import lookup
 from lendhouse.runtime import materialize
 from lendhouse.session import shuffle_partitions
 
+# Up to this size, comparing within a group costs less than setting it aside and looking it up.
+SMALL_GROUP = 8
+
 # A group that stays large after filtering is compared in tiles of about this many items a side.
 TILE_SIZE = 512
 
@@ -31,27 +34,29 @@ def overlapping_pairs(
 ) -> DataFrame:
     """The pairs of items that share at least `needed_overlap(size_a, size_b)` groups.
 
-    `members` holds distinct rows of `item` and `group`, and should be cheap to read twice. An item's size is its
-    number of groups; items below `min_size` are left out. `least_overlap(size)` must not exceed what an item of that
-    size needs with any partner. The result has `item_a` below `item_b`, their sizes and the `shared` count.
+    `members` holds distinct rows of an `item` and the columns that identify a group, and should be cheap to read
+    twice. An item's size is its number of groups; items below `min_size` are left out. `least_overlap(size)` must
+    not exceed what an item of that size needs with any partner. The result has `item_a` below `item_b`, their
+    sizes and the `shared` count.
     """
-    marked = _with_cuts(members, min_size, least_overlap)
+    group = members.drop("item").columns
+    marked = _with_cuts(members, group, min_size, least_overlap)
     set_aside = F.col("group_size") >= F.col("cut")
     needed = needed_overlap(F.col("size"), F.col("other_size"))
 
     # The item with the lower cut comes first. Whatever the pair shares but was not counted, that item set aside.
     comes_first = F.struct("cut", "item") < F.struct(F.col("other_cut").alias("cut"), F.col("other").alias("item"))
     candidates = (
-        _meetings(marked.where(~set_aside), tile_size)
+        _meetings(marked.where(~set_aside), group, tile_size)
         .where(comes_first & (needed <= F.least("size", "other_size")))
         .groupBy("item", "size", "aside_count", "other", "other_size")
         .agg(F.count("*").alias("counted"))
         .where(F.col("counted") + F.col("aside_count") >= needed)
     )
-    others = marked.select(F.col("item").alias("other"), "group", F.lit(True).alias("is_shared"))
+    others = marked.select(F.col("item").alias("other"), *group, F.lit(True).alias("is_shared"))
     verified = (
-        candidates.join(marked.where(set_aside).select("item", "group"), "item", "left")
-        .join(others, ["other", "group"], "left")
+        candidates.join(marked.where(set_aside).select("item", *group), "item", "left")
+        .join(others, ["other", *group], "left")
         .groupBy("item", "size", "other", "other_size")
         .agg((F.max("counted") + F.count("is_shared")).alias("shared"))
         .where(F.col("shared") >= needed)
@@ -66,14 +71,16 @@ def overlapping_pairs(
     )
 
 
-def _with_cuts(members: DataFrame, min_size: int, least_overlap: Callable[[Column], Column]) -> DataFrame:
+def _with_cuts(
+    members: DataFrame, group: list[str], min_size: int, least_overlap: Callable[[Column], Column]
+) -> DataFrame:
     """The memberships that can be shared, each with its item's `cut`: groups of that size and above are set aside."""
-    group_sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
-    sized = lookup(members, group_sizes, "group")
+    group_sizes = members.groupBy(*group).agg(F.count("*").alias("group_size"))
+    sized = lookup(members, group_sizes, group)
 
     # The windows see one row per item and group size, not one per group.
     of_item = Window.partitionBy("item")
-    fits_aside = F.col("at_least_as_large") < least_overlap(F.col("size"))
+    fits_aside = (F.col("group_size") > SMALL_GROUP) & (F.col("at_least_as_large") < least_overlap(F.col("size")))
     items = (
         sized.groupBy("item", "group_size")
         .count()
@@ -89,20 +96,20 @@ def _with_cuts(members: DataFrame, min_size: int, least_overlap: Callable[[Colum
     return materialize(lookup(sized.where(F.col("group_size") > 1), items, "item"))
 
 
-def _meetings(kept: DataFrame, tile_size: int) -> DataFrame:
+def _meetings(kept: DataFrame, group: list[str], tile_size: int) -> DataFrame:
     """Each item with every `other` item that kept the same group. No task gets more of a group than some tiles."""
-    crowded = kept.where(F.col("group_size") > tile_size).groupBy("group").count()
+    crowded = kept.where(F.col("group_size") > tile_size).groupBy(*group).count()
     strips = ceiling_quotient(F.coalesce("count", F.lit(1)), tile_size)
     own_strip, every_strip = F.pmod(F.xxhash64("item"), strips), F.explode(F.sequence(F.lit(0), strips - 1))
-    with_strips = lookup(kept, crowded, "group", "left")
+    with_strips = lookup(kept, crowded, group, "left")
 
-    tile = ["group", "row", "column"]
+    tile = [*group, "row", "column"]
     tasks = shuffle_partitions(kept.sparkSession)
     rows = with_strips.select(
-        "group", own_strip.alias("row"), every_strip.alias("column"), "item", "size", "cut", "aside_count"
+        *group, own_strip.alias("row"), every_strip.alias("column"), "item", "size", "cut", "aside_count"
     )
     columns = with_strips.select(
-        "group",
+        *group,
         every_strip.alias("row"),
         own_strip.alias("column"),
         F.col("item").alias("other"),

@@ -117,9 +117,9 @@ def borrowed_together(book_loans: DataFrame, min_baskets: int = 3) -> DataFrame:
 
     `lift` is how many times more often than by chance they do.
     """
-    basket = F.struct("customer_id", "event_ts")
-    members = materialize(book_loans.select(F.col("book_id").alias("item"), basket.alias("group")).distinct())
-    all_baskets = members.agg(F.count_distinct("group")).scalar()
+    basket = ["customer_id", "event_ts"]
+    members = materialize(book_loans.select(F.col("book_id").alias("item"), *basket).distinct())
+    all_baskets = members.agg(F.count_distinct(*basket)).scalar()
     pairs = overlapping_pairs(
         members,
         min_size=min_baskets,
@@ -138,7 +138,7 @@ def borrowed_together(book_loans: DataFrame, min_baskets: int = 3) -> DataFrame:
 def similar_books(book_loans: DataFrame, min_similarity: Fraction = Fraction(3, 10), min_readers: int = 5) -> DataFrame:
     """All pairs of books whose shared readers make up at least `min_similarity` of the readers of either."""
     part, whole = min_similarity.as_integer_ratio()
-    readers = book_loans.select(F.col("book_id").alias("item"), F.col("customer_id").alias("group")).distinct()
+    readers = book_loans.select(F.col("book_id").alias("item"), "customer_id").distinct()
 
     def needed_overlap(size_a: Column, size_b: Column) -> Column:
         return ceiling_quotient(part * (size_a + size_b), part + whole)
