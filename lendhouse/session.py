@@ -16,6 +16,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Batches add files behind the catalog's back, so a remembered file list would hide them.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Every micro-batch runs the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
