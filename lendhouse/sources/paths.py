@@ -66,6 +66,14 @@ class StoragePath:
     def touch(self) -> None:
         self._files.create(self._path).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file that does not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def mark(self, marker: str = COMPLETE) -> None:
         """Leave an empty, hidden file in this folder. Overwriting the folder takes it away."""
         (self / f"_{marker}").touch()
