@@ -9,6 +9,10 @@ L2_PENALTY = 1.0
 MIN_LEAF_ROWS = 2
 MIN_GAIN = 0.1
 
+# Of the splits with this share of the best gain, the one in the widest gap between the training values is taken. A
+# cut that hugs a few rows gains a little more, but misjudges the unseen rows just beyond them.
+NEARLY_BEST = 0.8
+
 _NODE = np.dtype([("feature", np.int32), ("threshold", float), ("left", np.int32), ("right", np.int32), ("value", float)])
 
 
@@ -53,10 +57,11 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _cuts(values: np.ndarray) -> np.ndarray:
-    """Thresholds halfway between neighbouring quantiles."""
+def _cuts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Thresholds halfway between neighbouring quantiles, and for each bin the gap after it as a share of all gaps."""
     quantiles = np.unique(np.quantile(values, np.linspace(0, 1, BINS), method="nearest") if len(values) else values)
-    return (quantiles[1:] + quantiles[:-1]) / 2
+    gaps = np.diff(quantiles)
+    return quantiles[:-1] + gaps / 2, np.pad(gaps / gaps.sum(), (0, BINS - len(gaps)))
 
 
 class _Grower:
@@ -68,7 +73,7 @@ class _Grower:
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, directions: np.ndarray, prior: float, rate: float):
         self.nodes: list[tuple] = []
-        self._cuts = [_cuts(column) for column in features.T]
+        self._cuts, self._gaps = zip(*map(_cuts, features.T))
         self._bins = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(self._cuts, features.T)])
         self._labels = labels
         self._directions = directions
@@ -108,8 +113,10 @@ class _Grower:
         is_ordered = self._directions[:, None] * (right_value - left_value) >= 0
         allowed = is_ordered & (np.minimum(left[2], right[2]) >= MIN_LEAF_ROWS)
         gains = np.where(allowed, left_gain + right_gain - _leaf(moments.sum(axis=1), bounds)[1], 0)
-        best = np.unravel_index(gains.argmax(), gains.shape)
-        return (*best, (left_value[best] + right_value[best]) / 2) if gains[best] >= MIN_GAIN else None
+        if gains.max() < MIN_GAIN:
+            return None
+        best = np.unravel_index(np.where(gains >= NEARLY_BEST * gains.max(), self._gaps, -1).argmax(), gains.shape)
+        return *best, (left_value[best] + right_value[best]) / 2
 
 
 def _leaf(sums: np.ndarray, bounds: tuple[float, float]) -> tuple[np.ndarray, np.ndarray]:
