@@ -1,7 +1,9 @@
 """Predicting the score of a rating, from who rates what or from the words of the review."""
 
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ MIDDLE_SCORE = (LOWEST_SCORE + HIGHEST_SCORE) / 2
 # German words that turn the next word into its opposite.
 NEGATIONS = ("nicht", "kaum", "nie", "wenig", "kein", "keine", "keinen")
 
-# The most features that Spark solves in one pass over the rows; a larger vocabulary is fitted iteratively.
-VOCABULARY_SIZE = 4_096
+# Words are hashed to weights, several per distinct word within these bounds. Words that collide share a weight, and
+# none is left out.
+WEIGHTS_PER_WORD = 16
+MIN_WEIGHTS = 2**16
+MAX_WEIGHTS = 2**22
 
 
 def is_held_out(one_in: int = 5) -> Column:
@@ -29,18 +34,24 @@ def predict_ratings(training: DataFrame, unrated: DataFrame) -> DataFrame:
     return model.predict(unrated).select(*unrated.columns, _within_range("prediction"))
 
 
-def predict_from_reviews(training: DataFrame, unscored: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
-    """Add a `predicted_score` by ridge regression on each word's share of the whole review."""
+def predict_from_reviews(training: DataFrame, unscored: DataFrame) -> DataFrame:
+    """Add a `predicted_score` by ridge regression on each word's share of the review's words that training has seen."""
     with cached(_with_words(training).select("words", "score")) as examples:
-        vocabulary = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary_size).fit(examples)
         lowest, highest, mean = examples.agg(F.min("score"), F.max("score"), F.avg("score")).first()
-        if lowest == highest or not vocabulary.vocabulary:
+        words = examples.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+        if lowest == highest or not words:
             return unscored.withColumn("predicted_score", F.lit(mean or MIDDLE_SCORE))
+        weights = min(max(WEIGHTS_PER_WORD * words, MIN_WEIGHTS), MAX_WEIGHTS)
+        hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=weights)
+        occurrences = hashing.transform(examples).agg(Summarizer.max(F.col("counts"))).first()[0]
+        is_seen = Vectors.dense(occurrences.toArray() > 0)
+        only_seen = ElementwiseProduct(scalingVec=is_seen, inputCol="counts", outputCol="seen")
+        shares = Normalizer(inputCol="seen", outputCol="features", p=1.0)
 
         def features(rows: DataFrame) -> DataFrame:
-            return Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(vocabulary.transform(rows))
+            return shares.transform(only_seen.transform(hashing.transform(rows)))
 
-        model = LinearRegression(labelCol="score", regParam=0.1).fit(features(examples))
+        model = LinearRegression(labelCol="score", regParam=0.1, solver="l-bfgs", tol=1e-4).fit(features(examples))
     return model.transform(features(_with_words(unscored))).select(*unscored.columns, _within_range("prediction"))
 
 

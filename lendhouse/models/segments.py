@@ -3,16 +3,14 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import lookup
 from lendhouse.runtime import cached, materialize, run_together
-
-# Beyond this many genres, the rarest share one dimension while clustering. Distances always use the true genres.
-MAX_DIMENSIONS = 256
+from lendhouse.schemas import columns
 
 # k-means can settle on a poor grouping, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
@@ -53,11 +51,11 @@ def _genre_shares(book_loans: DataFrame, min_loans: int) -> DataFrame:
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
     """Each `customer_id` with its `segment`."""
-    with cached(shares.groupBy("genre").agg((-F.sum("share")).alias("rarity"))) as genres:
-        dimensions = min(genres.count(), MAX_DIMENSIONS)
+    with cached(shares.select("genre").distinct()) as genres:
+        dimensions = genres.count()
         if dimensions == 0:
             return shares.select("customer_id", F.lit(0).alias("segment"))
-        numbered = number_rows(genres, ["rarity", "genre"], "dimension", 0)
+        numbered = number_rows(genres, ["genre"], "dimension", 0)
         with cached(_profiles(shares.join(numbered, "genre"), dimensions)) as profiles:
             starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.002, predictionCol="segment") for seed in SEEDS]
             models = run_together(shares.sparkSession, *[partial(start.fit, profiles) for start in starts])
@@ -66,13 +64,14 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
 
 
 def _profiles(shares: DataFrame, dimensions: int) -> DataFrame:
-    """One vector of `features` per customer, collected from at most `dimensions` rows each."""
-    dimension = F.least("dimension", F.lit(dimensions - 1)).cast("int").alias("dimension")
-    entries = shares.groupBy("customer_id", dimension).agg(F.sum("share").alias("share"))
-    sparse = entries.groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda number: F.coalesce(F.col("shares")[number], F.lit(0.0))
+    """One sparse vector of `features` per customer, with a dimension for every genre."""
+    entries = shares.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("dimension", "share"))).alias("all"))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(dimensions).alias("size"),
+        F.col("all.dimension").alias("indices"),
+        F.col("all.share").alias("values"),
     )
-    return sparse.select("customer_id", array_to_vector(dense).alias("features"))
+    # Spark has no function that makes a sparse vector, but reads one from the JSON of its stored form.
+    parsed = F.from_json(F.to_json(F.struct(sparse.alias("features"))), columns(features=VectorUDT()))
+    return entries.select("customer_id", parsed["features"].alias("features"))

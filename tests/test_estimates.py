@@ -1,5 +1,7 @@
 """Sketches against exact counts, and models against held-out rows."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -75,6 +77,14 @@ def test_review_scores_beat_the_mean_and_depend_on_the_text_alone(spark, folder)
     assert root_mean_square(predicted.score - predicted.predicted_score) <= 0.85 * baseline
 
 
+def test_every_word_counts_however_many_there_are(spark):
+    words = map("".join, product("abcdefghijkl", repeat=4))
+    reviews = frame(spark, "review string, score int", [(word, 1 + number % 10) for number, word in enumerate(words)])
+    predicted = scores.predict_from_reviews(reviews, reviews).toPandas()
+    assert len(predicted) > 20_000
+    assert root_mean_square(predicted.predicted_score - predicted.score) < 0.3 * predicted.score.std()
+
+
 def test_a_review_is_read_to_its_end_and_a_negation_turns_a_word(spark):
     training = frame(spark, "review string, score int", [("gut", 9), ("nicht gut", 2), ("lau", 5)] * 9)
     unscored = frame(spark, "review string", [("bla " * 20_000 + "Gut!",), ("Kaum  gut",), ("???",)])
@@ -119,6 +129,13 @@ def test_a_reader_of_nearly_everything_gets_what_remains(spark, thin_slices):
     assert bag([row[:1] for row in suggested]) == {(17,): 3, (19,): 10}
 
 
+def test_readers_who_differ_only_in_rare_genres_are_told_apart(spark):
+    crowd = [(reader, f"common {genre}") for reader in range(900) for genre in range(300)]
+    niches = [(1_000 + reader, f"rare {reader // 2}") for reader in range(14)] * 5
+    readers = segments.segment_readers(frame(spark, "customer_id long, genre string", crowd + niches)).toPandas()
+    assert readers.segment.nunique() == 8 and readers.centre_distance.max() < 1e-6
+
+
 def test_segments_are_tight_and_their_distances_exact(spark, folder):
     loans = table(folder, "book_loans")
     counts = pd.crosstab(loans.customer_id, loans.genre).loc[lambda rows: rows.sum(axis=1) >= 5]
