@@ -11,11 +11,19 @@ PARTICLES = (
     "zu", "zum", "zur",
 )
 
+# What a catalogue adds to say what the authors did, or that there are more of them.
+ROLES = ("Hrsg", "Hg", "Bearb", "Übers", "Ill", "Red", "Ed", "Eds")
+AND_OTHERS = (r"u\. ?a\.", r"et al\.?", "und andere")
+
+_ROLE = f"(?:{'|'.join(ROLES)})"
+_OTHERS = f"(?:{'|'.join(AND_OTHERS)})"
+_ADDITIONS = rf",? ?[(\[](?:(?iu:{_ROLE})\.?|{_OTHERS})[)\]]|,? (?:Hrsg\.|Hg\.|{_OTHERS})(?![^ ,;])"
+_SUFFIX = r"(?:[JS]r\.?|jun\.|sen\.|II|III)"
 _PARTICLE = f"(?:{'|'.join(PARTICLES)})"
 _BETWEEN_AUTHORS = r" ?[;/&] ?|(?<! von) (?:und|and) "
-_ONE_NAME = rf"\A(?:{_PARTICLE} )*\S+(?: {_PARTICLE})*\z"
+_ONE_NAME = rf"\A(?:{_PARTICLE} )*\S+(?: {_PARTICLE})*(?: {_SUFFIX})?\z"
 _INITIALS = r"\A(?:\p{Lu}\.[ -]?)+\z"
-_GIVEN_THEN_FAMILY = rf"\A(?:(.*?) )??({_PARTICLE} .+|\S+(?: [JS]r\.)?)\z"
+_GIVEN_THEN_FAMILY = rf"\A(?:(.*?) )??({_PARTICLE} .+|\S+(?: {_SUFFIX})?)\z"
 
 
 def split_author_names(inventory: DataFrame) -> DataFrame:
@@ -23,11 +31,13 @@ def split_author_names(inventory: DataFrame) -> DataFrame:
 
     A comma is ambiguous. `Beispiel, Ida` is one author, family name first, and `Ida Beispiel, Max Muster` are two.
     It is taken to invert a name if one side of it could not be a full name. In natural order, the family name is
-    the last word, or starts at a particle such as `von`. A single word is a family name.
+    the last word, or starts at a particle such as `von`. A single word is a family name. A suffix such as
+    `Jr.` ends the family name, with or without a comma. Additions such as `(Hrsg.)` and `u.a.` are left out.
     """
     fields = inventory.select("author").where(~is_missing(F.col("author"))).distinct()
     spaced = F.trim(F.regexp_replace("author", r"(?U)\s+", " "))
-    names = F.flatten(F.transform(F.split(spaced, _BETWEEN_AUTHORS), _names_in))
+    bare = F.regexp_replace(F.regexp_replace(spaced, _ADDITIONS, ""), rf" ?, ?(?={_SUFFIX}(?![^ ,;]))", " ")
+    names = F.flatten(F.transform(F.split(bare, _BETWEEN_AUTHORS), _names_in))
     return fields.select("author", F.posexplode(names).alias("position", "name")).select(
         "author", (F.col("position") + 1).alias("author_no"), "name.given_name", "name.family_name"
     )
@@ -47,9 +57,9 @@ def _natural(name: Column) -> Column:
 
 def _inverted(family: Column, given: Column) -> Column:
     """Catalogues put the particle last, as in `Beispiel, Ida von`. It goes back to the family name."""
-    particles = rf"(?: {_PARTICLE})+\z"
-    whole_family = F.trim(F.concat_ws(" ", F.regexp_extract(given, particles, 0), family))
-    return _name(F.regexp_replace(given, particles, ""), whole_family)
+    ending = rf"((?: {_PARTICLE})*)((?: {_SUFFIX})?)\z"
+    particles, suffix = (F.regexp_extract(given, ending, group) for group in (1, 2))
+    return _name(F.regexp_replace(given, ending, ""), F.trim(F.concat(particles, F.lit(" "), family, suffix)))
 
 
 def _name(given: Column, family: Column) -> Column:

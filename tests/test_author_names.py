@@ -15,6 +15,13 @@ AUTHORS = {
     "Max de Muster Beispiel": [("Max", "de Muster Beispiel")],
     "Max von und zu Muster": [("Max", "von und zu Muster")],
     "Max Muster Jr.": [("Max", "Muster Jr.")],
+    "Max Muster, Jr.": [("Max", "Muster Jr.")],
+    "Muster, Max, Jr.": [("Max", "Muster Jr.")],
+    "Muster, Jr., Max Emil": [("Max Emil", "Muster Jr.")],
+    "Ida Beispiel (Hrsg.)": [("Ida", "Beispiel")],
+    "Beispiel, Ida [Übers.]; Muster, Max, Hrsg.": [("Ida", "Beispiel"), ("Max", "Muster")],
+    "Ida Beispiel u.a.": [("Ida", "Beispiel")],
+    "Ed Muster, et al.": [("Ed", "Muster")],
     "Musteros": [(None, "Musteros")],
     "von Muster": [(None, "von Muster")],
     "Ida Beispiel, Max Muster": [("Ida", "Beispiel"), ("Max", "Muster")],
