@@ -9,8 +9,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lendhouse import schemas
-from lendhouse.jobs import delivery
-from lendhouse.jobs.ledger import rebuild_ledger
+from lendhouse.jobs import delivery, publishing, quarantine
+from lendhouse.jobs.ledger import look_up_open_loans, rebuild_ledger
 from lendhouse.jobs.star import rebuild_star_from_core
 from lendhouse.operators import feeds
 from lendhouse.operators.messages import TOPICS
@@ -20,8 +20,8 @@ from lendhouse.sources import delimited
 from lendhouse.sources.database import Database
 from lendhouse.sources.topics import FolderTopics, KafkaTopics, Topics
 from lendhouse.sources.warehouse import Warehouse
-from lendhouse.streaming.ingest import refresh_warehouse, start_deduplication, start_ingest
-from lendhouse.streaming.runner import StreamRun
+from lendhouse.streaming.ingest import refresh_warehouse, start_deduplication, start_journaled_ingest, start_takeover
+from lendhouse.streaming.runner import DEFAULT_CYCLE_LIMIT, StreamRun
 
 KAFKA_SCHEME = "kafka://"
 
@@ -37,7 +37,7 @@ def publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Load a delivery folder, then publish it and the circulation log to the three topics."""
     warehouse, topics = _warehouse(spark, arguments), _topics(spark, arguments.topics, arguments)
     return _report(
-        delivery.load_and_publish(warehouse, arguments.delivery, _log(spark, arguments), topics, arguments.feed_mode)
+        publishing.load_and_publish(warehouse, arguments.delivery, _log(spark, arguments), topics, arguments.feed_mode)
     )
 
 
@@ -49,11 +49,33 @@ def deduplicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Consume the three topics into the core tables and the ledger."""
+    """Consume the three topics into the core tables and the ledger, and keep a journal of the cycles."""
     warehouse = _warehouse(spark, arguments)
     master_files = delivery.stage_master_files(warehouse, arguments.stock_file, arguments.customer_file)
     messages = _topics(spark, arguments.topics, arguments).subscribe(TOPICS)
-    start_ingest(warehouse, *master_files, messages, StreamRun(arguments.progress, arguments.every)).awaitTermination()
+    run = StreamRun(arguments.progress, arguments.every, arguments.limit)
+    start_journaled_ingest(warehouse, *master_files, messages, run).awaitTermination()
+
+
+def takeover(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the ledger and the star of a circulation log once, then consume the topics into both."""
+    warehouse = _warehouse(spark, arguments)
+    master_files = delivery.stage_master_files(warehouse, arguments.stock_file, arguments.customer_file)
+    messages = _topics(spark, arguments.topics, arguments).subscribe(TOPICS)
+    run = StreamRun(arguments.progress, arguments.every, arguments.limit)
+    start_takeover(warehouse, _log(spark, arguments), *master_files, arguments.as_of, messages, run).awaitTermination()
+
+
+def recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Win back the consumer's rejected transactions whose only fault is a semicolon in the title."""
+    warehouse = _warehouse(spark, arguments)
+    quarantine.recover_transactions(warehouse, warehouse.read(schemas.INVENTORY.name))
+
+
+def desk(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Look up the open loans of a customer or a copy in the stored ledger."""
+    warehouse = _warehouse(spark, arguments)
+    _present(look_up_open_loans(warehouse, arguments.as_of, arguments.customer, arguments.copy), arguments)
 
 
 def star(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -66,7 +88,8 @@ def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Consume what the topics hold, then rebuild the loan star."""
     warehouse, topics = _warehouse(spark, arguments), _topics(spark, arguments.topics, arguments)
     master_files = delivery.stage_master_files(warehouse, arguments.stock_file, arguments.customer_file)
-    refresh_warehouse(warehouse, *master_files, topics, arguments.progress, arguments.as_of)
+    run = StreamRun(arguments.progress, limit=arguments.limit)
+    refresh_warehouse(warehouse, *master_files, topics, run, arguments.as_of)
 
 
 def ledger(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -123,18 +146,24 @@ _ARGUMENTS = {
     "--split-by": dict(help="a numeric or time column by whose ranges the table is read in parallel"),
     "--progress": dict(required=True, help="folder in which the stream keeps its progress"),
     "--every": dict(help="keep running at an interval such as '1 minute', instead of stopping when caught up"),
+    "--limit": dict(type=int, default=DEFAULT_CYCLE_LIMIT, help="the most messages of a topic in one cycle"),
+    "--customer": dict(type=int, help="a customer id"),
+    "--copy": dict(type=int, help="a copy id"),
     "--feed-mode": dict(choices=feeds.FEED_MODES, default=feeds.REVIEWS_WITH_SCORES, help="which ratings to send"),
     "--as-of": dict(type=date.fromisoformat, default=date.today(), help="the day on which ages are taken"),
     "--output": dict(help="folder for the whole result as CSV; without it, the first rows are shown"),
 }
 _WAREHOUSE = ("--namespace", "--location")
 _TOPICS = ("--topics", "--kafka-option")
-_CONSUMER = (*_TOPICS, "--stock-file", "--customer-file", *_WAREHOUSE, "--progress")
+_CONSUMER = (*_TOPICS, "--stock-file", "--customer-file", *_WAREHOUSE, "--progress", "--limit")
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     load: ("--delivery", *_WAREHOUSE),
     publish: ("--delivery", "--log", *_WAREHOUSE, *_TOPICS, "--feed-mode"),
     deduplicate: (*_TOPICS, "--to-topics", "--progress", "--every"),
     ingest: (*_CONSUMER, "--every"),
+    takeover: (*_CONSUMER, "--log", "--every", "--as-of"),
+    recover: _WAREHOUSE,
+    desk: (*_WAREHOUSE, "--customer", "--copy", "--as-of", "--output"),
     star: (*_WAREHOUSE, "--as-of"),
     refresh: (*_CONSUMER, "--as-of"),
     ledger: ("--log", *_WAREHOUSE),
@@ -199,6 +228,6 @@ def _report(loaded: Sequence[delivery.LoadedFile]) -> int:
 
 def _present(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
-        delimited.export(rows, arguments.output)
+        print(delimited.export(rows, arguments.output))
     else:
         rows.show()

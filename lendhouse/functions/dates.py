@@ -47,8 +47,8 @@ def midnight(day: date) -> Column:
 
 
 def interval(length: timedelta) -> Column:
-    """A constant interval, to the second."""
-    return F.expr(f"INTERVAL '{int(length.total_seconds())}' SECOND")
+    """A constant interval."""
+    return F.lit(length)
 
 
 def whole_periods(start: Column, end: Column, period: timedelta) -> Column:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lendhouse import schemas
 from lendhouse.operators import cleansing, core, messages
 from lendhouse.schemas import Table
-from lendhouse.sources.batches import INITIAL_LOAD, BatchTable, MergeJournal
+from lendhouse.sources.batches import BatchTable
+from lendhouse.sources.journal import MergeJournal
+from lendhouse.sources.versioning import INITIAL_LOAD
 from lendhouse.sources.warehouse import Warehouse
 
 
@@ -79,7 +81,7 @@ def append_new(
 ) -> DataFrame:
     """Keep a table without a stream: `append` the archived messages that no earlier run has seen, and read it."""
     warehouse.ensure(table)
-    MergeJournal(warehouse, table.name).merge_new(archive, append)
+    MergeJournal(warehouse.folder(table.name)).merge_new(archive, append)
     return warehouse.read(table.name)
 
 

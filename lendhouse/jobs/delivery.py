@@ -1,12 +1,11 @@
-"""Loading a branch's delivery folder into tables, and publishing those tables to the topics."""
+"""Loading a branch's delivery folder into tables."""
 
 import hashlib
 import logging
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, repeat
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,36 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendhouse import schemas
-from lendhouse.functions.text import to_integer, to_wire_text
-from lendhouse.operators import feeds
-from lendhouse.operators.ordering import number_rows
-from lendhouse.operators.tables import conform, empty_table, select_rename, union_all
+from lendhouse.operators.tables import conform, empty_table, union_all
 from lendhouse.runtime import cached, run_together
 from lendhouse.schemas import BIGINT, INT, TEXT, Table
 from lendhouse.sources import delimited
 from lendhouse.sources.delimited import DeliveredFile, Dialect, ParsedFile
-from lendhouse.sources.topics import Topics
 from lendhouse.sources.warehouse import Warehouse, is_identifier
 
 logger = logging.getLogger(__name__)
 
-# The files and tables of a delivery, by the names that the branches use.
+# The name under which the branches deliver their stock.
 STOCK_FILE = "Bestand.csv"
-CATALOGUE_TABLE = "Katalog"
-CUSTOMER_TABLE = "Kunde"
-RATING_TABLE = "Bewertung"
-REVIEW_TABLE = "Rezensionen"
-
-# The catalogue's columns that go into a transaction message.
-CATALOGUE_COLUMNS = {
-    "copy_id": "ID_Bestand",
-    "title": "Titel",
-    "author": "Autoren",
-    "pub_year": "Jahr",
-    "genre": "Gattung",
-    "copy_label": "Kennung",
-    "copy_location": "Zugriffsort",
-}
 
 STOCK_DIALECT = Dialect(";", delimited.LATIN_1)
 CUSTOMER_DIALECT = Dialect(",", delimited.LATIN_1)
@@ -113,13 +93,15 @@ def _table_names(stems: Sequence[str]) -> list[str]:
 
 def _load_file(warehouse: Warehouse, file: DeliveredFile, table: str) -> LoadedFile:
     parsed = delimited.parse(warehouse.spark, file)
+    # Only a rejected line needs its text beside the fields.
+    parsed = replace(parsed, lines=parsed.lines.withColumn("line", F.when(F.col("fields").isNull(), F.col("line"))))
     error = None
     with cached(parsed.lines):
-        rows = delimited.infer_table(parsed)
-        rejected_count = parsed.rejects.count()
+        rows, rejected_count = delimited.infer_table(parsed)
         try:
-            warehouse.replace(table, rows)
-            warehouse.replace(rejects_table(table), parsed.rejects)
+            with warehouse.replacement() as staged:
+                staged.write(table, rows)
+                staged.write(rejects_table(table), parsed.rejects if rejected_count else parsed.rejects.limit(0))
         except (PySparkException, Py4JJavaError, OSError) as failure:
             error = str(failure)
             logger.error("Could not write %s to table %s: %s", file.name, table, error)
@@ -180,58 +162,3 @@ def stage_master_files(warehouse: Warehouse, stock_file: str, customer_file: str
 def trial_load(warehouse: Warehouse, table: str, file_rows: DataFrame, row_count: int = 5) -> DataFrame:
     """Replace a table by the first rows of a file and read them back, to try a load before running it in full."""
     return warehouse.replace(table, file_rows.orderBy("row_no").limit(row_count))
-
-
-def load_and_publish(
-    warehouse: Warehouse, folder: str, transactions: DataFrame, topics: Topics, mode: str = feeds.REVIEWS_WITH_SCORES
-) -> list[LoadedFile]:
-    """Load a delivery, then publish its ratings, its customers and the transactions of its catalogued copies.
-
-    Nothing is published if a file cannot be read. A table that the delivery lacks gives no messages.
-    """
-    loaded = bulk_load(warehouse, folder)
-    feed_of_table = {
-        RATING_TABLE if mode == feeds.ALL_RATINGS else REVIEW_TABLE: partial(_rating_feed, mode=mode),
-        CUSTOMER_TABLE: _registration_feed,
-        CATALOGUE_TABLE: partial(_transaction_feed, transactions=transactions),
-    }
-    outgoing = [
-        feed_of_table[file.stem](warehouse.read(file.table))
-        for file in loaded
-        if file.error is None and file.stem in feed_of_table
-    ]
-    if outgoing:
-        topics.publish(union_all(*outgoing))
-    return loaded
-
-
-def _rating_feed(stored: DataFrame, mode: str) -> DataFrame:
-    ratings = _numbered(stored, _by_position(stored, ["customer_id", "book_id", "score", "review"]))
-    if mode == feeds.REVIEWS_ONLY:
-        ratings = ratings.withColumn("score", F.lit(None).cast("int"))
-    # The branch has already chosen the rows of its review table, so all of them go out.
-    return feeds.rating_feed(ratings, feeds.ALL_RATINGS)
-
-
-def _registration_feed(stored: DataFrame) -> DataFrame:
-    return feeds.registration_feed(_numbered(stored, _by_position(stored, schemas.CUSTOMER_FILE.names)))
-
-
-def _transaction_feed(stored: DataFrame, transactions: DataFrame) -> DataFrame:
-    catalogue = _located(stored, CATALOGUE_COLUMNS).withColumnRenamed("place", "row_no")
-    copy_id = to_integer(to_wire_text(F.col("copy_id"), catalogue.schema["copy_id"].dataType))
-    return feeds.transaction_feed(transactions, catalogue.withColumn("copy_id", copy_id))
-
-
-def _by_position(stored: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
-    return dict(zip(names, chain(stored.columns, repeat(None))))
-
-
-def _located(stored: DataFrame, sources: Mapping[str, str | None]) -> DataFrame:
-    """The chosen columns of a loaded table, with a `place` that sorts the rows as they are stored."""
-    place = F.struct(*[stored.metadataColumn("_metadata")[part].alias(part) for part in ("file_name", "row_index")])
-    return select_rename(stored.withColumn("_place", place), {"place": "_place", **sources})
-
-
-def _numbered(stored: DataFrame, sources: Mapping[str, str | None]) -> DataFrame:
-    return number_rows(_located(stored, sources), ["place"], "row_no", 1)

@@ -1,46 +1,83 @@
-"""Keeping the loan ledger in a warehouse: rebuilt from the log, or brought up to date batch by batch."""
+"""Keeping the loan ledger in a warehouse: rebuilt from the log, and from there brought up to date batch by batch."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse import schemas
 from lendhouse.operators import cleansing, ledger
+from lendhouse.operators.tables import among
 from lendhouse.runtime import cached, run_together
-from lendhouse.sources.batches import BatchTable, CarriedRows, KeyedTable, MergeJournal
-from lendhouse.sources.versioning import INSERTED
-from lendhouse.sources.warehouse import Warehouse
+from lendhouse.schemas import PAIR, Table
+from lendhouse.sources.batches import BatchTable, KeyedTable
+from lendhouse.sources.journal import MergeJournal
+from lendhouse.sources.versioning import DELETED, INITIAL_LOAD, INSERTED
+from lendhouse.sources.warehouse import TableFolders, Warehouse
 
 
 def rebuild_ledger(warehouse: Warehouse, log: DataFrame) -> DataFrame:
-    """Replace the ledger by that of the whole log, and quarantine the loans and returns it cannot book."""
-    stored, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(schemas.LOAN_LEDGER.name, ledger.number_loans(ledger.replay_log(log))),
-        lambda: warehouse.replace(schemas.LEDGER_REJECTS.name, ledger.unbookable(log)),
-    )
-    return stored
+    """Replace the ledger by that of the whole log, and quarantine the loans and returns it cannot book.
+
+    A merge or a new stream can carry on from the result.
+    """
+    with warehouse.replacement() as staged:
+        run_together(
+            warehouse.spark,
+            lambda: RunningLedger(staged).apply(ledger.local_by_default(log), INITIAL_LOAD),
+            lambda: staged.write(schemas.LEDGER_REJECTS.name, ledger.unbookable(log)),
+        )
+    return KeyedTable(warehouse, schemas.LOAN_LEDGER).read()
 
 
-class RunningLedger:
-    """A stored ledger that takes transactions in batches.
+def ledger_from_log(warehouse: Warehouse, log: DataFrame) -> "RunningLedger":
+    """The warehouse's ledger, built from the circulation log first unless it has been started."""
+    if not warehouse.exists(schemas.LOAN_LEDGER.name) or RunningLedger(warehouse).loans.is_blank():
+        rebuild_ledger(warehouse, log)
+    return RunningLedger(warehouse)
+
+
+def look_up_open_loans(
+    warehouse: Warehouse, as_of: date, customer_id: int | None = None, copy_id: int | None = None
+) -> DataFrame:
+    """The loans that the stored ledger has out. Both filters reach its files, and no event is replayed."""
+    return ledger.open_loans(warehouse.read(schemas.LOAN_LEDGER.name), as_of, customer_id, copy_id)
+
 
-    A batch never reads the ledger's history. It starts from the pairs with open loans that the previous batch
-    handed on, so its cost follows its own size and the number of loans that are out.
+class OpenPairs:
+    """The customers and copies with loans out: all that booking has to know of the past.
+
+    A batch picks out the pairs that it has events for while scanning them, and shuffles and writes only those.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self.loans = KeyedTable(warehouse, schemas.LOAN_LEDGER)
-        self.anomalies = BatchTable(warehouse, schemas.LEDGER_ANOMALIES)
-        self._open_pairs = CarriedRows(warehouse, schemas.LOAN_LEDGER.name, schemas.OPEN_PAIRS)
+    def __init__(self, tables: TableFolders, owner: str):
+        pairs = Table(f"{owner}_open_pairs", schemas.OPEN_PAIRS, key=tuple(PAIR), not_null=tuple(PAIR))
+        self.table = KeyedTable(tables, pairs)
+
+    def touched_by(self, transactions: DataFrame, batch_id: int) -> DataFrame | None:
+        """The open pairs that a batch has events for, as they were before it. None if it is the first."""
+        if self.table.is_blank(batch_id):
+            return None
+        return self.table.read(batch_id, among(ledger.bookable(transactions).select(*PAIR)))
 
-    def load_log(self, log: DataFrame) -> None:
-        """Start from the circulation log. Does nothing if the ledger has been started."""
-        self._journal().load_once(lambda batch_id: self.apply(ledger.local_by_default(log), batch_id))
+    def update(self, booked: DataFrame, batch_id: int) -> None:
+        is_settled = F.col("open_count") == 0
+        self.table.upsert(ledger.pair_states(booked).withColumn("change_kind", F.when(is_settled, DELETED)), batch_id)
+
+
+class RunningLedger:
+    """A stored ledger that takes transactions in batches. A batch never reads the ledger's history."""
+
+    def __init__(self, tables: TableFolders):
+        self._spark = tables.spark
+        self._journal = MergeJournal(tables.folder(schemas.LOAN_LEDGER.name))
+        self.loans = KeyedTable(tables, schemas.LOAN_LEDGER)
+        self.anomalies = BatchTable(tables, schemas.LEDGER_ANOMALIES)
+        self.open_pairs = OpenPairs(tables, schemas.LOAN_LEDGER.name)
 
     def merge_messages(self, topic_messages: DataFrame) -> None:
         """Book the transaction messages that no earlier merge has seen."""
-        self._journal().merge_new(topic_messages, self.apply_messages)
+        self._journal.merge_new(topic_messages, self.apply_messages)
 
     def apply_messages(self, batch: DataFrame, batch_id: int) -> None:
         """Book the transactions among a batch of raw messages."""
@@ -49,23 +86,20 @@ class RunningLedger:
 
     def apply(self, transactions: DataFrame, batch_id: int) -> None:
         """Insert the batch's loans, close those it returns, and record the returns that cannot be booked."""
-        carried = self._open_pairs.before(batch_id)
-        inserted_id = F.when(F.col("change_kind") == INSERTED, F.col("loan_id"))
-        last_id = self.loans.versions.highest(inserted_id, before=batch_id) or 0
-        entries = ledger.book(ledger.with_loan_ids(transactions, last_id + 1), carried)
-        # A return that closes a loan has left its time on that loan, and is not needed further.
-        with cached(entries.where(F.col("outcome") != ledger.CLOSED)) as booked:
+        carried, last_id = run_together(
+            self._spark,
+            lambda: self.open_pairs.touched_by(transactions, batch_id),
+            lambda: self.loans.highest("loan_id", before=batch_id) or 0,
+        )
+        with cached(ledger.book(ledger.with_loan_ids(transactions, last_id + 1), carried)) as booked:
             changed = (
                 ledger.ledger_rows(booked)
                 .where(F.col("is_new") | F.col("returned_at").isNotNull())
                 .withColumn("change_kind", F.when(F.col("is_new"), INSERTED).otherwise(ledger.CLOSED))
             )
             run_together(
-                self._warehouse.spark,
+                self._spark,
                 lambda: self.loans.upsert(changed, batch_id),
                 lambda: self.anomalies.write(ledger.anomalies(booked), batch_id),
-                lambda: self._open_pairs.save(ledger.open_pairs(booked), batch_id),
+                lambda: self.open_pairs.update(booked, batch_id),
             )
-
-    def _journal(self) -> MergeJournal:
-        return MergeJournal(self._warehouse, schemas.LOAN_LEDGER.name)

@@ -1,8 +1,10 @@
-"""Master data that starts from a file and is then merged in place: ratings, addresses and stock.
+"""Master data that starts from a file and is then merged in place: ratings, addresses and stock. Also the
+customer master, which is rebuilt from all records.
 
 Loading a second time, or merging the same input again, changes nothing.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,15 +13,28 @@ from pyspark.sql import functions as F
 from lendhouse import schemas
 from lendhouse.operators import cleansing, core, master_data
 from lendhouse.operators.master_data import RATING_KEY
+from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import last_per_key
-from lendhouse.runtime import cached, run_together
+from lendhouse.reports import accounts
+from lendhouse.runtime import cached, discard, materialize, run_together
 from lendhouse.schemas import TEXT, Table
-from lendhouse.sources.batches import BatchTable, KeyedTable, MergeJournal
+from lendhouse.sources.batches import BatchTable, KeyedTable
 from lendhouse.sources.delimited import ParsedFile, declared_columns
-from lendhouse.sources.versioning import INSERTED, UPDATED
+from lendhouse.sources.journal import MergeJournal
+from lendhouse.sources.versioning import INITIAL_LOAD, INSERTED, UPDATED
 from lendhouse.sources.warehouse import Warehouse
 
 STOCK_REJECTS = Table("stock_rejects", schemas.columns(line=TEXT, reason=TEXT))
+CUSTOMER_MASTER = "customer_master"
+CUSTOMER_PERSONS = "customer_persons"
+
+
+def rebuild_customer_master(warehouse: Warehouse, records: DataFrame, log: DataFrame) -> DataFrame:
+    """Replace the master record of every person, together with the table of which person each customer id is."""
+    with cached(records), warehouse.replacement() as staged:
+        persons = staged.write(CUSTOMER_PERSONS, accounts.duplicate_customers(records).drop("id_count"))
+        staged.write(CUSTOMER_MASTER, master_data.master_records(records, persons, log))
+    return warehouse.read(CUSTOMER_MASTER)
 
 
 class CurrentRatings:
@@ -27,11 +42,12 @@ class CurrentRatings:
 
     def __init__(self, warehouse: Warehouse):
         self.table = KeyedTable(warehouse, schemas.CURRENT_RATINGS)
-        self._journal = MergeJournal(warehouse, schemas.CURRENT_RATINGS.name)
+        self._journal = MergeJournal(warehouse.folder(schemas.CURRENT_RATINGS.name))
 
     def load(self, ratings_file: DataFrame) -> None:
         latest = master_data.latest_ratings(ratings_file, "row_no").withColumn("source_kind", F.lit(core.FROM_FILE))
-        self._journal.load_once(partial(self.table.upsert, latest))
+        if self.table.is_blank():
+            self.table.upsert(latest, INITIAL_LOAD)
 
     def merge_messages(self, topic_messages: DataFrame) -> None:
         self._journal.merge_new(topic_messages, self._merge)
@@ -55,11 +71,12 @@ class AddressHistory:
 
     def __init__(self, warehouse: Warehouse):
         self.table = KeyedTable(warehouse, schemas.ADDRESS_HISTORY)
-        self._journal = MergeJournal(warehouse, schemas.ADDRESS_HISTORY.name)
+        self._journal = MergeJournal(warehouse.folder(schemas.ADDRESS_HISTORY.name))
 
     def load(self, existing_customers: DataFrame) -> None:
         undated = core.file_customers(existing_customers).withColumn("valid_from", F.lit(None).cast(schemas.TIME))
-        self._journal.load_once(partial(self._apply, undated))
+        if self.table.is_blank():
+            self._apply(undated, INITIAL_LOAD)
 
     def merge_messages(self, topic_messages: DataFrame) -> None:
         def merge(batch: DataFrame, batch_id: int) -> None:
@@ -82,16 +99,22 @@ class Stock:
         self._spark = warehouse.spark
         self.table = KeyedTable(warehouse, schemas.STOCK)
         self.rejects = BatchTable(warehouse, STOCK_REJECTS)
-        self._journal = MergeJournal(warehouse, schemas.STOCK.name)
+        self._journal = MergeJournal(warehouse.folder(schemas.STOCK.name))
 
     def load(self, inventory: DataFrame) -> None:
         copies = master_data.first_listed_copies(inventory, *self.ATTRIBUTES)
-        self._journal.load_once(partial(self.table.upsert, copies))
+        if self.table.is_blank():
+            self.table.upsert(copies, INITIAL_LOAD)
 
     def merge_delivery(self, stock_file: ParsedFile) -> None:
-        """Take in a delivered stock file, in which a copy's last line wins. Unusable lines are quarantined."""
-        with cached(stock_file.lines):
-            self._journal.run(partial(self._merge, stock_file))
+        """Take in a delivered stock file, in which a copy's last line wins. Unusable lines are quarantined.
+
+        A file with the same lines as the one merged last is recognized and skipped.
+        """
+        stored = replace(stock_file, lines=materialize(stock_file.lines))
+        lines = number_rows(stored.lines, ["position"], "seq", 1).select("seq", "line")
+        self._journal.merge_unless_repeated(lines, partial(self._merge, stored))
+        discard(stored.lines)
 
     def _merge(self, stock_file: ParsedFile, batch_id: int) -> None:
         records = stock_file.records.select("position", "line", *declared_columns(schemas.STOCK_FILE))

@@ -1,7 +1,6 @@
-"""Storing the loan star: rebuilt as a whole, or refreshed with new messages under lasting dimension keys."""
+"""Storing the loan star: rebuilt as a whole, and from there refreshed with new messages under lasting keys."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,27 +8,37 @@ from pyspark.sql import functions as F
 from lendhouse import schemas
 from lendhouse.operators import cleansing, core, star
 from lendhouse.operators.star import Dimension
+from lendhouse.operators.tables import check_constraints
 from lendhouse.runtime import cached, run_together
 from lendhouse.schemas import PAIR
-from lendhouse.sources.batches import INITIAL_LOAD, BatchTable, KeyedTable, MergeJournal
-from lendhouse.sources.warehouse import Warehouse
+from lendhouse.sources.batches import BatchTable, KeyedTable
+from lendhouse.sources.journal import MergeJournal
+from lendhouse.sources.versioning import INITIAL_LOAD
+from lendhouse.sources.warehouse import Replacement, TableFolders, Warehouse
 
 DIM_BOOK_VIOLATIONS = "dim_book_violations"
 
 
 def rebuild_dim_book(warehouse: Warehouse, copies: DataFrame, books: DataFrame) -> DataFrame:
     """Replace the book dimension, and quarantine the copies that would break its key."""
+    with warehouse.replacement() as staged:
+        _write_dim_book(staged, copies, books)
+    return warehouse.read(schemas.DIM_BOOK.name)
+
+
+def _write_dim_book(staged: Replacement, copies: DataFrame, books: DataFrame) -> None:
     with cached(star.classify_copies(copies, books)) as classified:
-        stored, _ = run_together(
-            warehouse.spark,
-            lambda: warehouse.rebuild(schemas.DIM_BOOK, star.dim_book(classified)),
-            lambda: warehouse.replace(DIM_BOOK_VIOLATIONS, star.dim_book_violations(classified, copies)),
+        run_together(
+            staged.spark,
+            lambda: staged.load(schemas.DIM_BOOK, star.dim_book(classified)),
+            lambda: staged.write(DIM_BOOK_VIOLATIONS, star.dim_book_violations(classified, copies)),
         )
-    return stored
 
 
 def rebuild_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """Replace a numbered dimension by the values of its attribute in `rows`."""
+    """Replace a numbered dimension by the values of its attribute in `rows`, unless stored facts refer to its keys."""
+    if warehouse.exists(schemas.FACT_LOAN.name):
+        raise ValueError(f"The stored facts refer to the keys of {dimension.table.name}; rebuild the whole star")
     with cached(dimension.members(rows)) as members:
         return warehouse.rebuild(dimension.table, dimension.number(members))
 
@@ -39,19 +48,15 @@ def rebuild_star(
 ) -> DataFrame:
     """Replace the four dimensions and the fact. Returns the stored facts with the values behind their keys.
 
-    Dimension keys are numbered afresh, which is why the fact is always rebuilt along with them.
+    Dimension keys are numbered afresh, so either all five tables are replaced or, if anything fails, none.
     """
-    with cached(star.with_age(customers, as_of).select("customer_id", "age", "postcode")) as aged:
-        _, *dimensions = run_together(
+    with warehouse.replacement() as staged:
+        run_together(
             warehouse.spark,
-            lambda: rebuild_dim_book(warehouse, copies, books),
-            lambda: rebuild_dimension(warehouse, star.AGES, aged),
-            lambda: rebuild_dimension(warehouse, star.LOCATIONS, aged),
-            lambda: rebuild_dimension(warehouse, star.DATES, loan_events),
+            lambda: _write_dim_book(staged, copies, books),
+            lambda: RunningStar(staged, as_of).apply(loan_events, customers, INITIAL_LOAD),
         )
-        facts = star.keyed_facts(star.latest_per_pair(loan_events), aged, *dimensions)
-        stored = warehouse.replace(schemas.FACT_LOAN.name, facts.select(*schemas.FACT_LOAN.schema.names))
-    return star.described_facts(stored, *dimensions)
+    return RunningStar(warehouse, as_of).read()
 
 
 def rebuild_star_from_core(mart: Warehouse, core_tables: Warehouse, as_of: date) -> DataFrame:
@@ -60,53 +65,67 @@ def rebuild_star_from_core(mart: Warehouse, core_tables: Warehouse, as_of: date)
     return rebuild_star(mart, *[core_tables.read(table.name) for table in sources], as_of)
 
 
+def star_from_log(
+    warehouse: Warehouse, log: DataFrame, existing_customers: DataFrame, inventory: DataFrame, as_of: date
+) -> "RunningStar":
+    """The warehouse's star, built from the log and the two files first unless it has been started."""
+    if not warehouse.exists(schemas.FACT_LOAN.name) or RunningStar(warehouse, as_of).facts.is_blank():
+        customers = cleansing.clean_customers(existing_customers)
+        rebuild_star(warehouse, core.split_event_time(log), customers, inventory, inventory, as_of)
+    return RunningStar(warehouse, as_of)
+
+
 class RunningStar:
     """A loan star that follows new messages. Members keep their keys, and only the facts that change are written.
 
     Beside the star it keeps each batch's latest loan and return per pair, and the customer records. A pair without
-    a fact today gets one when its loan or its customer arrives.
+    a fact today gets one when its loan or its customer arrives. A batch writes its facts last and at once, so one that
+    fails leaves the star as it was, but for new members that nothing refers to yet.
     """
 
-    def __init__(self, warehouse: Warehouse, as_of: date):
-        self._spark = warehouse.spark
+    def __init__(self, tables: TableFolders, as_of: date):
+        self._spark = tables.spark
         self._as_of = as_of
-        self._dimensions = [BatchTable(warehouse, dimension.table) for dimension in star.NUMBERED_DIMENSIONS]
-        self._pairs = BatchTable(warehouse, schemas.STAR_PAIRS)
-        self._customers = BatchTable(warehouse, schemas.STAR_CUSTOMERS)
-        self._facts = KeyedTable(warehouse, schemas.KEYED_FACT_LOAN)
-        self._journal = MergeJournal(warehouse, schemas.KEYED_FACT_LOAN.name)
-
-    def load(self, log: DataFrame, existing_customers: DataFrame) -> None:
-        """Start from the circulation log and the customer file. Does nothing if the star has been started."""
-        self._journal.load_once(partial(self._apply, log, core.file_customers(existing_customers)))
+        self._dimensions = [BatchTable(tables, dimension.table) for dimension in star.NUMBERED_DIMENSIONS]
+        self._pairs = BatchTable(tables, schemas.STAR_PAIRS)
+        self._customers = BatchTable(tables, schemas.STAR_CUSTOMERS)
+        self._journal = MergeJournal(tables.folder(schemas.KEYED_FACT_LOAN.name))
+        self.facts = KeyedTable(tables, schemas.KEYED_FACT_LOAN)
 
     def merge_messages(self, topic_messages: DataFrame) -> None:
         """Take in the transactions and registrations that no earlier merge has seen."""
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            self._apply(cleansing.transactions_of(batch), core.streamed_customers(batch), batch_id)
+            events = core.split_event_time(cleansing.transactions_of(batch))
+            self.apply(events, cleansing.registrations_of(batch), batch_id)
 
         self._journal.merge_new(topic_messages, merge)
 
     def read(self) -> DataFrame:
         """The current facts with the values behind their keys."""
-        return star.described_facts(self._facts.read(), *[table.read() for table in self._dimensions])
-
-    def _apply(self, transactions: DataFrame, customers: DataFrame, batch_id: int) -> None:
-        events = core.split_event_time(transactions)
-        ages, locations, dates = self._dimensions
-        with cached(star.with_age(customers, self._as_of).select(*schemas.STAR_CUSTOMERS.schema.names)) as aged:
-            run_together(
-                self._spark,
-                lambda: self._pairs.write(star.latest_per_pair(events), batch_id),
-                lambda: self._customers.write(aged.where(star.can_carry_facts()), batch_id),
-                lambda: _extend_dimension(ages, star.AGES, aged, batch_id),
-                lambda: _extend_dimension(locations, star.LOCATIONS, aged, batch_id),
-                lambda: _extend_dimension(dates, star.DATES, events, batch_id),
-            )
+        return star.described_facts(self.facts.read(), *[table.read() for table in self._dimensions])
+
+    def apply(self, loan_events: DataFrame, customers: DataFrame, batch_id: int) -> None:
+        """Take in a batch of loan events and cleaned customer records."""
+        run_together(
+            self._spark,
+            lambda: self._pairs.write(star.latest_per_pair(loan_events), batch_id),
+            lambda: _extend_dimension(self._dimensions[-1], star.DATES, loan_events, batch_id),
+            lambda: self._add_customers(customers, batch_id),
+        )
         dimensions = [table.read() for table in self._dimensions]
         facts = star.keyed_facts(self._affected_pairs(batch_id), self._customers.read(), *dimensions)
-        self._facts.upsert(facts, batch_id)
+        self.facts.upsert(facts, batch_id)
+
+    def _add_customers(self, customers: DataFrame, batch_id: int) -> None:
+        identity = {"record_batch": F.lit(batch_id), "record_no": F.monotonically_increasing_id()}
+        self._customers.write(star.with_age(customers, self._as_of).withColumns(identity), batch_id)
+        stored, (ages, locations, _) = self._customers.read_batches(batch_id), self._dimensions
+        run_together(
+            self._spark,
+            lambda: _extend_dimension(ages, star.AGES, stored, batch_id),
+            lambda: _extend_dimension(locations, star.LOCATIONS, stored, batch_id),
+        )
 
     def _affected_pairs(self, batch_id: int) -> DataFrame:
         """The latest loan and return of the pairs that have an event, or a new customer record, in this batch."""
@@ -115,14 +134,17 @@ class RunningStar:
             return touched
         earlier = self._pairs.read(before=batch_id)
         with_new_event = earlier.join(touched, PAIR, "left_semi")
-        with_new_record = earlier.join(self._customers.read_batches(batch_id), "customer_id", "left_semi")
+        new_records = self._customers.read_batches(batch_id).where(star.can_carry_facts())
+        with_new_record = earlier.join(new_records, "customer_id", "left_semi")
         return star.latest_per_pair(touched.unionByName(with_new_event).unionByName(with_new_record))
 
 
 def _extend_dimension(stored: BatchTable, dimension: Dimension, rows: DataFrame, batch_id: int) -> None:
-    """Add the members that `rows` bring, numbered after the highest key so far."""
+    """Add the members that `rows` bring, numbered after the highest key so far. A rebuild also checks the rules."""
     known = stored.read(before=batch_id).select(F.col(dimension.attribute).alias("known"))
     last_key = stored.highest(F.col(dimension.key), before=batch_id) or 0
     unknown = dimension.members(rows).join(known, F.col(dimension.attribute).eqNullSafe(F.col("known")), "left_anti")
     with cached(unknown) as members:
         stored.write(dimension.number(members, last_key + 1), batch_id)
+    if batch_id == INITIAL_LOAD:
+        check_constraints(stored.read_batches(batch_id), dimension.table)

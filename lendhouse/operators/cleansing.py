@@ -69,6 +69,13 @@ def desk_events_of(topic_messages: DataFrame) -> DataFrame:
     return transactions_of(topic_messages).select(*LOAN_TRANSACTIONS.schema.names)
 
 
+def recovered_transactions(rejected_messages: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The typed transactions whose only fault is a semicolon in the title, as the stock file confirms for their copy."""
+    staged = messages.decode_overlong(rejected_messages, messages.TRANSACTIONS, "title")
+    titles = inventory.where(F.col("title").contains(messages.SEPARATOR)).withColumn("title", F.trim("title"))
+    return clean_transactions(staged).join(titles, ["copy_id", "title"], "left_semi").select(*staged.columns)
+
+
 def ratings_of(topic_messages: DataFrame) -> DataFrame:
     """The typed ratings among raw messages."""
     return clean_ratings(messages.decode(topic_messages, messages.RATINGS))

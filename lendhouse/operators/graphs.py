@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse.operators.tables import lookup
-from lendhouse.runtime import materialize
+from lendhouse.runtime import discard, materialize
 
 STEPS_PER_PASS = 5
 
@@ -22,7 +22,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
     edges = materialize(ordered.where(F.col("node") != F.col("root")).distinct())
     while not _is_stars(edges):
-        edges = materialize(_shorten_chains(_join_rival_roots(edges)))
+        earlier, edges = edges, materialize(_shorten_chains(_join_rival_roots(edges)))
+        discard(earlier)
     return edges
 
 
@@ -66,11 +67,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     # For any constant jump, the limit is a multiple of the scores. Choosing the jump that keeps their total where
     # it is gets there sooner. No score is further from its limit, relatively, than the largest change over the jump.
     # Dividing by the total may double that error, and the last third of the tolerance covers negligible changes.
-    scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+    scores, jump = materialize(nodes.select("node", F.lit(1.0).alias("score"))), 1 - damping
     while True:
+        earlier = scores
         for _ in range(STEPS_PER_PASS):
             scores = _step(walk, scores, damping, jump)
         scores = materialize(scores)
+        discard(earlier)
         total, largest_change, next_jump = scores.agg(
             F.sum("score"),
             F.max(F.abs(F.col("score") - F.col("former_score")) - _NEGLIGIBLE * F.col("score")),

@@ -57,7 +57,7 @@ def loans(transactions: DataFrame) -> DataFrame:
 def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Decide the outcome of every loan and return, with one shuffle by customer and copy.
 
-    `carried` is what `open_pairs` left over from earlier events. Each of its rows goes ahead of the new events as
+    `carried` has the `pair_states` that earlier events left with open loans. Each goes ahead of the new events as
     one entry that opens all of the pair's open loans, with `is_new` false.
 
     Each entry gets `is_loan`, its `outcome`, the `loan_seq` of the loan that it opens or closes, the pair's
@@ -119,12 +119,12 @@ def anomalies(booked: DataFrame) -> DataFrame:
     return conform(booked.where(F.col("outcome").isin(ORPHAN, AMBIGUOUS)), schemas.LEDGER_ANOMALIES.schema)
 
 
-def open_pairs(booked: DataFrame) -> DataFrame:
-    """All that later events need to know: one row per pair with open loans, however many those are.
+def pair_states(booked: DataFrame) -> DataFrame:
+    """All that later events need to know: one row per pair with its number of open loans, however many those are.
 
     Where just one is open, the row describes that loan.
     """
-    return conform(booked.where(F.col("is_last") & (F.col("open_count") > 0)), schemas.OPEN_PAIRS)
+    return conform(booked.where("is_last"), schemas.OPEN_PAIRS)
 
 
 def local_by_default(log: DataFrame) -> DataFrame:
@@ -178,16 +178,20 @@ def returned_in_order(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("returned_at") >= F.col("loaned_at"))
 
 
+def of_pair(rows: DataFrame, customer_id: int | None, copy_id: int | None) -> DataFrame:
+    """The rows of one customer, one copy, both, or all if neither is given."""
+    for column, wanted in zip(PAIR, (customer_id, copy_id)):
+        if wanted is not None:
+            rows = rows.where(F.col(column) == wanted)
+    return rows
+
+
 def open_loans(ledger: DataFrame, as_of: date, customer_id: int | None = None, copy_id: int | None = None) -> DataFrame:
     """The loans still out, optionally of one customer or copy.
 
     `pair_open_count` above 1 tells the desk that no return will close them.
     """
-    out = still_out(ledger)
-    if customer_id is not None:
-        out = out.where(F.col("customer_id") == customer_id)
-    if copy_id is not None:
-        out = out.where(F.col("copy_id") == copy_id)
+    out = of_pair(still_out(ledger), customer_id, copy_id)
     blocked = out.groupBy(*PAIR).count().where(F.col("count") > 1)
     return lookup(out, blocked, PAIR, "left").select(
         "loan_seq",

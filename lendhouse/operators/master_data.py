@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from lendhouse import schemas
 from lendhouse.functions.text import clean_text
+from lendhouse.operators import ledger
 from lendhouse.operators.ordering import OrderedGroups, following, previous, running_sum
 from lendhouse.operators.tables import conform, first_per_key, last_per_key, union_all
 
 ADDRESS = ("postcode", "street", "house_number")
+PERSONAL_DETAILS = ("first_name", "last_name", "email", "phone", "birth_date", "id_card_no")
 RATING_KEY = list(schemas.CURRENT_RATINGS.key)
 
 # The range of a valid score.
@@ -22,6 +24,28 @@ def first_listed_copies(inventory: DataFrame, *attributes: str) -> DataFrame:
     return first_per_key(listed, ["copy_id"], "row_no").drop("row_no")
 
 
+def master_records(records: DataFrame, persons: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per person, with the last known value of each detail and the loans of all their customer ids.
+
+    An address is taken whole from the last record that has any part of one, so that two are never mixed.
+    """
+    has_address = F.coalesce(*[F.col(part).cast("string") for part in ADDRESS]).isNotNull()
+    details = {name: F.col(name) for name in PERSONAL_DETAILS} | {"address": F.when(has_address, F.struct(*ADDRESS))}
+    recency = F.struct("source_kind", "source_pos")
+    loans = ledger.loans(log).groupBy("customer_id").agg(F.count("*").alias("loans"))
+    return (
+        union_all(records, loans)
+        .join(persons, "customer_id")
+        .groupBy("person_id")
+        .agg(
+            *[F.max_by(value, F.when(value.isNotNull(), recency)).alias(name) for name, value in details.items()],
+            F.count("source_kind").alias("record_count"),
+            F.zeroifnull(F.sum("loans")).alias("loan_count"),
+        )
+        .select("person_id", *PERSONAL_DETAILS, "address.*", "record_count", "loan_count")
+    )
+
+
 def latest_ratings(ratings: DataFrame, order: str) -> DataFrame:
     """Each customer's last rating of each book, with the `version_count` of all their ratings of it."""
     keyed = ratings.dropna(subset=RATING_KEY).select(*RATING_KEY, order, "score", "review")

@@ -77,6 +77,20 @@ def decode(messages: DataFrame, layout: Layout, keep: Sequence[str] = ("seq",))
     )
 
 
+def decode_overlong(messages: DataFrame, layout: Layout, loose_field: str) -> DataFrame:
+    """Stage a topic's messages that have too many fields, as if all surplus separators stood inside one field."""
+    parts, surplus, loose = F.col("parts"), F.size("parts") - len(layout.fields), layout.fields.index(loose_field)
+    rejoined = F.concat(
+        F.slice(parts, 1, loose),
+        F.array(F.array_join(F.slice(parts, loose + 1, surplus + 1), SEPARATOR)),
+        F.slice(parts, loose + surplus + 2, len(layout.fields)),
+    )
+    of_topic = messages.where(F.col("topic") == layout.topic)
+    overlong = with_computed_once(of_topic, parts=layout.split(F.col("msg_value"))).where(surplus > 0)
+    fields = [layout.field(parts, name).alias(name) for name in layout.fields]
+    return with_computed_once(overlong, parts=rejoined).select("seq", *fields)
+
+
 def rejects(messages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The messages of the layouts' topics that cannot enter the warehouse, each with the first reason why.
 

@@ -1,6 +1,6 @@
 """Shaping, joining and checking whole tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from lendhouse.schemas import Table
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 class ConstraintViolation(ValueError):
     """Rows break the primary key or a not-null rule of their table."""
@@ -78,6 +80,17 @@ def lookup(
     return rows.join(spread.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Have fixed-width rows, which should be cheap to count, broadcast if they are few. Otherwise their join shuffles."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that agree with a row of `keys`. For few keys it works during the scan, with no shuffle."""
+    wanted = broadcast_if_few(keys)
+    return lambda rows: rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+
+
 def with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Like `withColumns`, for costly values that are filtered on afterwards.
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendhouse import schemas
 from lendhouse.jobs import core, delivery
-from lendhouse.jobs.master_data import AddressHistory, CurrentRatings, Stock
+from lendhouse.jobs.master_data import AddressHistory, CurrentRatings, Stock, rebuild_customer_master
 from lendhouse.operators import cleansing, messages
+from lendhouse.operators.core import customer_records
 from lendhouse.plans.exports import Exports
 from lendhouse.runtime import cached, run_together
 from lendhouse.sources.warehouse import Warehouse
@@ -107,6 +108,13 @@ def customer_history(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return history.table.read()
 
 
+def customer_master(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge all records of one person, under whatever ids, into a master record with the loans of all those ids."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    exports = Exports(spark, data_dir)
+    return rebuild_customer_master(warehouse, customer_records(exports.customer_file, exports.messages), exports.log)
+
+
 def inventory_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the stock, merge the delivered stock file in, and tell what that did to each copy."""
     warehouse = warehouse or Warehouse.scratch(spark)

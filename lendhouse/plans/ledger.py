@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendhouse.jobs.ledger import RunningLedger, rebuild_ledger
+from lendhouse.jobs.ledger import ledger_from_log, look_up_open_loans, rebuild_ledger
 from lendhouse.operators import feeds, ledger
 from lendhouse.plans.exports import AS_OF, Exports
 from lendhouse.reports import stock
 from lendhouse.runtime import materialize
 from lendhouse.schemas import LOAN_RECEIPTS, PAIR
-from lendhouse.sources.topics import FolderTopics
+from lendhouse.sources.topics import FolderTopics, Topics
 from lendhouse.sources.warehouse import Warehouse
 
 
@@ -37,19 +37,30 @@ def loan_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the log's ledger, merge the newer messages in, and tell what that did to each loan."""
+    """Store the log's ledger unless there is one, merge the newer messages in, and tell what that did to each loan."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    running, exports = RunningLedger(warehouse), Exports(spark, data_dir)
-    running.load_log(exports.log)
+    exports = Exports(spark, data_dir)
+    running = ledger_from_log(warehouse, exports.log)
     running.merge_messages(exports.messages)
     return running.loans.read_with_changes().select("loan_id", *PAIR, "loaned_at", "returned_at", "change_kind")
 
 
 def open_loans(
-    spark: SparkSession, data_dir: str, customer_id: int | None = None, copy_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    customer_id: int | None = None,
+    copy_id: int | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """List the loans that are still out, optionally of one customer or copy."""
-    return ledger.open_loans(Exports(spark, data_dir).ledger, AS_OF, customer_id, copy_id)
+    """List the loans that are still out, optionally of one customer or copy.
+
+    A warehouse answers from its stored ledger. Without one, only the events that are asked about are replayed.
+    """
+    log = Exports(spark, data_dir).log
+    if warehouse is None:
+        return ledger.open_loans(ledger.replay_log(ledger.of_pair(log, customer_id, copy_id)), AS_OF)
+    ledger_from_log(warehouse, log)
+    return look_up_open_loans(warehouse, AS_OF, customer_id, copy_id)
 
 
 def available_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +69,11 @@ def available_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.available_copies(exports.inventory, exports.open_loans)
 
 
-def availability_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def availability_ratio(spark: SparkSession, data_dir: str, topics: Topics | None = None) -> DataFrame:
     """Give the share of the stock that is not on loan, and publish it."""
     exports = Exports(spark, data_dir)
     ratio = materialize(stock.availability_ratio(exports.inventory, exports.open_loans))
-    FolderTopics.scratch(spark).publish(feeds.availability_feed(ratio))
+    (topics or FolderTopics.scratch(spark)).publish(feeds.availability_feed(ratio))
     return ratio
 
 

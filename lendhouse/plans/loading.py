@@ -1,19 +1,20 @@
 """The source side: delivered files into tables, and tables into topics."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhouse import schemas
-from lendhouse.jobs import delivery
+from lendhouse.jobs import delivery, publishing
 from lendhouse.operators import feeds, messages
 from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import empty_table, union_all
 from lendhouse.plans.exports import Exports
 from lendhouse.runtime import cached, run_together, scratch_folder
 from lendhouse.sources import delimited
-from lendhouse.sources.topics import FolderTopics
+from lendhouse.sources.topics import FolderTopics, Topics
 from lendhouse.sources.warehouse import Warehouse
 
 
@@ -23,12 +24,14 @@ def bulk_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     return delivery.column_report(warehouse, delivery.bulk_load(warehouse, Exports(spark, data_dir).unpack_delivery()))
 
 
-def load_and_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_and_publish(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topics: Topics | None = None
+) -> DataFrame:
     """Load the delivery, publish it to the three topics, and count the messages that each then holds."""
     warehouse = warehouse or Warehouse.scratch(spark)
     exports = Exports(spark, data_dir)
-    topics = FolderTopics.scratch(spark)
-    delivery.load_and_publish(warehouse, exports.unpack_delivery(), exports.log, topics)
+    topics = topics or FolderTopics(spark, str(warehouse.location / "topics.d"))
+    publishing.load_and_publish(warehouse, exports.unpack_delivery(), exports.log, topics)
     counts = [F.count_if(F.col("topic") == topic).alias(topic) for topic in messages.TOPICS]
     return topics.read(messages.TOPICS).agg(*counts).unpivot([], None, "topic", "message_count")
 
@@ -48,9 +51,9 @@ def csv_scan_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.inspect_delivery(spark, Exports(spark, data_dir).unpack_delivery())
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the staged transactions as CSV with a leading row index, and read them back."""
-    folder = f"{scratch_folder(spark, 'export')}/transactions"
+    folder = folder or scratch_folder(spark, "export")
     with cached(messages.decode(Exports(spark, data_dir).messages, messages.TRANSACTIONS)) as staged:
         indexed = number_rows(staged, ["seq"], "row_index", 0).drop("seq")
         delimited.export(indexed, folder)
@@ -64,10 +67,10 @@ def trial_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     return stored.select("row_no", "customer_id", "last_name", "postcode", "birth_date")
 
 
-def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_transactions(spark: SparkSession, data_dir: str, topics: Topics | None = None) -> DataFrame:
     """Publish the logged loans and returns with their copies' catalogue fields, and read the topic back."""
     exports = Exports(spark, data_dir)
-    return _published(feeds.transaction_feed(exports.log, exports.inventory))
+    return _published(feeds.transaction_feed(exports.log, exports.inventory), messages.TRANSACTIONS, topics)
 
 
 def rating_feed(spark: SparkSession, data_dir: str, mode: str = feeds.REVIEWS_WITH_SCORES) -> DataFrame:
@@ -75,26 +78,27 @@ def rating_feed(spark: SparkSession, data_dir: str, mode: str = feeds.REVIEWS_WI
     return feeds.select_ratings(Exports(spark, data_dir).ratings, mode)
 
 
-def publish_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the ratings in each feed mode, and read the topics back."""
+def publish_ratings(spark: SparkSession, data_dir: str, topics: Mapping[str, Topics] | None = None) -> DataFrame:
+    """Publish the ratings in each feed mode, to the topics given for that mode, and read them back."""
     ratings = Exports(spark, data_dir).ratings
 
     def publish(mode: str) -> DataFrame:
-        return _published(feeds.rating_feed(ratings, mode)).select(F.lit(mode).alias("feed_mode"), "*")
+        published = _published(feeds.rating_feed(ratings, mode), messages.RATINGS, (topics or {}).get(mode))
+        return published.select(F.lit(mode).alias("feed_mode"), "*")
 
     per_mode = run_together(spark, *[partial(publish, mode) for mode in feeds.FEED_MODES])
     return union_all(*per_mode).withColumnRenamed("seq", "row_no")
 
 
-def publish_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_customers(spark: SparkSession, data_dir: str, topics: Topics | None = None) -> DataFrame:
     """Publish the customer file as registrations under newly counted ids, and read the topic back."""
     layout = messages.REGISTRATIONS
     new_id = layout.field(layout.split(F.col("msg_value")), "customer_id").cast("bigint")
-    published = _published(feeds.registration_feed(Exports(spark, data_dir).customer_file))
+    published = _published(feeds.registration_feed(Exports(spark, data_dir).customer_file), layout, topics)
     return published.select(F.col("seq").alias("row_no"), new_id.alias("new_id"), "topic", "msg_key", "msg_value")
 
 
-def _published(feed: DataFrame) -> DataFrame:
-    topics = FolderTopics.scratch(feed.sparkSession)
+def _published(feed: DataFrame, layout: messages.Layout, topics: Topics | None) -> DataFrame:
+    topics = topics or FolderTopics.scratch(feed.sparkSession)
     topics.publish(feed)
-    return topics.read(messages.TOPICS).drop("arrived_at")
+    return topics.read([layout.topic]).drop("arrived_at")

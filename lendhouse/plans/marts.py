@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhouse import schemas
-from lendhouse.jobs.star import RunningStar, rebuild_dim_book, rebuild_dimension, rebuild_star
+from lendhouse.jobs.star import rebuild_dim_book, rebuild_dimension, rebuild_star, star_from_log
 from lendhouse.operators import cleansing, star
 from lendhouse.plans.exports import AS_OF, FIRST_DAY, LAST_DAY, Exports
 from lendhouse.reports import accounts, stock
@@ -81,10 +81,10 @@ def fact_loan_per_loan(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the log's star, then bring it up to date with the messages without changing its dimension keys."""
+    """Store the log's star unless there is one, then merge the messages in without changing its dimension keys."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    running, exports = RunningStar(warehouse, AS_OF), Exports(spark, data_dir)
-    running.load(exports.log, exports.customer_file)
+    exports = Exports(spark, data_dir)
+    running = star_from_log(warehouse, exports.log, exports.customer_file, exports.inventory, AS_OF)
     running.merge_messages(exports.messages)
     return running.read()
 

@@ -74,6 +74,19 @@ def report_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.shipment_summary(exports.read(schemas.SHIPMENTS), exports.log, exports.latest_customers("postcode"))
 
 
+def postage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set remote loans against their parcels and the postage paid, to find those never shipped or not paid for."""
+    exports = Exports(spark, data_dir)
+    parcels, receipts = exports.read(schemas.SHIPMENTS), exports.read(schemas.LOAN_RECEIPTS)
+    return accounts.postage_reconciliation(exports.log, parcels, receipts)
+
+
+def hold_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each hold waits until its customer borrows the book or cancels."""
+    exports = Exports(spark, data_dir)
+    return circulation.hold_waits(exports.read(schemas.BOOK_HOLDS), exports.log, exports.dim_book, AS_OF)
+
+
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one overview row per customer, across loans, ratings and fees."""
     exports = Exports(spark, data_dir)

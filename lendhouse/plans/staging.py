@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendhouse.jobs import core
+from lendhouse.jobs import core, quarantine
 from lendhouse.operators import author_names, cleansing, messages
 from lendhouse.plans.exports import Exports
 from lendhouse.reports import audits
@@ -30,6 +30,14 @@ def message_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return core.quarantine_new(warehouse, Exports(spark, data_dir).messages)
 
 
+def recover_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Win back the quarantined transactions whose only fault is a semicolon in the title, which senders never quote."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    exports = Exports(spark, data_dir)
+    core.quarantine_new(warehouse, exports.messages)
+    return quarantine.recover_transactions(warehouse, exports.inventory)
+
+
 def clean_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type the staged transactions, and quarantine those without both ids and a time."""
     warehouse = warehouse or Warehouse.scratch(spark)

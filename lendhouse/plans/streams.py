@@ -1,96 +1,145 @@
-"""The streaming jobs, run over an archive of their input and read once they have caught up."""
+"""The streaming jobs, run over an archive of their input and read once they have caught up.
+
+Each keeps its source and progress inside its warehouse, so a second run there consumes only what is new.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendhouse import schemas
 from lendhouse.operators.messages import TOPICS
 from lendhouse.plans.exports import AS_OF, Exports
-from lendhouse.runtime import materialize, scratch_folder
+from lendhouse.runtime import materialize
 from lendhouse.schemas import PAIR
-from lendhouse.sources.topics import FolderTopics
+from lendhouse.sources.journal import MergeJournal
+from lendhouse.sources.paths import StoragePath
+from lendhouse.sources.topics import FolderTopics, Topics
 from lendhouse.sources.warehouse import Warehouse
 from lendhouse.streaming import activity, circulation, ingest
 from lendhouse.streaming.runner import StreamRun, replay
 
+# By default a backlog is worked off in this many cycles, unless they would take fewer messages of a topic than this.
+BACKLOG_CYCLES = 10
+MIN_CYCLE_LIMIT = 60
+
 
-def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_source(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Subscribe to the three topics and keep their raw messages in a table. Stray topics stay out."""
-    warehouse, topics = Warehouse.scratch(spark), FolderTopics.scratch(spark)
-    topics.publish(Exports(spark, data_dir).messages)
-    run = StreamRun(scratch_folder(spark, "progress"))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    topics, run = _archived_topics(Exports(spark, data_dir).messages, _home(warehouse, "archive"))
     ingest.start_archive(warehouse, topics.subscribe(TOPICS), run).awaitTermination()
     return warehouse.read(schemas.TOPIC_MESSAGES.name)
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Consume the three topics into the core tables, and count what each table then holds."""
-    warehouse, exports = Warehouse.scratch(spark), Exports(spark, data_dir)
-    replay(exports.messages, partial(ingest.start_ingest, warehouse, exports.inventory, exports.customer_file))
+    warehouse, exports = warehouse or Warehouse.scratch(spark), Exports(spark, data_dir)
+    job = partial(ingest.start_ingest, warehouse, exports.inventory, exports.customer_file)
+    replay(exports.messages, job, _home(warehouse, "ingest"))
     return ingest.core_table_sizes(warehouse)
 
 
-def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_backlog(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, limit: int | None = None
+) -> DataFrame:
+    """Work off all waiting messages in one run of bounded cycles, and return the journal of those cycles."""
+    warehouse, exports = warehouse or Warehouse.scratch(spark), Exports(spark, data_dir)
+    if limit is None:
+        sizes = exports.messages.agg(*[F.count_if(F.col("topic") == topic) for topic in TOPICS]).first()
+        limit = max(-(-max(sizes) // BACKLOG_CYCLES), MIN_CYCLE_LIMIT)
+    job = partial(ingest.start_journaled_ingest, warehouse, exports.inventory, exports.customer_file)
+    replay(exports.messages, job, _home(warehouse, "backlog"), batches=1, limit=limit)
+    return warehouse.read(ingest.CYCLE_JOURNAL.name)
+
+
+def warehouse_end_to_end(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Go from raw topics and files through staging, cleansing and the core tables to the loan star."""
-    topics, exports = FolderTopics.scratch(spark), Exports(spark, data_dir)
-    topics.publish(exports.messages)
-    warehouse, progress = Warehouse.scratch(spark), scratch_folder(spark, "progress")
-    facts = ingest.refresh_warehouse(warehouse, exports.inventory, exports.customer_file, topics, progress, AS_OF)
+    warehouse, exports = warehouse or Warehouse.scratch(spark), Exports(spark, data_dir)
+    topics, run = _archived_topics(exports.messages, _home(warehouse, "end_to_end"))
+    facts = ingest.refresh_warehouse(warehouse, exports.inventory, exports.customer_file, topics, run, AS_OF)
     return facts.select(*PAIR, "age", "postcode", "loaned_at", "duration_days")
 
 
-def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_takeover(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the log's ledger and star, let the consumer carry on in both, and sum up each customer from what is stored."""
+    warehouse, exports = warehouse or Warehouse.scratch(spark), Exports(spark, data_dir)
+    job = partial(ingest.start_takeover, warehouse, exports.log, exports.inventory, exports.customer_file, AS_OF)
+    replay(exports.messages, job, _home(warehouse, "takeover"))
+    return ingest.takeover_summary(warehouse)
+
+
+def stream_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the ledger from the transaction topic, so that a return closes a loan of any earlier batch."""
-    warehouse = Warehouse.scratch(spark)
-    replay(Exports(spark, data_dir).messages, partial(circulation.start_ledger, warehouse))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    replay(Exports(spark, data_dir).messages, partial(circulation.start_ledger, warehouse), _home(warehouse, "ledger"))
     return warehouse.read(schemas.LOAN_LEDGER.name)
 
 
-def stream_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Turn the circulation stream into a change log of the ledger."""
-    warehouse = Warehouse.scratch(spark)
-    replay(Exports(spark, data_dir).log, partial(circulation.start_ledger_changes, warehouse))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(circulation.start_ledger_changes, warehouse)
+    replay(Exports(spark, data_dir).log, job, _home(warehouse, "ledger_changes"))
     return warehouse.read(schemas.LEDGER_CHANGES.name)
 
 
-def stream_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_availability(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep a live count of each book's copies on the shelf."""
-    warehouse, exports = Warehouse.scratch(spark), Exports(spark, data_dir)
-    replay(exports.log, partial(circulation.start_availability, warehouse, materialize(exports.dim_book)))
-    return warehouse.read(circulation.BOOK_AVAILABILITY)
+    warehouse, exports = warehouse or Warehouse.scratch(spark), Exports(spark, data_dir)
+    job = partial(circulation.start_availability, warehouse, materialize(exports.dim_book))
+    replay(exports.log, job, _home(warehouse, "availability"))
+    return warehouse.read(circulation.BOOK_AVAILABILITY.name)
 
 
-def stream_hourly_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_loans(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the loans and returns per hour and genre, straight from the transaction topic."""
-    warehouse = Warehouse.scratch(spark)
-    replay(Exports(spark, data_dir).messages, partial(activity.start_hourly_loans, warehouse))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(activity.start_hourly_loans, warehouse)
+    replay(Exports(spark, data_dir).messages, job, _home(warehouse, "hourly_loans"))
     return warehouse.read(activity.HOURLY_LOANS.name)
 
 
-def stream_desk_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_desk_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Group each customer's loans and returns into visits as they arrive."""
-    warehouse = Warehouse.scratch(spark)
-    replay(Exports(spark, data_dir).log, partial(activity.start_visits, warehouse))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    replay(Exports(spark, data_dir).log, partial(activity.start_visits, warehouse), _home(warehouse, "visits"))
     return warehouse.read(activity.VISITS.name)
 
 
-def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_messages(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topics: Topics | None = None
+) -> DataFrame:
     """Drop resent messages before they reach the warehouse, and read the output topics."""
-    output = FolderTopics.scratch(spark)
-    replay(Exports(spark, data_dir).messages, partial(ingest.start_deduplication, output))
+    home = _home(warehouse or Warehouse.scratch(spark), "deduplication")
+    output = topics or FolderTopics(spark, str(home / "output"))
+    replay(Exports(spark, data_dir).messages, partial(ingest.start_deduplication, output), home)
     return output.read(TOPICS).select("seq", "topic", "msg_key", "msg_value", "arrived_at")
 
 
-def stream_signup_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_signup_loans(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Join the registration stream with the loan stream, to see what new customers borrow in their first week."""
-    warehouse = Warehouse.scratch(spark)
-    replay(Exports(spark, data_dir).messages, partial(activity.start_signup_loans, warehouse))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(activity.start_signup_loans, warehouse)
+    replay(Exports(spark, data_dir).messages, job, _home(warehouse, "signup_loans"))
     return warehouse.read(activity.SIGNUP_LOANS.name)
 
 
-def approx_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_popular_books(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Track the most borrowed books of the circulation stream in a summary of fixed size."""
-    warehouse, exports = Warehouse.scratch(spark), Exports(spark, data_dir)
-    replay(exports.log, partial(activity.start_popular_books, warehouse, materialize(exports.dim_book)))
+    warehouse, exports = warehouse or Warehouse.scratch(spark), Exports(spark, data_dir)
+    job = partial(activity.start_popular_books, warehouse, materialize(exports.dim_book))
+    replay(exports.log, job, _home(warehouse, "popular_books"))
     return warehouse.read(activity.POPULAR_BOOKS)
+
+
+def _home(warehouse: Warehouse, stream: str) -> StoragePath:
+    return warehouse.location / f"streams.d/{stream}"
+
+
+def _archived_topics(archive: DataFrame, home: StoragePath) -> tuple[Topics, StreamRun]:
+    """Topics that hold each archived message once, and a run that keeps its progress beside them."""
+    topics = FolderTopics(archive.sparkSession, str(home / "topics"))
+    MergeJournal(home).merge_new(archive, lambda new, number: topics.publish(new, publication=f"archive-{number}"))
+    return topics, StreamRun(str(home / "progress"))

@@ -12,7 +12,7 @@ from lendhouse.operators import ledger, star
 from lendhouse.operators.graphs import component_roots
 from lendhouse.operators.tables import last_per_key, lookup, union_all
 from lendhouse.runtime import materialize
-from lendhouse.schemas import LOAN, MEMBERSHIP_FEE, MONEY_TOTAL
+from lendhouse.schemas import LOAN, MEMBERSHIP_FEE, MONEY_TOTAL, POSTAGE
 
 LOAN_PERIOD = timedelta(days=28)
 
@@ -45,6 +45,39 @@ def shipment_summary(shipments: DataFrame, transactions: DataFrame, latest_custo
     )
 
 
+def postage_reconciliation(transactions: DataFrame, shipments: DataFrame, loan_receipts: DataFrame) -> DataFrame:
+    """Remote loans, parcels and postage side by side per loan, with the first `finding` that applies.
+
+    The three are stacked and summed, not joined, so none multiplies another and those without a loan stay.
+    """
+    loans = transactions.where(F.col("action_type") == LOAN).select(
+        F.col("seq").alias("loan_seq"), "customer_id", F.col("interlibrary").eqNullSafe(True).alias("is_remote")
+    )
+    parcels = shipments.select("shipment_id", "loan_seq", "shipping_cost").distinct()
+    postage = loan_receipts.where(F.col("payment_kind") == POSTAGE).select("payment_id", "loan_seq", "amount").distinct()
+    finding = (
+        F.when(F.col("is_remote").isNull(), "unknown_loan")
+        .when(~F.col("is_remote"), "not_remote")
+        .when(F.col("parcel_count") == 0, "not_shipped")
+        .when(F.col("postage_paid") < F.col("shipping_cost"), "uncovered")
+        .otherwise("covered")
+    )
+    return (
+        union_all(loans, parcels, postage)
+        .groupBy("loan_seq")
+        .agg(
+            F.max("customer_id").alias("customer_id"),
+            F.max("is_remote").alias("is_remote"),
+            F.count("shipment_id").alias("parcel_count"),
+            F.count("payment_id").alias("payment_count"),
+            _total("shipping_cost").alias("shipping_cost"),
+            _total("amount").alias("postage_paid"),
+        )
+        .where(F.col("is_remote") | (F.col("parcel_count") + F.col("payment_count") > 0))
+        .select("loan_seq", "customer_id", "parcel_count", "shipping_cost", "postage_paid", finding.alias("finding"))
+    )
+
+
 def fee_balances(memberships: DataFrame, tier_prices: DataFrame, fee_receipts: DataFrame, last_day: date) -> DataFrame:
     """The membership fees that each customer owes up to a day, against those paid.
 

@@ -1,16 +1,17 @@
 """How much is borrowed, where, when and for how long."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lendhouse.functions.dates import age_band, month_number, month_start, whole_periods
+from lendhouse.functions.dates import age_band, midnight, month_number, month_start, whole_periods
 from lendhouse.functions.people import postal_region
 from lendhouse.operators import ledger
-from lendhouse.operators.ordering import OrderedGroups, max_before
-from lendhouse.operators.tables import lookup
+from lendhouse.operators.ordering import OrderedGroups, max_before, running_min
+from lendhouse.operators.tables import lookup, union_all
+from lendhouse.runtime import materialize
 from lendhouse.schemas import LOAN
 
 # 2 ** 14 registers keep a reader count within about 0.8%, in 16 KB.
@@ -144,3 +145,33 @@ def duration_percentiles(
         .withColumns({f"p{percent}_hours": F.col("estimates")[number] for number, percent in enumerate(percents)})
         .drop("estimates")
     )
+
+
+def hold_waits(holds: DataFrame, transactions: DataFrame, dim_book: DataFrame, as_of: date) -> DataFrame:
+    """How many hours each hold waited until its customer borrowed the book or cancelled, or has waited so far.
+
+    Holds are not paired with loans. One sweep backwards through each customer and book's events carries the next loan
+    to every hold.
+    """
+    wish = ["customer_id", "book_id"]
+    placed = holds.dropna(subset=[*wish, "placed_at"]).distinct()
+    loans = transactions.where(F.col("action_type") == LOAN).dropna(subset=["customer_id", "event_ts"])
+    borrowed = lookup(loans, dim_book, "copy_id").select(*wish, F.col("event_ts").alias("loaned_at"))
+    time_ago = whole_periods(F.coalesce("placed_at", "loaned_at"), midnight(as_of), timedelta(microseconds=1))
+    events = union_all(placed, borrowed.join(placed, wish, "left_semi")).withColumn("time_ago", time_ago)
+
+    # A loan has no hold id, which puts it ahead of the holds placed at the same time.
+    backwards = OrderedGroups.of(materialize(events), wish, ["time_ago", "hold_id"])
+    swept = backwards.scan(next_loan=running_min(F.col("loaned_at"))).rows.where(F.col("placed_at").isNotNull())
+    cancelled_at = F.col("cancelled_at")
+    picked_up_at = F.when(cancelled_at.isNull() | (F.col("next_loan") <= cancelled_at), F.col("next_loan"))
+    end = F.coalesce(picked_up_at, cancelled_at, midnight(as_of))
+    outcome = F.when(picked_up_at.isNotNull(), "picked_up").when(cancelled_at.isNotNull(), "cancelled")
+    return swept.select(
+        "hold_id",
+        *wish,
+        "placed_at",
+        picked_up_at.alias("picked_up_at"),
+        outcome.otherwise("waiting").alias("outcome"),
+        F.when(end >= F.col("placed_at"), whole_periods(F.col("placed_at"), end, timedelta(hours=1))).alias("wait_hours"),
+    )

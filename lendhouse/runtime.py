@@ -7,31 +7,47 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lendhouse.sources.paths import StoragePath
+from lendhouse.sources.paths import OwnFolder, StoragePath
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
 _SESSION_SETTINGS = threading.Lock()
+_MATERIALIZED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
-    folder = StoragePath(spark, _shared_root(spark)) / f"lendhouse-{label}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return str(folder)
+    return str(_own_folder(spark, label))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A scratch folder that is removed as soon as the block ends."""
+    folder = _own_folder(spark, label)
+    try:
+        yield str(folder)
+    finally:
+        folder.remove()
+
+
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(StoragePath(spark, _shared_root(spark)), f"lendhouse-{label}")
+    folder.remove_at_exit()
+    return folder
 
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
@@ -41,10 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result outlives any executor, starts a fresh lineage and has a true size for the planner to go by.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _own_folder(rows.sparkSession, "step")
+    rows.write.parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def discard(materialized: DataFrame) -> None:
+    """Remove the scratch table behind a result of `materialize`, once nothing is going to read it again."""
+    _MATERIALIZED.pop(materialized).remove()
 
 
 @contextmanager

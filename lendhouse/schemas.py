@@ -14,12 +14,13 @@ MONEY_TOTAL = T.DecimalType(18, 2)
 TEXT = T.StringType()
 TIME = T.TimestampNTZType()
 
-# The desk's actions and two kinds of payment, as the operational system spells them.
+# The desk's actions and the kinds of payment, as the operational system spells them.
 LOAN = "Leihe"
 RETURN = "Rückgabe"
 RENEWAL = "Verlängerung"
 MEMBERSHIP_FEE = "Beitrag"
 REMINDER_FEE = "Mahnung"
+POSTAGE = "Versand"
 
 # Loans and returns are matched within one customer and one copy.
 PAIR = ["customer_id", "copy_id"]
@@ -32,7 +33,7 @@ def columns(**types: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A named table with its schema, its primary key and the further columns that may not be null."""
+    """A named table with its schema, its key and the columns that are never null."""
 
     name: str
     schema: T.StructType
@@ -137,6 +138,9 @@ SHIPMENTS = Table(
         shipment_id=BIGINT, loan_seq=BIGINT, tracking_no=TEXT, shipped_on=DATE, delivered_on=DATE, shipping_cost=MONEY
     ),
 )
+BOOK_HOLDS = Table(
+    "book_holds", columns(hold_id=BIGINT, customer_id=BIGINT, book_id=BIGINT, placed_at=TIME, cancelled_at=TIME)
+)
 
 STOCK_FILE = columns(**{**_STOCK, "pub_year": INT})
 CUSTOMER_FILE = columns(customer_id=BIGINT, **dict.fromkeys(CUSTOMER_TEXTS, TEXT))
@@ -155,10 +159,15 @@ COPIES = Table(
 AUTHORS = Table("authors", columns(author_id=BIGINT, author=TEXT, origin=TEXT))
 BOOKS = Table("books", columns(author_id=BIGINT, book_id=BIGINT, title=TEXT, pub_year=INT, genre=TEXT))
 REJECTS = Table("rejects", columns(seq=BIGINT, topic=TEXT, msg_key=TEXT, msg_value=TEXT, reason=TEXT))
+RECOVERED_TRANSACTIONS = Table(
+    "recovered_transactions", columns(**_TRANSACTION, **dict.fromkeys(CATALOGUE_TEXTS, TEXT) | {"pub_year": INT})
+)
 
 # Ledger
 
-LOAN_LEDGER = Table("loan_ledger", columns(loan_id=BIGINT, loan_seq=BIGINT, **_LOAN), key=("loan_id",))
+# The loan id alone is unique. With customer and copy in the key, a lookup by either also reaches the changed rows.
+_LOAN_KEY = (*PAIR, "loan_id")
+LOAN_LEDGER = Table("loan_ledger", columns(loan_id=BIGINT, loan_seq=BIGINT, **_LOAN), _LOAN_KEY, not_null=_LOAN_KEY)
 LEDGER_ANOMALIES = Table(
     "ledger_anomalies",
     columns(seq=BIGINT, customer_id=BIGINT, copy_id=BIGINT, event_ts=TIME, outcome=TEXT, open_count=BIGINT),
@@ -214,7 +223,8 @@ DIM_DATE = Table(
 )
 FACT_LOAN = Table("fact_loan", columns(**_FACT))
 
-# A star that is refreshed in place names each fact's customer record, and remembers what its facts are made of.
-KEYED_FACT_LOAN = Table("fact_loan", columns(**_FACT, **_ORIGIN), key=(*PAIR, *_ORIGIN))
+# So that it can be refreshed, a stored star names each fact's customer record and remembers what facts are made of.
+_RECORD = dict(record_batch=BIGINT, record_no=BIGINT)
+KEYED_FACT_LOAN = Table("fact_loan", columns(**_FACT, **_RECORD), key=(*PAIR, *_RECORD), not_null=(*PAIR, *_RECORD))
 STAR_PAIRS = Table("star_pairs", columns(customer_id=BIGINT, copy_id=BIGINT, loaned_at=TIME, returned_at=TIME))
-STAR_CUSTOMERS = Table("star_customers", columns(**_ORIGIN, customer_id=BIGINT, age=INT, postcode=TEXT))
+STAR_CUSTOMERS = Table("star_customers", columns(**_RECORD, customer_id=BIGINT, age=INT, postcode=TEXT))

@@ -1,197 +1,191 @@
 """Writing to a warehouse batch by batch, so that a batch that runs again does no harm.
 
-A batch writes only to a folder of its own and reads only what earlier batches wrote. Streams number their batches
-from 0, and an initial load goes ahead of them as `INITIAL_LOAD`.
+A batch writes only a folder of its own, which appears all at once, and reads only what earlier batches wrote. Streams
+number their batches from 0. A rebuild, or any other initial load, goes ahead of them as `INITIAL_LOAD`.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendhouse.operators.tables import conform, empty_table
 from lendhouse.runtime import current_stream_id
 from lendhouse.schemas import BIGINT, Table, columns
-from lendhouse.sources.paths import COMPLETE, StoragePath
-from lendhouse.sources.versioning import DELETED, SUFFIX, UNCHANGED, versions_of
-from lendhouse.sources.warehouse import Warehouse
+from lendhouse.sources import versioning
+from lendhouse.sources.paths import StoragePath
+from lendhouse.sources.versioning import DELETED, INITIAL_LOAD, INSERTED, UNCHANGED, Epoch, batch_folder
+from lendhouse.sources.warehouse import TableFolders
 
-INITIAL_LOAD = -1
+# Changes are folded into a new snapshot once they reach this share of its bytes, so folding costs a constant multiple
+# of writing them. It happens after the least of these batches at the earliest, and after the most at the latest.
+FOLD_AT_SHARE = 0.25
+MIN_BATCHES_PER_EPOCH = 16
+MAX_BATCHES_PER_EPOCH = 1_024
 
 
 class BatchOrderError(RuntimeError):
     """A batch does not follow the stored ones, as when a stream's progress folder was lost or swapped."""
 
 
-def _write_batch(rows: DataFrame, batch_id: int, folder: StoragePath, marker: str) -> None:
-    """Write and mark a batch's folder. Every writer starts at batch 0, so that batch remembers whose it is."""
-    writer = f"WRITER_{current_stream_id(rows.sparkSession) or 'job'}"
-    if batch_id == 0 and folder.is_marked(marker) and not folder.is_marked(writer):
-        raise BatchOrderError(f"{folder} belongs to another stream or job")
-    rows.write.mode("overwrite").parquet(str(folder))
-    if batch_id == 0:
-        folder.mark(writer)
-    folder.mark(marker)
+class Batches:
+    """A folder with a subfolder per batch. Writing one never lists the others, so it does not slow down with age."""
 
-
-class BatchTable:
-    """An append-only table. The catalog shows just the declared columns.
-
-    Writing a batch never lists the earlier ones, so it takes as long in a table's tenth year as on its first day.
-    """
-
-    def __init__(self, warehouse: Warehouse, table: Table):
-        self.table = table
-        self._spark = warehouse.spark
-        self._folder = warehouse.folder(table.name)
-        name = table.name.removesuffix(SUFFIX)
-        if warehouse.folder(name).is_marked():
-            raise BatchOrderError(f"{name} was written as a whole; keep its batches in another namespace")
-        warehouse.ensure(table)
+    def __init__(self, spark: SparkSession, folder: StoragePath, schema: StructType, first: int = INITIAL_LOAD):
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._first = first
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch finished writing."""
-        return self._batch_folder(batch_id).is_marked()
+        return batch_folder(self._folder, batch_id).exists()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch, in place of any that an earlier attempt at it left."""
-        if batch_id != INITIAL_LOAD and self.has_batch(batch_id + 1):
-            raise BatchOrderError(f"{self.table.name} has a later batch already and cannot take batch {batch_id}")
-        _write_batch(conform(rows, self.table.schema), batch_id, self._batch_folder(batch_id), COMPLETE)
+        """Store the rows of one batch. If an earlier attempt of the same stream or job finished, its rows stay."""
+        folder, writer = batch_folder(self._folder, batch_id), f"WRITER_{current_stream_id(self._spark) or 'job'}"
+        if batch_id != INITIAL_LOAD:
+            if folder.exists() and not folder.is_marked(writer):
+                raise BatchOrderError(f"{folder} belongs to another stream or job")
+            if self.has_batch(batch_id + 1):
+                raise BatchOrderError(f"{self._folder} has a later batch already and cannot take batch {batch_id}")
+        if not folder.exists():
+            folder.fill(conform(rows, self._schema).write.parquet, writer)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
-        if before == INITIAL_LOAD:
-            return empty_table(self._spark, self.table.schema)
-        partitioned = StructType([*self.table.schema, *columns(batch_id=BIGINT)])
+        if before == self._first:
+            return empty_table(self._spark, self._schema)
+        partitioned = StructType([*self._schema, *columns(batch_id=BIGINT)])
         rows = self._spark.read.schema(partitioned).parquet(self._folder.literal)
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
     def read_batches(self, *batch_ids: int) -> DataFrame:
-        folders = [self._batch_folder(batch_id).literal for batch_id in batch_ids]
-        return self._spark.read.schema(self.table.schema).parquet(*folders)
+        """The rows of those of the given batches that are stored."""
+        folders = [batch_folder(self._folder, batch_id).literal for batch_id in filter(self.has_batch, batch_ids)]
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def highest(self, value: Column, before: int) -> int | None:
         """The greatest of a value that rises from batch to batch, such as an id. Reads only as far back as needed."""
-        earlier, reach = range(INITIAL_LOAD, before), 1
+        earlier, reach = range(self._first, before), 1
         while earlier:
-            recent = [batch_id for batch_id in earlier[-reach:] if self.has_batch(batch_id)]
+            recent = list(filter(self.has_batch, earlier[-reach:]))
             found = self.read_batches(*recent).agg(F.max(value)).first()[0] if recent else None
             if found is not None:
                 return found
             earlier, reach = earlier[:-reach], reach * 2
         return None
 
-    def _batch_folder(self, batch_id: int) -> StoragePath:
-        return self._folder / f"batch_id={batch_id}"
+
+class BatchTable(Batches):
+    """An append-only table. The catalog shows just the declared columns."""
+
+    def __init__(self, tables: TableFolders, table: Table):
+        super().__init__(tables.spark, tables.folder(table.name), table.schema)
+        self.table = table
+        _ensure(tables, table, versioned=False)
 
 
 class KeyedTable:
     """A table whose rows are inserted, updated and deleted by key.
 
-    Parquet files cannot change, so each batch appends the rows it changed to `<name>__versions`, and the view
-    `<name>` shows each key's newest version. A batch thus costs what it changes, not what the table holds.
+    Parquet files cannot change, so a batch appends the rows it changed and costs no more than that. From time to time
+    the changes are folded into a new snapshot. A reader scans the newest snapshot, which its filters reach, and ranks
+    only the changes since.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table):
+    def __init__(self, tables: TableFolders, table: Table):
         self.table = table
-        self.versions = BatchTable(warehouse, versions_of(table))
+        self._tables = tables
+        self._folder = tables.folder(table.name)
+        _ensure(tables, table, versioned=True)
+
+    def is_blank(self, before: int | None = None) -> bool:
+        """Whether no batch is stored at all, or none before the given one."""
+        if before == INITIAL_LOAD:
+            return True
+        epoch = self._epoch(before)
+        has_changes = before != 0 and self._changes(epoch).has_batch(0)
+        return not (has_changes or self._snapshot(epoch).has_batch(epoch.batch_id))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one new version per key. An optional `change_kind` column says what happened, such as `DELETED`."""
-        self.versions.write(rows.withColumn("version", F.lit(batch_id)), batch_id)
+        changed = conform(rows.withColumn("version", F.lit(batch_id)), versioning.change_schema(self.table))
+        if batch_id == INITIAL_LOAD:
+            self._write_snapshot(changed.where(~_is_deletion()), batch_id)
+            return
+        epoch = self._epoch(batch_id)
+        self._changes(epoch).write(changed, batch_id)
+        batches = batch_id - epoch.batch_id
+        if batches >= MAX_BATCHES_PER_EPOCH or (
+            batches >= MIN_BATCHES_PER_EPOCH and epoch.changes.size() >= FOLD_AT_SHARE * epoch.snapshot.size()
+        ):
+            self._write_snapshot(self.read(batch_id + 1).sortWithinPartitions(*self.table.key), batch_id)
+            self._tables.refresh(self.table.name)
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or those before the given batch.
 
-        `narrow` cuts the versions down ahead of the shuffle. With any version of a key it must keep the later ones.
+        `narrow` cuts the stored rows down ahead of any shuffle. With any version of a key it must keep the later ones.
         """
-        versions = self.versions.read(before)
-        return self._newest(narrow(versions) if narrow else versions).select(*self.table.schema.names)
+        if before == INITIAL_LOAD:
+            return empty_table(self._tables.spark, self.table.schema)
+        epoch = self._epoch(before)
+        stored, changed = self._snapshot(epoch).read_batches(epoch.batch_id), self._changes(epoch).read(before)
+        if narrow:
+            stored, changed = narrow(stored), narrow(changed)
+        if not self._changes(epoch).has_batch(epoch.batch_id + 1):
+            return stored
+        recency = F.row_number().over(Window.partitionBy(*self.table.key).orderBy(F.desc("version")))
+        newest = changed.withColumn("recency", recency).where((F.col("recency") == 1) & ~_is_deletion())
+        return self._match(stored, changed, "left_anti").union(newest.select(*self.table.schema.names))
 
     def read_with_changes(self, since: int = INITIAL_LOAD) -> DataFrame:
         """The current rows, with `change_kind` naming the first change after the given batch."""
-        change = F.when(F.col("version") > since, F.col("change_kind"))
-        all_versions = self._newest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        versions = self.versions.read().withColumn("first_change", F.last(change, ignorenulls=True).over(all_versions))
-        change_kind = F.coalesce("first_change", F.lit(UNCHANGED)).alias("change_kind")
-        return self._newest(versions).select(*self.table.schema.names, change_kind)
-
-    def _newest_first(self) -> WindowSpec:
-        return Window.partitionBy(*self.table.key).orderBy(F.desc("version"))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        ranked = versions.withColumn("recency", F.row_number().over(self._newest_first()))
-        return ranked.where((F.col("recency") == 1) & ~F.col("change_kind").eqNullSafe(DELETED))
-
-
-class CarriedRows:
-    """Rows that each batch hands on to the next.
-
-    Batches alternate between two folders. One that runs again still finds what its predecessor left, and nothing
-    piles up.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
-        self._spark = warehouse.spark
-        self._folder = warehouse.location / "_carried" / name
-        self._schema = schema
-
-    def before(self, batch_id: int) -> DataFrame:
-        """What the previous batch left; no rows for the first."""
-        if self._slot(batch_id - 1).is_marked(f"BATCH_{batch_id - 1}"):
-            return self.after(batch_id - 1)
-        if batch_id > 0 or self._slot(batch_id - 1).exists():
-            raise BatchOrderError(f"{self._folder} does not hold what batch {batch_id} has to start from")
-        return empty_table(self._spark, self._schema)
-
-    def after(self, batch_id: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._slot(batch_id).literal)
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        _write_batch(conform(rows, self._schema), batch_id, self._slot(batch_id), f"BATCH_{batch_id}")
-
-    def _slot(self, batch_id: int) -> StoragePath:
-        return self._folder / ("odd" if batch_id % 2 else "even")
-
-
-class MergeJournal:
-    """Does for a batch job what a progress folder does for a stream: numbers its runs and knows how far they got.
-
-    A finished run leaves an empty file named after its batch id and the last `seq` taken so far. A run that broke
-    off leaves none, and is repeated under the same batch id. `seq` must rise with arrival, as it does in an archive.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        self._folder = warehouse.location / "_journal" / name
-        self._folder.make_folder()
-
-    def load_once(self, load: Callable[[int], None]) -> None:
-        """Call `load(INITIAL_LOAD)` unless a run is on record."""
-        if not self._folder.entry_names():
-            load(INITIAL_LOAD)
-            self._record(INITIAL_LOAD, None)
-
-    def run(self, merge: Callable[[int], None]) -> None:
-        """Call `merge(batch_id)` as the next run."""
-        batch_id, taken_up_to = self._next_run()
-        merge(batch_id)
-        self._record(batch_id, taken_up_to)
-
-    def merge_new(self, messages: DataFrame, merge: Callable[[DataFrame, int], None]) -> None:
-        """Call `merge(new_messages, batch_id)` with the messages that arrived after those of the last run, if any."""
-        batch_id, taken_up_to = self._next_run()
-        new = messages if taken_up_to is None else messages.where(F.col("seq") > taken_up_to)
-        last_seq = new.agg(F.max("seq")).first()[0]
-        if last_seq is not None:
-            merge(new.where(F.col("seq") <= last_seq), batch_id)
-            self._record(batch_id, last_seq)
-
-    def _next_run(self) -> tuple[int, int | None]:
-        runs = [name.split("_") for name in self._folder.entry_names()]
-        batch_id, last_seq = max(runs, key=lambda run: int(run[0]), default=(INITIAL_LOAD, ""))
-        return int(batch_id) + 1, int(last_seq) if last_seq else None
-
-    def _record(self, batch_id: int, last_seq: int | None) -> None:
-        (self._folder / f"{batch_id}_{'' if last_seq is None else last_seq}").touch()
+        folders = [Epoch.after(self._folder, epoch).changes.literal for epoch in versioning.epoch_ids(self._folder)]
+        reader = self._tables.spark.read.schema(versioning.change_schema(self.table))
+        changed = reader.parquet(*folders, recursiveFileLookup=True).where(F.col("version") > since)
+        first = changed.groupBy(*self.table.key).agg(F.min_by("change_kind", "version").alias("change_kind"))
+        change_kind = F.coalesce("change_kind", F.lit(UNCHANGED)).alias("change_kind")
+        return self._match(self.read(), first, "left").select("stored.*", change_kind)
+
+    def highest(self, column: str, before: int) -> int | None:
+        """The greatest of a column that rises with every insertion, such as an id."""
+        if self.is_blank(before):
+            return None
+        epoch = self._epoch(before)
+        found = self._changes(epoch).highest(F.when(F.col("change_kind") == INSERTED, F.col(column)), before)
+        return self._snapshot(epoch).highest(F.col(column), epoch.batch_id + 1) if found is None else found
+
+    def _match(self, stored: DataFrame, changed: DataFrame, how: str) -> DataFrame:
+        return stored.alias("stored").join(changed.alias("changed"), F.expr(versioning.same_key_sql(self.table)), how)
+
+    def _epoch(self, before: int | None) -> Epoch:
+        epoch = Epoch.newest(self._folder, before)
+        if before is not None and before - 1 != epoch.batch_id and not self._changes(epoch).has_batch(before - 1):
+            raise BatchOrderError(f"{self.table.name} does not hold what batch {before} has to start from")
+        return epoch
+
+    def _snapshot(self, epoch: Epoch) -> Batches:
+        return Batches(self._tables.spark, epoch.snapshot, self.table.schema, first=epoch.batch_id)
+
+    def _changes(self, epoch: Epoch) -> Batches:
+        return Batches(self._tables.spark, epoch.changes, versioning.change_schema(self.table), epoch.batch_id + 1)
+
+    def _write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
+        epoch = Epoch.after(self._folder, batch_id)
+        epoch.make_folders()
+        self._snapshot(epoch).write(rows, batch_id)
+
+
+def _ensure(tables: TableFolders, table: Table, versioned: bool) -> None:
+    if tables.folder(table.name).is_marked():
+        raise BatchOrderError(f"{table.name} was not written under its declared layout and takes no batches")
+    tables.ensure(table, versioned)
+
+
+def _is_deletion() -> Column:
+    return F.col("change_kind").eqNullSafe(DELETED)

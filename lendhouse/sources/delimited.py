@@ -6,6 +6,7 @@ replacement characters without complaint, and overlooks a wrong number of fields
 
 import codecs
 import csv
+import re
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -18,6 +19,7 @@ from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import lookup, with_computed_once
 from lendhouse.runtime import materialize
 from lendhouse.sources.paths import StoragePath
+from lendhouse.sources.warehouse import POSITION
 
 # Candidate delimiters; the first wins a tie.
 DELIMITERS = (";", ",", "\t")
@@ -26,6 +28,7 @@ UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 CP1252 = "cp1252"
 
+_SPARE_FIELDS = 1_000
 _PARTS_PREFIX = "file_name="
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _EXPORT_OPTIONS = {"header": "true", "escape": '"', "lineSep": "\n"}
@@ -171,10 +174,17 @@ def _decode_header(raw: bytes, encoding: str) -> str:
 def _with_fields(lines: DataFrame, delimiter: str, width: int) -> DataFrame:
     names = [f"field_{number}" for number in range(width)]
     schema = ", ".join(f"{name} string" for name in [*names, "malformed"])
-    options = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": "malformed"}
+    # The parser aborts on a line with more fields than it has room for, so such a line is rejected unparsed.
+    room = width + _SPARE_FIELDS
+    mark = re.escape(delimiter)
+    quoted_fields = rf'(?:\A|(?<={mark}))"(?:[^"]++|"")*+"(?={mark}|\z)'
+    delimiters = F.regexp_count(F.regexp_replace("line", quoted_fields, ""), F.lit(mark))
+    fits = (F.octet_length("line") < room) | (delimiters < room)
+
+    options = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": "malformed", "maxColumns": room + 1}
     record = F.col("record")
-    fields = F.when(record["malformed"].isNull(), F.array(*[record[name] for name in names]))
-    parsed = with_computed_once(lines, record=F.from_csv("line", schema, options))
+    fields = F.when(record.isNotNull() & record["malformed"].isNull(), F.array(*[record[name] for name in names]))
+    parsed = with_computed_once(lines, record=F.from_csv(F.when(fits, F.col("line")), schema, options))
     return parsed.select("position", "line", fields.alias("fields"))
 
 
@@ -196,17 +206,25 @@ def read_csv(spark: SparkSession, path: str, dialect: Dialect, schema: StructTyp
     return numbered.select("row_no", *declared_columns(schema)), file.rejects
 
 
-def infer_table(file: ParsedFile) -> DataFrame:
-    """The records under the header's names. All values of a column decide if it is bigint, double or string."""
-    text = F.col("cell_text")
-    is_bigint = F.when(~text.contains("."), text.try_cast("bigint")).isNotNull()
-    width = F.when(~text.rlike(_NUMBER), 2).when(is_bigint, 0).otherwise(1)
-    widest_type = F.lit(["bigint", "double", "string"])[F.max(width)]
-    types = dict(_cells(file).where(text.isNotNull()).groupBy("column_no").agg(widest_type).collect())
+def infer_table(file: ParsedFile) -> tuple[DataFrame, int]:
+    """The records under the header's names, followed by their `POSITION`, and the number of rejected lines.
 
-    records = file.records.select(F.transform("fields", _without_marker).alias("cells"))
-    typed = [records.cells[number].try_cast(types.get(number, "string")) for number in range(len(file.header))]
-    return records.select(*typed).toDF(*_column_names(file.header))
+    All values of a column decide if it is bigint, double or string. That takes one pass, with no shuffle of cells.
+    """
+
+    def generality(text: Column) -> Column:
+        is_bigint = F.when(~text.contains("."), text.try_cast("bigint")).isNotNull()
+        return F.when(~text.rlike(_NUMBER), 2).when(is_bigint, 0).when(text.isNotNull(), 1)
+
+    lines = file.lines.select("position", F.transform("fields", _without_marker).alias("cells"))
+    widest = [F.expr(f"max(generalities[{number}])") for number in range(len(file.header))]
+    graded = with_computed_once(lines, generalities=F.transform("cells", generality))
+    rejected_count, *found = graded.agg(F.count_if(F.col("generalities").isNull()), *widest).first()
+
+    types = [{0: "bigint", 1: "double"}.get(grade, "string") for grade in found]
+    typed = [lines.cells[number].try_cast(data_type) for number, data_type in enumerate(types)]
+    records = lines.where(F.col("cells").isNotNull()).select(*typed, "position")
+    return records.toDF(*_column_names(file.header), POSITION), rejected_count
 
 
 def _cells(file: ParsedFile) -> DataFrame:
@@ -224,7 +242,7 @@ def _column_names(header: tuple[str, ...]) -> list[str]:
     names: dict[str, str] = {}
     for number, name in enumerate(header):
         name = name if name.strip() else f"column_{number}"
-        while name.lower() in names:
+        while name.lower() in (*names, POSITION):
             name = f"{name}_{number}"
         names[name.lower()] = name
     return list(names.values())
@@ -239,13 +257,23 @@ def value_counts(file: ParsedFile) -> DataFrame:
     )
 
 
-def export(rows: DataFrame, folder: str) -> None:
-    """Write comma-separated UTF-8 with a header and doubled quotes, in place of an earlier export but nothing else."""
-    StoragePath(rows.sparkSession, folder).check_replaceable(".csv")
-    writer = rows.write.mode("overwrite").options(**_EXPORT_OPTIONS)
-    writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+def export(rows: DataFrame, folder: str) -> str:
+    """Write comma-separated UTF-8 with a header and doubled quotes, and return the subfolder that holds it.
 
+    The exports in a folder are numbered, and the newest replaces the others for `read_export`. None is deleted.
+    """
+    target = _export_folder(rows.sparkSession, folder, offset=1)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    target.fill(rows.write.options(**_EXPORT_OPTIONS, **untrimmed).csv)
+    return str(target)
 
-def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read back what `export` wrote. Text returns unchanged, except that empty text is null."""
-    return spark.read.options(**_EXPORT_OPTIONS).csv(StoragePath(spark, folder).literal, schema, multiLine=True)
+
+def read_export(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Read back what `export` last wrote. Text returns unchanged, except that empty text is null."""
+    return spark.read.options(**_EXPORT_OPTIONS).csv(_export_folder(spark, folder).literal, schema, multiLine=True)
+
+
+def _export_folder(spark: SparkSession, folder: str, offset: int = 0) -> StoragePath:
+    root = StoragePath(spark, folder)
+    numbers = [int(found[1]) for name in root.entry_names() if (found := re.fullmatch("export-([0-9]+)", name))]
+    return root / f"export-{max(numbers, default=0) + offset}"

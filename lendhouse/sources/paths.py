@@ -1,8 +1,11 @@
 """Paths on any file system that Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Callable
+from functools import cache
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 # Marks a folder whose write has finished. Spark's own marker can be switched off.
@@ -17,9 +20,10 @@ class StoragePath:
         unqualified = self._hadoop("fs.Path")(path)
         self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unqualified)
+        self._text = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self}/{name}")
@@ -40,42 +44,54 @@ class StoragePath:
         return self._files.getFileStatus(self._path).isDirectory()
 
     def entry_names(self) -> list[str]:
-        """The names in this folder, less those that Spark treats as hidden."""
+        """The names in this folder, less those that Spark treats as hidden. A missing folder has none."""
+        if not self.exists():
+            return []
         # Joined inside the JVM, since a call per entry takes minutes for a large table.
         paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
         joined = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def check_replaceable(self, suffix: str) -> None:
-        """Raise unless the path is free or holds only Spark's own part files, so that a slip cannot wipe a folder."""
-        entries = self.entry_names() if self.exists() else []
-        if not all(name.startswith("part-") and name.endswith(suffix) for name in entries):
-            raise FileExistsError(f"{self} holds something other than an earlier {suffix} output and is not replaced")
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Make a folder that does not exist yet, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
-        self._files.deleteOnExit(self._path)
+    def fill(self, write: Callable[[str], None], marker: str = COMPLETE) -> None:
+        """Have `write` make a hidden folder, and give that this path. So the folder appears whole or not at all."""
+        staging = self._hidden_sibling()
+        write(str(staging))
+        staging.mark(marker)
+        staging.rename(self)
 
     def touch(self) -> None:
         self._files.create(self._path).close()
 
     def write_bytes(self, content: bytes) -> None:
-        """Make a small file that does not exist yet."""
-        stream = self._files.create(self._path, False)
+        """Make a small file that does not exist yet. It appears whole or not at all."""
+        staging = self._hidden_sibling()
+        stream = self._files.create(staging._path)
         try:
             stream.write(content)
         finally:
             stream.close()
+        staging.rename(self)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def mark(self, marker: str = COMPLETE) -> None:
-        """Leave an empty, hidden file in this folder. Overwriting the folder takes it away."""
+        """Leave an empty, hidden file in this folder."""
         (self / f"_{marker}").touch()
 
     def is_marked(self, marker: str = COMPLETE) -> bool:
@@ -85,5 +101,30 @@ class StoragePath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self} to {target}")
 
+    def _hidden_sibling(self) -> "StoragePath":
+        return StoragePath(self._spark, f"{str(self).rpartition('/')[0]}/_staging-{uuid.uuid4().hex}")
+
     def _hadoop(self, name: str) -> JavaClass:
-        return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
+        return _java_class(self._spark._jvm, f"org.apache.hadoop.{name}")
+
+
+class OwnFolder(StoragePath):
+    """A folder made here under a random name. It is the only kind of path that the library ever removes."""
+
+    def __init__(self, parent: StoragePath, label: str):
+        super().__init__(parent._spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(str(self))
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)

@@ -45,12 +45,9 @@ class FolderStream:
         self._folder.make_folder()
 
     def append(self, rows: DataFrame, publication: str | None = None) -> None:
-        attempt = uuid.uuid4().hex
-        target = self._folder / (publication or attempt)
+        target = self._folder / (publication or uuid.uuid4().hex)
         if not target.exists():
-            staging = self._folder / f"_staging-{attempt}"
-            conform(rows, self._schema).write.parquet(str(staging))
-            staging.rename(target)
+            target.fill(conform(rows, self._schema).write.parquet)
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._schema).parquet(str(self._folder), recursiveFileLookup=True)

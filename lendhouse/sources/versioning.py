@@ -1,35 +1,81 @@
-"""Rows that change, kept as versions in an append-only table `<name>__versions` behind a view `<name>`."""
+"""Rows that change, kept as a snapshot and the changes since, behind a view.
 
-from pyspark.sql.types import StructField, StructType
+A versioned table's folder holds one epoch per snapshot. Readers need only the newest.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql.types import StructType
 
 from lendhouse.schemas import BIGINT, TEXT, Table, columns
+from lendhouse.sources.paths import StoragePath
 
-SUFFIX = "__versions"
+INITIAL_LOAD = -1
 
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
 UNCHANGED = "unchanged"
 
-_BOOKKEEPING = columns(version=BIGINT, change_kind=TEXT)
+_EPOCH_PREFIX = "since_"
+
+
+def batch_folder(parent: StoragePath, batch_id: int) -> StoragePath:
+    return parent / f"batch_id={batch_id}"
+
+
+def change_schema(table: Table) -> StructType:
+    """A changed row also has the batch that wrote it as its `version`, and a `change_kind`."""
+    return StructType([*table.schema, *columns(version=BIGINT, change_kind=TEXT)])
+
+
+@dataclass(frozen=True)
+class Epoch:
+    """The table as one batch left it, and the later batches' changes. The first snapshot may be empty."""
+
+    batch_id: int
+    snapshot: StoragePath
+    changes: StoragePath
+
+    @classmethod
+    def after(cls, folder: StoragePath, batch_id: int) -> "Epoch":
+        return cls(batch_id, *(folder / f"{_EPOCH_PREFIX}{batch_id}/{part}" for part in ("snapshot", "changes")))
+
+    @classmethod
+    def newest(cls, folder: StoragePath, before: int | None = None) -> "Epoch":
+        """The epoch that is current, or was when the given batch began."""
+        for batch_id in reversed(epoch_ids(folder)):
+            epoch = cls.after(folder, batch_id)
+            if (before is None or batch_id < before) and batch_folder(epoch.snapshot, batch_id).exists():
+                return epoch
+        return cls.after(folder, INITIAL_LOAD)
+
+    def make_folders(self) -> None:
+        self.snapshot.make_folder()
+        self.changes.make_folder()
+
+
+def epoch_ids(folder: StoragePath) -> list[int]:
+    return sorted(int(name.removeprefix(_EPOCH_PREFIX)) for name in folder.entry_names())
 
 
-def versions_of(table: Table) -> Table:
-    """The table of versions. Its schema marks the key, so the files alone are enough to restore the view."""
-    marked = [
-        StructField(field.name, field.dataType, metadata={"key": field.name in table.key}) for field in table.schema
-    ]
-    return Table(table.name + SUFFIX, StructType([*marked, *_BOOKKEEPING]))
+def same_key_sql(table: Table) -> str:
+    """Whether a `stored` and a `changed` row have one key. Only a plain equality lets a filter reach both sides."""
+    return " AND ".join(
+        f"stored.{name} {'=' if name in table.not_null else '<=>'} changed.{name}" for name in table.key
+    )
 
 
-def current_rows_sql(versions: str, schema: StructType) -> str:
-    """The SELECT of each key's newest version, unless that deletes it."""
-    key = [field.name for field in schema if field.metadata.get("key")]
+def current_rows_sql(table: Table, snapshot: str, changes: str) -> str:
+    """The SELECT of the snapshot's untouched rows and each other key's newest version, unless that deletes it."""
+    names = ", ".join(table.schema.names)
     return f"""
-        SELECT {", ".join(name for name in schema.names if name not in _BOOKKEEPING.names)}
+        SELECT {names} FROM {snapshot} AS stored LEFT ANTI JOIN {changes} AS changed ON {same_key_sql(table)}
+        UNION ALL
+        SELECT {names}
         FROM (
-            SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY version DESC) AS recency
-            FROM {versions}
+            SELECT *, row_number() OVER (PARTITION BY {", ".join(table.key)} ORDER BY version DESC) AS recency
+            FROM {changes}
         )
         WHERE recency = 1 AND change_kind IS DISTINCT FROM '{DELETED}'
     """

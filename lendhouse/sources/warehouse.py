@@ -1,68 +1,135 @@
 """A namespace of Parquet tables in the session's catalog."""
 
+import atexit
+import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendhouse.operators.tables import check_constraints, conform
-from lendhouse.runtime import cached, scratch_folder
+from lendhouse.runtime import scratch_folder
 from lendhouse.schemas import Table
 from lendhouse.sources import versioning
-from lendhouse.sources.paths import StoragePath
+from lendhouse.sources.paths import OwnFolder, StoragePath
+from lendhouse.sources.versioning import INITIAL_LOAD, Epoch
+
+# A column of this name is stored with a table but left out of the catalog.
+POSITION = "__position"
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
+_DEFINITION = "_table.json"
+
+
+class TableFolders:
+    """Tables in the subfolders of a location. Each keeps its definition, so the files alone can restore a catalog."""
+
+    def __init__(self, spark: SparkSession, location: StoragePath):
+        self.spark = spark
+        self.location = location
+
+    def folder(self, name: str) -> StoragePath:
+        return self.location / _checked(name).lower()
+
+    def ensure(self, table: Table, versioned: bool = False) -> None:
+        """Create the table, empty and with its declared schema, unless it exists."""
+        folder = self.folder(table.name)
+        if not _holds_table(folder):
+            _check_free(folder)
+            fields = {"schema": table.schema.jsonValue(), "key": table.key, "not_null": table.not_null}
+            (folder / _DEFINITION).write_text(json.dumps(fields | {"versioned": versioned}))
+        if versioned:
+            Epoch.after(folder, INITIAL_LOAD).make_folders()
 
+    def refresh(self, name: str) -> None:
+        """Let readers see what was last written. Bare folders have nobody to tell."""
 
-class Warehouse:
+
+class Replacement(TableFolders):
+    """New tables, written aside until `Warehouse.replacement` puts all of them in place."""
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows under their own schema. The result can be read until the replacement ends."""
+        rows.write.parquet(str(self.folder(name)))
+        self.folder(name).mark()
+        self.ensure(Table(name, rows.drop(POSITION).schema))
+        return self.spark.read.schema(rows.schema).parquet(self.folder(name).literal)
+
+    def load(self, table: Table, rows: DataFrame) -> None:
+        """Store rows as a table's initial load, and raise unless they keep its key and not-null rules."""
+        self.ensure(table)
+        folder = versioning.batch_folder(self.folder(table.name), INITIAL_LOAD)
+        conform(rows, table.schema).write.parquet(str(folder))
+        check_constraints(self.spark.read.schema(table.schema).parquet(folder.literal), table)
+
+
+class Warehouse(TableFolders):
     """The tables of one namespace, each in a folder of its name under `location`.
 
     The namespace is created if it is missing. Tables that an earlier application left at the location are entered
-    into the catalog, so a warehouse works with or without a lasting metastore.
+    into the catalog, so a warehouse works with or without a lasting metastore. No stored table is ever deleted: a
+    replaced one is kept under `_retired`.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
-        self.spark = spark
         self.namespace = _checked(namespace)
-        self.location = _ensure_namespace(spark, namespace, location)
-        self._register_stored_tables()
+        super().__init__(spark, _ensure_namespace(spark, namespace, location))
+        self._pending = self.location / "_replacements"
+        for name in self._pending.entry_names():
+            if (self._pending / name).is_marked():
+                self._put_in_place(self._pending / name)
+        for name in self._table_names():
+            if not self.exists(name):
+                self._register(name)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse whose files last until the application ends."""
-        return cls(spark, f"lendhouse_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        """A new, empty warehouse whose files and namespace last until the application ends."""
+        warehouse = cls(spark, f"lendhouse_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_namespace, spark, warehouse.namespace)
+        return warehouse
 
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{_checked(name)}`"
 
-    def folder(self, name: str) -> StoragePath:
-        return self.location / _checked(name).lower()
-
     def exists(self, name: str) -> bool:
         """Whether the table is there. A first write that broke off does not count."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def ensure(self, table: Table) -> None:
-        """Create the table, empty and with its declared schema, unless the catalog has it."""
+    def ensure(self, table: Table, versioned: bool = False) -> None:
         if not self.exists(table.name):
-            self.folder(table.name).make_folder()
-            self._register(table.name, schema=table.schema)
+            super().ensure(table, versioned)
+            self._register(table.name)
+
+    def refresh(self, name: str) -> None:
+        if not self.exists(f"{name}__changes"):
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return
+        # The snapshot moves first, because a newer snapshot with older changes still shows the right rows.
+        epoch = Epoch.newest(self.folder(name))
+        for part, folder in (("snapshot", epoch.snapshot), ("changes", epoch.changes)):
+            self.spark.sql(f"ALTER TABLE {self.qualified(f'{name}__{part}')} SET LOCATION :at", args={"at": str(folder)})
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now, with any batches that were added since the session last looked."""
-        versions = name + versioning.SUFFIX
-        self.spark.catalog.refreshTable(self.qualified(versions if self.exists(versions) else name))
+        self.refresh(name)
         return self.spark.table(self.qualified(name))
 
+    def read_with_positions(self, name: str) -> DataFrame:
+        """A replaced table together with the `POSITION` column that was stored with it."""
+        return self.spark.read.parquet(self.folder(name).literal)
+
     def sql(self, question: str) -> DataFrame:
         """Answer SQL whose plain table names mean this namespace's tables or the session's temporary views."""
         catalog = self.spark.catalog
-        for name in self._folder_names():
-            if name.removesuffix(versioning.SUFFIX) in question.lower() and self.exists(name):
-                catalog.refreshTable(self.qualified(name))
+        for name in self._table_names():
+            if name in question.lower() and self.exists(name):
+                self.refresh(name)
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.namespace)
         try:
@@ -70,19 +137,44 @@ class Warehouse:
         finally:
             catalog.setCurrentDatabase(previous)
 
+    @contextmanager
+    def replacement(self) -> Iterator[Replacement]:
+        """Replace all tables written inside the block, or, if it fails, none.
+
+        Once everything is written, only folders are renamed. If the application dies in between, the next one to open
+        the warehouse completes the switch.
+        """
+        pending = OwnFolder(self._pending, "replacement")
+        staged = Replacement(self.spark, pending / "new")
+        try:
+            yield staged
+            for name in staged.location.entry_names():
+                if not _holds_table(self.folder(name)):
+                    _check_free(self.folder(name))
+        except BaseException:
+            pending.remove()
+            raise
+        pending.mark()
+        self._put_in_place(pending)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's schema and content, and return the stored table."""
-        folder = self.folder(name)
-        folder.check_replaceable(".parquet")
-        rows.write.saveAsTable(self.qualified(name), format="parquet", mode="overwrite", path=str(folder))
-        folder.mark()
+        """Make `rows` the table's schema and content, and return the stored table. A failure leaves the old one."""
+        with self.replacement() as staged:
+            staged.write(name, rows)
         return self.spark.table(self.qualified(name))
 
+    def rebuild(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table if the rows keep its key and not-null rules. Batches may follow."""
+        with self.replacement() as staged:
+            staged.load(table, rows)
+        return self.spark.table(self.qualified(table.name))
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, aligned to the declared schema. The table is created on first use."""
+        """Add rows, aligned to the declared schema, all at once. The table is created on first use."""
         self.ensure(table)
-        conform(rows, table.schema).write.insertInto(self.qualified(table.name))
         self.folder(table.name).mark()
+        (self.folder(table.name) / uuid.uuid4().hex).fill(conform(rows, table.schema).write.parquet)
+        self.refresh(table.name)
 
     def write_if_absent(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the stored table. Only if there is none are its rows built and written."""
@@ -90,26 +182,46 @@ class Warehouse:
             return self.read(table.name)
         return self.replace(table.name, conform(build(), table.schema))
 
-    def rebuild(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table if the rows keep its key and not-null rules. If not, the old content stays."""
-        with cached(conform(rows, table.schema)) as aligned:
-            check_constraints(aligned, table)
-            return self.replace(table.name, aligned)
+    def _put_in_place(self, pending: StoragePath) -> None:
+        """Every step can be repeated, so this also finishes a switch that broke off."""
+        new, old = pending / "new", pending / "old"
+        old.make_folder()
+        for name in new.entry_names():
+            self._unregister(name)
+            if self.folder(name).exists():
+                self.folder(name).rename(old / name)
+        for name in new.entry_names():
+            (new / name).rename(self.folder(name))
+            self._register(name)
+        (self.location / "_retired").make_folder()
+        pending.rename(self.location / "_retired" / pending.name)
 
-    def _folder_names(self) -> list[str]:
-        return list(filter(is_identifier, self.location.entry_names())) if self.location.exists() else []
+    def _table_names(self) -> list[str]:
+        return [name for name in filter(is_identifier, self.location.entry_names()) if _holds_table(self.folder(name))]
 
-    def _register_stored_tables(self) -> None:
-        for name in self._folder_names():
-            if not self.exists(name) and _holds_table(self.location / name):
-                self._register(name)
+    def _register(self, name: str) -> None:
+        def point(table_name: str, folder: StoragePath, schema: StructType) -> str:
+            qualified = self.qualified(table_name)
+            self.spark.catalog.createTable(qualified, str(folder), "parquet", schema, recursiveFileLookup="true")
+            return qualified
+
+        stored = json.loads((self.folder(name) / _DEFINITION).read_text())
+        table = Table(name, StructType.fromJson(stored["schema"]), tuple(stored["key"]), tuple(stored["not_null"]))
+        if not stored["versioned"]:
+            point(name, self.folder(name), table.schema)
+            return
+        epoch = Epoch.newest(self.folder(name))
+        snapshot = point(f"{name}__snapshot", epoch.snapshot, table.schema)
+        changes = point(f"{name}__changes", epoch.changes, versioning.change_schema(table))
+        self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {versioning.current_rows_sql(table, snapshot, changes)}")
 
-    def _register(self, name: str, schema: StructType | None = None) -> None:
-        table, path = self.qualified(name), str(self.folder(name))
-        stored = self.spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
-        if name.endswith(versioning.SUFFIX):
-            current_rows = versioning.current_rows_sql(table, stored.schema)
-            self.spark.sql(f"CREATE VIEW {self.qualified(name.removesuffix(versioning.SUFFIX))} AS {current_rows}")
+    def _unregister(self, name: str) -> None:
+        """Take a table out of the catalog. That leaves its files, except for a managed table, which is refused."""
+        for entry in filter(self.exists, (name, f"{name}__snapshot", f"{name}__changes")):
+            kind = self.spark.catalog.getTable(self.qualified(entry)).tableType
+            if kind == "MANAGED":
+                raise FileExistsError(f"{self.qualified(entry)} is not a table of this warehouse")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(entry)}")
 
 
 def is_identifier(name: str) -> bool:
@@ -128,9 +240,18 @@ def _ensure_namespace(spark: SparkSession, namespace: str, location: str | None)
     return actual
 
 
+def _drop_scratch_namespace(spark: SparkSession, namespace: str) -> None:
+    if SparkSession.getActiveSession() is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
+
+
 def _holds_table(folder: StoragePath) -> bool:
-    """Whether a write of the whole table, or of one of its batches, has finished."""
-    return folder.is_marked() or any((folder / entry).is_marked() for entry in folder.entry_names())
+    return (folder / _DEFINITION).exists()
+
+
+def _check_free(folder: StoragePath) -> None:
+    if folder.entry_names() and not folder.is_marked():
+        raise FileExistsError(f"{folder} holds something other than a table and is left alone")
 
 
 def _checked(name: str) -> str:

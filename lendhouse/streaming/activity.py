@@ -1,5 +1,6 @@
 """Live views of what happens at the desk. None has a watermark: an event counts however late it comes."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendhouse.functions.dates import hour_start, interval, period_number
 from lendhouse.operators import cleansing, ledger, visits
-from lendhouse.operators.tables import union_all
+from lendhouse.operators.tables import broadcast_if_few, union_all
 from lendhouse.reports import popularity
 from lendhouse.runtime import cached
 from lendhouse.schemas import BIGINT, LOAN, RETURN, TEXT, TIME, Table, columns
-from lendhouse.sources.batches import BatchTable, CarriedRows, KeyedTable
-from lendhouse.sources.versioning import DELETED
+from lendhouse.session import shuffle_partitions
+from lendhouse.sources.batches import BatchTable, KeyedTable
+from lendhouse.sources.versioning import DELETED, INITIAL_LOAD
 from lendhouse.sources.warehouse import Warehouse
-from lendhouse.streaming.runner import StreamRun
+from lendhouse.streaming.runner import Cycle, StreamRun
 
 HOURLY_LOANS = Table(
     "hourly_loans",
@@ -60,21 +62,20 @@ def start_visits(
     """Keep each customer's visits. A late event extends a stored visit, or joins two into one.
 
     Spark's session windows either drop late events or emit every session in every batch, so the visits are merged
-    into the table instead.
+    into the table instead. A batch takes up only those of a customer's visits that end near or after their earliest
+    new event.
     """
     stored = KeyedTable(warehouse, VISITS)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(visits.activity_spans(batch, gap)) as spans:
-            horizon = spans.agg((F.min("first_event_at") - interval(gap)).cast("string")).first()[0]
+    def merge(cycle: Cycle) -> None:
+        with cached(visits.activity_spans(cycle.rows, gap)) as spans:
+            by_customer = spans.groupBy(F.col("customer_id").alias("visitor"))
+            horizons = broadcast_if_few(by_customer.agg((F.min("first_event_at") - interval(gap)).alias("horizon")))
+            is_near = (F.col("customer_id") == F.col("visitor")) & (F.col("last_event_at") >= F.col("horizon"))
+            known = stored.read(cycle.batch_id, lambda versions: versions.join(horizons, is_near, "left_semi"))
+            stored.upsert(_changed_visits(known, spans, gap), cycle.batch_id)
 
-            def within_reach(versions: DataFrame) -> DataFrame:
-                recent = versions.where(F.col("last_event_at") >= F.lit(horizon).cast(TIME))
-                return recent.join(spans, "customer_id", "left_semi")
-
-            stored.upsert(_changed_visits(stored.read(batch_id, within_reach), spans, gap), batch_id)
-
-    return run.start(transactions, merge)
+    return run.start_in_cycles(transactions, merge)
 
 
 def _changed_visits(known: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -86,7 +87,7 @@ def _changed_visits(known: DataFrame, spans: DataFrame, gap: timedelta) -> DataF
     return union_all(touched, absorbed.withColumn("change_kind", F.lit(DELETED)))
 
 
-def match_signup_loans(messages: DataFrame, salts: int = 8) -> DataFrame:
+def match_signup_loans(messages: DataFrame, salts: int) -> DataFrame:
     """Pair each registration with the customer's loans of the first week, whichever of the two arrives first.
 
     Besides the customer, the join key holds a period as long as that week and a salt. A registration thus meets
@@ -115,9 +116,17 @@ def match_signup_loans(messages: DataFrame, salts: int = 8) -> DataFrame:
     )
 
 
-def start_signup_loans(warehouse: Warehouse, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Append what new customers borrow in their first week, by a join of the two streams."""
-    return run.start(match_signup_loans(messages), BatchTable(warehouse, SIGNUP_LOANS).write)
+def start_signup_loans(
+    warehouse: Warehouse, messages: DataFrame, run: StreamRun, salts: int | None = None
+) -> StreamingQuery:
+    """Append what new customers borrow in their first week, by a join of the two streams.
+
+    More salts spread a hot customer's loans but copy every registration more often. The default balances the two for
+    a customer with a third of the loans. The join's state depends on the number, so the first run's stays in force.
+    """
+    balanced = math.ceil(math.sqrt(3 * shuffle_partitions(warehouse.spark)))
+    matches = match_signup_loans(messages, run.remembered(warehouse.spark, "salts", salts or balanced))
+    return run.start(matches, BatchTable(warehouse, SIGNUP_LOANS).write)
 
 
 def start_popular_books(
@@ -127,11 +136,16 @@ def start_popular_books(
 
     By default it lists every book with 0.02% of the loans, none below 0.01%, and is off by less than 0.01%.
     """
-    summary = CarriedRows(warehouse, POPULAR_BOOKS, columns(book_id=BIGINT, loan_estimate=BIGINT))
+    summaries = BatchTable(warehouse, Table(f"{POPULAR_BOOKS}_summaries", columns(book_id=BIGINT, loan_estimate=BIGINT)))
+
+    def publish(batch_id: int) -> None:
+        warehouse.replace(POPULAR_BOOKS, popularity.frequent_books(summaries.read_batches(batch_id), counters))
 
     def track(batch: DataFrame, batch_id: int) -> None:
-        updated = popularity.update_frequent_books(summary.before(batch_id), ledger.loans(batch), dim_book, counters)
-        summary.save(updated, batch_id)
-        warehouse.replace(POPULAR_BOOKS, popularity.frequent_books(summary.after(batch_id), counters))
+        earlier = summaries.read_batches(batch_id - 1)
+        summaries.write(popularity.update_frequent_books(earlier, ledger.loans(batch), dim_book, counters), batch_id)
+        publish(batch_id)
 
+    if not warehouse.exists(POPULAR_BOOKS):
+        publish(INITIAL_LOAD)
     return run.start(transactions, track)

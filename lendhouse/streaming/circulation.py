@@ -8,46 +8,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lendhouse import schemas
-from lendhouse.jobs.ledger import RunningLedger
+from lendhouse.jobs.ledger import OpenPairs, RunningLedger
 from lendhouse.operators import ledger
+from lendhouse.operators.messages import TRANSACTIONS
+from lendhouse.operators.tables import among
 from lendhouse.reports import stock
 from lendhouse.runtime import cached, run_together
-from lendhouse.sources.batches import BatchTable, CarriedRows
+from lendhouse.schemas import BIGINT, Table, columns
+from lendhouse.sources.batches import BatchTable, KeyedTable
+from lendhouse.sources.versioning import INITIAL_LOAD
 from lendhouse.sources.warehouse import Warehouse
-from lendhouse.streaming.runner import StreamRun
+from lendhouse.streaming.runner import Cycle, StreamRun
 
-BOOK_AVAILABILITY = "book_availability"
+BOOK_AVAILABILITY = Table(
+    "book_availability",
+    columns(book_id=BIGINT, copy_count=BIGINT, on_loan_count=BIGINT, available_count=BIGINT),
+    key=("book_id",),
+    not_null=("book_id",),
+)
 
 
 def start_ledger(warehouse: Warehouse, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the ledger from the transaction topic. A return closes a loan of any earlier batch, however old."""
-    return run.start(messages, RunningLedger(warehouse).apply_messages)
+    """Keep the ledger from the transaction topic. A return closes any stored loan, however old, also a logged one."""
+    running = RunningLedger(warehouse)
+
+    def book(cycle: Cycle) -> None:
+        running.apply_messages(cycle.rows, cycle.batch_id)
+
+    return run.start_in_cycles(messages, book, [TRANSACTIONS.topic])
 
 
 def start_ledger_changes(warehouse: Warehouse, transactions: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append what each loan and return does to the ledger to a log, for systems that follow it."""
     change_log = BatchTable(warehouse, schemas.LEDGER_CHANGES)
-    open_pairs = CarriedRows(warehouse, schemas.LEDGER_CHANGES.name, schemas.OPEN_PAIRS)
+    open_pairs = OpenPairs(warehouse, schemas.LEDGER_CHANGES.name)
 
-    def log_changes(batch: DataFrame, batch_id: int) -> None:
-        with cached(ledger.book(batch, open_pairs.before(batch_id))) as booked:
+    def log_changes(cycle: Cycle) -> None:
+        with cached(ledger.book(cycle.rows, open_pairs.touched_by(cycle.rows, cycle.batch_id))) as booked:
             run_together(
                 warehouse.spark,
-                lambda: change_log.write(ledger.changes(booked), batch_id),
-                lambda: open_pairs.save(ledger.open_pairs(booked), batch_id),
+                lambda: change_log.write(ledger.changes(booked), cycle.batch_id),
+                lambda: open_pairs.update(booked, cycle.batch_id),
             )
 
-    return run.start(transactions, log_changes)
+    return run.start_in_cycles(transactions, log_changes)
 
 
 def start_availability(
     warehouse: Warehouse, dim_book: DataFrame, transactions: DataFrame, run: StreamRun
 ) -> StreamingQuery:
-    """Keep a table of how many copies of each book are out and on the shelf."""
-    open_pairs = CarriedRows(warehouse, BOOK_AVAILABILITY, schemas.OPEN_PAIRS)
+    """Keep a table of how many copies of each book are out and on the shelf.
+
+    It starts with the whole catalogue on the shelf. A batch then counts anew only the books that it has events for,
+    so a later change to the catalogue shows with the book's next event.
+    """
+    open_pairs = OpenPairs(warehouse, BOOK_AVAILABILITY.name)
+    shelves = KeyedTable(warehouse, BOOK_AVAILABILITY)
+    if shelves.is_blank():
+        shelves.upsert(stock.book_availability(dim_book, open_pairs.table.read()), INITIAL_LOAD)
 
-    def count_shelves(batch: DataFrame, batch_id: int) -> None:
-        open_pairs.save(ledger.open_pairs(ledger.book(batch, open_pairs.before(batch_id))), batch_id)
-        warehouse.replace(BOOK_AVAILABILITY, stock.book_availability(dim_book, open_pairs.after(batch_id)))
+    def count_shelves(cycle: Cycle) -> None:
+        batch, batch_id = ledger.bookable(cycle.rows), cycle.batch_id
+        open_pairs.update(ledger.book(batch, open_pairs.touched_by(batch, batch_id)), batch_id)
+        moved_books = dim_book.transform(among(batch.select("copy_id"))).select("book_id")
+        with cached(dim_book.transform(among(moved_books))) as copies:
+            out = open_pairs.table.read(batch_id + 1, among(copies.select("copy_id")))
+            shelves.upsert(stock.book_availability(copies, out), batch_id)
 
-    return run.start(transactions, count_shelves)
+    return run.start_in_cycles(transactions, count_shelves)

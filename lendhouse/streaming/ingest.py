@@ -1,5 +1,7 @@
 """The consumer: from the three topics to the core tables and the ledger."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,45 +10,78 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendhouse import schemas
 from lendhouse.jobs import core
-from lendhouse.jobs.ledger import RunningLedger
-from lendhouse.jobs.star import rebuild_star_from_core
+from lendhouse.jobs.ledger import RunningLedger, ledger_from_log
+from lendhouse.jobs.star import rebuild_star_from_core, star_from_log
 from lendhouse.operators import cleansing
-from lendhouse.operators.messages import TOPICS
+from lendhouse.operators.core import split_event_time
+from lendhouse.operators.ledger import CLOSED
+from lendhouse.operators.messages import TOPICS, TRANSACTIONS
 from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import union_all
 from lendhouse.runtime import cached, current_stream_id, run_together
-from lendhouse.schemas import Table
+from lendhouse.schemas import BIGINT, INT, TEXT, Table
 from lendhouse.sources.batches import BatchTable
 from lendhouse.sources.topics import Topics
+from lendhouse.sources.versioning import INSERTED
 from lendhouse.sources.warehouse import Warehouse
-from lendhouse.streaming.runner import StreamRun
+from lendhouse.streaming.runner import Cycle, StreamRun
 
 GROWING_TABLES = (schemas.CUSTOMERS, schemas.RATINGS, schemas.LOAN_EVENTS, schemas.FEE_PAYMENTS, schemas.REJECTS)
 STATIC_TABLES = (schemas.COPIES, schemas.AUTHORS, schemas.BOOKS, schemas.MEMBERSHIP_TIERS)
 CORE_TABLES = (*GROWING_TABLES, *STATIC_TABLES, schemas.LOAN_LEDGER)
 
+CYCLE_JOURNAL = Table(
+    "cycle_journal",
+    schemas.columns(
+        cycle_no=INT,
+        topic=TEXT,
+        first_seq=BIGINT,
+        last_seq=BIGINT,
+        message_count=BIGINT,
+        rejected_count=BIGINT,
+        backlog_count=BIGINT,
+        open_loan_count=BIGINT,
+    ),
+)
+
+
+@dataclass(frozen=True)
+class Ingested:
+    """A cycle whose core rows and ledger changes are stored, with its typed transactions and registrations."""
+
+    cycle: Cycle
+    transactions: DataFrame
+    registrations: DataFrame
+
 
 def start_ingest(
-    warehouse: Warehouse, inventory: DataFrame, existing_customers: DataFrame, messages: DataFrame, run: StreamRun
+    warehouse: Warehouse,
+    inventory: DataFrame,
+    existing_customers: DataFrame,
+    messages: DataFrame,
+    run: StreamRun,
+    follow_up: Callable[[Ingested], None] | None = None,
 ) -> StreamingQuery:
     """Load the stock and the customer file unless that is done, then keep the core tables up to date.
 
-    Every message of the three topics lands in exactly one of customers, ratings, loan events and rejects.
+    Every message of the three topics lands in exactly one of customers, ratings, loan events and rejects. A ledger that
+    the warehouse has already is carried on. A cycle is finished once `follow_up` has returned.
     """
     spark = warehouse.spark
     for table in (*GROWING_TABLES, schemas.MEMBERSHIP_TIERS):
         warehouse.ensure(table)
-    ledger = RunningLedger(warehouse)
-    run_together(
+    ledger, *_ = run_together(
         spark,
+        lambda: RunningLedger(warehouse),
         lambda: core.load_copies(warehouse, inventory),
         lambda: core.load_books(warehouse, inventory),
         lambda: core.backfill_customers(warehouse, existing_customers),
     )
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
+    def ingest(cycle: Cycle) -> None:
+        batch_id = cycle.batch_id
         with (
-            cached(batch),
+            cached(cycle.rows) as batch,
             cached(cleansing.desk_events_of(batch)) as transactions,
             cached(cleansing.registrations_of(batch)) as registrations,
         ):
@@ -59,8 +94,78 @@ def start_ingest(
                 lambda: core.append_ratings(warehouse, cleansing.ratings_of(batch), batch_id),
                 lambda: core.quarantine(warehouse, batch, batch_id),
             )
+            if follow_up:
+                follow_up(Ingested(cycle, transactions, registrations))
+
+    return run.start_in_cycles(messages, ingest, TOPICS)
+
+
+def start_journaled_ingest(
+    warehouse: Warehouse, inventory: DataFrame, existing_customers: DataFrame, messages: DataFrame, run: StreamRun
+) -> StreamingQuery:
+    """`start_ingest` that also notes, for each cycle and topic, what was taken, what rejected and what still waits."""
+    journal, rejects = BatchTable(warehouse, CYCLE_JOURNAL), BatchTable(warehouse, schemas.REJECTS)
+    open_pairs = RunningLedger(warehouse).open_pairs.table
+
+    def note(ingested: Ingested) -> None:
+        cycle = ingested.cycle
+        waiting = F.map_from_arrays(F.lit(list(cycle.waiting)), F.lit(list(cycle.waiting.values())))
+        stacked = union_all(
+            cycle.rows.select("topic", "seq"),
+            rejects.read_batches(cycle.batch_id).select("topic", "reason"),
+            open_pairs.read(cycle.batch_id + 1).select(F.lit(TRANSACTIONS.topic).alias("topic"), "open_count"),
+        )
+        entries = stacked.groupBy("topic").agg(
+            F.lit(cycle.batch_id + 1).alias("cycle_no"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count("seq").alias("message_count"),
+            F.count("reason").alias("rejected_count"),
+            waiting[F.col("topic")].alias("backlog_count"),
+            F.when(F.col("topic") == TRANSACTIONS.topic, F.zeroifnull(F.sum("open_count"))).alias("open_loan_count"),
+        )
+        journal.write(entries.where(F.col("message_count") > 0), cycle.batch_id)
+
+    return start_ingest(warehouse, inventory, existing_customers, messages, run, note)
+
+
+def start_takeover(
+    warehouse: Warehouse,
+    log: DataFrame,
+    inventory: DataFrame,
+    existing_customers: DataFrame,
+    as_of: date,
+    messages: DataFrame,
+    run: StreamRun,
+) -> StreamingQuery:
+    """Store the ledger and the star of the log unless that is done, then let the consumer carry on in both."""
+    _, star = run_together(
+        warehouse.spark,
+        lambda: ledger_from_log(warehouse, log),
+        lambda: star_from_log(warehouse, log, existing_customers, inventory, as_of),
+    )
+
+    def refresh(ingested: Ingested) -> None:
+        star.apply(split_event_time(ingested.transactions), ingested.registrations, ingested.cycle.batch_id)
 
-    return run.start(messages, ingest)
+    return start_ingest(warehouse, inventory, existing_customers, messages, run, refresh)
+
+
+def takeover_summary(warehouse: Warehouse) -> DataFrame:
+    """For each customer of the stored ledger: where their loans came from, what is still open, and their facts."""
+    ledger, kind, is_open = RunningLedger(warehouse), F.col("change_kind"), F.col("returned_at").isNull()
+    loans = ledger.loans.read_with_changes().groupBy("customer_id").agg(
+        F.count_if(kind != INSERTED).alias("logged_count"),
+        F.count_if(kind == INSERTED).alias("streamed_count"),
+        F.count_if(kind == CLOSED).alias("carried_count"),
+        F.count_if(is_open).alias("open_count"),
+        F.min(F.when(is_open, F.col("loan_id"))).alias("first_open_loan_id"),
+    )
+    unbooked = ledger.anomalies.read().groupBy("customer_id").agg(F.count("*").alias("unbooked_count"))
+    facts = warehouse.read(schemas.FACT_LOAN.name).groupBy("customer_id")
+    fact_totals = facts.agg(F.count("*").alias("fact_count"), F.sum("duration_days").alias("fact_days"))
+    summary = loans.join(unbooked, "customer_id", "left").join(fact_totals, "customer_id", "left")
+    return summary.fillna(0, ["unbooked_count", "fact_count", "fact_days"])
 
 
 def refresh_warehouse(
@@ -68,12 +173,12 @@ def refresh_warehouse(
     inventory: DataFrame,
     existing_customers: DataFrame,
     topics: Topics,
-    progress: str,
+    run: StreamRun,
     as_of: date,
 ) -> DataFrame:
     """All layers in one run: consume what the topics hold, then rebuild the loan star from the core tables."""
     messages = topics.subscribe(TOPICS)
-    start_ingest(warehouse, inventory, existing_customers, messages, StreamRun(progress)).awaitTermination()
+    start_ingest(warehouse, inventory, existing_customers, messages, run).awaitTermination()
     return rebuild_star_from_core(warehouse, warehouse, as_of)
 
 

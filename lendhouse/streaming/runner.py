@@ -1,26 +1,46 @@
-"""Starting streaming queries, and replaying an archive through one."""
+"""Starting streaming queries, working off a backlog in bounded cycles, and replaying an archive through a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendhouse.runtime import scratch_folder
+from lendhouse.operators.ordering import OrderedGroups, running_sum
+from lendhouse.runtime import scratch_folder, temporary_folder
+from lendhouse.sources.journal import MergeJournal
+from lendhouse.sources.paths import StoragePath
 from lendhouse.sources.topics import FolderStream
 
+DEFAULT_CYCLE_LIMIT = 50_000_000
+
+
+@dataclass(frozen=True)
+class Cycle:
+    """A bounded batch, numbered from 0 over the stream's life, and how many rows of each topic still wait after it."""
+
+    rows: DataFrame
+    batch_id: int
+    waiting: Mapping[str, int]
+
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a stream keeps its progress, and how often it looks for input.
+    """Where a stream keeps its progress, how often it looks for input, and how many rows of a topic a cycle takes.
 
-    Without `every` (such as "1 minute"), the stream works off what is there and stops.
+    Without `every` (such as "1 minute"), the stream works off what is there and stops. Change the limit only after a
+    run that ended cleanly; a backlog that was begun is finished under its old limit.
     """
 
     progress: str
     every: str | None = None
+    limit: int = DEFAULT_CYCLE_LIMIT
+
+    def __post_init__(self):
+        if self.limit < 1:
+            raise ValueError("A cycle must take at least one row")
 
     def start(
         self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
@@ -29,20 +49,83 @@ class StreamRun:
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_batch)
         return writer.option("checkpointLocation", self.progress).start()
 
+    def start_in_cycles(
+        self, stream: DataFrame, handle: Callable[[Cycle], None], topics: Sequence[str] | None = None
+    ) -> StreamingQuery:
+        """Hand the stream's rows over in `seq` order, at most `limit` of each topic at a time.
+
+        Without `topics` the stream counts as one. A source can bound a batch only by files or offsets, which for files
+        ignores `seq`, so a larger batch is cut here. After a stop, only the unfinished cycle is handed over again.
+        """
+
+        def handle_batch(batch: DataFrame, number: int) -> None:
+            spark, record = batch.sparkSession, StoragePath(batch.sparkSession, self.progress) / "cycles"
+            first_id = int((record / f"end_of_{number - 1}").read_text()) if number else 0
+            limit, cycles = self.remembered(spark, f"cycles/limit_of_{number}", self.limit), 0
+            for cycles, cycle in enumerate(_cycles(batch, ["topic"] if topics else [], limit, first_id), 1):
+                if not record.is_marked(f"FINISHED_{cycle.batch_id}"):
+                    handle(cycle)
+                    record.mark(f"FINISHED_{cycle.batch_id}")
+            self.remembered(spark, f"cycles/end_of_{number}", first_id + cycles)
 
-def replay(archive: DataFrame, job: Callable[[DataFrame, StreamRun], StreamingQuery], batches: int = 2) -> None:
-    """Feed archived rows through a streaming job in `seq` order, in batches of about equal size.
+        return self.start(stream.where(F.col("topic").isin(*topics)) if topics else stream, handle_batch)
 
-    The job stops after each batch and resumes from its progress folder, as it would under a scheduler.
+    def remembered(self, spark: SparkSession, name: str, value: int) -> int:
+        """The value that was first given under this name, for settings that must last as long as the progress."""
+        file = StoragePath(spark, self.progress) / name
+        if not file.exists():
+            file.write_text(str(value))
+        return int(file.read_text())
+
+
+def _cycles(batch: DataFrame, topic: list[str], limit: int, first_id: int) -> Iterator[Cycle]:
+    """Cut a batch by each row's place in its topic. One that is too large is first laid out with a folder per cycle."""
+    sizes = {"".join(row[:-1]): row[-1] for row in batch.groupBy(*topic).count().collect()}
+    cycles = -(-max(sizes.values(), default=0) // limit)
+    if cycles == 1:
+        yield Cycle(batch, first_id, dict.fromkeys(sizes, 0))
+    if cycles <= 1:
+        return
+    with temporary_folder(batch.sparkSession, "backlog") as folder:
+        reader = batch.sparkSession.read.schema(batch.schema)
+        batch.write.parquet(f"{folder}/whole")
+        placed = OrderedGroups.of(reader.parquet(f"{folder}/whole"), topic, ["seq"]).scan(place=running_sum(F.lit(1)))
+        cut = placed.rows.withColumn("cycle", F.expr(f"(place - 1) div {limit}"))
+        cut.write.partitionBy("cycle").parquet(f"{folder}/cut")
+        for number in range(cycles):
+            waiting = {name: max(size - (number + 1) * limit, 0) for name, size in sizes.items()}
+            yield Cycle(reader.parquet(f"{folder}/cut/cycle={number}"), first_id + number, waiting)
+
+
+def replay(
+    archive: DataFrame,
+    job: Callable[[DataFrame, StreamRun], StreamingQuery],
+    folder: StoragePath | None = None,
+    batches: int = 2,
+    limit: int = DEFAULT_CYCLE_LIMIT,
+) -> None:
+    """Feed archived rows through a streaming job in `seq` order, in batches that span equal ranges of it.
+
+    The job stops after each batch and resumes from its progress, as it would under a scheduler. Source and progress
+    are kept in `folder`, by default in scratch space, and a second replay there feeds only the rows that are new.
     """
     spark = archive.sparkSession
-    folder = scratch_folder(spark, "replay")
-    source = FolderStream(spark, f"{folder}/source", archive.schema)
-    run = StreamRun(f"{folder}/progress")
-
-    shares = [(number + 1) / batches for number in range(batches)]
-    ends = archive.agg(F.percentile_approx("seq", shares, accuracy=20 * batches)).first()[0] or []
-    for after, up_to in pairwise([None, *ends[:-1], None]):
-        batch = archive if after is None else archive.where(F.col("seq") > after)
-        source.append(batch if up_to is None else batch.where(F.col("seq") <= up_to))
+    folder = folder or StoragePath(spark, scratch_folder(spark, "replay"))
+    source = FolderStream(spark, str(folder / "source"), archive.schema)
+    run, runs = StreamRun(str(folder / "progress"), limit=limit), 0
+
+    def catch_up() -> None:
+        nonlocal runs
         job(source.stream(), run).awaitTermination()
+        runs += 1
+
+    def feed(new: DataFrame, number: int) -> None:
+        first, last = new.agg(F.min("seq"), F.max("seq")).first()
+        starts = sorted({first + (last + 1 - first) * step // batches for step in range(batches + 1)})
+        for start, stop in pairwise(starts):
+            source.append(new.where(F.col("seq").between(start, stop - 1)), publication=f"{number}-from-{start}")
+            catch_up()
+
+    MergeJournal(folder).merge_new(archive, feed)
+    if not runs:
+        catch_up()

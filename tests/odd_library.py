@@ -85,6 +85,8 @@ def write(folder):
         schemas.LOAN_RECEIPTS: with_repeats(drawn(60, seqs, days, amounts, kinds)),
         schemas.SHIPMENTS: with_repeats(drawn(60, seqs, ["P1", None], days, days, amounts)),
     }
+    tables[schemas.TOPIC_MESSAGES] += _messages_with_semicolons(stock)
+    tables[schemas.BOOK_HOLDS] = with_repeats(_holds(dice, log, stock))
     for table, rows in tables.items():
         dice.shuffle(rows)
         pq.write_table(arrow_table(table.schema, rows), folder / f"{table.name}.parquet")
@@ -164,6 +166,26 @@ def _messages(dice, log):
     return rows
 
 
+def _messages_with_semicolons(stock):
+    """Loans under a title with a semicolon, which only some of the copies really have."""
+    at, title = datetime(2024, 11, 2), '"Der Hafen"; Band 2'
+    return [
+        (seq, at, "Transaktion", None, f"{LOAN}; {at}; True; {seq % 5 or '??'}; {copy};  {title} ; nan; 1987.0; Roman; a;")
+        for seq, (_, copy, *_) in enumerate(stock[:20], 300)
+    ]
+
+
+def _holds(dice, log, stock):
+    """Holds placed and cancelled just before, at and just after the moment of a loan."""
+    book_of = {copy: book for _, copy, book, *_ in stock}
+    shifts = [timedelta(hours=-50), timedelta(microseconds=-1), timedelta(0), timedelta(microseconds=1)]
+    return [
+        (hold_id, customer, book_of.get(copy, 99), dice.choice([None, *moments * 3]), dice.choice([None, None, *moments]))
+        for hold_id, (_, _, time, _, customer, copy) in enumerate(dice.sample(log, 200))
+        for moments in [[(time or TIMES[-2]) + shift for shift in shifts]]
+    ]
+
+
 def _delivery(dice, stock):
     def lines(rows, delimiter, encoding):
         text = io.StringIO()

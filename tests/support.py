@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -31,6 +32,30 @@ def bag(rows):
     return Counter(tuple(float(f"{cell:.10g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
+def failing(rows):
+    """The same table, but the task that computes a row of it fails."""
+    return rows.where("assert_true(monotonically_increasing_id() < 0, 'a failure made up for the test') IS NULL")
+
+
+def rows_shuffled_and_written(spark, action):
+    """How many rows all stages of an action shuffle and write, by Spark's own task metrics."""
+
+    def totals():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, spark._jvm.java.util.ArrayList())
+        newest_first = stages.iterator()
+        while newest_first.hasNext():
+            stage = newest_first.next()
+            yield stage.stageId(), stage.shuffleWriteRecords(), stage.outputRecords()
+
+    last_stage = next(totals())[0]
+    action()
+    _, shuffled, written = map(sum, zip(*takewhile(lambda stage: stage[0] > last_stage, totals())))
+    return shuffled, written
+
+
 def duck(folder):
     """A DuckDB connection with a view of each Parquet table in the folder."""
     connection = duckdb.connect()

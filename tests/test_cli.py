@@ -4,7 +4,9 @@ from unittest.mock import patch
 
 from lendhouse import schemas
 from lendhouse.cli import main
-from tests.support import bag, day, log_of, story
+from lendhouse.sources.delimited import read_export
+from lendhouse.sources.topics import FolderTopics
+from tests.support import bag, day, log_of, messages_of, story, transaction_message
 
 FILES = {
     "Bestand.csv": ";".join(schemas.STOCK_FILE.names) + "\n41;3;T;A;H;1987.0;Bühne;k;z;\n",
@@ -33,11 +35,33 @@ def test_publish_deduplicate_refresh_and_ask(spark, tmp_path):
         run(f"refresh {warehouse} {files} --as-of {as_of} " + "--topics {at}/topics --progress {at}/consumed")
     run(f"sql {warehouse} " + "--output {at}/answer", QUESTION)
 
-    assert bag(spark.read.csv(str(tmp_path / "answer"), header=True)) == {("Bühne", "34", "01067", "3"): 1}
+    assert bag(spark.read.csv(str(tmp_path / "answer" / "export-1"), header=True)) == {("Bühne", "34", "01067", "3"): 1}
     assert spark.table("cli_core.loan_ledger").where("returned_at IS NOT NULL").count() == 1
     assert spark.table("cli_source.Kunde").count() == 1
 
 
+def test_the_consumer_carries_on_in_a_rebuilt_ledger_and_the_desk_reads_it(spark, tmp_path):
+    def run(command):
+        assert main(f"{command} --namespace cli_desk --location {tmp_path}/tables".split(), spark) == 0
+
+    for name, content in FILES.items():
+        (tmp_path / name).write_text(content.replace("41;3;T;", '41;3;"T; U";'), encoding="latin-1")
+    log_of(spark, story("L1") + story("L2", copy_id=42, first_seq=1)).write.parquet(str(tmp_path / "log"))
+    arrived = [transaction_message(row) for row in story("R4 L5")]
+    arrived[1] = (*arrived[1][:-1], arrived[1][-1].replace("Ein Titel", "T; U"))
+    FolderTopics(spark, str(tmp_path / "topics")).publish(messages_of(spark, arrived))
+
+    run(f"ledger --log {tmp_path}/log")
+    files = f"--stock-file {tmp_path}/Bestand.csv --customer-file {tmp_path}/Kunde.csv"
+    run(f"ingest {files} --topics {tmp_path}/topics --progress {tmp_path}/progress")
+    run(f"desk --customer 7 --output {tmp_path}/out")
+    run("recover")
+
+    assert bag(read_export(spark, str(tmp_path / "out")).select("copy_id")) == {("42",): 1}
+    assert bag(spark.table("cli_desk.cycle_journal")) == {(1, "Transaktion", 0, 1, 2, 1, 0, 1): 1}
+    assert bag(spark.table("cli_desk.quarantine").select("seq", "is_resolved")) == {(1, True): 1}
+
+
 def test_a_log_pulled_from_a_database_goes_back_as_a_ledger(spark, tmp_path):
     (tmp_path / "options").write_text("user=nobody\npassword=made=up\n")
     warehouse = ["--namespace", "cli_mirror", "--location", str(tmp_path / "tables")]

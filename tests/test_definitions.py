@@ -1,7 +1,12 @@
-"""Every query with a single right answer equals its SQL definition."""
+"""Every query with a single right answer equals its SQL definition, and keeps the types and key that users rely on.
 
+`result_shapes.txt` lists those: a query, then its columns as `name:type`, with a star on the key's.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +19,10 @@ from tests.support import bag, duck
 QUERIES = ready_made_queries()
 DEFINED = [name for name in QUERIES if name in definitions.defined_names()]
 STORING = [name for name in DEFINED if "warehouse" in signature(QUERIES[name]).parameters]
+SHAPES = {
+    entry.split()[0]: entry.split()[1:]
+    for entry in re.split(r"\n(?=\S)", Path(__file__).with_name("result_shapes.txt").read_text())
+}
 
 
 def on_exported_tables(spark, query, exported_dir, odd_dir):
@@ -44,7 +53,7 @@ def runs(request, spark, data_root, odd_dir):
 
     def run(name, scenario):
         folder, result = scenario(spark.newSession(), QUERIES[name], str(data_root / "sf0.001"), odd_dir)
-        return folder, result.columns, bag(result)
+        return folder, result.dtypes, bag(result)
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -56,9 +65,13 @@ def runs(request, spark, data_root, odd_dir):
 def test_query_equals_its_definition(runs, name, scenario):
     folder, columns, rows = runs[name, scenario].result()
     definition = duck(folder).sql(definitions.sql_for(name))
-    assert columns == list(definition.columns)
+    assert [column for column, _ in columns] == list(definition.columns)
     assert rows == bag(definition.fetchall())
     assert rows or scenario is on_exported_tables, "the odd library should give every query some rows"
+    if name in SHAPES:
+        assert [":".join(column) for column in columns] == [column.lstrip("*") for column in SHAPES[name]]
+        key = [place for place, column in enumerate(SHAPES[name]) if column.startswith("*")]
+        assert not key or len({tuple(row[place] for place in key) for row in rows}) == rows.total()
 
 
 def test_only_estimates_and_heuristics_lack_a_definition():

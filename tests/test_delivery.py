@@ -1,10 +1,12 @@
 """Delivered files. Their content, broken lines included, is made up for the tests."""
 
+from types import SimpleNamespace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from lendhouse import schemas
-from lendhouse.jobs import delivery
+from lendhouse.jobs import delivery, publishing
 from lendhouse.operators.messages import TOPICS
 from lendhouse.sources import delimited
 from lendhouse.sources.delimited import Dialect
@@ -54,6 +56,13 @@ def test_a_file_restored_in_many_parts_keeps_every_line_as_it_was(spark, tmp_pat
     assert [row.line for row in parsed.lines.orderBy("position").collect()] == lines[1:]
 
 
+def test_a_line_of_very_many_fields_is_rejected_and_counted(spark, warehouse, tmp_path):
+    crowd = ";" * 21_000
+    (loaded,) = delivery.bulk_load(warehouse, deliver(tmp_path, wide=f'a;b\n{crowd}\n"{crowd}";1\nx"{crowd}"\n'.encode()))
+    assert (loaded.error, loaded.rejected_count) == (None, 2)
+    assert bag(warehouse.read("wide")) == {(crowd, 1): 1}
+
+
 def test_an_empty_file_has_no_records(spark, tmp_path):
     assert delimited.parse(spark, *delimited.list_csv_files(spark, deliver(tmp_path, empty=b""))).lines.isEmpty()
 
@@ -82,7 +91,7 @@ def test_the_loaded_tables_are_published_as_keyed_messages(spark, warehouse, tmp
         Rezensionen=b"ID_Kunde;ID_Buch;Wertung;Rezension\n7;3;8;gut\n",
     )
     topics, log = FolderTopics.scratch(spark), log_of(spark, story("L1") + story("L2", copy_id=5, first_seq=1))
-    delivery.load_and_publish(warehouse, folder, log, topics, mode="R")
+    publishing.load_and_publish(warehouse, folder, log, topics, mode="R")
     assert bag(topics.read(TOPICS).select("msg_key", "msg_value")) == bag(
         [
             ("41", "Leihe; 2024-01-02 09:00:00; False; 7; 41; Hafen; None; 1987.0; Roman; abC1; xyZ2"),
@@ -93,12 +102,65 @@ def test_the_loaded_tables_are_published_as_keyed_messages(spark, warehouse, tmp
     )
 
 
+def test_files_in_several_parts_are_published_in_the_order_of_their_lines(spark, warehouse, tmp_path):
+    # Spark reads the larger part first, which here is the later one.
+    parts = {
+        "Kunde": ["ID_Kunde\n0\n1", "\n".join(map(str, range(2, 200)))],
+        "Rezensionen": ["ID_Kunde\n0\n1", "\n".join(map(str, range(2, 200)))],
+        "Katalog": ["ID_Bestand;Titel\n41;first", "41;a later one\n" * 99],
+    }
+    for stem, contents in parts.items():
+        (tmp_path / f"{stem}.csv").mkdir()
+        for number, content in enumerate(contents):
+            (tmp_path / f"{stem}.csv" / f"part-{number}").write_text(content)
+    topics = FolderTopics.scratch(spark)
+    publishing.load_and_publish(warehouse, str(tmp_path), log_of(spark, story("L1")), topics)
+    assert sent(topics, "Neukunden", 1, 2) == [(str(line + 1), str(501 + line), str(line)) for line in range(200)]
+    assert sent(topics, "Bewertung", 1) == [(str(line + 1), str(line)) for line in range(200)]
+    assert sent(topics, "Transaktion", 5) == [("41", "first")]
+
+
+def sent(topics, topic, *fields):
+    messages = topics.read([topic]).orderBy("seq").collect()
+    return [(row.msg_key, *[row.msg_value.split("; ")[field] for field in fields]) for row in messages]
+
+
+def test_a_retry_sends_nothing_twice_and_a_second_delivery_counts_on(spark, warehouse, tmp_path):
+    topics = FolderTopics.scratch(spark)
+
+    def publish(customers, title, events, through=topics):
+        folder = deliver(tmp_path, Kunde=b"ID_Kunde\n" + customers, Katalog=b"ID_Bestand;Titel\n41;" + title)
+        publishing.load_and_publish(warehouse, folder, log_of(spark, story(events)), through)
+
+    def die_after_sending(*arguments, **options):
+        topics.publish(*arguments, **options)
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        publish(b"7\n8", b"Hafen", "L1", through=SimpleNamespace(publish=die_after_sending))
+    publish(b"7\n8", b"Hafen", "L1")
+    assert topics.read(TOPICS).count() == 3
+
+    publish(b"9", b"Der Hafen", "L1 R4")
+    assert sent(topics, "Neukunden", 1, 2) == [("1", "501", "7"), ("2", "502", "8"), ("1", "503", "9")]
+    assert sent(topics, "Transaktion", 0, 5) == [("41", "Leihe", "Hafen"), ("41", "Rückgabe", "Der Hafen")]
+    assert sorted(row.seq for row in topics.read(TOPICS).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_a_file_that_cannot_be_stored_stops_the_publication(spark, warehouse, tmp_path):
+    (warehouse.folder("Katalog") / "in the way").make_folder()
+    folder, topics = deliver(tmp_path, Kunde=b"ID_Kunde\n7", Katalog=b"ID_Bestand\n41"), FolderTopics.scratch(spark)
+    with pytest.raises(publishing.IncompleteDelivery, match="Katalog"):
+        publishing.load_and_publish(warehouse, folder, log_of(spark, []), topics)
+    assert topics.read(TOPICS).isEmpty()
+
+
 def test_nothing_is_published_if_a_file_cannot_be_read(spark, warehouse, tmp_path):
     folder, topics = deliver(tmp_path, Kunde=b"ID_Kunde\n7\n"), FolderTopics.scratch(spark)
     (tmp_path / "Katalog.csv").mkdir()
     (tmp_path / "Katalog.csv" / "part-0.gz").write_bytes(b"not compressed at all")
     with pytest.raises(Py4JJavaError):
-        delivery.load_and_publish(warehouse, folder, log_of(spark, []), topics)
+        publishing.load_and_publish(warehouse, folder, log_of(spark, []), topics)
     assert topics.read(TOPICS).isEmpty()
 
 
@@ -110,6 +172,7 @@ def test_an_export_replaces_the_last_one_and_reads_back_unchanged(spark, tmp_pat
     assert bag(delimited.read_export(spark, folder, rows.schema)) == bag(rows)
 
 
-def test_an_export_never_replaces_other_files(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        delimited.export(spark.range(1), deliver(tmp_path, Kunde=b"keep"))
+def test_an_export_never_removes_a_file(spark, tmp_path):
+    folder = deliver(tmp_path, Kunde=b"keep")
+    first, _ = (delimited.export(spark.range(rows), folder) for rows in (1, 2))
+    assert (tmp_path / "Kunde.csv").read_bytes() == b"keep" and spark.read.csv(first, header=True).count() == 1

@@ -4,11 +4,12 @@ from itertools import product
 import pytest
 
 from lendhouse import schemas
-from lendhouse.jobs.ledger import RunningLedger, rebuild_ledger
+from lendhouse.jobs.ledger import RunningLedger, ledger_from_log, rebuild_ledger
 from lendhouse.operators import core, ledger, star
 from lendhouse.schemas import LOAN, PAIR
 from lendhouse.sources.batches import BatchOrderError
-from tests.support import bag, day, log_of, messages_of, story, transaction_message
+from lendhouse.sources.warehouse import Warehouse
+from tests.support import bag, day, log_of, messages_of, rows_shuffled_and_written, settings, story, transaction_message
 
 
 def every_history(longest):
@@ -71,14 +72,25 @@ def test_loading_and_merging_again_changes_nothing(spark, warehouse):
     log = log_of(spark, story("L1 R2 L3", first_seq=100))
     arrived = messages_of(spark, [transaction_message(row) for row in story("R4 L5 R6")])
     for _ in range(2):
-        running = RunningLedger(warehouse)
-        running.load_log(log)
+        running = ledger_from_log(warehouse, log)
         running.merge_messages(arrived.where("seq < 2"))
         running.merge_messages(arrived)
     merged = running.loans.read_with_changes().select("loan_id", "returned_at", "change_kind")
     assert bag(merged) == bag([(1, day(2), "unchanged"), (2, day(4), "closed"), (3, day(6), "inserted")])
 
 
+def test_a_small_batch_costs_no_more_after_the_open_pairs_grow_tenfold(spark):
+    def cost_with(open_pairs):
+        running = RunningLedger(Warehouse.scratch(spark))
+        running.apply(log_of(spark, [story("L1", copy_id=copy, first_seq=copy)[0] for copy in range(open_pairs)]), 0)
+        batch = log_of(spark, story("R2 L3", first_seq=10**6))
+        return rows_shuffled_and_written(spark, lambda: running.apply(batch, 1))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        (shuffled, written), (shuffled_later, written_later) = cost_with(300), cost_with(3_000)
+    assert shuffled_later <= shuffled < 50 and written_later == written == 3
+
+
 def test_a_rebuild_quarantines_what_it_cannot_book(spark, warehouse):
     rows = [*story("L1", customer_id=None), (1, LOAN, None, False, 7, 41), (2, "Vormerkung", None, None, None, None)]
     assert rebuild_ledger(warehouse, log_of(spark, rows)).isEmpty()

@@ -26,10 +26,10 @@ def test_the_same_delivery_again_leaves_the_stock_as_it_is(spark, warehouse, odd
     stock_file = delivery.find_stock_file(spark, exports.unpack_delivery())
     stock.load(exports.inventory)
     stock.merge_delivery(stock_file)
-    merged = bag(stock.table.read())
+    merged, quarantined = bag(stock.table.read()), bag(stock.rejects.read())
 
-    stock.merge_delivery(stock_file)
+    stock.merge_delivery(delivery.find_stock_file(spark, exports.unpack_delivery()))
 
-    assert bag(stock.table.read()) == merged
+    assert bag(stock.table.read()) == merged and bag(stock.rejects.read()) == quarantined
     assert {row.change_kind for row in stock.table.read_with_changes(since=0).collect()} == {"unchanged"}
     assert {row.reason for row in stock.rejects.read().collect()} == {"field_count", "no_copy_id"}

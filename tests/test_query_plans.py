@@ -54,6 +54,12 @@ def test_a_desk_lookup_reaches_the_scan(spark, odd_dir, plan_of):
     assert scans and all("EqualTo(customer_id,3)" in scan and "interlibrary" not in scan for scan in scans)
 
 
+def test_a_desk_lookup_reaches_every_scan_of_the_stored_ledger(spark, warehouse, odd_dir, plan_of):
+    ledger.ledger_merge(spark, odd_dir, warehouse)
+    scans = re.findall("FileScan.*", plan_of(ledger.open_loans(spark, odd_dir, customer_id=3, warehouse=warehouse)))
+    assert scans and all("loan_ledger__" in scan and "EqualTo(customer_id,3)" in scan for scan in scans)
+
+
 def test_a_hot_key_is_split_when_it_is_looked_up_in_an_aggregate(spark, plan_of):
     eager_splitting = {
         "spark.sql.shuffle.partitions": "20",

@@ -1,14 +1,45 @@
 from datetime import date
 
+import pytest
+from pyspark.errors import PySparkException
+
 from lendhouse import schemas
-from lendhouse.jobs.star import DIM_BOOK_VIOLATIONS, RunningStar, rebuild_star
-from lendhouse.operators import cleansing, core
-from tests.support import bag, frame, log_of, messages_of, registration_message, story, transaction_message
+from lendhouse.jobs.star import DIM_BOOK_VIOLATIONS, rebuild_star, star_from_log
+from lendhouse.operators import cleansing, core, star
+from tests.support import bag, failing, frame, log_of, messages_of, registration_message, story, transaction_message
 
 # A customer made up for the tests.
 CUSTOMER = dict(row_no=1, customer_id=7, birth_date="1.1.1990", postcode="80331")
 
 
+def stored_star(spark, warehouse, log):
+    customer_file, stock = frame(spark, schemas.EXISTING_CUSTOMERS, [CUSTOMER]), frame(spark, schemas.INVENTORY, [])
+    return star_from_log(warehouse, log_of(spark, log), customer_file, stock, date(2024, 10, 1))
+
+
+@pytest.mark.parametrize(("owner", "step"), [(star, "dim_book"), (star.DateDimension, "describe"), (star, "keyed_facts")])
+def test_a_failed_rebuild_or_refresh_leaves_the_star_as_it_was(spark, warehouse, monkeypatch, owner, step):
+    def answer():
+        joined = "fact_loan JOIN dim_age USING (age_id) JOIN dim_location USING (location_id) JOIN dim_date USING (date_id)"
+        return bag(warehouse.sql(f"SELECT age, postcode, loan_month, duration_days FROM {joined}"))
+
+    running, sound = stored_star(spark, warehouse, story("L1 R4")), getattr(owner, step)
+    other = dict(CUSTOMER, birth_date="1.1.2010", postcode="1067")
+    customers = cleansing.clean_customers(frame(spark, schemas.EXISTING_CUSTOMERS, [other]))
+    stock = frame(spark, schemas.INVENTORY, [dict(copy_id=41, book_id=1)])
+    arrived = messages_of(spark, [transaction_message(row) for row in story("L40 R41")])
+    with monkeypatch.context() as patched:
+        patched.setattr(owner, step, lambda *arguments: failing(sound(*arguments)))
+        with pytest.raises(PySparkException):
+            rebuild_star(warehouse, core.split_event_time(log_of(spark, story("L40"))), customers, stock, stock, date.max)
+        if step != "dim_book":
+            with pytest.raises(PySparkException):
+                running.merge_messages(arrived)
+    assert answer() == {(34, "80331", 1, 3): 1}
+    running.merge_messages(arrived)
+    assert answer() == {(34, "80331", 2, 1): 1}
+
+
 def test_a_rebuild_replaces_the_star_and_quarantines_ambiguous_copies(spark, warehouse):
     events = core.split_event_time(log_of(spark, story("L1 R4")))
     customers = cleansing.clean_customers(frame(spark, schemas.EXISTING_CUSTOMERS, [CUSTOMER]))
@@ -33,9 +64,8 @@ def test_a_refresh_keeps_old_keys_and_numbers_new_members_after_them(spark, ware
     def facts():
         return bag(running.read().select(*schemas.FACT_LOAN.schema.names))
 
-    running = RunningStar(warehouse, date(2024, 10, 1))
     log = story("L5") + story("L6", customer_id=8, first_seq=1) + story("R3", copy_id=42, first_seq=2)
-    running.load(log_of(spark, log), frame(spark, schemas.EXISTING_CUSTOMERS, [CUSTOMER]))
+    running = stored_star(spark, warehouse, log)
     assert facts() == {(7, 41, 1, 1, 1, None): 1}
 
     arrived = [transaction_message(row) for row in story("R9") + story("L1", copy_id=42, first_seq=1)]

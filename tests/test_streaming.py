@@ -9,6 +9,7 @@ from lendhouse import schemas
 from lendhouse.operators.messages import TOPICS
 from lendhouse.plans import definitions
 from lendhouse.plans.exports import Exports
+from lendhouse.sources.batches import BatchTable
 from lendhouse.sources.topics import FolderStream, FolderTopics
 from lendhouse.streaming import activity, circulation, ingest
 from lendhouse.streaming.runner import StreamRun, replay
@@ -86,6 +87,41 @@ def test_popular_books_keep_their_bounds_with_far_more_books_than_counters(spark
     assert all(abs(row.loan_estimate - true_loans[row.book_id]) <= total / 200 for row in listed)
 
 
+def test_one_run_takes_a_backlog_in_cycles_and_equals_the_batch_result(spark, warehouse, odd_dir):
+    replay(Exports(spark, odd_dir).messages, partial(circulation.start_ledger, warehouse), batches=1, limit=80)
+    assert BatchTable(warehouse, schemas.LEDGER_ANOMALIES).has_batch(2)
+    assert_holds(warehouse.read("loan_ledger"), odd_dir, "stream_ledger")
+
+
+def test_after_a_stop_only_the_unfinished_cycle_runs_again(spark, tmp_path):
+    topics, handled = FolderTopics.scratch(spark), []
+
+    def handle(cycle):
+        handled.append((cycle.batch_id, sorted(row.seq for row in cycle.rows.collect()), cycle.waiting["a"]))
+        if len(handled) == 2:
+            raise ConnectionError
+
+    def run(limit):
+        StreamRun(str(tmp_path), limit=limit).start_in_cycles(topics.subscribe("ab"), handle, "ab").awaitTermination()
+
+    topics.publish(messages_of(spark, [(seq, day(0), topic) for seq, topic in enumerate("aabaxaa")][::-1]))
+    with pytest.raises(StreamingQueryException):
+        run(limit=2)
+    topics.publish(messages_of(spark, [(seq, day(0), "a") for seq in (7, 8, 9)]))
+    run(limit=3)
+    assert handled == [(0, [0, 1, 2], 3), (1, [3, 5], 1), (1, [3, 5], 1), (2, [6], 0), (3, [7, 8, 9], 0)]
+
+
+def test_the_salt_of_the_signup_join_is_fixed_by_the_first_run(spark, warehouse, odd_dir):
+    salts = iter([3, 7])
+
+    def job(messages, run):
+        return activity.start_signup_loans(warehouse, messages, run, next(salts))
+
+    replay(Exports(spark, odd_dir).messages, job)
+    assert_holds(warehouse.read("signup_loans"), odd_dir, "stream_signup_loans")
+
+
 def test_a_late_event_joins_two_visits(spark, warehouse):
     times = [day(1).replace(hour=10), day(1), day(1).replace(minute=30)]
     log = log_of(spark, [(seq, schemas.LOAN, time, False, 7, seq) for seq, time in enumerate(times)])

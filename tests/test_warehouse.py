@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from lendhouse import schemas
 from lendhouse.jobs import core
@@ -10,11 +11,14 @@ from lendhouse.operators.tables import ConstraintViolation
 from lendhouse.plans.core import core_loan_events
 from lendhouse.plans.exports import Exports
 from lendhouse.plans.marts import query_scan
-from lendhouse.runtime import materialize, run_together, scratch_folder
-from lendhouse.sources.batches import BatchOrderError, BatchTable, KeyedTable, MergeJournal
-from lendhouse.sources.versioning import DELETED
+from lendhouse.runtime import discard, materialize, run_together, scratch_folder
+from lendhouse.sources import batches
+from lendhouse.sources.batches import BatchOrderError, BatchTable, KeyedTable
+from lendhouse.sources.journal import MergeJournal
+from lendhouse.sources.paths import StoragePath
+from lendhouse.sources.versioning import DELETED, INITIAL_LOAD
 from lendhouse.sources.warehouse import Warehouse
-from tests.support import bag, frame, log_of, messages_of, registration_message, story
+from tests.support import bag, failing, frame, log_of, messages_of, registration_message, story
 
 AGES = schemas.DIM_AGE
 
@@ -42,6 +46,39 @@ def test_a_rebuild_that_breaks_a_rule_keeps_the_old_rows(spark, warehouse, rows)
     assert bag(warehouse.read(AGES.name)) == {(9, 90): 1}
 
 
+def test_a_failed_replace_keeps_every_old_table_and_leaves_nothing_behind(spark, warehouse):
+    warehouse.replace("first", spark.range(1))
+    warehouse.replace("second", spark.range(2))
+    with pytest.raises(PySparkException), warehouse.replacement() as staged:
+        staged.write("first", spark.range(10))
+        staged.write("second", failing(spark.range(20)))
+    assert [warehouse.read(name).count() for name in ("first", "second")] == [1, 2]
+    assert not (warehouse.location / "_replacements").entry_names()
+
+
+def test_a_table_can_be_replaced_by_rows_made_from_itself(spark, warehouse):
+    assert warehouse.replace("numbers", warehouse.replace("numbers", spark.range(5)).where("id > 2")).count() == 2
+
+
+def test_a_switch_that_broke_off_is_completed_when_the_warehouse_is_next_opened(spark, warehouse, monkeypatch):
+    warehouse.replace("first", spark.range(1))
+    warehouse.replace("second", spark.range(2))
+    rename = StoragePath.rename
+
+    def die_before_the_second_table(source, target):
+        if str(source).endswith("new/second"):
+            raise ConnectionError
+        rename(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError), warehouse.replacement() as staged:
+        patched.setattr(StoragePath, "rename", die_before_the_second_table)
+        staged.write("first", spark.range(10))
+        staged.write("second", spark.range(20))
+    assert not warehouse.exists("second")
+    reopened = Warehouse(spark, warehouse.namespace)
+    assert [reopened.read(name).count() for name in ("first", "second")] == [10, 20]
+
+
 def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, warehouse):
     core.load_copies(warehouse, frame(spark, "copy_id bigint, book_id bigint", [(41, 3)]))
     KeyedTable(warehouse, AGES).upsert(frame(spark, AGES, [(1, 30)]), 0)
@@ -81,7 +118,7 @@ def test_sql_comes_from_the_caller_and_leaves_the_session_as_it_was(spark, odd_d
 
 def test_a_batch_may_run_again_but_not_after_a_later_one(spark, warehouse):
     table = BatchTable(warehouse, AGES)
-    for batch_id, age in [(0, 30), (1, 99), (1, 40)]:
+    for batch_id, age in [(0, 30), (1, 40), (1, 99)]:
         table.write(frame(spark, AGES, [(batch_id, age)]), batch_id)
     assert bag(warehouse.read(AGES.name)) == bag([(0, 30), (1, 40)])
     assert bag(table.read(before=1)) == {(0, 30): 1}
@@ -96,13 +133,36 @@ def test_sql_sees_the_batches_written_since_the_last_question(spark, warehouse):
         assert bag(warehouse.sql("SELECT age FROM dim_age")) == {(batch_id,): 1}
 
 
-def test_a_table_is_either_rebuilt_or_kept_in_batches(spark, warehouse):
-    warehouse.rebuild(AGES, frame(spark, AGES, []))
+def test_batches_follow_a_rebuild_but_not_a_table_of_undeclared_shape(spark, warehouse):
+    warehouse.rebuild(AGES, frame(spark, AGES, [(1, 10)]))
+    BatchTable(warehouse, AGES).write(frame(spark, AGES, [(2, 20)]), 0)
+    assert bag(warehouse.read(AGES.name)) == bag([(1, 10), (2, 20)])
+
+    warehouse.replace(AGES.name, spark.range(1))
     for kind in (BatchTable, KeyedTable):
-        with pytest.raises(BatchOrderError, match="as a whole"):
+        with pytest.raises(BatchOrderError, match="takes no batches"):
             kind(warehouse, AGES)
 
 
+def test_changes_are_folded_into_snapshots_and_readers_leave_the_older_files_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "MIN_BATCHES_PER_EPOCH", 2)
+    table, schema = KeyedTable(warehouse, AGES), "age_id bigint, age int, change_kind string"
+    table.upsert(frame(spark, AGES, [(1, 10), (2, 20), (None, 0)]), INITIAL_LOAD)
+    other_reader = Warehouse(spark, f"{warehouse.namespace}_reader", str(warehouse.location))
+    changes = [(3, 30, "inserted"), (2, None, DELETED), (None, 1, "updated"), (1, 11, "updated"), (1, 12, "updated")]
+    for batch_id in [0, 1, 1, 2, 3, 4]:
+        table.upsert(frame(spark, schema, [changes[batch_id]]), batch_id)
+
+    for rows in (table.read(), spark.table(warehouse.qualified(AGES.name)), other_reader.read(AGES.name)):
+        assert bag(rows) == bag([(1, 12), (3, 30), (None, 1)])
+        assert all("/since_3/" in file for file in rows.inputFiles())
+    assert bag(table.read(before=3)) == bag([(1, 10), (3, 30), (None, 1)])
+    assert bag(table.read_with_changes().select("change_kind")) == {("updated",): 2, ("inserted",): 1}
+    assert table.highest("age_id", before=5) == 3
+    with pytest.raises(BatchOrderError, match="start from"):
+        table.upsert(frame(spark, schema, []), 7)
+
+
 def test_a_keyed_table_shows_the_newest_version_of_each_key(spark, warehouse):
     table, schema = KeyedTable(warehouse, AGES), "age_id bigint, age int, change_kind string"
     table.upsert(frame(spark, AGES, [(1, 10), (2, 20), (3, 30)]), 0)
@@ -113,7 +173,7 @@ def test_a_keyed_table_shows_the_newest_version_of_each_key(spark, warehouse):
 
 
 def test_a_merge_that_broke_off_is_repeated_under_the_same_batch_id(spark, warehouse):
-    journal, arrived, seen = MergeJournal(warehouse, "trial"), spark.range(4).toDF("seq"), []
+    journal, arrived, seen = MergeJournal(warehouse.folder("trial")), spark.range(4).toDF("seq"), []
 
     def merge(batch, batch_id):
         seen.append((batch_id, sorted(row.seq for row in batch.collect())))
@@ -128,6 +188,22 @@ def test_a_merge_that_broke_off_is_repeated_under_the_same_batch_id(spark, wareh
     assert seen == [(0, [0, 1]), (1, [2, 3]), (1, [2, 3])]
 
 
+@pytest.mark.parametrize("offered", [[(1, "a second delivery")], [(0, "earlier")], [(2, "in a gap")], [(None, "x")]])
+def test_unseen_messages_with_a_low_seq_are_refused_and_not_dropped(spark, warehouse, offered):
+    journal, merged, first = MergeJournal(warehouse.folder("trial")), [], [(1, "a"), (3, "b")]
+
+    def offer(rows):
+        journal.merge_new(frame(spark, "seq long, msg_value string", rows), lambda batch, _: merged.append(batch.count()))
+
+    offer(first)
+    for rows in (offered, first + offered + [(9, "new")]):
+        with pytest.raises(BatchOrderError, match="not merged"):
+            offer(rows)
+    offer([(9, "new")])
+    offer(first)
+    assert merged == [2, 1]
+
+
 def test_a_second_backfill_adds_nothing_and_leaves_streamed_customers_alone(spark, warehouse):
     customer_file = frame(spark, schemas.EXISTING_CUSTOMERS, [dict(row_no=1, customer_id=7)])
     core.append_customers(warehouse, cleansing.registrations_of(messages_of(spark, [registration_message(1, 501)])), 0)
@@ -155,6 +231,13 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_discarded_scratch_table_is_gone_at_once(spark):
+    stored = materialize(spark.range(3))
+    file = StoragePath(spark, stored.inputFiles()[0])
+    discard(stored)
+    assert not file.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
