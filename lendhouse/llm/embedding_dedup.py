@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendhouse.llm.columns import let
 from lendhouse.llm.components import Forest, lowest_reachable
 from lendhouse.llm.cover_tree import DISTANCE_ERROR, CoverTree, chord, close_pairs
-from lendhouse.llm.workers import ship_library
+from lendhouse.llm.workers import prepare_session
 from lendhouse.operators.tables import lookup, union_all, with_computed_once
 from lendhouse.runtime import materialize
 
@@ -133,7 +133,7 @@ def _with_point(members: DataFrame, points: DataFrame) -> DataFrame:
 
 def _grow(members: DataFrame, min_cosine: float, cell_points: int) -> _Tree:
     """Split crowded cells level by level, and keep the pairs of cells that may hold a link."""
-    ship_library(members.sparkSession)
+    prepare_session(members.sparkSession)
     by_direction = members.where(F.col("digest").isNotNull()).groupBy("digest", "cell")
     collapsed = by_direction.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"), F.min("unit").alias("unit"))
     points = materialize(collapsed.withColumn("node", F.monotonically_increasing_id()))

@@ -22,6 +22,7 @@ from lendhouse.sources.paths import StoragePath
 BLOCK_BYTES = 3 * 2**20
 BLOCK_ROWS = 2**15
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
@@ -29,7 +30,7 @@ def blockwise_udf(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], return_type: str
 ) -> Callable[[Column], Column]:
     """A column function that applies `function` to blocks of a string or binary column without nulls."""
-    ship_library(spark)
+    prepare_session(spark)
 
     @F.arrow_udf(return_type)
     def blockwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -44,7 +45,7 @@ def map_text_blocks(
     docs: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The rows that `function` makes of each block of documents. Their `text` must not be null."""
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     def blockwise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +70,17 @@ def ship_file(spark: SparkSession, content: bytes, suffix: str) -> str:
     return path.name
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and have Spark send Python one block at a time unless the session has a size of its own.
+
+    Spark's default batch is twenty blocks, and each task holds it several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library when it runs from a folder. An archive came by `--py-files` already."""
     package = Path(lendhouse.__file__).parent
     if spark.sparkContext in _SUPPLIED or not package.is_dir():
