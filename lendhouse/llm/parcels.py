@@ -1,7 +1,10 @@
 """Shuffling one small record per word without a Spark row for each.
 
-A parcel is a row that holds, as array columns, all records that one block of texts has for one bucket. The shuffle
-is Spark's own. A task then streams through the parcels of each of its buckets.
+A parcel is a row that holds all records that one block of texts has for one bucket. The shuffle is Spark's own. A
+task then streams through the parcels of each of its buckets.
+
+A column of integers travels as one binary per byte position. The upper bytes of small numbers are then long runs of
+zeros, which the shuffle's compression removes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -9,10 +12,9 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from lendhouse.llm.arrays import offsets_of, run_offsets
+from lendhouse.llm.arrays import binaries, offsets_of, raw_bytes, run_offsets
 from lendhouse.session import shuffle_partitions
 
 # Columns of equal length. The first is always `key`.
@@ -20,19 +22,23 @@ Records = dict[str, np.ndarray]
 
 RECORDS_PER_BUCKET = 4_000_000
 
-# The columns that every parcel starts with. Equal keys in a row are stored once.
-PARCEL_HEAD = "bucket int, key array<long>, repeats array<int>"
-
 _RECORDS_PER_STEP = 500_000
 
 
+def schema_of(**widths: int) -> str:
+    """The columns of parcels whose records have, after the key, integers of these widths in bytes."""
+    columns = {"key": 8, "repeats": 4} | widths
+    planes = {name: ", ".join(f"{_plane(byte)}: binary" for byte in range(width)) for name, width in columns.items()}
+    return ", ".join(["bucket int", "records long", *(f"{name} struct<{fields}>" for name, fields in planes.items())])
+
+
 def bucket_count(spark: SparkSession, records: int) -> int:
     """Enough buckets for the distinct records of one to fit in memory, and for every core to have one."""
     return max(-(-records // RECORDS_PER_BUCKET), spark.sparkContext.defaultParallelism)
 
 
 def pack(buckets: np.ndarray, records: Records) -> pa.RecordBatch:
-    """One parcel for each bucket that has records. They keep their order, so equal keys should be adjacent."""
+    """One parcel for each bucket that has records. They keep their order, and a run of equal keys is stored once."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets, keys = buckets[order], records["key"][order]
     offsets = run_offsets(buckets)
@@ -42,17 +48,32 @@ def pack(buckets: np.ndarray, records: Records) -> pa.RecordBatch:
     first_runs = np.searchsorted(runs, offsets)
     head = {
         "bucket": buckets[offsets[:-1]].astype(np.int32),
-        "key": pa.ListArray.from_arrays(first_runs, keys[runs[:-1]]),
-        "repeats": pa.ListArray.from_arrays(first_runs, np.diff(runs).astype(np.int32)),
+        "records": np.diff(offsets),
+        "key": _to_planes(keys[runs[:-1]], first_runs),
+        "repeats": _to_planes(np.diff(runs).astype(np.int32), first_runs),
     }
-    rest = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in records.items() if name != "key"}
+    rest = {name: _to_planes(values[order], offsets) for name, values in records.items() if name != "key"}
     return pa.record_batch(head | rest)
 
 
 def unpack(parcels: pa.RecordBatch, *names: str) -> Records:
     """The keys and the named columns of all records in some parcels."""
-    flat = {name: parcels[name].flatten().to_numpy() for name in ("key", *names)}
-    return flat | {"key": np.repeat(flat["key"], parcels["repeats"].flatten().to_numpy())}
+    flat = {name: _from_planes(parcels[name]) for name in ("key", *names)}
+    return flat | {"key": np.repeat(flat["key"], _from_planes(parcels["repeats"]))}
+
+
+def _plane(byte: int) -> str:
+    return f"byte_{byte}"
+
+
+def _to_planes(values: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.copy()
+    return pa.StructArray.from_arrays([binaries(plane, offsets) for plane in planes], [*map(_plane, range(len(planes)))])
+
+
+def _from_planes(column: pa.StructArray) -> np.ndarray:
+    planes = [raw_bytes(plane)[0] for plane in column.flatten()]
+    return np.column_stack(planes).view(f"i{len(planes)}").ravel()
 
 
 def condense_all(chunks: Iterable[Records], condense: Callable[[Records], Records]) -> Records:
@@ -91,7 +112,6 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in pairwise(run_offsets(batch["bucket"].to_numpy()).tolist()):
             parcels = batch[start:stop]
-            first_runs = offsets_of(pc.list_value_length(parcels["repeats"]).fill_null(0).to_numpy())[:-1]
-            records_before = offsets_of(parcels["repeats"].flatten().to_numpy())[first_runs]
+            records_before = offsets_of(parcels["records"].to_numpy())[:-1]
             for first, last in pairwise(run_offsets(records_before // _RECORDS_PER_STEP).tolist()):
                 yield parcels[first:last]

@@ -18,7 +18,7 @@ from xxhash import xxh3_128_digest
 from lendhouse.llm import parcels
 from lendhouse.llm.arrays import offsets_of, run_offsets, segment_sums, tally
 from lendhouse.llm.columns import broadcast_if_few
-from lendhouse.llm.parcels import PARCEL_HEAD, Records
+from lendhouse.llm.parcels import Records
 from lendhouse.llm.words import split_words, trailing_hashes
 from lendhouse.llm.workers import blockwise_udf, map_text_blocks
 from lendhouse.runtime import materialize
@@ -121,7 +121,7 @@ def _count_unique_shingles(texts: DataFrame, distinct_sets: DataFrame, similarit
         digests, counts = tally(records["key"][order[offsets[:-1][np.diff(offsets) == 1]]])
         yield pa.record_batch({"digest": digests, "unique": counts})
 
-    posted = map_text_blocks(texts.select("text"), post, f"{PARCEL_HEAD}, shingle array<long>")
+    posted = map_text_blocks(texts.select("text"), post, parcels.schema_of(shingle=8))
     counted = parcels.reduce_buckets(posted, buckets, count, "digest long, unique long")
     return counted.groupBy("digest").agg(F.sum("unique").alias("unique"))
 

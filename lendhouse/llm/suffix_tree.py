@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lendhouse.llm import parcels
 from lendhouse.llm.arrays import mix, number_distinct, positions_in, tally
 from lendhouse.llm.columns import whole_text
-from lendhouse.llm.parcels import PARCEL_HEAD, Records
+from lendhouse.llm.parcels import Records
 from lendhouse.llm.words import Parts, split_words, trailing_hashes
 from lendhouse.llm.workers import map_text_blocks
 from lendhouse.operators.tables import union_all
@@ -31,10 +31,8 @@ from lendhouse.runtime import materialize
 ROOT = 0
 
 _ENTRIES_PER_ROW = 2**15
-_COUNTS = f"{PARCEL_HEAD}, node array<int>, count array<long>"
-_REQUESTS = (
-    f"{PARCEL_HEAD}, node array<int>, text array<short>, times array<int>, first_row long, doc_ids array<long>"
-)
+_COUNTS = parcels.schema_of(node=4, count=8)
+_REQUESTS = f"{parcels.schema_of(node=4, text=2, times=4)}, first_row long, doc_ids array<long>"
 _SUMS = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -207,7 +205,7 @@ def _count(texts: DataFrame, tree: Tree) -> DataFrame:
             bucket = np.full(len(some), first["bucket"][0].as_py())
             yield parcels.pack(bucket, {name: values[some] for name, values in entries.items()})
 
-    counted = map_text_blocks(texts, count_block, f"{PARCEL_HEAD}, node array<int>, count array<int>")
+    counted = map_text_blocks(texts, count_block, parcels.schema_of(node=4, count=4))
     return parcels.reduce_buckets(counted, tree.buckets, count_bucket, _COUNTS)
 
 
@@ -228,11 +226,14 @@ def _add_up(entries: Records) -> Records:
 
 def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
     """Add the sums per context, and the entries above half the floor: at most 2 / `min_share` of each depth."""
-    entries = counts.select(F.inline(F.arrays_zip("node", "count")))
-    sums = entries.groupBy("node").agg(F.sum("count").alias("totals"), F.count("*").alias("followers")).toArrow()
-    totals, followers = (
-        np.bincount(sums["node"].to_numpy(), sums[name].to_numpy(), len(tree.hashes)) for name in ("totals", "followers")
-    )
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in map(_entries, batches):
+            followers, totals = np.bincount(found["node"]), np.bincount(found["node"], found["count"])
+            sums = {"node": np.arange(len(totals)), "totals": totals, "followers": followers}
+            yield pa.record_batch(sums).filter(followers > 0)
+
+    totals, followers = _sums_by_node(counts.mapInArrow(add_up, "node long, totals double, followers long"), tree)
     least = tree.growth.floor(totals[ROOT]) / 2
 
     def find_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,6 +244,11 @@ def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
     return replace(tree, totals=totals, followers=followers, common={n: common[n].to_numpy() for n in common.schema.names})
 
 
+def _sums_by_node(rows: DataFrame, tree: Tree) -> list[np.ndarray]:
+    nodes, *sums = rows.groupBy("node").sum(*rows.drop("node").columns).toArrow().columns
+    return [np.bincount(nodes.to_numpy(), column.to_numpy(), len(tree.hashes)) for column in sums]
+
+
 class _Bucket:
     """The smoothed distributions, as far as one bucket's entries and the common ones tell them."""
 
@@ -287,9 +293,7 @@ def _diverging(tree: Tree, counts: DataFrame) -> np.ndarray:
             bits += np.bincount(nodes, entries["count"] * np.log2(ratios), len(bits))
         yield pa.record_batch({"node": np.flatnonzero(bits), "bits": bits[bits != 0]})
 
-    measured = parcels.reduce_buckets(counts, tree.buckets, measure, "node long, bits double")
-    sums = measured.groupBy("node").agg(F.sum("bits").alias("bits")).toArrow()
-    bits = np.bincount(sums["node"].to_numpy(), sums["bits"].to_numpy(), len(tree.hashes))
+    (bits,) = _sums_by_node(parcels.reduce_buckets(counts, tree.buckets, measure, "node long, bits double"), tree)
     return (bits >= tree.growth.min_divergence) & (tree.totals >= tree.growth.floor(tree.totals[ROOT]))
 
 
@@ -336,7 +340,7 @@ def _entries_and_requests(step: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Reco
 
 def _sums(bucket: _Bucket, requests: pa.RecordBatch) -> pa.RecordBatch:
     asked = parcels.unpack(requests, "node", "text", "times")
-    rows = np.repeat(requests["first_row"].to_numpy(), pc.list_value_length(requests["text"]).to_numpy()) + asked["text"]
+    rows = np.repeat(requests["first_row"].to_numpy(), requests["records"].to_numpy()) + asked["text"]
     codes, examples = number_distinct(rows)
     seen, times = bucket.count(asked["key"], ROOT), asked["times"]
     return pa.record_batch(
