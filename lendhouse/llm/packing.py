@@ -19,9 +19,11 @@ from lendhouse.llm.ranking import rank_by_fraction
 from lendhouse.llm.tokenizing import ID_TYPE, id_bytes
 from lendhouse.runtime import materialize
 
-_PLACES = pa.schema(
-    (name, pa.int64()) for name in ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
-)
+# Substitutes must be longer than this share of the capacity. Short ones fill a gap best, but may be missed in later
+# sequences. Planning is cheap, so each share is tried.
+SUBSTITUTE_SHARES = (0, 1 / 24, 1 / 6)
+
+_PLACE_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
 def cut_pieces(tokenized: DataFrame, capacity: int, end_id: int) -> DataFrame:
@@ -62,7 +64,10 @@ def pack(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     counts = dict(stored.groupBy(length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
-    places = pa.Table.from_pylist([dict(zip(_PLACES.names, row)) for row in _places(plan(counts, capacity))], _PLACES)
+    plans = (plan(counts, capacity, int(share * capacity) + 1) for share in SUBSTITUTE_SHARES)
+    fewest = min(plans, key=lambda patterns: sum(repeats for _, repeats in patterns))
+    columns = np.array(list(_places(fewest)), np.int64).reshape(-1, len(_PLACE_COLUMNS)).T
+    places = pa.table(list(columns), names=_PLACE_COLUMNS)
 
     shuffled = stored.withColumn("fraction", draw(F.lit(seed), F.coalesce("doc_id", "serial"), "piece"))
     ranked = rank_by_fraction(shuffled, ["length"], ["doc_id", "piece", "serial"])
@@ -89,11 +94,11 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+def plan(counts: Mapping[int, int], capacity: int, min_substitute: int = 1) -> list[tuple[Counter, int]]:
     """Pack pieces, given as a count per length. Returns the lengths in each kind of sequence and its repeats.
 
     A sequence is filled greedily, longest piece first. If it has several pieces and room to spare, its smallest makes
-    way for the two unpacked pieces that fill the widened gap best, provided that they fill it better.
+    way for the two unpacked pieces of `min_substitute` or more that fill the widened gap best, if they fill it better.
 
     A pattern is repeated until one of its lengths runs short. What is left of that length is then less than one
     sequence takes, and it shrinks with each later pattern, so the plan's size depends on the capacity alone.
@@ -105,7 +110,7 @@ def plan(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
         needed = _fill_greedily(left, capacity)
         taken = needed.copy()
         smallest, gap = np.flatnonzero(taken)[0], capacity - taken @ np.arange(capacity + 1)
-        pair = _best_two(left - taken, smallest + gap) if gap and taken.sum() > 1 else []
+        pair = _best_two(left - taken, min_substitute, smallest + gap) if gap and taken.sum() > 1 else []
         if sum(pair) > smallest:
             needed += np.bincount(pair, minlength=capacity + 1)
             taken = needed - (np.arange(capacity + 1) == smallest)
@@ -126,9 +131,9 @@ def _fill_greedily(left: np.ndarray, room: int) -> np.ndarray:
     return taken
 
 
-def _best_two(left: np.ndarray, room: int) -> list[int]:
+def _best_two(left: np.ndarray, shortest: int, room: int) -> list[int]:
     """The two lengths with the greatest sum within `room`. Of equal sums the most even wins, to save short pieces."""
-    lengths = np.repeat(np.arange(room), np.minimum(left[:room], 2))
+    lengths = np.repeat(np.arange(shortest, room), np.minimum(left[shortest:room], 2))
     partners = np.searchsorted(lengths, room - lengths, side="right") - 1
     shorter = np.flatnonzero(partners > np.arange(len(lengths)))[::-1]
     if not len(shorter):

@@ -15,7 +15,7 @@ from tests.support import bag, frame
 END = 2
 
 
-def packed_piece_by_piece(lengths, capacity):
+def packed_piece_by_piece(lengths, capacity, min_substitute):
     waiting, sequences = sorted(lengths, reverse=True), []
     while waiting:
         sequence = []
@@ -23,7 +23,8 @@ def packed_piece_by_piece(lengths, capacity):
             if sum(sequence) + length <= capacity:
                 sequence.append(length)
                 waiting.remove(length)
-        better = [pair for pair in combinations(waiting, 2) if sum(sequence) < sum(sequence[:-1]) + sum(pair) <= capacity]
+        pairs = combinations([length for length in waiting if length >= min_substitute], 2)
+        better = [pair for pair in pairs if sum(sequence) < sum(sequence[:-1]) + sum(pair) <= capacity]
         if len(sequence) > 1 and better:
             waiting.append(sequence.pop())
             for length in max(better, key=lambda pair: (sum(pair), min(pair))):
@@ -34,16 +35,16 @@ def packed_piece_by_piece(lengths, capacity):
     return sequences
 
 
-def planned(lengths, capacity):
-    patterns = packing.plan(Counter(lengths), capacity)
+def planned(lengths, capacity, min_substitute=1):
+    patterns = packing.plan(Counter(lengths), capacity, min_substitute)
     return [sorted(pattern.elements()) for pattern, repeats in patterns for _ in range(repeats)]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.dictionaries(st.integers(1, 30), st.integers(1, 9), max_size=8))
-def test_planning_on_counts_equals_packing_piece_by_piece(counts):
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 9), max_size=8), st.integers(1, 6))
+def test_planning_on_counts_equals_packing_piece_by_piece(counts, min_substitute):
     lengths = list(Counter(counts).elements())
-    assert planned(lengths, 30) == packed_piece_by_piece(lengths, 30)
+    assert planned(lengths, 30, min_substitute) == packed_piece_by_piece(lengths, 30, min_substitute)
 
 
 def test_two_pieces_replace_the_smallest_and_save_a_sequence():
@@ -66,7 +67,8 @@ def test_documents_come_back_whole_from_the_sequences(spark):
     clashing = with_clashing_columns(spark.range(1)).drop(*pieces.columns).first().asDict()
     packed = packing.pack(pieces.selectExpr("*", *[f"'x' AS `{name}`" for name in clashing]), capacity)
 
-    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE).tolist() for row in packing.assemble(packed).collect()}
+    assembled = packing.assemble(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE).tolist() for row in assembled}
     tokens = sum(len(ids) + 1 for _, ids in contents)
     assert sorted(sequences) == list(range(len(sequences))) and len(sequences) <= 1.1 * tokens / capacity
     assert max(map(len, sequences.values())) == capacity and sum(map(len, sequences.values())) == tokens
