@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendhouse.llm.arrays import number_distinct, offsets_of, ranges, raw_bytes, segment_sums
+from lendhouse.llm.arrays import number_distinct, offsets_of, raw_bytes, segment_sums
 from lendhouse.llm.columns import draw, whole_text
 from lendhouse.llm.words import split_words
 from lendhouse.llm.workers import blockwise_udf
@@ -184,18 +184,16 @@ def _descend(texts: pa.Array, labels: np.ndarray, languages: int, training: Trai
     shape = (2**training.bucket_bits, training.dimensions)
     embeddings = np.zeros(shape, np.float32)
     weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, languages)).astype(np.float32)
-    buckets, offsets = _subwords(texts, len(embeddings))
-    sizes = np.diff(offsets)
-    order = np.concatenate([random.permutation(np.flatnonzero(sizes)) for _ in range(training.epochs)])
+    order = np.concatenate([random.permutation(len(texts)) for _ in range(training.epochs)])
 
     for first in range(0, len(order), training.batch_size):
         batch = order[first : first + training.batch_size]
-        seen = buckets[ranges(offsets[batch], sizes[batch])]
-        columns, examples = number_distinct(seen)
-        touched = seen[examples]
-        cells = np.repeat(np.arange(len(batch)), sizes[batch]) * len(touched) + columns
-        counts = np.bincount(cells, minlength=len(batch) * len(touched)).reshape(len(batch), -1)
-        shares = (counts / sizes[batch, None]).astype(np.float32)
+        buckets, offsets = _subwords(texts.take(batch), len(embeddings))
+        columns, examples = number_distinct(buckets)
+        touched, sizes = buckets[examples], np.diff(offsets)
+        cells = np.repeat(np.arange(len(batch)), sizes) * len(touched) + columns
+        counts = np.bincount(cells, minlength=len(batch) * len(touched)).reshape(len(batch), len(touched))
+        shares = (counts / np.maximum(sizes, 1)[:, None]).astype(np.float32)
 
         hidden = shares @ embeddings[touched]
         errors = _softmax(hidden @ weights)
