@@ -13,7 +13,7 @@ MIN_GAIN = 0.1
 # cut that hugs a few rows gains a little more, but misjudges the unseen rows just beyond them.
 NEARLY_BEST = 0.8
 
-_NODE = np.dtype([("feature", np.int32), ("threshold", float), ("left", np.int32), ("right", np.int32), ("value", float)])
+_NODE = np.dtype([("feature", int), ("threshold", float), ("left", int), ("right", int), ("value", float)])
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def fit_trees(
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     grower = _Grower(features, labels, directions, prior, learning_rate)
     roots = [grower.add_tree(depth) for _ in range(trees)]
-    return BoostedTrees(np.array(grower.nodes, _NODE), np.array(roots, np.int32), depth, prior)
+    return BoostedTrees(np.array(grower.nodes, _NODE), np.array(roots), depth, prior)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -119,7 +119,7 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_
     counted = map_text_blocks(docs.select(whole_text().alias("text")), count_words, "word binary, count long")
     totals = counted.where(F.length("word") <= MAX_SHORT_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
     frequent = totals.orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"].combine_chunks()
-    ids = (tuple(np.frombuffer(word_ids, ID_TYPE).tolist()) for word_ids in vocabulary.merges.apply(frequent).to_pylist())
+    ids = (tuple(np.frombuffer(merged, ID_TYPE).tolist()) for merged in vocabulary.merges.apply(frequent).to_pylist())
     special = {token.encode(): (number,) for token, number in vocabulary.special_ids.items()}
     return compile_lexicon(dict(zip(frequent.to_pylist(), ids)) | special)
 

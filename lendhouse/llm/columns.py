@@ -1,12 +1,10 @@
-"""Column expressions and table helpers that several corpus operators share."""
+"""Column expressions that several corpus operators share."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 500_000
-
 _FRACTION_BITS = 52
 
 
@@ -32,10 +30,5 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once per row, and not once per element of an array that `body` loops over."""
+    """`body(value)` with the value computed once per row, not once per element of an array that `body` loops over."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Have a stored table of fixed-width rows broadcast if it counts few enough. Beyond that, its join shuffles."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

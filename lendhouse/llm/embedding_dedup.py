@@ -135,7 +135,9 @@ def _grow(members: DataFrame, min_cosine: float, cell_points: int) -> _Tree:
     """Split crowded cells level by level, and keep the pairs of cells that may hold a link."""
     prepare_session(members.sparkSession)
     by_direction = members.where(F.col("digest").isNotNull()).groupBy("digest", "cell")
-    collapsed = by_direction.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"), F.min("unit").alias("unit"))
+    collapsed = by_direction.agg(
+        F.count("*").alias("weight"), *[F.min(name).alias(name) for name in ("vec_id", "unit")]
+    )
     points = materialize(collapsed.withColumn("node", F.monotonically_increasing_id()))
 
     whole_sphere = F.struct("cell", F.array().cast("array<double>").alias("centre"), F.lit(2.0).alias("radius"))
@@ -183,7 +185,8 @@ def _assign(points: DataFrame) -> DataFrame:
     measured = with_computed_once(points, distances=F.transform("centres", lambda at: _distance(F.col("unit"), at)))
     nearest = F.array_min("distances")
     child = F.concat_ws("/", "cell", F.array_position("distances", nearest))
-    return measured.withColumns({"parent": F.col("cell"), "cell": child, "distance": nearest}).drop("centres", "distances")
+    moved = measured.withColumns({"parent": F.col("cell"), "cell": child, "distance": nearest})
+    return moved.drop("centres", "distances")
 
 
 def _descend(pairs: DataFrame, assigned: DataFrame, reach: float) -> DataFrame:

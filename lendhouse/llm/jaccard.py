@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse.llm.arrays import number_distinct
-from lendhouse.llm.columns import broadcast_if_few, let, row_key, whole_text
+from lendhouse.llm.columns import let, row_key, whole_text
 from lendhouse.llm.components import Forest, lowest_reachable
 from lendhouse.llm.shingles import Similarity, describe_sets, possible_partners
 from lendhouse.operators.graphs import component_roots
-from lendhouse.operators.tables import lookup, union_all, with_computed_once
-from lendhouse.runtime import materialize
+from lendhouse.operators.tables import broadcast_if_few, lookup, union_all, with_computed_once
+from lendhouse.runtime import discard, materialize
 
 OVERLAP = 2
 ANCHORS = 4
@@ -107,7 +107,10 @@ def _groups(docs: DataFrame, similarity: Similarity, part_sets: int) -> DataFram
     rooted = crowds.union(crowds.select("root", "root").distinct())
     families = _families(prefixes.join(rooted, "node", "left"), part_sets)
     links = _verify(_candidates(families), sets, similarity, spanning_only=True).select("one", "other").union(crowds)
-    reached = sets.select("node", F.col("key").alias("representative")).join(lowest_reachable(sets, links, "key"), "node")
+    representatives = sets.select("node", F.col("key").alias("representative"))
+    reached = materialize(representatives.join(lowest_reachable(sets, links, "key"), "node"))
+    for spent in (sets, prefixes, families):
+        discard(spent)
     keeper = F.coalesce("lowest", "representative").alias("keeper")
     return members.join(reached, "representative", "left").select("key", "size", keeper)
 
@@ -161,7 +164,8 @@ def _families(prefixes: DataFrame, part_sets: int) -> DataFrame:
 
     A family has an `id`, a number of `parts`, and tells whether it is `connected` already.
     """
-    named = prefixes.withColumns({"id": F.coalesce("root", F.col("anchors")[0]), "connected": F.col("root").isNotNull()})
+    root = F.col("root")
+    named = prefixes.withColumns({"id": F.coalesce(root, F.col("anchors")[0]), "connected": root.isNotNull()})
     load = F.greatest(F.count("*"), F.sum("size") / SHINGLES_PER_SET)
     sizes = named.groupBy("id", "connected").agg(F.ceil(load / part_sets).cast("int").alias("parts"))
     family = F.struct("id", "connected", "parts").alias("family")
@@ -236,15 +240,18 @@ def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity, span
     own = F.struct(F.col("family"), own_number.alias("number"))
     theirs = F.struct(F.col("other").alias("family"), F.col("number"))
     sent = candidates.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other.parts") - 1))).select(
-        "node", F.least(own, theirs).alias("left"), F.greatest(own, theirs).alias("right"),
-        (own <= theirs).alias("is_left"), (own >= theirs).alias("is_right"),
+        "node",
+        F.least(own, theirs).alias("left"),
+        F.greatest(own, theirs).alias("right"),
+        (own <= theirs).alias("is_left"),
+        (own >= theirs).alias("is_right"),
     )
     tiles = sent.join(sets.select("node", "shingles"), "node")
     return tiles.groupBy("left", "right").applyInArrow(verify_tile, _LINKS)
 
 
 def _links_in(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    """The rows of each link between a tile's sides, with intersection and union, from a product of incidence matrices."""
+    """The rows of each link between a tile's sides, with intersection and union, by multiplying incidences."""
     is_left, is_right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
     left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
     sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)

@@ -68,7 +68,8 @@ def _plane(byte: int) -> str:
 
 def _to_planes(values: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.copy()
-    return pa.StructArray.from_arrays([binaries(plane, offsets) for plane in planes], [*map(_plane, range(len(planes)))])
+    names = [_plane(byte) for byte in range(values.itemsize)]
+    return pa.StructArray.from_arrays([binaries(plane, offsets) for plane in planes], names)
 
 
 def _from_planes(column: pa.StructArray) -> np.ndarray:
@@ -103,8 +104,8 @@ def reduce_buckets(
         for _, steps in groupby(_steps(batches), key=lambda step: step["bucket"][0].as_py()):
             yield from reducer(steps)
 
-    tasks = min(buckets, shuffle_partitions(parcels.sparkSession))
-    return parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket", *order).mapInArrow(reduce_each, schema)
+    dealt = parcels.repartitionById(min(buckets, shuffle_partitions(parcels.sparkSession)), "bucket")
+    return dealt.sortWithinPartitions("bucket", *order).mapInArrow(reduce_each, schema)
 
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

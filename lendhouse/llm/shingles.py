@@ -17,10 +17,10 @@ from xxhash import xxh3_128_digest
 
 from lendhouse.llm import parcels
 from lendhouse.llm.arrays import offsets_of, run_offsets, segment_sums, tally
-from lendhouse.llm.columns import broadcast_if_few
 from lendhouse.llm.parcels import Records
 from lendhouse.llm.words import split_words, trailing_hashes
 from lendhouse.llm.workers import blockwise_udf, map_text_blocks
+from lendhouse.operators.tables import broadcast_if_few
 from lendhouse.runtime import materialize
 
 # The share of all shingles that `possible_partners` examines exceeds the share that a set may miss by this much.

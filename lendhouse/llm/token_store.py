@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendhouse.llm.arrays import raw_bytes
-from lendhouse.llm.columns import broadcast_if_few, whole_text
+from lendhouse.llm.columns import whole_text
 from lendhouse.llm.tokenizing import ID_TYPE, Encoder, id_bytes, library_encoder
 from lendhouse.llm.workers import map_text_blocks
+from lendhouse.operators.tables import broadcast_if_few
 from lendhouse.sources.paths import StoragePath
 
 _DOCUMENTS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
@@ -25,7 +26,7 @@ _PARTS = "part int, part_start long"
 
 @dataclass(frozen=True)
 class OrcLayout:
-    """A stripe is the unit of parallel reading, and an index entry the unit of skipping. ORC needs 1,000 rows for one."""
+    """A stripe is the unit of parallel reading. An index entry, of 1,000 rows at least, is the unit of skipping."""
 
     stripe_bytes: int = 16 * 2**20
     rows_per_index_entry: int = 1_000
@@ -64,6 +65,7 @@ def write_tokens(
     encoded.write.options(**layout.writer_options()).orc(str(folder / "documents"))
 
     sizes = _read(spark, folder / "documents", _DOCUMENTS).groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    # This window has no partitions, but it sees only one row per shuffle partition.
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     sizes.select("part", part_start.alias("part_start")).write.orc(str(folder / "parts"))
     folder.mark()

@@ -25,6 +25,8 @@ def awkward_rows():
     pieces = [*"aAs'.,!? \n\t\r1é́ 　\x1c中😀ΣI<|", "  ", "'ll", "the", "<|endoftext|>", "\U000323b0"]
     texts = ["".join(dice.choices(pieces, k=dice.randint(1, 14))) for _ in range(4_000)]
     texts += ["a" * 3_001, "=" * 700, " " * 300 + "x", "".join(dice.choices("abcdefgh", k=5_000)), "aaa aaaa aaaaa"]
+    # Letters that normalizing turns into several words.
+    texts += ["one İx two \u0958\u0958 three"]
     return [*enumerate(texts), *odd_rows()]
 
 
@@ -96,7 +98,8 @@ def test_words_with_different_ids_share_the_states_of_their_suffixes(tmp_path):
 def test_tokenizing_by_chunks_equals_tokenizing_whole_texts(spark, name):
     whole = Tokenizer.from_file(str(tokenizer_file(name)))
     assert tokenizing.can_be_chunked(json.loads(whole.to_str()))
-    assert bag(tokenizing.tokenize(documents(spark, awkward_rows()), tokenizer_file(name)).select("doc_id", "ids")) == bag(
+    tokenized = tokenizing.tokenize(documents(spark, awkward_rows()), tokenizer_file(name))
+    assert bag(tokenized.select("doc_id", "ids")) == bag(
         [(doc_id, as_bytes(whole.encode(text or "").ids)) for doc_id, text in awkward_rows()]
     )
 

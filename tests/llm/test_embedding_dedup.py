@@ -40,13 +40,15 @@ def odd_vectors():
     vectors = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     vectors += [[3.0, 4.0], [3e300, 4e300], [3e-320, 4e-320], [-3.0, -4.0], [3.0, 4.0, 0.0], [1.7e308, 1.7e308]]
     rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors, 5_000)]
-    return rows + [(6_000, [3.0, 4.0], None)] * 2 + [(6_001, [3.0, 4.1], 0)] * 2 + [(None, [3.1, 4.0], 0), (None, None, 0)]
+    rows += [(6_000, [3.0, 4.0], None), (6_001, [3.0, 4.1], 0)] * 2
+    return rows + [(None, [3.1, 4.0], 0), (None, None, 0)]
 
 
 @pytest.mark.parametrize("dimensions", [2, 5, 64])
 def test_the_dual_traversal_finds_exactly_the_close_pairs(dimensions):
     left, right = np.split(np.repeat(clustered(700, dimensions, seed=1), [40] + [1] * 699, axis=0), [400])
-    found = [pair for ones, others, _ in close_pairs(CoverTree(left), CoverTree(right), 0.98) for pair in zip(ones, others)]
+    batches = close_pairs(CoverTree(left), CoverTree(right), 0.98)
+    found = [pair for ones, others, _ in batches for pair in zip(ones, others)]
     assert found and sorted(found) == list(zip(*np.nonzero(left @ right.T >= 0.98)))
 
 

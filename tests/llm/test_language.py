@@ -56,8 +56,10 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
     identified = language.identify_language(docs, model).collect()
     assert len(identified) == len(odd_rows())
     for row in identified:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES
+        else:
+            assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
     kept = language.keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag([(row.doc_id, row.text) for row in identified if not row.rejected])

@@ -42,7 +42,8 @@ def test_checked_formats_equal_the_plain_expressions(spark):
     dice = random.Random(2)
     pieces = [*"a@._-+() \n😀é05", "1.", "255.", "256.", "0007.", "x@y.z", "+49 ", "4111 1111 1111 1111", "0" * 6]
     texts = ["".join(dice.choices(pieces, k=dice.randint(1, 25))) for _ in range(1_500)]
-    rows = [*enumerate([*texts, "a@b.c_d@e.f", "1.2.3.4@b.c", "999.1.1.1.1", "+1 (2) . (3) - 4 ((5)) 6  7  8  9"]), *odd_rows()]
+    texts += ["a@b.c_d@e.f", "1.2.3.4@b.c", "999.1.1.1.1", "+1 (2) . (3) - 4 ((5)) 6  7  8  9"]
+    rows = [*enumerate(texts), *odd_rows()]
     found = pii.find_personal_data(documents(spark, rows + rows[:50]))
     assert not re.search("Python|Arrow|Pandas|Cartesian", plan_of(found))
     results = found.collect()
@@ -54,7 +55,8 @@ def test_checked_formats_equal_the_plain_expressions(spark):
 
 def test_long_runs_neither_stall_nor_overflow_the_search(spark):
     size = 200_000
-    runs = ["a" * size, "7" * size, "1 " * size, "a@b" + ".c" * size, "a." * size, "+1" + " " * size, "1.2.3.4, " * 5_000]
+    runs = ["a" * size, "7" * size, "1 " * size, "a@b" + ".c" * size, "a." * size, "+1" + " " * size]
+    runs.append("1.2.3.4, " * 5_000)
     found = pii.find_personal_data(documents(spark, [(n, f"{run}; z@example.org") for n, run in enumerate(runs)]))
     assert [len(row.spans) for row in found.orderBy("doc_id").select("spans").collect()] == [1, 1, 1, 2, 1, 1, 5_001]
 

@@ -59,7 +59,7 @@ def test_the_fixed_rules_at_their_limits(spark, model):
 
     rows = list(enumerate([text(49, 0), text(50, 0), text(100, 50), text(100, 51)]))
     assessed = quality.assess_quality(documents(spark, rows), model, min_score=0).orderBy("doc_id").collect()
-    assert [(row.base_failed, row.kept) for row in assessed] == [(fails, not fails) for fails in (True, False, False, True)]
+    assert [row.base_failed for row in assessed] == [not row.kept for row in assessed] == [True, False, False, True]
 
 
 def test_odd_rows_are_counted_and_filtered(spark, model):

@@ -62,7 +62,8 @@ def test_quality_verdicts(spark, folder, docs):
 
 
 def test_personal_data_spans(spark, folder, docs):
-    schema = "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
+    counts = "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint"
+    schema = f"doc_id bigint, {counts}, base_sha256 string, spans string"
     for row in rows_of(queries.personal_data_spans(spark, folder), schema, docs):
         spans = [":".join(map(str, span)) for span in spans_by_hand(docs[row.doc_id]["text"])]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
@@ -121,7 +122,8 @@ def test_stored_tokens(spark, folder, docs):
 
 
 def test_shingle_duplicates(spark, folder, docs):
-    rows = rows_of(queries.shingle_duplicates(spark, folder), "doc_id bigint, n_shingles bigint, component_id bigint", docs)
+    schema = "doc_id bigint, n_shingles bigint, component_id bigint"
+    rows = rows_of(queries.shingle_duplicates(spark, folder), schema, docs)
     texts = [(doc_id, row["text"]) for doc_id, row in docs.items()]
     assert bag(rows) == bag(grouped_by_brute_force(texts, Similarity(3, 90)))
 

@@ -27,7 +27,8 @@ class PlainTree:
             for depth in range(growth.max_depth + 1):
                 self.after[context[:depth]][token] += 1
         self.totals = Counter({context: counts.total() for context, counts in self.after.items()})
-        frequent = [context for context, total in self.totals.items() if context and total >= growth.floor(self.totals[()])]
+        floor = growth.floor(self.totals[()])
+        frequent = [context for context, total in self.totals.items() if context and total >= floor]
         self.states = {context for context in frequent if self.divergence(context) >= growth.min_divergence}
 
     def chance(self, context, token, left_out=0):
@@ -78,7 +79,8 @@ def test_scores_equal_those_of_a_tree_in_dictionaries(spark, training, model):
     assert model.tree.is_state.sum() == len(plain.states) and model.train_tokens == plain.totals[()]
     rows = [(number, chain_text(dice)) for number in range(50)] + odd_rows()
     scored = sorted(map(tuple, score_documents(documents(spark, rows, partitions=5), model).collect()), key=in_order)
-    for found, expected in zip(scored, sorted([(i, *plain.result(text)) for i, text in rows], key=in_order), strict=True):
+    by_hand = sorted([(doc_id, *plain.result(text)) for doc_id, text in rows], key=in_order)
+    for found, expected in zip(scored, by_hand, strict=True):
         assert found[:3] == expected[:3] and found[3:] == pytest.approx(expected[3:])
 
 

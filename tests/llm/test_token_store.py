@@ -22,9 +22,9 @@ def rows():
 
 @pytest.fixture(scope="module")
 def store(spark, rows, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("tokens") / "store"
+    folder, small_stripes = tmp_path_factory.mktemp("tokens") / "store", OrcLayout(stripe_bytes=1)
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
-        write_tokens(documents(spark, rows), str(folder), tokenizer_file(WORD_TOKENIZER), END, OrcLayout(stripe_bytes=1))
+        write_tokens(documents(spark, rows), str(folder), tokenizer_file(WORD_TOKENIZER), END, small_stripes)
     return folder
 
 
