@@ -1,5 +1,7 @@
 """Small NumPy and Arrow routines for the code that runs inside tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -87,3 +89,16 @@ def concatenate_segments(values: pa.Array, offsets: np.ndarray) -> pa.Array:
     """One binary for each segment of an array of binaries."""
     data, value_offsets = raw_bytes(values)
     return binaries(data, value_offsets[offsets])
+
+
+def apply_by_case(
+    values: pa.Array,
+    condition: pa.Array,
+    if_true: Callable[[pa.Array], pa.Array],
+    if_false: Callable[[pa.Array], pa.Array],
+) -> pa.Array:
+    """Apply one function to the values where the condition holds and another to the rest, and restore their order."""
+    results = pa.concat_arrays([if_false(values.filter(pc.invert(condition))), if_true(values.filter(condition))])
+    places = np.empty(len(values), np.int64)
+    places[np.argsort(condition.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(values))
+    return results.take(places)

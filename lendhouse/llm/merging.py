@@ -1,4 +1,4 @@
-"""The merge rule of byte-pair encoding: join the best-ranked adjacent pair, the leftmost of equals, until none is left."""
+"""The merge rule of byte-pair encoding: keep joining the best-ranked adjacent pair, the leftmost of equals."""
 
 import heapq
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lendhouse.llm.arrays import binaries, offsets_of, ranges, raw_bytes
+from lendhouse.llm.arrays import apply_by_case, binaries, offsets_of, ranges, raw_bytes
 from lendhouse.llm.tokenizing import ID_TYPE
 
 # Merging words side by side takes a pass per byte, so longer words are merged one at a time.
@@ -26,11 +26,12 @@ class Merges:
 
     def apply(self, words: pa.Array) -> pa.Array:
         """The ids of each word. No word may be empty."""
+
+        def one_by_one(long: pa.Array) -> pa.Array:
+            return pa.array(map(self._merge_with_heap, long.cast(pa.large_binary()).to_pylist()), pa.large_binary())
+
         is_long = pc.greater(pc.binary_length(words), MAX_SHORT_BYTES)
-        short = self._merge_side_by_side(*raw_bytes(words.filter(pc.invert(is_long))))
-        long = [self._merge_with_heap(word) for word in words.filter(is_long).cast(pa.large_binary()).to_pylist()]
-        places = np.argsort(np.argsort(is_long.to_numpy(zero_copy_only=False), kind="stable"))
-        return pa.concat_arrays([short, pa.array(long, pa.large_binary())]).take(places)
+        return apply_by_case(words, is_long, one_by_one, self._merge_side_by_side)
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -40,9 +41,9 @@ class Merges:
         """The rank of each pair, or the number of merges for a pair that does not merge."""
         return self._index.get_indexer(left << 32 | right) % (len(self.pairs) + 1)
 
-    def _merge_side_by_side(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    def _merge_side_by_side(self, short: pa.Array) -> pa.Array:
         """Each pass makes one merge in every word, and sets aside the words that have none left."""
-        never = len(self.pairs)
+        (data, offsets), never = raw_bytes(short), len(self.pairs)
         merged, merged_lengths = np.zeros(len(data), ID_TYPE), np.diff(offsets)
         words, lengths = np.arange(len(offsets) - 1), np.diff(offsets)
         symbols = self.byte_ids[data]

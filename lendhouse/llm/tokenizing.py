@@ -8,15 +8,25 @@ import json
 import os
 import string
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from lendhouse.llm.arrays import binaries, concatenate_segments, offsets_of, positions_in, raw_bytes
+from lendhouse.llm.arrays import (
+    apply_by_case,
+    binaries,
+    concatenate_segments,
+    offsets_of,
+    positions_in,
+    raw_bytes,
+    run_offsets,
+)
 from lendhouse.llm.columns import whole_text
 from lendhouse.llm.workers import blockwise_udf
 
@@ -26,7 +36,10 @@ MAX_REMEMBERED_BYTES = 48 * 2**20
 # Takes strings and gives the ids of each.
 Encoder = Callable[[pa.Array], pa.Array]
 
-_CHUNKS_PER_CALL = 256
+_BYTES_PER_CALL = 4_096
+
+# How a byte-level vocabulary spells a space.
+_BYTE_LEVEL_SPACE = "Ġ"
 
 # Steps of a tokenizer, as its file states them, under which no token depends on text beyond a cut of `_chunk_borders`.
 _LOCAL_NORMALIZERS = (
@@ -66,11 +79,9 @@ def library_encoder(spark: SparkSession, tokenizer_path: str | Path) -> Encoder:
     """An encoder for use in tasks. The file, whose size its vocabulary fixes, is read here and broadcast."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = spark.sparkContext.broadcast(definition)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encode_each(_load(shared.value), texts)
-
-    return ChunkEncoder(encode) if can_be_chunked(json.loads(definition)) else encode
+    if can_be_chunked(json.loads(definition)):
+        return ChunkEncoder(lambda chunks: _load(shared.value).encode_chunks(chunks))
+    return lambda texts: _load(shared.value).encode_texts(texts)
 
 
 def can_be_chunked(definition: dict) -> bool:
@@ -141,23 +152,55 @@ def _chunk_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+class _Library:
+    """A tokenizer that encodes many strings in each call, and tells their ids apart again."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ids = self._tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(ids.values()) + 1, bool)
+        self._marks_word[list(ids.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(_BYTE_LEVEL_SPACE) for token in ids
+        ]
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        return _in_calls(self._encode_separately, texts)
+
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(chunks, r"\A \p{L}+\z")
+        return apply_by_case(chunks, is_word, partial(_in_calls, self._encode_words), self.encode_texts)
+
+    def _encode_separately(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text, which takes half the time.
+
+        Each has at least one token that marks its start, or its end. If there are no more marks than words, they
+        therefore show exactly where the words meet.
+        """
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, ID_TYPE)
+        marks = np.flatnonzero(self._marks_word[ids])
+        if len(marks) != len(words):
+            return self._encode_separately(words)
+        return ids, np.diff(marks, prepend=-1) if self._suffix else np.diff(marks, append=len(ids))
+
+
 @lru_cache(maxsize=1)
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    strings = texts.to_numpy(zero_copy_only=False).tolist()
-    ids, counts = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
-    for first in range(0, len(strings), _CHUNKS_PER_CALL):
-        some = strings[first : first + _CHUNKS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return binaries(np.concatenate(ids), offsets_of(np.concatenate(counts)))
+def _load(definition: str) -> _Library:
+    return _Library(definition)
+
+
+def _in_calls(encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], texts: pa.Array) -> pa.Array:
+    """Hand `encode` a few kilobytes at a time. It gives all their ids, and how many each string has."""
+    strings, calls = texts.to_numpy(zero_copy_only=False).tolist(), raw_bytes(texts)[1][:-1] // _BYTES_PER_CALL
+    encoded = [encode(strings[start:stop]) for start, stop in pairwise(run_offsets(calls).tolist())]
+    ids, counts = map(np.concatenate, zip(*encoded, (np.zeros(0, ID_TYPE), np.zeros(0, np.int64))))
+    return binaries(ids, offsets_of(counts))
 
 
 def id_bytes(token_id: int) -> bytes:
