@@ -20,7 +20,13 @@ from lendhouse.sources import delimited
 from lendhouse.sources.database import Database
 from lendhouse.sources.topics import FolderTopics, KafkaTopics, Topics
 from lendhouse.sources.warehouse import Warehouse
-from lendhouse.streaming.ingest import refresh_warehouse, start_deduplication, start_journaled_ingest, start_takeover
+from lendhouse.streaming.ingest import (
+    database_feed,
+    refresh_warehouse,
+    start_deduplication,
+    start_journaled_ingest,
+    start_takeover,
+)
 from lendhouse.streaming.runner import DEFAULT_CYCLE_LIMIT, StreamRun
 
 KAFKA_SCHEME = "kafka://"
@@ -54,7 +60,8 @@ def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     master_files = delivery.stage_master_files(warehouse, arguments.stock_file, arguments.customer_file)
     messages = _topics(spark, arguments.topics, arguments).subscribe(TOPICS)
     run = StreamRun(arguments.progress, arguments.every, arguments.limit)
-    start_journaled_ingest(warehouse, *master_files, messages, run).awaitTermination()
+    follow_ups = [database_feed(warehouse, _database(spark, arguments))] if arguments.database else []
+    start_journaled_ingest(warehouse, *master_files, messages, run, *follow_ups).awaitTermination()
 
 
 def takeover(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -142,6 +149,7 @@ _ARGUMENTS = {
     "--to-topics": dict(required=True, help="where the output goes, in the same form as --topics"),
     "--kafka-option": dict(action="append", default=[], metavar="NAME=VALUE", help="option of the Kafka connector"),
     "--database": dict(required=True, help="JDBC URL"),
+    "--also-to": dict(dest="database", help="JDBC URL of a database that gets every cycle's core rows too"),
     "--jdbc-options": dict(type=Path, metavar="FILE", help="lines of NAME=VALUE, such as the user and password"),
     "--split-by": dict(help="a numeric or time column by whose ranges the table is read in parallel"),
     "--progress": dict(required=True, help="folder in which the stream keeps its progress"),
@@ -160,7 +168,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     load: ("--delivery", *_WAREHOUSE),
     publish: ("--delivery", "--log", *_WAREHOUSE, *_TOPICS, "--feed-mode"),
     deduplicate: (*_TOPICS, "--to-topics", "--progress", "--every"),
-    ingest: (*_CONSUMER, "--every"),
+    ingest: (*_CONSUMER, "--every", "--also-to", "--jdbc-options"),
     takeover: (*_CONSUMER, "--log", "--every", "--as-of"),
     recover: _WAREHOUSE,
     desk: (*_WAREHOUSE, "--customer", "--copy", "--as-of", "--output"),

@@ -34,6 +34,7 @@ SIGNUP_LOANS = Table(
     columns(signup_seq=BIGINT, loan_seq=BIGINT, customer_id=BIGINT, copy_id=BIGINT, signed_up_at=TIME, loaned_at=TIME),
 )
 POPULAR_BOOKS = "popular_books"
+BOOK_SUMMARIES = Table("popular_book_summaries", columns(book_id=BIGINT, loan_estimate=BIGINT))
 
 # A registration may reach the broker after the first loan was made, so the first week starts a day early.
 BEFORE_SIGNUP = timedelta(hours=24)
@@ -53,7 +54,7 @@ def start_hourly_loans(warehouse: Warehouse, messages: DataFrame, run: StreamRun
             F.count_if(is_loan & F.col("interlibrary")).alias("interlibrary_count"),
         )
     )
-    return run.start(counts, KeyedTable(warehouse, HOURLY_LOANS).upsert, output_mode="update")
+    return run.start_stateful(counts, KeyedTable(warehouse, HOURLY_LOANS).upsert, output_mode="update")
 
 
 def start_visits(
@@ -126,7 +127,7 @@ def start_signup_loans(
     """
     balanced = math.ceil(math.sqrt(3 * shuffle_partitions(warehouse.spark)))
     matches = match_signup_loans(messages, run.remembered(warehouse.spark, "salts", salts or balanced))
-    return run.start(matches, BatchTable(warehouse, SIGNUP_LOANS).write)
+    return run.start_stateful(matches, BatchTable(warehouse, SIGNUP_LOANS).write)
 
 
 def start_popular_books(
@@ -136,7 +137,7 @@ def start_popular_books(
 
     By default it lists every book with 0.02% of the loans, none below 0.01%, and is off by less than 0.01%.
     """
-    summaries = BatchTable(warehouse, Table(f"{POPULAR_BOOKS}_summaries", columns(book_id=BIGINT, loan_estimate=BIGINT)))
+    summaries = BatchTable(warehouse, BOOK_SUMMARIES)
 
     def publish(batch_id: int) -> None:
         warehouse.replace(POPULAR_BOOKS, popularity.frequent_books(summaries.read_batches(batch_id), counters))

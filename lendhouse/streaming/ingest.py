@@ -21,8 +21,9 @@ from lendhouse.operators.tables import union_all
 from lendhouse.runtime import cached, current_stream_id, run_together
 from lendhouse.schemas import BIGINT, INT, TEXT, Table
 from lendhouse.sources.batches import BatchTable
+from lendhouse.sources.database import Database
 from lendhouse.sources.topics import Topics
-from lendhouse.sources.versioning import INSERTED
+from lendhouse.sources.versioning import INITIAL_LOAD, INSERTED
 from lendhouse.sources.warehouse import Warehouse
 from lendhouse.streaming.runner import Cycle, StreamRun
 
@@ -54,18 +55,21 @@ class Ingested:
     registrations: DataFrame
 
 
+FollowUp = Callable[[Ingested], None]
+
+
 def start_ingest(
     warehouse: Warehouse,
     inventory: DataFrame,
     existing_customers: DataFrame,
     messages: DataFrame,
     run: StreamRun,
-    follow_up: Callable[[Ingested], None] | None = None,
+    *follow_ups: FollowUp,
 ) -> StreamingQuery:
     """Load the stock and the customer file unless that is done, then keep the core tables up to date.
 
     Every message of the three topics lands in exactly one of customers, ratings, loan events and rejects. A ledger that
-    the warehouse has already is carried on. A cycle is finished once `follow_up` has returned.
+    the warehouse has already is carried on. A cycle is finished once all `follow_ups` have returned.
     """
     spark = warehouse.spark
     for table in (*GROWING_TABLES, schemas.MEMBERSHIP_TIERS):
@@ -94,14 +98,19 @@ def start_ingest(
                 lambda: core.append_ratings(warehouse, cleansing.ratings_of(batch), batch_id),
                 lambda: core.quarantine(warehouse, batch, batch_id),
             )
-            if follow_up:
+            for follow_up in follow_ups:
                 follow_up(Ingested(cycle, transactions, registrations))
 
     return run.start_in_cycles(messages, ingest, TOPICS)
 
 
 def start_journaled_ingest(
-    warehouse: Warehouse, inventory: DataFrame, existing_customers: DataFrame, messages: DataFrame, run: StreamRun
+    warehouse: Warehouse,
+    inventory: DataFrame,
+    existing_customers: DataFrame,
+    messages: DataFrame,
+    run: StreamRun,
+    *follow_ups: FollowUp,
 ) -> StreamingQuery:
     """`start_ingest` that also notes, for each cycle and topic, what was taken, what rejected and what still waits."""
     journal, rejects = BatchTable(warehouse, CYCLE_JOURNAL), BatchTable(warehouse, schemas.REJECTS)
@@ -126,7 +135,24 @@ def start_journaled_ingest(
         )
         journal.write(entries.where(F.col("message_count") > 0), cycle.batch_id)
 
-    return start_ingest(warehouse, inventory, existing_customers, messages, run, note)
+    return start_ingest(warehouse, inventory, existing_customers, messages, run, note, *follow_ups)
+
+
+def database_feed(warehouse: Warehouse, database: Database) -> FollowUp:
+    """A follow-up that appends each cycle's core rows to a database, and gives it the static tables if it lacks them.
+
+    A database cannot take part in a cycle's commit, so a cycle that is repeated after a stop may append rows twice.
+    """
+
+    def feed(ingested: Ingested) -> None:
+        batch_id = ingested.cycle.batch_id
+        batch_ids = (batch_id,) if batch_id else (INITIAL_LOAD, batch_id)
+        for table in STATIC_TABLES:
+            database.write_if_absent(table.name, warehouse.read(table.name))
+        for table in GROWING_TABLES:
+            database.append(table.name, BatchTable(warehouse, table).read_batches(*batch_ids))
+
+    return feed
 
 
 def start_takeover(
@@ -230,9 +256,6 @@ def start_deduplication(output: Topics, messages: DataFrame, run: StreamRun) ->
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The state advances only as the batch is read, even if an earlier attempt has published it already.
-            batch.count()
-            output.publish(batch.where("is_new"), publication=f"{current_stream_id(batch.sparkSession)}-{batch_id}")
+        output.publish(batch.where("is_new"), publication=f"{current_stream_id(batch.sparkSession)}-{batch_id}")
 
-    return run.start(seen, publish, output_mode="update")
+    return run.start_stateful(seen, publish, output_mode="update")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendhouse.operators.ordering import OrderedGroups, running_sum
-from lendhouse.runtime import scratch_folder, temporary_folder
+from lendhouse.runtime import cached, scratch_folder, temporary_folder
 from lendhouse.sources.journal import MergeJournal
 from lendhouse.sources.paths import StoragePath
 from lendhouse.sources.topics import FolderStream
@@ -30,8 +30,8 @@ class Cycle:
 class StreamRun:
     """Where a stream keeps its progress, how often it looks for input, and how many rows of a topic a cycle takes.
 
-    Without `every` (such as "1 minute"), the stream works off what is there and stops. Change the limit only after a
-    run that ended cleanly; a backlog that was begun is finished under its old limit.
+    Without `every` (such as "1 minute"), the stream works off what is there and stops. The limit may change from run
+    to run; a backlog that was begun is finished under the old one.
     """
 
     progress: str
@@ -49,6 +49,18 @@ class StreamRun:
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_batch)
         return writer.option("checkpointLocation", self.progress).start()
 
+    def start_stateful(
+        self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
+    ) -> StreamingQuery:
+        """For aggregates and joins. State advances only as a batch is read, so even a stored one is read again."""
+
+        def read_and_handle(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                batch.count()
+                handle_batch(batch, batch_id)
+
+        return self.start(stream, read_and_handle, output_mode)
+
     def start_in_cycles(
         self, stream: DataFrame, handle: Callable[[Cycle], None], topics: Sequence[str] | None = None
     ) -> StreamingQuery:

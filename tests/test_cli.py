@@ -53,7 +53,10 @@ def test_the_consumer_carries_on_in_a_rebuilt_ledger_and_the_desk_reads_it(spark
 
     run(f"ledger --log {tmp_path}/log")
     files = f"--stock-file {tmp_path}/Bestand.csv --customer-file {tmp_path}/Kunde.csv"
-    run(f"ingest {files} --topics {tmp_path}/topics --progress {tmp_path}/progress")
+    with patch("lendhouse.cli.Database") as stand_in:
+        run(f"ingest {files} --topics {tmp_path}/topics --progress {tmp_path}/progress --also-to jdbc:example")
+    appended = {name: rows.count() for (name, rows), _ in stand_in.return_value.append.call_args_list}
+    assert appended == {"customers": 1, "ratings": 0, "loan_events": 1, "fee_payments": 0, "rejects": 1}
     run(f"desk --customer 7 --output {tmp_path}/out")
     run("recover")
 
