@@ -65,12 +65,13 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
 
 def _profiles(shares: DataFrame, dimensions: int) -> DataFrame:
     """One sparse vector of `features` per customer, with a dimension for every genre."""
-    entries = shares.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("dimension", "share"))).alias("all"))
+    in_order = F.sort_array(F.collect_list(F.struct("dimension", "share")))
+    entries = shares.groupBy("customer_id").agg(in_order.alias("entries"))
     sparse = F.struct(
         F.lit(0).alias("type"),
         F.lit(dimensions).alias("size"),
-        F.col("all.dimension").alias("indices"),
-        F.col("all.share").alias("values"),
+        F.col("entries.dimension").alias("indices"),
+        F.col("entries.share").alias("values"),
     )
     # Spark has no function that makes a sparse vector, but reads one from the JSON of its stored form.
     parsed = F.from_json(F.to_json(F.struct(sparse.alias("features"))), columns(features=VectorUDT()))

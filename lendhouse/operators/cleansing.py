@@ -70,7 +70,7 @@ def desk_events_of(topic_messages: DataFrame) -> DataFrame:
 
 
 def recovered_transactions(rejected_messages: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The typed transactions whose only fault is a semicolon in the title, as the stock file confirms for their copy."""
+    """The typed transactions whose only fault is a semicolon in a title that the stock file gives their copy."""
     staged = messages.decode_overlong(rejected_messages, messages.TRANSACTIONS, "title")
     titles = inventory.where(F.col("title").contains(messages.SEPARATOR)).withColumn("title", F.trim("title"))
     return clean_transactions(staged).join(titles, ["copy_id", "title"], "left_semi").select(*staged.columns)

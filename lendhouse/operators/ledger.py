@@ -138,11 +138,6 @@ def replay_log(log: DataFrame) -> DataFrame:
     return rows.select(F.col("seq").alias("loan_seq"), *PAIR, "loaned_at", "returned_at", "interlibrary")
 
 
-def number_loans(ledger: DataFrame) -> DataFrame:
-    """Give the loans their `loan_id`, counted from 1 in order of arrival."""
-    return conform(number_rows(ledger, ["loan_seq"], "loan_id", 1), schemas.LOAN_LEDGER.schema)
-
-
 def with_statuses(ledger: DataFrame, log: DataFrame, loan_receipts: DataFrame) -> DataFrame:
     """Add how often each loan was renewed (`renewal_status`) and how many reminders were paid (`reminder_status`).
 

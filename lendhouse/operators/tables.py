@@ -81,7 +81,7 @@ def lookup(
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Have fixed-width rows, which should be cheap to count, broadcast if they are few. Otherwise their join shuffles."""
+    """Have fixed-width rows, which should be cheap to count, broadcast if they are few. Else their join shuffles."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 

@@ -23,7 +23,9 @@ WITH staged AS (
             WHEN regexp_full_match(time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND time >= '0001'
             THEN TRY_CAST(time AS TIMESTAMP)
         END AS event_ts,
-        CASE WHEN regexp_matches(flag, 'None|False') THEN false WHEN contains(flag, 'True') THEN true END AS interlibrary,
+        CASE
+            WHEN regexp_matches(flag, 'None|False') THEN false WHEN contains(flag, 'True') THEN true
+        END AS interlibrary,
         TRY_CAST(digits[4] AS BIGINT) AS customer_id,
         TRY_CAST(digits[5] AS BIGINT) AS copy_id,
         texts[6] AS title,

@@ -63,7 +63,7 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def warehouse_takeover(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the log's ledger and star, let the consumer carry on in both, and sum up each customer from what is stored."""
+    """Load the log's ledger and star, let the consumer carry on in both, and sum up what is stored by customer."""
     warehouse, exports = warehouse or Warehouse.scratch(spark), Exports(spark, data_dir)
     job = partial(ingest.start_takeover, warehouse, exports.log, exports.inventory, exports.customer_file, AS_OF)
     replay(exports.messages, job, _home(warehouse, "takeover"))

@@ -54,7 +54,7 @@ def postage_reconciliation(transactions: DataFrame, shipments: DataFrame, loan_r
         F.col("seq").alias("loan_seq"), "customer_id", F.col("interlibrary").eqNullSafe(True).alias("is_remote")
     )
     parcels = shipments.select("shipment_id", "loan_seq", "shipping_cost").distinct()
-    postage = loan_receipts.where(F.col("payment_kind") == POSTAGE).select("payment_id", "loan_seq", "amount").distinct()
+    postage = _each_payment(loan_receipts.where(F.col("payment_kind") == POSTAGE))
     finding = (
         F.when(F.col("is_remote").isNull(), "unknown_loan")
         .when(~F.col("is_remote"), "not_remote")

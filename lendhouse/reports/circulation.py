@@ -166,6 +166,7 @@ def hold_waits(holds: DataFrame, transactions: DataFrame, dim_book: DataFrame, a
     cancelled_at = F.col("cancelled_at")
     picked_up_at = F.when(cancelled_at.isNull() | (F.col("next_loan") <= cancelled_at), F.col("next_loan"))
     end = F.coalesce(picked_up_at, cancelled_at, midnight(as_of))
+    hours = whole_periods(F.col("placed_at"), end, timedelta(hours=1))
     outcome = F.when(picked_up_at.isNotNull(), "picked_up").when(cancelled_at.isNotNull(), "cancelled")
     return swept.select(
         "hold_id",
@@ -173,5 +174,5 @@ def hold_waits(holds: DataFrame, transactions: DataFrame, dim_book: DataFrame, a
         "placed_at",
         picked_up_at.alias("picked_up_at"),
         outcome.otherwise("waiting").alias("outcome"),
-        F.when(end >= F.col("placed_at"), whole_periods(F.col("placed_at"), end, timedelta(hours=1))).alias("wait_hours"),
+        F.when(end >= F.col("placed_at"), hours).alias("wait_hours"),
     )

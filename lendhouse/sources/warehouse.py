@@ -113,7 +113,8 @@ class Warehouse(TableFolders):
         # The snapshot moves first, because a newer snapshot with older changes still shows the right rows.
         epoch = Epoch.newest(self.folder(name))
         for part, folder in (("snapshot", epoch.snapshot), ("changes", epoch.changes)):
-            self.spark.sql(f"ALTER TABLE {self.qualified(f'{name}__{part}')} SET LOCATION :at", args={"at": str(folder)})
+            table = self.qualified(f"{name}__{part}")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args={"folder": str(folder)})
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now, with any batches that were added since the session last looked."""

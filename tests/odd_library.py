@@ -168,9 +168,9 @@ def _messages(dice, log):
 
 def _messages_with_semicolons(stock):
     """Loans under a title with a semicolon, which only some of the copies really have."""
-    at, title = datetime(2024, 11, 2), '"Der Hafen"; Band 2'
+    at, book_fields = datetime(2024, 11, 2), ' "Der Hafen"; Band 2 ; nan; 1987.0; Roman; a;'
     return [
-        (seq, at, "Transaktion", None, f"{LOAN}; {at}; True; {seq % 5 or '??'}; {copy};  {title} ; nan; 1987.0; Roman; a;")
+        (seq, at, "Transaktion", None, f"{LOAN}; {at}; True; {seq % 5 or '??'}; {copy}; {book_fields}")
         for seq, (_, copy, *_) in enumerate(stock[:20], 300)
     ]
 
@@ -179,11 +179,12 @@ def _holds(dice, log, stock):
     """Holds placed and cancelled just before, at and just after the moment of a loan."""
     book_of = {copy: book for _, copy, book, *_ in stock}
     shifts = [timedelta(hours=-50), timedelta(microseconds=-1), timedelta(0), timedelta(microseconds=1)]
-    return [
-        (hold_id, customer, book_of.get(copy, 99), dice.choice([None, *moments * 3]), dice.choice([None, None, *moments]))
-        for hold_id, (_, _, time, _, customer, copy) in enumerate(dice.sample(log, 200))
-        for moments in [[(time or TIMES[-2]) + shift for shift in shifts]]
-    ]
+    holds = []
+    for hold_id, (_, _, time, _, customer, copy) in enumerate(dice.sample(log, 200)):
+        moments = [(time or TIMES[-2]) + shift for shift in shifts]
+        placed_at, cancelled_at = dice.choice([None, *moments * 3]), dice.choice([None, None, *moments])
+        holds.append((hold_id, customer, book_of.get(copy, 99), placed_at, cancelled_at))
+    return holds
 
 
 def _delivery(dice, stock):

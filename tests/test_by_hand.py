@@ -129,7 +129,11 @@ EXPECTED = {
         (8, 2, "Plus", on("2024-10-01"), None, True),
         (9, None, None, None, None, False),
     ],
-    "reader_retention": [(on("2023-09-01"), 0, 2, 2, 1), (on("2023-09-01"), 12, 2, 2, 1), (on("2024-09-01"), 0, 1, 1, 1)],
+    "reader_retention": [
+        (on("2023-09-01"), 0, 2, 2, 1),
+        (on("2023-09-01"), 12, 2, 2, 1),
+        (on("2024-09-01"), 0, 1, 1, 1),
+    ],
     "core_authors": [(0, "Ida", "Nord"), (1, "Max", None), (2, "Max", "Süd")],
     "core_books": [
         (0, 10, "Hafen", 1987, "Roman"),

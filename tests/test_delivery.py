@@ -58,7 +58,8 @@ def test_a_file_restored_in_many_parts_keeps_every_line_as_it_was(spark, tmp_pat
 
 def test_a_line_of_very_many_fields_is_rejected_and_counted(spark, warehouse, tmp_path):
     crowd = ";" * 21_000
-    (loaded,) = delivery.bulk_load(warehouse, deliver(tmp_path, wide=f'a;b\n{crowd}\n"{crowd}";1\nx"{crowd}"\n'.encode()))
+    folder = deliver(tmp_path, wide=f'a;b\n{crowd}\n"{crowd}";1\nx"{crowd}"\n'.encode())
+    (loaded,) = delivery.bulk_load(warehouse, folder)
     assert (loaded.error, loaded.rejected_count) == (None, 2)
     assert bag(warehouse.read("wide")) == {(crowd, 1): 1}
 

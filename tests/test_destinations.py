@@ -39,10 +39,10 @@ def test_the_three_feeds_can_share_the_callers_topics(spark, odd_dir):
     topics = FolderTopics.scratch(spark)
     published = [
         loading.publish_transactions(spark, odd_dir, topics),
-        loading.publish_ratings(spark, odd_dir, {feeds.ALL_RATINGS: topics}).where(f"feed_mode = '{feeds.ALL_RATINGS}'"),
+        loading.publish_ratings(spark, odd_dir, {"all": topics}).where("feed_mode = 'all'"),
         loading.publish_customers(spark, odd_dir, topics),
     ]
-    assert bag(topics.read(TOPICS).select("topic")) == {(topic,): rows.count() for topic, rows in zip(TOPICS, published)}
+    assert [topics.read([topic]).count() for topic in TOPICS] == [rows.count() for rows in published]
 
 
 def test_an_export_replaces_the_one_in_the_callers_folder(spark, odd_dir, tmp_path):

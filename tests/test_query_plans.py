@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lendhouse.operators import star
 from lendhouse.operators.tables import lookup
 from lendhouse.plans import ledger, marts, reports, staging
 from tests.support import settings
@@ -60,15 +61,26 @@ def test_a_desk_lookup_reaches_every_scan_of_the_stored_ledger(spark, warehouse,
     assert scans and all("loan_ledger__" in scan and "EqualTo(customer_id,3)" in scan for scan in scans)
 
 
-def test_a_hot_key_is_split_when_it_is_looked_up_in_an_aggregate(spark, plan_of):
+def looked_up_in_an_aggregate(loans):
+    return lookup(loans, loans.groupBy("customer_id").count(), "customer_id")
+
+
+def joined_to_their_customers(loans):
+    customers = loans.sparkSession.range(999).selectExpr("id AS customer_id", "30 AS age", "'01067' AS postcode")
+    return star.loan_facts(loans, customers)
+
+
+@pytest.mark.parametrize("join", [looked_up_in_an_aggregate, joined_to_their_customers])
+def test_a_hot_customer_is_split_over_tasks(spark, plan_of, join):
     eager_splitting = {
         "spark.sql.shuffle.partitions": "20",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999)
-    rows = spark.range(30_000).select(key.alias("key"), F.md5(F.col("id").cast("string")))
+    customer_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999)
+    times = dict.fromkeys(["loaned_at", "returned_at"], F.localtimestamp())
+    loans = spark.range(30_000).select(customer_id.alias("customer_id"), F.md5(F.col("id").cast("string")))
     with settings(spark, NO_BROADCAST | eager_splitting):
-        joined = lookup(rows, rows.groupBy("key").count(), "key")
+        joined = join(loans.withColumns(times))
         joined.collect()
         assert "skew=true" in plan_of(joined)

@@ -17,21 +17,24 @@ def stored_star(spark, warehouse, log):
     return star_from_log(warehouse, log_of(spark, log), customer_file, stock, date(2024, 10, 1))
 
 
-@pytest.mark.parametrize(("owner", "step"), [(star, "dim_book"), (star.DateDimension, "describe"), (star, "keyed_facts")])
+@pytest.mark.parametrize(
+    ("owner", "step"), [(star, "dim_book"), (star.DateDimension, "describe"), (star, "keyed_facts")]
+)
 def test_a_failed_rebuild_or_refresh_leaves_the_star_as_it_was(spark, warehouse, monkeypatch, owner, step):
     def answer():
-        joined = "fact_loan JOIN dim_age USING (age_id) JOIN dim_location USING (location_id) JOIN dim_date USING (date_id)"
+        joined = "fact_loan NATURAL JOIN dim_age NATURAL JOIN dim_location NATURAL JOIN dim_date"
         return bag(warehouse.sql(f"SELECT age, postcode, loan_month, duration_days FROM {joined}"))
 
     running, sound = stored_star(spark, warehouse, story("L1 R4")), getattr(owner, step)
     other = dict(CUSTOMER, birth_date="1.1.2010", postcode="1067")
     customers = cleansing.clean_customers(frame(spark, schemas.EXISTING_CUSTOMERS, [other]))
     stock = frame(spark, schemas.INVENTORY, [dict(copy_id=41, book_id=1)])
+    events = core.split_event_time(log_of(spark, story("L40")))
     arrived = messages_of(spark, [transaction_message(row) for row in story("L40 R41")])
     with monkeypatch.context() as patched:
         patched.setattr(owner, step, lambda *arguments: failing(sound(*arguments)))
         with pytest.raises(PySparkException):
-            rebuild_star(warehouse, core.split_event_time(log_of(spark, story("L40"))), customers, stock, stock, date.max)
+            rebuild_star(warehouse, events, customers, stock, stock, date.max)
         if step != "dim_book":
             with pytest.raises(PySparkException):
                 running.merge_messages(arrived)

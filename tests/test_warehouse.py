@@ -193,7 +193,7 @@ def test_unseen_messages_with_a_low_seq_are_refused_and_not_dropped(spark, wareh
     journal, merged, first = MergeJournal(warehouse.folder("trial")), [], [(1, "a"), (3, "b")]
 
     def offer(rows):
-        journal.merge_new(frame(spark, "seq long, msg_value string", rows), lambda batch, _: merged.append(batch.count()))
+        journal.merge_new(frame(spark, "seq long, text string", rows), lambda batch, _: merged.append(batch.count()))
 
     offer(first)
     for rows in (offered, first + offered + [(9, "new")]):
