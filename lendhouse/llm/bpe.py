@@ -25,6 +25,7 @@ from lendhouse.llm.merging import MAX_SHORT_BYTES, Merges
 from lendhouse.llm.tokenizing import BYTE_LEVEL_SPLITTER, ID_TYPE, ChunkEncoder, can_be_chunked, cut_chunks
 from lendhouse.llm.transducer import Lexicon, compile_lexicon
 from lendhouse.llm.workers import blockwise_udf, map_text_blocks, ship_file
+from lendhouse.runtime import materialize
 
 # The bytes that a byte-level vocabulary spells as themselves. The others become the code points from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -117,13 +118,24 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_
         yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
 
     counted = map_text_blocks(docs.select(whole_text().alias("text")), count_words, "word binary, count long")
-    totals = counted.where(F.length("word") <= MAX_SHORT_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = totals.orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"].combine_chunks()
+    short = counted.where(F.length("word") <= MAX_SHORT_BYTES)
+    frequent = _most_frequent(materialize(short.groupBy("word").agg(F.sum("count").alias("count"))), max_words)
     ids = (tuple(np.frombuffer(merged, ID_TYPE).tolist()) for merged in vocabulary.merges.apply(frequent).to_pylist())
     special = {token.encode(): (number,) for token, number in vocabulary.special_ids.items()}
     return compile_lexicon(dict(zip(frequent.to_pylist(), ids)) | special)
 
 
+def _most_frequent(totals: DataFrame, max_words: int) -> pa.Array:
+    """Counts by order of magnitude first show which words can qualify, or every task would send its own top list."""
+    magnitude = F.floor(F.log2("count"))
+    lowest, qualified = 0, 0
+    for lowest, words in sorted(totals.groupBy(magnitude).count().collect(), reverse=True):
+        if (qualified := qualified + words) >= max_words:
+            break
+    top = totals.where(magnitude >= lowest).orderBy(F.desc("count"), "word").limit(max_words)
+    return top.toArrow()["word"].combine_chunks()
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: bytes) -> DataFrame:
     """Add the `ids` of each whole text, as `tokenize` gives them. Nothing is shuffled.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendhouse.llm.arrays import number_distinct, raw_bytes, segment_sums
 from lendhouse.llm.boosting import BoostedTrees, fit_trees
-from lendhouse.llm.columns import whole_text
+from lendhouse.llm.columns import draw, whole_text
 from lendhouse.llm.words import Parts, split_lines, split_words
 from lendhouse.llm.workers import blockwise_udf
 
@@ -58,8 +58,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
     leave the executors. Labels with a null are ignored, and of several labels for one id the lowest counts. Without
     any, every document scores one half.
     """
-    known = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
+    known = labels.select("doc_id", "quality").dropna()
+    # Twice the wanted number go on to the exact cut, so that the tasks send little more than the sample.
+    drawn = known.where(draw("doc_id") * known.count() < 2 * max_training_rows)
+    lowest = drawn.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = lowest.orderBy(draw("doc_id")).limit(max_training_rows)
     measure = blockwise_udf(docs.sparkSession, lambda texts: _as_structs(statistics(texts)), _STATISTICS_TYPE)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = labelled.select("doc_id", "quality", measure(whole_text()).alias("measures"))
