@@ -35,11 +35,13 @@ class FolderStream:
     """A folder that grows by whole publications and can be read as a stream.
 
     A publication is written under a hidden name and then renamed. On a file system that renames atomically, a
-    micro-batch therefore never holds a later row of it without the earlier ones.
+    micro-batch therefore never holds a later row of it without the earlier ones. With `split_by`, each file has one
+    value of that column, so a filter on it skips the other files by their statistics.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, split_by: str | None = None):
         self._spark = spark
+        self._split_by = split_by
         self._schema = schema
         self._folder = StoragePath(spark, folder)
         self._folder.make_folder()
@@ -47,7 +49,8 @@ class FolderStream:
     def append(self, rows: DataFrame, publication: str | None = None) -> None:
         target = self._folder / (publication or uuid.uuid4().hex)
         if not target.exists():
-            target.fill(conform(rows, self._schema).write.parquet)
+            subfolders = {f"of_{self._split_by}": F.col(self._split_by)} if self._split_by else {}
+            target.fill(conform(rows, self._schema).withColumns(subfolders).write.partitionBy(*subfolders).parquet)
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._schema).parquet(str(self._folder), recursiveFileLookup=True)
@@ -60,7 +63,7 @@ class FolderTopics:
     """Topics in a folder of Parquet files, for work without a broker. The sender supplies a rising `seq`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._messages = FolderStream(spark, folder, TOPIC_MESSAGES.schema)
+        self._messages = FolderStream(spark, folder, TOPIC_MESSAGES.schema, split_by="topic")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "FolderTopics":

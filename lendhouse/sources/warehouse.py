@@ -151,7 +151,7 @@ class Warehouse(TableFolders):
             yield staged
             for name in staged.location.entry_names():
                 if not _holds_table(self.folder(name)):
-                    _check_free(self.folder(name))
+                    _check_free(self.folder(name), is_in_catalog=self.exists(name))
         except BaseException:
             pending.remove()
             raise
@@ -217,11 +217,9 @@ class Warehouse(TableFolders):
         self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {versioning.current_rows_sql(table, snapshot, changes)}")
 
     def _unregister(self, name: str) -> None:
-        """Take a table out of the catalog. That leaves its files, except for a managed table, which is refused."""
+        """Take a table out of the catalog. It is an external one, so its files stay."""
         for entry in filter(self.exists, (name, f"{name}__snapshot", f"{name}__changes")):
             kind = self.spark.catalog.getTable(self.qualified(entry)).tableType
-            if kind == "MANAGED":
-                raise FileExistsError(f"{self.qualified(entry)} is not a table of this warehouse")
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(entry)}")
 
 
@@ -250,9 +248,9 @@ def _holds_table(folder: StoragePath) -> bool:
     return (folder / _DEFINITION).exists()
 
 
-def _check_free(folder: StoragePath) -> None:
-    if folder.entry_names() and not folder.is_marked():
-        raise FileExistsError(f"{folder} holds something other than a table and is left alone")
+def _check_free(folder: StoragePath, is_in_catalog: bool = False) -> None:
+    if is_in_catalog or (folder.entry_names() and not folder.is_marked()):
+        raise FileExistsError(f"{folder} is taken by something other than a table of this library, and is left alone")
 
 
 def _checked(name: str) -> str:

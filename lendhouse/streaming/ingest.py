@@ -229,12 +229,12 @@ def start_archive(warehouse: Warehouse, messages: DataFrame, run: StreamRun) ->
     """
     archive = BatchTable(warehouse, schemas.TOPIC_MESSAGES)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        last_seq = archive.highest(F.col("seq"), before=batch_id) or 0
-        with cached(batch.withColumnRenamed("seq", "offset")) as received:
-            archive.write(number_rows(received, ["offset"], "seq", last_seq + 1), batch_id)
+    def append(cycle: Cycle) -> None:
+        last_seq = archive.highest(F.col("seq"), before=cycle.batch_id) or 0
+        with cached(cycle.rows.withColumnRenamed("seq", "offset")) as received:
+            archive.write(number_rows(received, ["offset"], "seq", last_seq + 1), cycle.batch_id)
 
-    return run.start(messages, append)
+    return run.start_in_cycles(messages, append)
 
 
 def start_deduplication(output: Topics, messages: DataFrame, run: StreamRun) -> StreamingQuery:

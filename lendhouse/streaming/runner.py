@@ -101,7 +101,9 @@ def _cycles(batch: DataFrame, topic: list[str], limit: int, first_id: int) -> It
     with temporary_folder(batch.sparkSession, "backlog") as folder:
         reader = batch.sparkSession.read.schema(batch.schema)
         batch.write.parquet(f"{folder}/whole")
-        placed = OrderedGroups.of(reader.parquet(f"{folder}/whole"), topic, ["seq"]).scan(place=running_sum(F.lit(1)))
+        # A broker's seq is unique only within a topic.
+        order = [column for column in ("seq", "topic") if column in batch.columns and column not in topic]
+        placed = OrderedGroups.of(reader.parquet(f"{folder}/whole"), topic, order).scan(place=running_sum(F.lit(1)))
         cut = placed.rows.withColumn("cycle", F.expr(f"(place - 1) div {limit}"))
         cut.write.partitionBy("cycle").parquet(f"{folder}/cut")
         for number in range(cycles):

@@ -96,6 +96,13 @@ def test_a_folder_that_is_not_a_table_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "letters" / "keep.txt").exists()
 
 
+def test_a_table_that_somebody_else_made_is_never_replaced(spark, warehouse):
+    spark.sql(f"CREATE VIEW {warehouse.qualified('theirs')} AS SELECT 1")
+    with pytest.raises(FileExistsError):
+        warehouse.replace("theirs", spark.range(5))
+    assert Warehouse(spark, warehouse.namespace).read("theirs").count() == 1
+
+
 def test_a_namespace_keeps_its_one_location(spark, tmp_path):
     home = tmp_path / "Ida's 100% tables"
     Warehouse(spark, "settled", str(home)).replace("numbers", spark.range(2))
