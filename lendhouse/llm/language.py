@@ -38,12 +38,15 @@ _GOLDEN = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Training:
-    """`max_rows` bounds the labelled documents that are learned from. It is shared evenly among the languages."""
+    """`max_rows` bounds the labelled documents that are learned from. It is shared evenly among the languages.
+
+    The number of `steps` is fixed, so a small sample is passed over more often and is learned as well as a large one.
+    """
 
     max_rows: int = 8_000
     bucket_bits: int = 17
     dimensions: int = 16
-    epochs: int = 3
+    steps: int = 900
     batch_size: int = 32
     learning_rate: float = 1.0
     seed: int = 0
@@ -184,7 +187,7 @@ def _descend(texts: pa.Array, labels: np.ndarray, languages: int, training: Trai
     shape = (2**training.bucket_bits, training.dimensions)
     embeddings = np.zeros(shape, np.float32)
     weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, languages)).astype(np.float32)
-    order = np.concatenate([random.permutation(len(texts)) for _ in range(training.epochs)])
+    order = np.resize(random.permutation(len(texts)), training.steps * training.batch_size if len(texts) else 0)
 
     for first in range(0, len(order), training.batch_size):
         batch = order[first : first + training.batch_size]
