@@ -33,7 +33,12 @@ ROOT = 0
 _ENTRIES_PER_ROW = 2**15
 _COUNTS = parcels.schema_of(node=4, count=8)
 _REQUESTS = f"{parcels.schema_of(node=4, text=2, times=4)}, first_row long, doc_ids array<long>"
-_SUMS = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+_ANSWER_WIDTHS = {"text": 2, "tokens": 4, "unknown": 4, "base_score": 8, "score": 8, "doc_id": 8, "has_id": 1}
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+# Partial scores travel as whole multiples of this. They then add up exactly, in whatever order they arrive.
+_SCORE_UNIT = 2.0**-34
+_BLOCK_BUCKETS = 2**31
 
 
 @dataclass(frozen=True)
@@ -101,7 +106,7 @@ class Tree:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The bounded tree, and the stored entries: parcels of a token's hash as `key`, a context's `node` and a `count`."""
+    """The bounded tree, and stored parcels of entries: a token's hash as `key`, a context's `node` and a `count`."""
 
     tree: Tree
     counts: DataFrame
@@ -132,15 +137,14 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     requests = map_text_blocks(numbered, lambda block: _requests(shared.value, block), _REQUESTS)
-    sums = parcels.reduce_buckets(
+    answers = parcels.reduce_buckets(
         union_all(model.counts, requests),
         model.tree.buckets,
         lambda steps: _answer(shared.value, steps),
-        _SUMS,
+        parcels.schema_of(**_ANSWER_WIDTHS),
         "first_row",
     )
-    totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
-    return sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *totals).drop("row")
+    return parcels.reduce_buckets(answers, _BLOCK_BUCKETS, _add_up_answers, _SCORES)
 
 
 def _tokens(texts: pa.Array) -> Parts:
@@ -240,8 +244,9 @@ def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
         for found in map(_entries, batches):
             yield pa.record_batch(found).filter(found["count"] > least)
 
-    common = counts.mapInArrow(find_common, "key long, node int, count long").toArrow()
-    return replace(tree, totals=totals, followers=followers, common={n: common[n].to_numpy() for n in common.schema.names})
+    found = counts.mapInArrow(find_common, "key long, node int, count long").toArrow()
+    common = {name: found[name].to_numpy() for name in found.schema.names}
+    return replace(tree, totals=totals, followers=followers, common=common)
 
 
 def _sums_by_node(rows: DataFrame, tree: Tree) -> list[np.ndarray]:
@@ -330,37 +335,63 @@ def _answer(tree: Tree, steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             continue
         bucket = _Bucket(tree, own)
         for requests in run:
-            yield _sums(bucket, requests)
-            yield from _ids(requests)
+            for answers in (_partial_sums(bucket, requests), *_ids(requests)):
+                yield _back_to_blocks(answers)
 
 
 def _entries_and_requests(step: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     return step[: step["first_row"].null_count], step[step["first_row"].null_count :]
 
 
-def _sums(bucket: _Bucket, requests: pa.RecordBatch) -> pa.RecordBatch:
+def _partial_sums(bucket: _Bucket, requests: pa.RecordBatch) -> Records:
     asked = parcels.unpack(requests, "node", "text", "times")
-    rows = np.repeat(requests["first_row"].to_numpy(), requests["records"].to_numpy()) + asked["text"]
-    codes, examples = number_distinct(rows)
-    seen, times = bucket.count(asked["key"], ROOT), asked["times"]
-    return pa.record_batch(
-        {
-            "row": rows[examples],
-            "doc_id": pa.nulls(len(examples), pa.int64()),
-            "n_tokens": np.bincount(codes, times).astype(np.int64),
-            "n_known": np.bincount(codes, times * (seen > 0)).astype(np.int64),
-            "base_score": np.bincount(codes, times * np.log10(bucket.unigram(seen))),
-            "score": np.bincount(codes, times * np.log10(bucket.probability(asked["key"], asked["node"]))),
+    first_rows = np.repeat(requests["first_row"].to_numpy(), requests["records"].to_numpy())
+    codes, examples = number_distinct(first_rows + asked["text"])
+    seen = bucket.count(asked["key"], ROOT)
+    per_token = {
+        "tokens": 1,
+        "unknown": seen == 0,
+        "base_score": np.log10(bucket.unigram(seen)) / _SCORE_UNIT,
+        "score": np.log10(bucket.probability(asked["key"], asked["node"])) / _SCORE_UNIT,
+    }
+    sums = {name: np.rint(np.bincount(codes, asked["times"] * value)) for name, value in per_token.items()}
+    return {"key": first_rows[examples], "text": asked["text"][examples]} | sums
+
+
+def _ids(requests: pa.RecordBatch) -> Iterator[Records]:
+    """Answers that add nothing to a row but its id."""
+    for parcel in np.flatnonzero(requests["doc_ids"].is_valid()):
+        doc_ids = requests["doc_ids"][parcel].values
+        yield {
+            "key": np.full(len(doc_ids), requests["first_row"][parcel].as_py()),
+            "text": np.arange(len(doc_ids)),
+            "doc_id": doc_ids.fill_null(0).to_numpy(),
+            "has_id": doc_ids.is_valid().to_numpy(zero_copy_only=False),
         }
-    )
 
 
-def _ids(requests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Rows that add nothing to the sums, and tell each row's id."""
-    for parcel in np.flatnonzero(requests["doc_ids"].is_valid()):
-        doc_ids = requests["doc_ids"][parcel].values
-        none, nothing = np.zeros(len(doc_ids), np.int64), np.zeros(len(doc_ids))
-        rows = requests["first_row"][parcel].as_py() + np.arange(len(doc_ids))
-        yield pa.record_batch(
-            {"row": rows, "doc_id": doc_ids, "n_tokens": none, "n_known": none, "base_score": nothing, "score": nothing}
-        )
+def _back_to_blocks(answers: Records) -> pa.RecordBatch:
+    """One parcel for each block that asked. The key is the block's first row, and what an answer lacks is 0."""
+    keys = answers["key"]
+    columns = {name: answers.get(name, 0 * keys).astype(f"i{width}") for name, width in _ANSWER_WIDTHS.items()}
+    return parcels.pack(mix(keys) % _BLOCK_BUCKETS, {"key": keys} | columns)
+
+
+def _add_up_answers(steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_row(answers: Records) -> Records:
+        codes, examples = number_distinct(answers["key"] + answers["text"])
+        sums = {name: answers[name][examples] for name in ("key", "text")}
+        for name in answers.keys() - sums.keys():
+            np.add.at(sums.setdefault(name, np.zeros(len(examples), np.int64)), codes, answers[name].astype(np.int64))
+        return sums
+
+    rows = parcels.condense_all((parcels.unpack(step, *_ANSWER_WIDTHS) for step in steps), by_row)
+    yield pa.record_batch(
+        {
+            "doc_id": pa.array(rows["doc_id"], mask=rows["has_id"] == 0),
+            "n_tokens": rows["tokens"],
+            "n_known": rows["tokens"] - rows["unknown"],
+            "base_score": rows["base_score"] * _SCORE_UNIT,
+            "score": rows["score"] * _SCORE_UNIT,
+        }
+    )
