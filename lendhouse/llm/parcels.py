@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lendhouse.llm.arrays import binaries, offsets_of, raw_bytes, run_offsets
+from lendhouse.llm.workers import with_lean_memory
 from lendhouse.session import shuffle_partitions
 
 # Columns of equal length. The first is always `key`.
@@ -101,7 +102,7 @@ def reduce_buckets(
     """Call `reducer` once for each bucket, with a stream of its parcels in the given order."""
 
     def reduce_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, steps in groupby(_steps(batches), key=lambda step: step["bucket"][0].as_py()):
+        for _, steps in groupby(_steps(with_lean_memory(batches)), key=lambda step: step["bucket"][0].as_py()):
             yield from reducer(steps)
 
     dealt = parcels.repartitionById(min(buckets, shuffle_partitions(parcels.sparkSession)), "bucket")

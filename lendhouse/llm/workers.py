@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -18,8 +19,10 @@ from lendhouse.llm.arrays import raw_bytes, run_offsets
 from lendhouse.runtime import scratch_folder
 from lendhouse.sources.paths import StoragePath
 
-# Working arrays take some twenty times the bytes of their texts. Rows of a block can be numbered in 16 bits.
-BLOCK_BYTES = 3 * 2**20
+T = TypeVar("T")
+
+# Working arrays take some thirty times the bytes of their texts. Rows of a block can be numbered in 16 bits.
+BLOCK_BYTES = 2 * 2**20
 BLOCK_ROWS = 2**15
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -34,7 +37,7 @@ def blockwise_udf(
 
     @F.arrow_udf(return_type)
     def blockwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in with_lean_memory(batches):
             for block in _blocks(values):
                 yield function(values[block])
 
@@ -48,13 +51,20 @@ def map_text_blocks(
     prepare_session(docs.sparkSession)
 
     def blockwise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in with_lean_memory(batches):
             for block in _blocks(batch["text"]):
                 yield from function(batch[block])
 
     return docs.mapInArrow(blockwise, schema)
 
 
+def with_lean_memory(batches: Iterator[T]) -> Iterator[T]:
+    """A task's input. Workers outlive their tasks, so Arrow shares NumPy's allocator and gives back what is free."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def _blocks(values: pa.Array) -> Iterator[slice]:
     """Runs of values that exceed `BLOCK_BYTES` by their last one at most."""
     _, offsets = raw_bytes(values)
@@ -73,7 +83,7 @@ def ship_file(spark: SparkSession, content: bytes, suffix: str) -> str:
 def prepare_session(spark: SparkSession) -> None:
     """Ship the library, and have Spark send Python one block at a time unless the session has a size of its own.
 
-    Spark's default batch is twenty blocks, and each task holds it several times over outside the heap.
+    Spark's default batch is thirty blocks, and each task holds it several times over outside the heap.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
