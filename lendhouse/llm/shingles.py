@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from lendhouse.llm import parcels
-from lendhouse.llm.arrays import offsets_of, run_offsets, segment_sums, tally
+from lendhouse.llm.arrays import number_distinct, offsets_of, run_offsets, segment_sums, tally
 from lendhouse.llm.parcels import Records
 from lendhouse.llm.words import split_words, trailing_hashes
 from lendhouse.llm.workers import blockwise_udf, map_text_blocks
@@ -104,8 +104,8 @@ def _count_unique_shingles(texts: DataFrame, distinct_sets: DataFrame, similarit
     """For each `digest`, how many of its shingles in one range of hashes are `unique` to that set."""
     share = (100 - similarity.percent + SCREEN_MARGIN_PERCENT) / 100
     shingles_in_all = distinct_sets.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    # Nearly every record here is distinct, so a bucket is given half the usual number.
-    buckets = parcels.bucket_count(texts.sparkSession, int(2 * share * shingles_in_all))
+    # Nearly every record here is distinct, so a bucket is given a quarter of the usual number.
+    buckets = parcels.bucket_count(texts.sparkSession, int(4 * share * shingles_in_all))
 
     def post(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         shingles, offsets = shingle_sets(block["text"], similarity.words)
@@ -119,11 +119,20 @@ def _count_unique_shingles(texts: DataFrame, distinct_sets: DataFrame, similarit
         order = np.argsort(records["shingle"])
         offsets = run_offsets(records["shingle"][order])
         digests, counts = tally(records["key"][order[offsets[:-1][np.diff(offsets) == 1]]])
-        yield pa.record_batch({"digest": digests, "unique": counts})
+        yield parcels.pack(digests % buckets, {"key": digests, "unique": counts.astype(np.int32)})
+
+    def add_up(steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = parcels.condense_all((parcels.unpack(step, "unique") for step in steps), _sum_by_set)
+        yield pa.record_batch({"digest": totals["key"], "unique": totals["unique"]})
 
     posted = map_text_blocks(texts.select("text"), post, parcels.schema_of(shingle=8))
-    counted = parcels.reduce_buckets(posted, buckets, count, "digest long, unique long")
-    return counted.groupBy("digest").agg(F.sum("unique").alias("unique"))
+    counted = parcels.reduce_buckets(posted, buckets, count, parcels.schema_of(unique=4))
+    return parcels.reduce_buckets(counted, buckets, add_up, "digest long, unique long")
+
+
+def _sum_by_set(records: Records) -> Records:
+    codes, examples = number_distinct(records["key"])
+    return {"key": records["key"][examples], "unique": np.bincount(codes, records["unique"]).astype(np.int64)}
 
 
 def _two_owners(records: Records) -> Records:
