@@ -45,10 +45,9 @@ def overlapping_pairs(
     needed = needed_overlap(F.col("size"), F.col("other_size"))
 
     # The item with the lower cut comes first. Whatever the pair shares but was not counted, that item set aside.
-    comes_first = F.struct("cut", "item") < F.struct(F.col("other_cut").alias("cut"), F.col("other").alias("item"))
     candidates = (
         _meetings(marked.where(~set_aside), group, tile_size)
-        .where(comes_first & (needed <= F.least("size", "other_size")))
+        .where(needed <= F.least("size", "other_size"))
         .groupBy("item", "size", "aside_count", "other", "other_size")
         .agg(F.count("*").alias("counted"))
         .where(F.col("counted") + F.col("aside_count") >= needed)
@@ -97,24 +96,25 @@ def _with_cuts(
 
 
 def _meetings(kept: DataFrame, group: list[str], tile_size: int) -> DataFrame:
-    """Each item with every `other` item that kept the same group. No task gets more of a group than some tiles."""
+    """One row for each two items that kept the same group, with the higher cut as the `other`.
+
+    No task gets more of a group than some tiles, and only the tiles on and above the diagonal are made.
+    """
     crowded = kept.where(F.col("group_size") > tile_size).groupBy(*group).count()
     strips = ceiling_quotient(F.coalesce("count", F.lit(1)), tile_size)
-    own_strip, every_strip = F.pmod(F.xxhash64("item"), strips), F.explode(F.sequence(F.lit(0), strips - 1))
+    strip, member = F.pmod(F.xxhash64("item"), strips), F.struct("cut", "item", "size", "aside_count")
+    from_strip, up_to_strip = F.explode(F.sequence(strip, strips - 1)), F.explode(F.sequence(F.lit(0), strip))
     with_strips = lookup(kept, crowded, group, "left")
 
     tile = [*group, "row", "column"]
     tasks = shuffle_partitions(kept.sparkSession)
-    rows = with_strips.select(
-        *group, own_strip.alias("row"), every_strip.alias("column"), "item", "size", "cut", "aside_count"
-    )
-    columns = with_strips.select(
-        *group,
-        every_strip.alias("row"),
-        own_strip.alias("column"),
-        F.col("item").alias("other"),
-        F.col("size").alias("other_size"),
-        F.col("cut").alias("other_cut"),
-    )
+    rows = with_strips.select(*group, strip.alias("row"), from_strip.alias("column"), member.alias("in_row"))
+    columns = with_strips.select(*group, up_to_strip.alias("row"), strip.alias("column"), member.alias("in_column"))
     # A fixed task count, because adaptive execution would size the tasks by the join's input and not its output.
-    return rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile)
+    met = rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile)
+    lower, higher = F.least("in_row", "in_column"), F.greatest("in_row", "in_column")
+    return met.where((F.col("row") < F.col("column")) | (F.col("in_row.item") < F.col("in_column.item"))).select(
+        *[lower[field].alias(field) for field in ("item", "size", "aside_count")],
+        higher["item"].alias("other"),
+        higher["size"].alias("other_size"),
+    )
