@@ -142,11 +142,11 @@ def start_popular_books(
     def publish(batch_id: int) -> None:
         warehouse.replace(POPULAR_BOOKS, popularity.frequent_books(summaries.read_batches(batch_id), counters))
 
-    def track(batch: DataFrame, batch_id: int) -> None:
-        earlier = summaries.read_batches(batch_id - 1)
-        summaries.write(popularity.update_frequent_books(earlier, ledger.loans(batch), dim_book, counters), batch_id)
-        publish(batch_id)
+    def track(cycle: Cycle) -> None:
+        earlier, loans = summaries.read_batches(cycle.batch_id - 1), ledger.loans(cycle.rows)
+        summaries.write(popularity.update_frequent_books(earlier, loans, dim_book, counters), cycle.batch_id)
+        publish(cycle.batch_id)
 
     if not warehouse.exists(POPULAR_BOOKS):
         publish(INITIAL_LOAD)
-    return run.start(transactions, track)
+    return run.start_in_cycles(transactions, track)

@@ -87,6 +87,14 @@ def test_popular_books_keep_their_bounds_with_far_more_books_than_counters(spark
     assert all(abs(row.loan_estimate - true_loans[row.book_id]) <= total / 200 for row in listed)
 
 
+def test_popular_books_count_a_backlog_cycle_by_cycle(spark, warehouse):
+    log = log_of(spark, [story("L1", copy_id=book, first_seq=seq)[0] for seq, book in enumerate([1, 2, 1, 1, 2])])
+    dim_book = spark.range(3).selectExpr("id AS copy_id", "id AS book_id")
+    replay(log, partial(activity.start_popular_books, warehouse, dim_book), batches=1, limit=2)
+    assert BatchTable(warehouse, activity.BOOK_SUMMARIES).has_batch(2)
+    assert bag(warehouse.read("popular_books")) == bag([(1, 3, 5), (2, 2, 5)])
+
+
 def test_one_run_takes_a_backlog_in_cycles_and_equals_the_batch_result(spark, warehouse, odd_dir):
     replay(Exports(spark, odd_dir).messages, partial(circulation.start_ledger, warehouse), batches=1, limit=80)
     assert BatchTable(warehouse, schemas.LEDGER_ANOMALIES).has_batch(2)
