@@ -2,53 +2,52 @@
 
 Tokens are words, with A to Z lower-cased, and one end per text. They are told apart by 64-bit hashes.
 
-Only contexts that precede a set share of all tokens can enter the tree. That bounds the tree, so it is broadcast. The
-counts of what follows each context grow with the corpus and are never cut: they stay in a table of buckets, and
-scoring sends each token to the bucket that has its counts.
+The tree grows with the corpus and is never cut, so it lives in tables. A token's log probability is a sum along the way
+from the empty context to its state: each context adds its `backoff`, and a `gain` if the token was seen after it.
+Scoring joins these terms by hash. Only those of the most frequent contexts and entries are broadcast.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import chain, groupby
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendhouse.llm import parcels
-from lendhouse.llm.arrays import mix, number_distinct, positions_in, tally
+from lendhouse.llm.arrays import number_distinct, positions_in, segment_sums, tally
 from lendhouse.llm.columns import whole_text
-from lendhouse.llm.parcels import Records
 from lendhouse.llm.words import Parts, split_words, trailing_hashes
 from lendhouse.llm.workers import map_text_blocks
 from lendhouse.operators.tables import union_all
-from lendhouse.runtime import materialize
+from lendhouse.runtime import discard, materialize
+from lendhouse.session import shuffle_partitions
 
+# The hash of the empty context, and its place among the frequent ones.
 ROOT = 0
 
-_ENTRIES_PER_ROW = 2**15
-_COUNTS = parcels.schema_of(node=4, count=8)
-_REQUESTS = f"{parcels.schema_of(node=4, text=2, times=4)}, first_row long, doc_ids array<long>"
-_ANSWER_WIDTHS = {"text": 2, "tokens": 4, "unknown": 4, "base_score": 8, "score": 8, "doc_id": 8, "has_id": 1}
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_ENTRIES = "depth long, context long, suffix long, token long, count long, total long, followers long"
+_SUMS = ("n_tokens", "n_known", "base_score", "score")
+_TERMS = pa.schema((name, pa.int64()) for name in ("row", "doc_id", *_SUMS, "key", "context", "token"))
 
-# Partial scores travel as whole multiples of this. They then add up exactly, in whatever order they arrive.
+# Terms of a score are whole multiples of this. They then add up exactly, in whatever order they arrive.
 _SCORE_UNIT = 2.0**-34
-_BLOCK_BUCKETS = 2**31
+_TOKENS_PER_BUCKET = 250_000
+_FILTER_WORDS = 2**19
 
 
 @dataclass(frozen=True)
 class Growth:
     """Which contexts the tree keeps, and how their distributions are smoothed.
 
-    A context of up to `max_depth` tokens must precede `min_share` of all tokens and `min_count` at least. It is kept
-    if its next-token distribution diverges from that of its suffix by `min_divergence` bits over all its occurrences.
-    Each occurrence is left out of the counts that predict it, or every sparse context would seem to diverge. The
-    `discount` is taken off each count and shared out as the suffix would.
+    A context of up to `max_depth` tokens must occur `min_count` times. It is kept if its next-token distribution
+    diverges from that of its suffix by `min_divergence` bits over all its occurrences. Each occurrence is left out of
+    the counts that predict it, or every sparse context would seem to diverge. The `discount` is taken off each count
+    and shared out as the suffix would.
+
+    `min_share` changes no score. What has that share of all tokens is broadcast, and the rest is joined.
     """
 
     max_depth: int = 4
@@ -61,68 +60,65 @@ class Growth:
         if self.min_count < 2 or not 0 < self.discount < 1 or self.min_share <= 0:
             raise ValueError("Need min_count >= 2, 0 < discount < 1 and min_share > 0")
 
-    def floor(self, tokens: int) -> float:
-        return max(self.min_count, self.min_share * tokens)
+    def broadcast_floor(self, tokens: int) -> float:
+        return max(self.min_count, self.min_share * tokens) / 2
 
 
 @dataclass(frozen=True)
-class Tree:
-    """Arrays with an item per context, ordered by depth. A context's parent is its suffix, less the oldest token.
+class Shortcuts:
+    """The bounded part of a model that every task has, so that no frequent key crowds a join.
 
-    `totals` count the tokens after each context, and `followers` the distinct ones. `common` holds the few entries
-    whose counts are so high that the tokens asking for them would crowd a bucket.
+    `contexts` are the frequent ones, and `entries` have the gains of the highest counts. `state_filter` has a bit set
+    for each state. A context whose bit is clear needs no lookup, and for the others the join decides.
     """
 
-    growth: Growth
-    buckets: int
-    hashes: np.ndarray
-    parents: np.ndarray
-    totals: np.ndarray | None = None
-    followers: np.ndarray | None = None
-    common: Records | None = None
-    is_state: np.ndarray | None = None
-
-    def contexts(self, tokens: Parts) -> Iterator[np.ndarray]:
-        """For each depth from 0, the node of the context before each token, or -1."""
-        yield np.full(len(tokens.codes), ROOT)
-        for hashes in _context_hashes(tokens, self.growth.max_depth):
-            yield positions_in(hashes, self.hashes)
-
-    def bucket_of(self, tokens: Parts, codes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """A rare token has all its entries in one bucket, and a frequent one is split by the token before it.
-
-        Either way the entries of a context and of its suffixes are together, or else among the common ones.
-        """
-        is_frequent = positions_in(mix(tokens.hashes), self.hashes) >= 0
-        return (tokens.hashes[codes] + is_frequent[codes] * self._branches[nodes]) % self.buckets
-
-    @cached_property
-    def _branches(self) -> np.ndarray:
-        nodes = np.arange(len(self.parents))
-        for _ in range(self.growth.max_depth):
-            nodes = np.where(self.parents[nodes] == ROOT, nodes, self.parents[nodes])
-        return nodes
+    contexts: dict[str, np.ndarray]
+    entries: dict[str, np.ndarray]
+    state_filter: np.ndarray
+
+    def may_be_state(self, contexts: np.ndarray) -> np.ndarray:
+        return self.state_filter[(contexts >> 6) % len(self.state_filter)] >> (contexts & 63) & 1 == 1
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The bounded tree, and stored parcels of entries: a token's hash as `key`, a context's `node` and a `count`."""
+    """The whole tree as two tables. An entry is a token after a context, and its `key` is the XOR of their hashes.
 
-    tree: Tree
-    counts: DataFrame
+    `states` has each state's `context`, the `steps` that lead to it from the next shorter state, and the sum of their
+    `backoff`. `gains` has each entry's `key`, `depth`, `count` and `gain`. `unseen_score` is that of an unknown token.
+    """
 
-    @property
-    def train_tokens(self) -> int:
-        return int(self.tree.totals[ROOT])
+    growth: Growth
+    train_tokens: int
+    unseen_score: float
+    states: DataFrame
+    gains: DataFrame
+    shortcuts: Shortcuts
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeModel:
-    """Learn from every token of every text, in two passes. A null or empty text is just its end; repeats count."""
+    """Learn from every token of every text, in three passes. A null or empty text is just its end; repeats count."""
     texts = docs.select(whole_text().alias("text"))
-    tree = _candidates(texts, growth)
-    counts = materialize(_count(texts, tree))
-    tree = _with_totals(tree, counts)
-    return SuffixTreeModel(replace(tree, is_state=_diverging(tree, counts)), counts)
+    frequent, tokens = _frequent_contexts(texts, growth)
+    rare = materialize(_count_rare(texts, frequent, tokens, growth))
+    counts = materialize(_count_frequent(texts, frequent, growth))
+    entries = union_all(_with_totals(counts, frequent), rare)
+    levels = _smooth(entries, growth)
+    kinds = levels[0].count()
+    discard(rare)
+    discard(counts)
+
+    smoothed = union_all(*levels)
+    contexts = materialize(_judge(smoothed, growth))
+    states = materialize(_states(contexts, growth))
+    gains = smoothed.select(F.col("context").bitwiseXOR(F.col("token")).alias("key"), "depth", "count", "gain")
+    shortcuts = Shortcuts(
+        _collect(contexts.join(_broadcast(texts, frequent), "context", "semi").drop("depth", "suffix")),
+        _collect(gains.where(F.col("count") > growth.broadcast_floor(tokens)).select("key", "gain")),
+        _state_filter(states),
+    )
+    discard(contexts)
+    return SuffixTreeModel(growth, tokens, float(np.log10(1 / (2 * tokens + kinds + 1))), states, gains, shortcuts)
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -132,19 +128,32 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     `base_score` uses the empty context alone: (c + 0.5) / (N + 0.5 * (V + 1)) for a token seen c times among N
     training tokens of V kinds. `n_known` counts the tokens with c > 0. Without training tokens both scores are 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.tree)
+    shared, max_depth = docs.sparkSession.sparkContext.broadcast(model.shortcuts), model.growth.max_depth
     # Sorting makes the row numbers the same in a retried task.
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    requests = map_text_blocks(numbered, lambda block: _requests(shared.value, block), _REQUESTS)
-    answers = parcels.reduce_buckets(
-        union_all(model.counts, requests),
-        model.tree.buckets,
-        lambda steps: _answer(shared.value, steps),
-        parcels.schema_of(**_ANSWER_WIDTHS),
-        "first_row",
+    schema = ", ".join(f"{name} long" for name in _TERMS.names)
+    terms = materialize(map_text_blocks(numbered, lambda block: _terms(shared.value, max_depth, block), schema))
+
+    # The steps of all the states that end before a token make up the way to the longest one.
+    in_state = terms.select("row", "context", "token").join(model.states, "context")
+    steps = in_state.select("row", "token", "backoff", F.posexplode("steps").alias("place", "step")).select(
+        "row",
+        F.col("step").bitwiseXOR(F.col("token")).alias("key"),
+        F.when(F.col("place") == 0, F.col("backoff")).alias("backoff"),
+    )
+    asked = union_all(terms.where(F.col("key").isNotNull()).select("row", "key"), steps)
+    looked_up = asked.join(model.gains, "key", "left").select(
+        "row",
+        (F.col("depth") == 0).cast("long").alias("n_known"),
+        F.when(F.col("depth") == 0, F.col("gain")).alias("base_score"),
+        (F.zeroifnull("backoff") + F.zeroifnull("gain")).alias("score"),
     )
-    return parcels.reduce_buckets(answers, _BLOCK_BUCKETS, _add_up_answers, _SCORES)
+    parts = union_all(terms.where(F.col("n_tokens").isNotNull()).select("row", "doc_id", *_SUMS), looked_up)
+    sums = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(name).alias(name) for name in _SUMS])
+    all_unseen = F.col("n_tokens") * model.unseen_score
+    scores = [(all_unseen + F.col(name) * _SCORE_UNIT).alias(name) for name in ("base_score", "score")]
+    return sums.select("doc_id", "n_tokens", "n_known", *scores)
 
 
 def _tokens(texts: pa.Array) -> Parts:
@@ -156,242 +165,198 @@ def _tokens(texts: pa.Array) -> Parts:
 
 
 def _context_hashes(tokens: Parts, max_depth: int) -> Iterator[np.ndarray]:
-    """The contexts of each depth from 1. Every text follows an end, which thereby marks its start."""
-    return trailing_hashes(np.roll(tokens.hashes[tokens.codes], 1), tokens.places, max_depth)
+    """The contexts of each depth from 0. Every text follows an end, which thereby marks its start."""
+    longer = trailing_hashes(np.roll(tokens.hashes[tokens.codes], 1), tokens.places, max_depth)
+    return chain([np.full(len(tokens.codes), ROOT)], longer)
 
 
-def _candidates(texts: DataFrame, growth: Growth) -> Tree:
-    """A tree with all frequent contexts and some more, but no more than 2 / `min_share` of each depth.
+def _frequent_contexts(texts: DataFrame, growth: Growth) -> tuple[pa.Table, int]:
+    """All contexts with `min_share` and some more, but no more than 2 / `min_share` a depth, and the number of tokens.
 
     Each block reports the contexts that have half the share there. What goes unreported of a context is then less
-    than half the floor, so a frequent one is reported more than half the floor in all.
+    than half the share, so a frequent one is reported more than half the share in all, and its suffix no less.
     """
 
     def report(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(block["text"])
-        places, suffixes = np.arange(len(tokens.codes)), np.zeros(len(tokens.codes), np.int64)
-        for depth, hashes in enumerate(chain([suffixes], _context_hashes(tokens, growth.max_depth))):
+        places, suffixes = np.arange(len(tokens.codes)), np.full(len(tokens.codes), ROOT)
+        for depth, hashes in enumerate(_context_hashes(tokens, growth.max_depth)):
             codes, examples = number_distinct(hashes[places])
             counts = np.bincount(codes)
-            is_frequent = counts >= growth.min_share / 2 * len(hashes)
+            is_frequent = (counts >= growth.min_share / 2 * len(hashes)) | (depth == 0)
             at = places[examples[is_frequent]]
-            columns = {"hash": hashes[at], "suffix": suffixes[at], "count": counts[is_frequent]}
+            columns = {"context": hashes[at], "suffix": suffixes[at], "count": counts[is_frequent]}
             yield pa.record_batch({"depth": np.full(len(at), depth)} | columns)
             places, suffixes = places[is_frequent[codes]], hashes
 
-    reports = map_text_blocks(texts, report, "depth long, hash long, suffix long, count long")
-    reported = materialize(reports.groupBy("depth", "hash", "suffix").agg(F.sum("count").alias("count")))
+    reports = map_text_blocks(texts, report, "depth long, context long, suffix long, count long")
+    reported = materialize(reports.groupBy("depth", "context", "suffix").agg(F.sum("count").alias("count")))
     tokens = reported.where(F.col("depth") == 0).agg(F.zeroifnull(F.sum("count"))).first()[0]
-    frequent = reported.where((F.col("depth") > 0) & (F.col("count") > growth.floor(tokens) / 2))
-    found = frequent.toArrow().sort_by([("depth", "ascending"), ("count", "descending"), ("hash", "ascending")])
-    hashes, suffixes = (np.concatenate([[0], found[name].to_numpy()]) for name in ("hash", "suffix"))
-    return Tree(growth, parcels.bucket_count(texts.sparkSession, tokens), hashes, positions_in(suffixes, hashes))
+    frequent = reported.where((F.col("depth") > 0) & (F.col("count") > growth.broadcast_floor(tokens)))
+    found = frequent.toArrow().sort_by([("count", "descending"), ("context", "ascending")]).drop_columns("count")
+    discard(reported)
+    return pa.table({name: np.concatenate([[ROOT], found[name].to_numpy()]) for name in found.schema.names}), tokens
 
 
-def _count(texts: DataFrame, tree: Tree) -> DataFrame:
-    """How often each token follows each context of the tree. Every block adds up its own entries first."""
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
+def _count_frequent(texts: DataFrame, frequent: pa.Table, growth: Growth) -> DataFrame:
+    """How often each `token` follows each frequent context, whose place is `node`. Every block adds up its own."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent["context"].to_numpy())
 
     def count_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, size = _tokens(block["text"]), len(shared.value.hashes)
-        events = [(tokens.codes * size + nodes)[nodes >= 0] for nodes in shared.value.contexts(tokens)]
-        entries, counts = tally(np.concatenate(events))
+        tokens, size = _tokens(block["text"]), len(shared.value)
+        found = (positions_in(hashes, shared.value) for hashes in _context_hashes(tokens, growth.max_depth))
+        entries, counts = tally(np.concatenate([(tokens.codes * size + nodes)[nodes >= 0] for nodes in found]))
         codes, nodes = np.divmod(entries, size)
-        records = {"key": tokens.hashes[codes], "node": nodes.astype(np.int32), "count": counts.astype(np.int32)}
-        yield parcels.pack(shared.value.bucket_of(tokens, codes, nodes), records)
+        yield pa.record_batch({"node": nodes, "token": tokens.hashes[codes], "count": counts})
 
-    def count_bucket(steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(steps)
-        entries = parcels.condense_all((_entries(step) for step in chain([first], steps)), _add_up)
-        order = np.argsort(entries["key"])
-        for start in range(0, len(order), _ENTRIES_PER_ROW):
-            some = order[start : start + _ENTRIES_PER_ROW]
-            bucket = np.full(len(some), first["bucket"][0].as_py())
-            yield parcels.pack(bucket, {name: values[some] for name, values in entries.items()})
+    counted = map_text_blocks(texts, count_block, "node long, token long, count long")
+    return counted.groupBy("node", "token").agg(F.sum("count").alias("count"))
 
-    counted = map_text_blocks(texts, count_block, parcels.schema_of(node=4, count=4))
-    return parcels.reduce_buckets(counted, tree.buckets, count_bucket, _COUNTS)
 
+def _with_totals(counts: DataFrame, frequent: pa.Table) -> DataFrame:
+    """The entries of the frequent contexts. `total` counts the tokens after a context, and `followers` their kinds."""
+    nodes = _broadcast(counts, frequent.append_column("node", pa.array(np.arange(len(frequent)))))
+    totals = counts.groupBy("node").agg(F.sum("count").alias("total"), F.count("*").alias("followers"))
+    return counts.join(_broadcast(counts, totals.join(nodes, "node").toArrow()), "node").drop("node")
 
-def _entries(step: pa.RecordBatch) -> Records:
-    return parcels.unpack(step, "node", "count")
 
+def _count_rare(texts: DataFrame, frequent: pa.Table, train_tokens: int, growth: Growth) -> DataFrame:
+    """The entries of all other contexts that occur `min_count` times.
 
-def _entry_hashes(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Keys are hashes already, so adding the node tells entries apart as well as hashing both would."""
-    return keys + nodes
-
-
-def _add_up(entries: Records) -> Records:
-    codes, examples = number_distinct(_entry_hashes(entries["key"], entries["node"]))
-    counts = np.bincount(codes, entries["count"]).astype(np.int64)
-    return {"key": entries["key"][examples], "node": entries["node"][examples], "count": counts}
-
-
-def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
-    """Add the sums per context, and the entries above half the floor: at most 2 / `min_share` of each depth."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in map(_entries, batches):
-            followers, totals = np.bincount(found["node"]), np.bincount(found["node"], found["count"])
-            sums = {"node": np.arange(len(totals)), "totals": totals, "followers": followers}
-            yield pa.record_batch(sums).filter(followers > 0)
-
-    totals, followers = _sums_by_node(counts.mapInArrow(add_up, "node long, totals double, followers long"), tree)
-    least = tree.growth.floor(totals[ROOT]) / 2
-
-    def find_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in map(_entries, batches):
-            yield pa.record_batch(found).filter(found["count"] > least)
-
-    found = counts.mapInArrow(find_common, "key long, node int, count long").toArrow()
-    common = {name: found[name].to_numpy() for name in found.schema.names}
-    return replace(tree, totals=totals, followers=followers, common=common)
-
-
-def _sums_by_node(rows: DataFrame, tree: Tree) -> list[np.ndarray]:
-    nodes, *sums = rows.groupBy("node").sum(*rows.drop("node").columns).toArrow().columns
-    return [np.bincount(nodes.to_numpy(), column.to_numpy(), len(tree.hashes)) for column in sums]
-
-
-class _Bucket:
-    """The smoothed distributions, as far as one bucket's entries and the common ones tell them."""
-
-    def __init__(self, tree: Tree, own: list[Records]):
-        entries = {name: np.concatenate([chunk[name] for chunk in (tree.common, *own)]) for name in tree.common}
-        hashes = _entry_hashes(entries["key"], entries["node"])
-        is_repeat = positions_in(hashes, hashes[: len(tree.common["key"])]) >= 0
-        is_repeat[: len(tree.common["key"])] = False
-        self._tree = tree
-        self._index = pd.Index(hashes[~is_repeat])
-        self._counts = np.append(entries["count"][~is_repeat], 0)
-
-    def count(self, keys: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        return self._counts[self._index.get_indexer(_entry_hashes(keys, nodes))]
-
-    def unigram(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        return (counts + 0.5) / (self._tree.totals[ROOT] - left_out + 0.5 * (self._tree.followers[ROOT] + 1))
-
-    def probability(self, keys: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The chance of each token after each context. With `left_out` 1, as if it had been seen there once less."""
-        tree, discount = self._tree, self._tree.growth.discount
-        counts = self.count(keys, nodes) - left_out
-        chances = self.unigram(counts, left_out)
-        if len(deep := np.flatnonzero(nodes != ROOT)):
-            nodes, counts = nodes[deep], counts[deep]
-            freed = discount * (tree.followers[nodes] - left_out * (counts == 0))
-            by_suffix = self.probability(keys[deep], tree.parents[nodes], left_out)
-            chances[deep] = (np.maximum(counts - discount, 0) + freed * by_suffix) / (tree.totals[nodes] - left_out)
-        return chances
-
-
-def _diverging(tree: Tree, counts: DataFrame) -> np.ndarray:
-    """Which contexts become states. One that fails stays in the tree only as the way to a longer one that passes."""
-    shared = counts.sparkSession.sparkContext.broadcast(tree)
-
-    def measure(steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, parents = list(map(_entries, steps)), shared.value.parents
-        bucket, bits = _Bucket(shared.value, own), np.zeros(len(parents))
-        for entries in own:
-            keys, nodes = entries["key"], entries["node"]
-            ratios = bucket.probability(keys, nodes, left_out=1) / bucket.probability(keys, parents[nodes], left_out=1)
-            bits += np.bincount(nodes, entries["count"] * np.log2(ratios), len(bits))
-        yield pa.record_batch({"node": np.flatnonzero(bits), "bits": bits[bits != 0]})
-
-    (bits,) = _sums_by_node(parcels.reduce_buckets(counts, tree.buckets, measure, "node long, bits double"), tree)
-    return (bits >= tree.growth.min_divergence) & (tree.totals >= tree.growth.floor(tree.totals[ROOT]))
-
-
-def _requests(tree: Tree, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parcels of how many `times` each `text` of the block has each token in each state. One carries the ids."""
-    tokens, size, first_row = _tokens(block["text"]), len(tree.hashes), block["row"][0].as_py()
-    states = np.full(len(tokens.codes), ROOT)
-    for nodes in tree.contexts(tokens):
-        states = np.where((nodes >= 0) & tree.is_state[nodes], nodes, states)
-    asked, times = tally((tokens.codes * size + states) * len(block) + tokens.owners)
-    entries, texts = np.divmod(asked, len(block))
-    codes, nodes = np.divmod(entries, size)
-
-    keys = tokens.hashes[codes]
-    is_common = positions_in(_entry_hashes(keys, nodes), _entry_hashes(tree.common["key"], tree.common["node"])) >= 0
-    any_bucket = mix(block["row"].to_numpy()) % tree.buckets
-    packed = parcels.pack(
-        np.where(is_common, any_bucket[texts], tree.bucket_of(tokens, codes, nodes)),
-        {"key": keys, "node": nodes.astype(np.int32), "text": texts.astype(np.int16), "times": times.astype(np.int32)},
-    )
-    doc_ids = [None] * len(packed)
-    doc_ids[any_bucket[0] % len(packed)] = block["doc_id"].to_pylist()
-    packed = packed.append_column("first_row", pa.repeat(first_row, len(packed)))
-    yield packed.append_column("doc_ids", pa.array(doc_ids, pa.list_(pa.int64())))
-
-
-def _answer(tree: Tree, steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What one bucket adds to the sums of each row. Its entries come first in the stream, and then the requests."""
-    halves = (half for step in steps for half in _entries_and_requests(step) if len(half))
-    own = []
-    for are_requests, run in groupby(halves, key=lambda half: half["first_row"].null_count == 0):
-        if not are_requests:
-            own = list(map(_entries, run))
-            continue
-        bucket = _Bucket(tree, own)
-        for requests in run:
-            for answers in (_partial_sums(bucket, requests), *_ids(requests)):
-                yield _back_to_blocks(answers)
-
-
-def _entries_and_requests(step: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    return step[: step["first_row"].null_count], step[step["first_row"].null_count :]
-
-
-def _partial_sums(bucket: _Bucket, requests: pa.RecordBatch) -> Records:
-    asked = parcels.unpack(requests, "node", "text", "times")
-    first_rows = np.repeat(requests["first_row"].to_numpy(), requests["records"].to_numpy())
-    codes, examples = number_distinct(first_rows + asked["text"])
-    seen = bucket.count(asked["key"], ROOT)
-    per_token = {
-        "tokens": 1,
-        "unknown": seen == 0,
-        "base_score": np.log10(bucket.unigram(seen)) / _SCORE_UNIT,
-        "score": np.log10(bucket.probability(asked["key"], asked["node"])) / _SCORE_UNIT,
+    A token goes to the bucket of its shortest context that is not frequent. All occurrences of that context, and of
+    every longer one that ends in it, thus meet in one bucket, and they are too few to crowd it.
+    """
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(frequent["context"].to_numpy())
+    buckets = max(-(-train_tokens // _TOKENS_PER_BUCKET), 4 * shuffle_partitions(spark))
+    names = [f"context_{depth}" for depth in range(1, growth.max_depth + 1)]
+
+    def occurrences(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Each token with the `node` of its longest frequent context, and the longer ones. Those up to it are 0."""
+        tokens = _tokens(block["text"])
+        longest = shortest = np.full(len(tokens.codes), ROOT)
+        rare = []
+        for hashes in _context_hashes(tokens, growth.max_depth):
+            nodes = positions_in(hashes, shared.value)
+            rare.append(np.where(nodes < 0, hashes, 0))
+            longest, shortest = np.where(nodes < 0, longest, nodes), np.where(shortest == 0, rare[-1], shortest)
+        columns = {"bucket": shortest % buckets, "node": longest, "token": tokens.hashes[tokens.codes]}
+        yield pa.record_batch(columns | dict(zip(names, rare[1:]))).filter(shortest != 0)
+
+    def count_bucket(rows: pa.Table) -> pa.Table:
+        tokens, suffixes, found = rows["token"].to_numpy(), shared.value[rows["node"].to_numpy()], []
+        for depth, name in enumerate(names, 1):
+            contexts = rows[name].to_numpy()
+            codes, _ = number_distinct(contexts)
+            totals = np.bincount(codes)[codes]
+            admitted = np.flatnonzero((contexts != 0) & (totals >= growth.min_count))
+            entries, examples = number_distinct(contexts[admitted] ^ tokens[admitted])
+            at = admitted[examples]
+            keys = {"context": contexts[at], "suffix": suffixes[at], "token": tokens[at]}
+            sums = {"count": np.bincount(entries), "total": totals[at], "followers": np.bincount(codes[at])[codes[at]]}
+            found.append(pa.table({"depth": np.full(len(at), depth)} | keys | sums))
+            suffixes = np.where(contexts != 0, contexts, suffixes)
+        return pa.concat_tables(found)
+
+    schema = ", ".join(f"{name} long" for name in ("bucket", "node", "token", *names))
+    return map_text_blocks(texts, occurrences, schema).groupBy("bucket").applyInArrow(count_bucket, _ENTRIES)
+
+
+def _smooth(entries: DataFrame, growth: Growth) -> list[DataFrame]:
+    """The stored entries of each depth with their `gain` and `chance`, and as `left_out` that if seen once less."""
+    count, total, followers, discount = F.col("count"), F.col("total"), F.col("followers"), growth.discount
+    unigram = {
+        "chance": (count + 0.5) / (total + 0.5 * (followers + 1)),
+        "left_out": (count - 0.5) / (total - 1 + 0.5 * (followers + 1)),
+        "gain": _in_units(2 * count + 1),
     }
-    sums = {name: np.rint(np.bincount(codes, asked["times"] * value)) for name, value in per_token.items()}
-    return {"key": first_rows[examples], "text": asked["text"][examples]} | sums
-
-
-def _ids(requests: pa.RecordBatch) -> Iterator[Records]:
-    """Answers that add nothing to a row but its id."""
-    for parcel in np.flatnonzero(requests["doc_ids"].is_valid()):
-        doc_ids = requests["doc_ids"][parcel].values
-        yield {
-            "key": np.full(len(doc_ids), requests["first_row"][parcel].as_py()),
-            "text": np.arange(len(doc_ids)),
-            "doc_id": doc_ids.fill_null(0).to_numpy(),
-            "has_id": doc_ids.is_valid().to_numpy(zero_copy_only=False),
+    by_suffix = discount * followers * F.col("suffix_chance")
+    by_suffix_left_out = discount * (followers - (count == 1).cast("long")) * F.col("suffix_left_out")
+    interpolated = {
+        "chance": (count - discount + by_suffix) / total,
+        "left_out": (F.greatest(count - 1 - discount, F.lit(0.0)) + by_suffix_left_out) / (total - 1),
+        "gain": _in_units(1 + (count - discount) / by_suffix),
+    }
+    levels = [materialize(entries.where(F.col("depth") == 0)).withColumns(unigram)]
+    for depth in range(1, growth.max_depth + 1):
+        shorter = levels[-1].selectExpr(
+            "context AS suffix", "token", "chance AS suffix_chance", "left_out AS suffix_left_out"
+        )
+        admitted = entries.where((F.col("depth") == depth) & (total >= growth.min_count))
+        levels.append(materialize(admitted.join(shorter, ["token", "suffix"])).withColumns(interpolated))
+    return levels
+
+
+def _judge(smoothed: DataFrame, growth: Growth) -> DataFrame:
+    """Each context but the empty one with its `backoff`, and whether it diverges enough to be a state."""
+    bits = F.sum(F.col("count") * F.log2(F.col("left_out") / F.col("suffix_left_out"))) if growth.max_depth else 0
+    backoff = _in_units(growth.discount * F.count("*") / F.sum("count"))
+    by_context = smoothed.where(F.col("depth") > 0).groupBy("context", "suffix", "depth")
+    return by_context.agg(backoff.alias("backoff"), (F.lit(bits) >= growth.min_divergence).alias("is_state"))
+
+
+def _states(contexts: DataFrame, growth: Growth) -> DataFrame:
+    """The contexts that diverge. One that does not is kept only as a step on the way to a longer one that does."""
+    alone = contexts.withColumn("steps", F.array("context"))
+    levels = [alone.where(F.col("depth") == 1)]
+    for depth in range(2, growth.max_depth + 1):
+        ways = levels[-1].where("NOT is_state").selectExpr("context AS suffix", "steps AS way", "backoff AS so_far")
+        extended = {
+            "steps": F.coalesce(F.concat("way", "steps"), "steps"),
+            "backoff": F.zeroifnull("so_far") + F.col("backoff"),
         }
+        level = alone.where(F.col("depth") == depth).join(ways, "suffix", "left")
+        levels.append(level.withColumns(extended).drop("way", "so_far"))
+    return union_all(*levels).where("is_state").select("context", "steps", "backoff")
 
 
-def _back_to_blocks(answers: Records) -> pa.RecordBatch:
-    """One parcel for each block that asked. The key is the block's first row, and what an answer lacks is 0."""
-    keys = answers["key"]
-    columns = {name: answers.get(name, 0 * keys).astype(f"i{width}") for name, width in _ANSWER_WIDTHS.items()}
-    return parcels.pack(mix(keys) % _BLOCK_BUCKETS, {"key": keys} | columns)
-
-
-def _add_up_answers(steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def by_row(answers: Records) -> Records:
-        codes, examples = number_distinct(answers["key"] + answers["text"])
-        sums = {name: answers[name][examples] for name in ("key", "text")}
-        for name in answers.keys() - sums.keys():
-            np.add.at(sums.setdefault(name, np.zeros(len(examples), np.int64)), codes, answers[name].astype(np.int64))
-        return sums
-
-    rows = parcels.condense_all((parcels.unpack(step, *_ANSWER_WIDTHS) for step in steps), by_row)
-    yield pa.record_batch(
-        {
-            "doc_id": pa.array(rows["doc_id"], mask=rows["has_id"] == 0),
-            "n_tokens": rows["tokens"],
-            "n_known": rows["tokens"] - rows["unknown"],
-            "base_score": rows["base_score"] * _SCORE_UNIT,
-            "score": rows["score"] * _SCORE_UNIT,
-        }
-    )
+def _state_filter(states: DataFrame) -> np.ndarray:
+    word = F.pmod(F.shiftright("context", 6), F.lit(_FILTER_WORDS)).alias("word")
+    filled = _collect(states.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(context & 63))) AS bits")))
+    words = np.zeros(_FILTER_WORDS, np.int64)
+    words[filled["word"]] = filled["bits"]
+    return words
+
+
+def _terms(shortcuts: Shortcuts, max_depth: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Three kinds of rows: an entry's `key` to look up, a rare `context` with its `token`, and a text's sums so far."""
+    tokens, contexts, entries = _tokens(block["text"]), shortcuts.contexts, shortcuts.entries
+    hashes, rows = tokens.hashes[tokens.codes], block["row"].to_numpy()[tokens.owners]
+    # The last items stand for what is not found.
+    is_state, backoffs = np.append(contexts["is_state"], False), np.append(contexts["backoff"], 0)
+    gains = np.append(entries["gain"], 0)
+
+    on_way, scores = np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+    for depth, before in reversed(list(enumerate(_context_hashes(tokens, max_depth)))):
+        nodes = positions_in(before, contexts["context"])
+        rare = np.flatnonzero((depth > 0) & (nodes < 0) & shortcuts.may_be_state(before))
+        yield _padded(row=rows[rare], context=before[rare], token=hashes[rare])
+
+        on_way |= is_state[nodes] | (depth == 0)
+        keys = (before ^ hashes)[on_way]
+        found = positions_in(keys, entries["key"])
+        scores[on_way] += backoffs[nodes[on_way]] + gains[found]
+        yield _padded(row=rows[on_way][found < 0], key=keys[found < 0])
+
+    # The last depth was 0, where every token has an entry to look for.
+    per_token = {"n_known": found >= 0, "base_score": gains[found], "score": scores}
+    sums = {name: segment_sums(values, tokens.offsets) for name, values in per_token.items()}
+    yield _padded(row=block["row"], doc_id=block["doc_id"], n_tokens=tokens.counts, **sums)
+
+
+def _padded(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    nulls = pa.nulls(len(columns["row"]), pa.int64())
+    return pa.record_batch([columns.get(name, nulls) for name in _TERMS.names], schema=_TERMS)
+
+
+def _in_units(factor: Column) -> Column:
+    return F.rint(F.log10(factor) / _SCORE_UNIT).cast("long")
+
+
+def _broadcast(beside: DataFrame, table: pa.Table) -> DataFrame:
+    return F.broadcast(beside.sparkSession.createDataFrame(table))
+
+
+def _collect(rows: DataFrame) -> dict[str, np.ndarray]:
+    table = rows.toArrow()
+    return {name: table[name].to_numpy() for name in table.schema.names}

@@ -1,7 +1,9 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from lendhouse.llm.suffix_tree import Growth, fit_suffix_tree, score_documents
@@ -27,8 +29,7 @@ class PlainTree:
             for depth in range(growth.max_depth + 1):
                 self.after[context[:depth]][token] += 1
         self.totals = Counter({context: counts.total() for context, counts in self.after.items()})
-        floor = growth.floor(self.totals[()])
-        frequent = [context for context, total in self.totals.items() if context and total >= floor]
+        frequent = [context for context, total in self.totals.items() if context and total >= growth.min_count]
         self.states = {context for context in frequent if self.divergence(context) >= growth.min_divergence}
 
     def chance(self, context, token, left_out=0):
@@ -76,7 +77,7 @@ def model(spark, training):
 
 def test_scores_equal_those_of_a_tree_in_dictionaries(spark, training, model):
     dice, plain = random.Random(7), PlainTree([text for _, text in training], GROWTH)
-    assert model.tree.is_state.sum() == len(plain.states) and model.train_tokens == plain.totals[()]
+    assert model.states.count() == len(plain.states) and model.train_tokens == plain.totals[()]
     rows = [(number, chain_text(dice)) for number in range(50)] + odd_rows()
     scored = sorted(map(tuple, score_documents(documents(spark, rows, partitions=5), model).collect()), key=in_order)
     by_hand = sorted([(doc_id, *plain.result(text)) for doc_id, text in rows], key=in_order)
@@ -88,6 +89,21 @@ def in_order(row):
     return str(row[0]), round(row[3], 3)
 
 
+@pytest.mark.parametrize("min_share", [1e-9, 0.05, 1.0])
+def test_the_share_that_is_broadcast_changes_no_score(spark, training, model, min_share):
+    docs = documents(spark, training)
+    other = fit_suffix_tree(docs, replace(GROWTH, min_share=min_share))
+    assert sorted(score_documents(docs, other).collect(), key=repr) == sorted(
+        score_documents(docs, model).collect(), key=repr
+    )
+
+
+def test_a_full_state_filter_changes_no_score(spark, training, model):
+    docs = documents(spark, training)
+    full = replace(model, shortcuts=replace(model.shortcuts, state_filter=np.array([-1])))
+    assert bag(score_documents(docs, full)) == bag(score_documents(docs, model))
+
+
 def test_only_contexts_that_tell_something_are_kept_and_each_is_a_distribution(training):
     plain = PlainTree([text for _, text in training], GROWTH)
     assert ("the", "to", "sail") in plain.states and ("sail",) in plain.states
