@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, with the operators of `lendhouse.llm`.
+"""From raw documents to packed training sequences, with the operators of `lendhouse.llm`.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. The
 filters learn from that folder's labelled tables and judge the documents they are given. All stages but the last return
@@ -8,9 +8,10 @@ their input's columns. Nulls, repeated rows, empty tables and further columns ar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendhouse.llm import jaccard, language, pii, quality
-from lendhouse.llm.queries import packing_layout, read_table
+from lendhouse.llm import jaccard, language, packing, pii, quality
+from lendhouse.llm.queries import BYTE_TOKENIZER, PACKED_END_ID, SEQUENCE_TOKENS, read_table
 from lendhouse.llm.shingles import Similarity
+from lendhouse.llm.tokenizing import tokenize, tokenizer_file
 from lendhouse.runtime import materialize
 
 
@@ -36,8 +37,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence. A null or empty text is one end token."""
-    return packing_layout(docs)
+    """Every piece of every document with its token `ids`, their CRC-32 and its place in a sequence.
+
+    `packing.assemble` makes one row per sequence of this alone. A null or empty text is one end token.
+    """
+    tokenized = tokenize(docs.select("doc_id", "text"), tokenizer_file(BYTE_TOKENIZER))
+    packed = packing.pack(packing.cut_pieces(tokenized, SEQUENCE_TOKENS, PACKED_END_ID), SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 STAGES = [

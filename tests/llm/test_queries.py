@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from lendhouse.llm import queries
+from lendhouse.llm import packing, queries
 from lendhouse.llm.shingles import Similarity
 from lendhouse.llm.suffix_tree import Growth
 from lendhouse.llm.tokenizing import ID_TYPE, tokenizer_file
@@ -150,6 +150,17 @@ def test_each_stage_of_the_pipeline_takes_effect_also_on_odd_rows(spark, folder,
     assert bag([(row.doc_id,) for row in outputs["packing"] if row.piece == 0]) == bag(list(zip(kept_ids)))
 
 
+def test_the_last_stage_of_the_pipeline_gives_all_tokens_of_the_sequences(spark, folder, docs):
+    packed = corpus_pipeline.pack_sequences(spark, queries.read_table(spark, folder, "documents"), folder)
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in packing.assemble(packed).collect()}
+    ids = ids_of(queries.BYTE_TOKENIZER, docs, queries.PACKED_END_ID)
+    assert sum(map(len, sequences.values())) == sum(map(len, ids.values()))
+    for row in packed.collect():
+        expected = ids[row.doc_id][row.start : row.start + row.length]
+        assert np.array_equal(sequences[row.sequence_id][row.offset : row.offset + row.length], expected)
+        assert row.ids_crc32 == zlib.crc32(expected)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{folder}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
