@@ -40,7 +40,8 @@ _GOLDEN = np.uint32(0x9E3779B1)
 class Training:
     """`max_rows` bounds the labelled documents that are learned from. It is shared evenly among the languages.
 
-    The number of `steps` is fixed, so a small sample is passed over more often and is learned as well as a large one.
+    `steps` is a minimum. A small sample is passed over more often and is learned as well as a large one, and a large
+    one takes as many steps as it needs to show every example once.
     """
 
     max_rows: int = 8_000
@@ -187,7 +188,8 @@ def _descend(texts: pa.Array, labels: np.ndarray, languages: int, training: Trai
     shape = (2**training.bucket_bits, training.dimensions)
     embeddings = np.zeros(shape, np.float32)
     weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, languages)).astype(np.float32)
-    order = np.resize(random.permutation(len(texts)), training.steps * training.batch_size if len(texts) else 0)
+    shown = max(training.steps * training.batch_size, len(texts)) if len(texts) else 0
+    order = np.resize(random.permutation(len(texts)), shown)
 
     for first in range(0, len(order), training.batch_size):
         batch = order[first : first + training.batch_size]

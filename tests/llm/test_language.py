@@ -1,6 +1,8 @@
 import random
+import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lendhouse.llm import language
@@ -34,6 +36,14 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, model):
     assert np.array_equal(again.embeddings, model.embeddings) and again.sharpness == model.sharpness
 
 
+def test_every_sampled_text_is_learned_from_however_few_the_steps(spark):
+    rows = [(number, 5 * letter, letter) for number, letter in enumerate(string.ascii_lowercase)]
+    model = language.fit_language_model(documents(spark, rows), language.Training(steps=1, batch_size=4))
+    # No two texts share a subword, so one that training has not seen keeps logits of zero.
+    logits, _ = model.logits(pa.array([text for _, text, _ in rows]))
+    assert logits.any(axis=1).all()
+
+
 def test_the_whole_text_decides_and_not_its_opening(spark, model):
     dice = random.Random(3)
     text = prose(dice, 3_000, "aa") + " " + prose(dice, 30_000, "bb")
