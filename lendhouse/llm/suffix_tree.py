@@ -2,41 +2,57 @@
 
 Tokens are words, with A to Z lower-cased, and one end per text. They are told apart by 64-bit hashes.
 
-The tree grows with the corpus and is never cut, so it lives in tables. A token's log probability is a sum along the way
-from the empty context to its state: each context adds its `backoff`, and a `gain` if the token was seen after it.
-Scoring joins these terms by hash. Only those of the most frequent contexts and entries are broadcast.
+The tree grows with the corpus and is never capped, so it lives in tables. A token's log probability is a sum along the
+way from the empty context to its state: each context adds its `backoff`, and a `gain` if the token was seen after it.
+
+The tree is divided into branches of bounded size. A token is shuffled once, to the branch that has all its contexts,
+and only the entries of contexts that span several branches are summed and joined across them. A shuffled token is far
+larger than its text, so the branches are worked off in waves, each of which gives its shuffle files back.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhouse.llm.arrays import number_distinct, positions_in, segment_sums, tally
+from lendhouse.llm.arrays import mix, number_distinct, offsets_of, positions_in, run_offsets
+from lendhouse.llm.branches import (
+    ROOT,
+    SCORE_UNIT,
+    Arrays,
+    Scorer,
+    context_hashes,
+    count_branch,
+    in_units,
+    smooth_branch,
+)
 from lendhouse.llm.columns import whole_text
-from lendhouse.llm.words import Parts, split_words, trailing_hashes
-from lendhouse.llm.workers import map_text_blocks
+from lendhouse.llm.words import Parts, split_words
+from lendhouse.llm.workers import map_text_blocks, with_lean_memory
 from lendhouse.operators.tables import union_all
-from lendhouse.runtime import discard, materialize
-from lendhouse.session import shuffle_partitions
-
-# The hash of the empty context, and its place among the frequent ones.
-ROOT = 0
+from lendhouse.runtime import discard, materialize, shuffles_released
 
-_ENTRIES = "depth long, context long, suffix long, token long, count long, total long, followers long"
-_SUMS = ("n_tokens", "n_known", "base_score", "score")
-_TERMS = pa.schema((name, pa.int64()) for name in ("row", "doc_id", *_SUMS, "key", "context", "token"))
+_SUMS = ("n_known", "base_score", "score")
+_COUNTED = ("token", "context", "suffix", "depth", "entries", "code", "count")
+_SMOOTHED = ("token", "context", "bits", "backoff", "entries", "code", "gain")
+_LISTED = ("listed_key", "listed_depth", "listed_gain")
 
-# Terms of a score are whole multiples of this. They then add up exactly, in whatever order they arrive.
-_SCORE_UNIT = 2.0**-34
-_TOKENS_PER_BUCKET = 250_000
+_TOKENS_PER_BRANCH = 500_000
+# Waves grow in number and in size alike, until there are this many. Each reads the stored tokens once more.
+_MAX_WAVES = 16
+_TOKENS_OF_ONE_WAVE = 2_000_000
 _FILTER_WORDS = 2**19
 
+_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Without dictionaries, Parquet's second format stores integers in as many bits as their differences need.
+_BIT_PACKED = _ZSTD | {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -47,7 +63,7 @@ class Growth:
     the counts that predict it, or every sparse context would seem to diverge. The `discount` is taken off each count
     and shared out as the suffix would.
 
-    `min_share` changes no score. What has that share of all tokens is broadcast, and the rest is joined.
+    `min_share` changes no score. Contexts with that share of all tokens are broadcast, to cut the tree evenly.
     """
 
     max_depth: int = 4
@@ -61,19 +77,46 @@ class Growth:
             raise ValueError("Need min_count >= 2, 0 < discount < 1 and min_share > 0")
 
     def broadcast_floor(self, tokens: int) -> float:
-        return max(self.min_count, self.min_share * tokens) / 2
+        return max(self.min_count, self.min_share * tokens / 2)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Which branch a token belongs to. The word before it decides its wave.
+
+    Each frequent context has a stretch of its wave, about as long as it has tokens, which holds the stretches of the
+    longer ones. The first `widths` places of it are for the tokens with no longer frequent context, and the hash of
+    their shortest rare context picks one. So all occurrences of a rare context meet, and are too few to crowd a branch.
+    A branch is `size` consecutive places, and `branches` says how many each wave has.
+    """
+
+    contexts: np.ndarray
+    starts: np.ndarray
+    widths: np.ndarray
+    shared_contexts: np.ndarray
+    size: int
+    branches: list[int]
+
+    def branch_of(self, contexts: list[np.ndarray]) -> np.ndarray:
+        at = np.arange(len(contexts[0]))
+        nodes, draws = np.full(len(at), ROOT), mix(at)
+        for hashes in contexts[1:]:
+            longer = positions_in(hashes[at], self.contexts)
+            rare, at = at[longer < 0], at[longer >= 0]
+            draws[rare], nodes[at] = hashes[rare], longer[longer >= 0]
+        return (self.starts[nodes] + draws % self.widths[nodes]) // self.size
 
 
 @dataclass(frozen=True)
 class Shortcuts:
-    """The bounded part of a model that every task has, so that no frequent key crowds a join.
+    """The bounded part of a model that every task has.
 
-    `contexts` are the frequent ones, and `entries` have the gains of the highest counts. `state_filter` has a bit set
-    for each state. A context whose bit is clear needs no lookup, and for the others the join decides.
+    `shared` are the frequent contexts that span several branches. `state_filter` has a bit set for each state. A
+    context whose bit is clear needs no lookup, and for the others the branch decides.
     """
 
-    contexts: dict[str, np.ndarray]
-    entries: dict[str, np.ndarray]
+    layout: Layout
+    shared: Arrays
     state_filter: np.ndarray
 
     def may_be_state(self, contexts: np.ndarray) -> np.ndarray:
@@ -82,43 +125,49 @@ class Shortcuts:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The whole tree as two tables. An entry is a token after a context, and its `key` is the XOR of their hashes.
+    """The whole tree as one table per wave, with a row for each branch.
 
-    `states` has each state's `context`, the `steps` that lead to it from the next shorter state, and the sum of their
-    `backoff`. `gains` has each entry's `key`, `depth`, `count` and `gain`. `unseen_score` is that of an unknown token.
+    `states` has each state's `context`. `gains` has the `depth` and `gain` of each entry of a shared context, whose
+    `key` is the XOR of the hashes of context and token. `unseen_score` is that of an unknown token.
     """
 
     growth: Growth
     train_tokens: int
     unseen_score: float
+    waves: list[DataFrame]
     states: DataFrame
     gains: DataFrame
     shortcuts: Shortcuts
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeModel:
-    """Learn from every token of every text, in three passes. A null or empty text is just its end; repeats count."""
-    texts = docs.select(whole_text().alias("text"))
-    frequent, tokens = _frequent_contexts(texts, growth)
-    rare = materialize(_count_rare(texts, frequent, tokens, growth))
-    counts = materialize(_count_frequent(texts, frequent, growth))
-    entries = union_all(_with_totals(counts, frequent), rare)
-    levels = _smooth(entries, growth)
-    kinds = levels[0].count()
-    discard(rare)
-    discard(counts)
-
-    smoothed = union_all(*levels)
-    contexts = materialize(_judge(smoothed, growth))
-    states = materialize(_states(contexts, growth))
-    gains = smoothed.select(F.col("context").bitwiseXOR(F.col("token")).alias("key"), "depth", "count", "gain")
-    shortcuts = Shortcuts(
-        _collect(contexts.join(_broadcast(texts, frequent), "context", "semi").drop("depth", "suffix")),
-        _collect(gains.where(F.col("count") > growth.broadcast_floor(tokens)).select("key", "gain")),
-        _state_filter(states),
-    )
-    discard(contexts)
-    return SuffixTreeModel(growth, tokens, float(np.log10(1 / (2 * tokens + kinds + 1))), states, gains, shortcuts)
+    """Learn from every token of every text. A null or empty text is just its end; repeats count."""
+    spark = docs.sparkSession
+    with shuffles_released(spark):
+        blocks = _stored_blocks(docs.select(F.lit(None).alias("doc_id"), "text"))
+        frequent, tokens = _frequent_contexts(blocks, growth)
+        layout = _lay_out(frequent, tokens, spark.sparkContext.defaultParallelism)
+        known, numbers = spark.sparkContext.broadcast(layout), range(len(layout.branches))
+        counted = [materialize(_count(blocks, known, growth, wave), **_BIT_PACKED) for wave in numbers]
+        discard(blocks)
+
+        summed = materialize(_sum_shared_entries(counted, known), **_BIT_PACKED)
+        shared, waves = _shared_contexts(summed, layout, growth), []
+        totals = spark.sparkContext.broadcast(shared)
+        for wave, branches in enumerate(counted):
+            sums = summed.where(F.col("wave") == wave)
+            waves.append(materialize(_smooth(branches, sums, totals, growth, layout.branches[wave]), **_BIT_PACKED))
+            discard(branches)
+        discard(summed)
+
+        tree = union_all(*waves)
+        states = materialize(_states(tree, growth))
+        names = F.broadcast(spark.createDataFrame(pa.table({"context": shared["context"]})))
+        is_state = np.isin(shared["context"], _collect(states.join(names, "context", "semi"))["context"])
+        shortcuts = Shortcuts(layout, shared | {"is_state": is_state}, _state_filter(states))
+    gains = tree.select(F.inline(F.arrays_zip(*_LISTED))).toDF("key", "depth", "gain")
+    unseen_score = float(np.log10(1 / (2 * tokens + shared["followers"][ROOT] + 1)))
+    return SuffixTreeModel(growth, tokens, unseen_score, waves, states, gains, shortcuts)
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -128,31 +177,25 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     `base_score` uses the empty context alone: (c + 0.5) / (N + 0.5 * (V + 1)) for a token seen c times among N
     training tokens of V kinds. `n_known` counts the tokens with c > 0. Without training tokens both scores are 0.
     """
-    shared, max_depth = docs.sparkSession.sparkContext.broadcast(model.shortcuts), model.growth.max_depth
-    # Sorting makes the row numbers the same in a retried task.
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    schema = ", ".join(f"{name} long" for name in _TERMS.names)
-    terms = materialize(map_text_blocks(numbered, lambda block: _terms(shared.value, max_depth, block), schema))
-
-    # The steps of all the states that end before a token make up the way to the longest one.
-    in_state = terms.select("row", "context", "token").join(model.states, "context")
-    steps = in_state.select("row", "token", "backoff", F.posexplode("steps").alias("place", "step")).select(
-        "row",
-        F.col("step").bitwiseXOR(F.col("token")).alias("key"),
-        F.when(F.col("place") == 0, F.col("backoff")).alias("backoff"),
-    )
-    asked = union_all(terms.where(F.col("key").isNotNull()).select("row", "key"), steps)
-    looked_up = asked.join(model.gains, "key", "left").select(
+    shortcuts = docs.sparkSession.sparkContext.broadcast(model.shortcuts)
+    with shuffles_released(docs.sparkSession):
+        blocks = _stored_blocks(docs)
+        terms = union_all(*[materialize(_terms(blocks, model, shortcuts, wave)) for wave in range(len(model.waves))])
+    texts = blocks.select("block", F.posexplode(F.arrays_zip("doc_id", "n_tokens")).alias("row", "text"))
+
+    asked = terms.where(F.col("key").isNotNull()).select("block", "row", "key")
+    looked_up = asked.join(model.gains, "key").select(
+        "block",
         "row",
         (F.col("depth") == 0).cast("long").alias("n_known"),
         F.when(F.col("depth") == 0, F.col("gain")).alias("base_score"),
-        (F.zeroifnull("backoff") + F.zeroifnull("gain")).alias("score"),
+        F.col("gain").alias("score"),
     )
-    parts = union_all(terms.where(F.col("n_tokens").isNotNull()).select("row", "doc_id", *_SUMS), looked_up)
-    sums = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(name).alias(name) for name in _SUMS])
+    parts = union_all(texts.select("block", "row", "text.*"), terms.where(F.col("key").isNull()), looked_up)
+    added = [F.sum(name).alias(name) for name in ("n_tokens", *_SUMS)]
+    sums = parts.groupBy("block", "row").agg(F.max("doc_id").alias("doc_id"), *added)
     all_unseen = F.col("n_tokens") * model.unseen_score
-    scores = [(all_unseen + F.col(name) * _SCORE_UNIT).alias(name) for name in ("base_score", "score")]
+    scores = [(all_unseen + F.col(name) * SCORE_UNIT).alias(name) for name in ("base_score", "score")]
     return sums.select("doc_id", "n_tokens", "n_known", *scores)
 
 
@@ -164,150 +207,149 @@ def _tokens(texts: pa.Array) -> Parts:
     return Parts(distinct, codes, words.offsets + np.arange(len(words.offsets)))
 
 
-def _context_hashes(tokens: Parts, max_depth: int) -> Iterator[np.ndarray]:
-    """The contexts of each depth from 0. Every text follows an end, which thereby marks its start."""
-    longer = trailing_hashes(np.roll(tokens.hashes[tokens.codes], 1), tokens.places, max_depth)
-    return chain([np.full(len(tokens.codes), ROOT)], longer)
+def _stored_blocks(docs: DataFrame) -> DataFrame:
+    """The texts, split once for all waves. A `block` has the `hashes` of its distinct tokens, and `codes` into them."""
 
+    def split(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens = _tokens(block["text"])
+        codes = tokens.codes.astype(np.min_scalar_type(len(tokens.hashes)))
+        texts = _one_row({"doc_id": block["doc_id"], "n_tokens": tokens.counts})
+        yield pa.record_batch(texts | {"hashes": [tokens.hashes.tobytes()], "codes": [codes.tobytes()]})
 
-def _frequent_contexts(texts: DataFrame, growth: Growth) -> tuple[pa.Table, int]:
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    blocks = map_text_blocks(texts, split, f"{_array_columns('doc_id', 'n_tokens')}, hashes binary, codes binary")
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), **_ZSTD)
+
+
+def _words(block: pa.RecordBatch, max_depth: int, wave: int = 0, waves: int = 1) -> tuple[list[np.ndarray], np.ndarray]:
+    """A block's tokens of one wave with the words before them, and the row of the text that each is in.
+
+    Every text follows an end, which thereby marks its start. Anything further back is spelled 1.
+    """
+    hashes = np.frombuffer(block["hashes"][0].as_py(), np.int64)
+    codes = np.frombuffer(block["codes"][0].as_py(), np.min_scalar_type(len(hashes)))
+    offsets = offsets_of(block["n_tokens"].flatten().to_numpy())
+    at = np.flatnonzero((mix(hashes) % waves == wave).take(np.roll(codes, 1)))
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(at, offsets)))
+    places = at - offsets[rows]
+    back = [hashes.take(codes.take(at - distance, mode="wrap")) for distance in range(max_depth + 1)]
+    return [np.where(places >= distance - 1, words, 1) for distance, words in enumerate(back)], rows
+
+
+def _frequent_contexts(blocks: DataFrame, growth: Growth) -> tuple[Arrays, int]:
     """All contexts with `min_share` and some more, but no more than 2 / `min_share` a depth, and the number of tokens.
 
     Each block reports the contexts that have half the share there. What goes unreported of a context is then less
     than half the share, so a frequent one is reported more than half the share in all, and its suffix no less.
     """
 
-    def report(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(block["text"])
-        places, suffixes = np.arange(len(tokens.codes)), np.full(len(tokens.codes), ROOT)
-        for depth, hashes in enumerate(_context_hashes(tokens, growth.max_depth)):
-            codes, examples = number_distinct(hashes[places])
-            counts = np.bincount(codes)
-            is_frequent = (counts >= growth.min_share / 2 * len(hashes)) | (depth == 0)
-            at = places[examples[is_frequent]]
-            columns = {"context": hashes[at], "suffix": suffixes[at], "count": counts[is_frequent]}
-            yield pa.record_batch({"depth": np.full(len(at), depth)} | columns)
-            places, suffixes = places[is_frequent[codes]], hashes
-
-    reports = map_text_blocks(texts, report, "depth long, context long, suffix long, count long")
-    reported = materialize(reports.groupBy("depth", "context", "suffix").agg(F.sum("count").alias("count")))
-    tokens = reported.where(F.col("depth") == 0).agg(F.zeroifnull(F.sum("count"))).first()[0]
-    frequent = reported.where((F.col("depth") > 0) & (F.col("count") > growth.broadcast_floor(tokens)))
-    found = frequent.toArrow().sort_by([("count", "descending"), ("context", "ascending")]).drop_columns("count")
-    discard(reported)
-    return pa.table({name: np.concatenate([[ROOT], found[name].to_numpy()]) for name in found.schema.names}), tokens
-
-
-def _count_frequent(texts: DataFrame, frequent: pa.Table, growth: Growth) -> DataFrame:
-    """How often each `token` follows each frequent context, whose place is `node`. Every block adds up its own."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent["context"].to_numpy())
-
-    def count_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, size = _tokens(block["text"]), len(shared.value)
-        found = (positions_in(hashes, shared.value) for hashes in _context_hashes(tokens, growth.max_depth))
-        entries, counts = tally(np.concatenate([(tokens.codes * size + nodes)[nodes >= 0] for nodes in found]))
-        codes, nodes = np.divmod(entries, size)
-        yield pa.record_batch({"node": nodes, "token": tokens.hashes[codes], "count": counts})
-
-    counted = map_text_blocks(texts, count_block, "node long, token long, count long")
-    return counted.groupBy("node", "token").agg(F.sum("count").alias("count"))
-
-
-def _with_totals(counts: DataFrame, frequent: pa.Table) -> DataFrame:
-    """The entries of the frequent contexts. `total` counts the tokens after a context, and `followers` their kinds."""
-    nodes = _broadcast(counts, frequent.append_column("node", pa.array(np.arange(len(frequent)))))
-    totals = counts.groupBy("node").agg(F.sum("count").alias("total"), F.count("*").alias("followers"))
-    return counts.join(_broadcast(counts, totals.join(nodes, "node").toArrow()), "node").drop("node")
-
-
-def _count_rare(texts: DataFrame, frequent: pa.Table, train_tokens: int, growth: Growth) -> DataFrame:
-    """The entries of all other contexts that occur `min_count` times.
-
-    A token goes to the bucket of its shortest context that is not frequent. All occurrences of that context, and of
-    every longer one that ends in it, thus meet in one bucket, and they are too few to crowd it.
-    """
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(frequent["context"].to_numpy())
-    buckets = max(-(-train_tokens // _TOKENS_PER_BUCKET), 4 * shuffle_partitions(spark))
-    names = [f"context_{depth}" for depth in range(1, growth.max_depth + 1)]
-
-    def occurrences(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Each token with the `node` of its longest frequent context, and the longer ones. Those up to it are 0."""
-        tokens = _tokens(block["text"])
-        longest = shortest = np.full(len(tokens.codes), ROOT)
-        rare = []
-        for hashes in _context_hashes(tokens, growth.max_depth):
-            nodes = positions_in(hashes, shared.value)
-            rare.append(np.where(nodes < 0, hashes, 0))
-            longest, shortest = np.where(nodes < 0, longest, nodes), np.where(shortest == 0, rare[-1], shortest)
-        columns = {"bucket": shortest % buckets, "node": longest, "token": tokens.hashes[tokens.codes]}
-        yield pa.record_batch(columns | dict(zip(names, rare[1:]))).filter(shortest != 0)
-
-    def count_bucket(rows: pa.Table) -> pa.Table:
-        tokens, suffixes, found = rows["token"].to_numpy(), shared.value[rows["node"].to_numpy()], []
-        for depth, name in enumerate(names, 1):
-            contexts = rows[name].to_numpy()
-            codes, _ = number_distinct(contexts)
-            totals = np.bincount(codes)[codes]
-            admitted = np.flatnonzero((contexts != 0) & (totals >= growth.min_count))
-            entries, examples = number_distinct(contexts[admitted] ^ tokens[admitted])
-            at = admitted[examples]
-            keys = {"context": contexts[at], "suffix": suffixes[at], "token": tokens[at]}
-            sums = {"count": np.bincount(entries), "total": totals[at], "followers": np.bincount(codes[at])[codes[at]]}
-            found.append(pa.table({"depth": np.full(len(at), depth)} | keys | sums))
-            suffixes = np.where(contexts != 0, contexts, suffixes)
-        return pa.concat_tables(found)
-
-    schema = ", ".join(f"{name} long" for name in ("bucket", "node", "token", *names))
-    return map_text_blocks(texts, occurrences, schema).groupBy("bucket").applyInArrow(count_bucket, _ENTRIES)
-
-
-def _smooth(entries: DataFrame, growth: Growth) -> list[DataFrame]:
-    """The stored entries of each depth with their `gain` and `chance`, and as `left_out` that if seen once less."""
-    count, total, followers, discount = F.col("count"), F.col("total"), F.col("followers"), growth.discount
-    unigram = {
-        "chance": (count + 0.5) / (total + 0.5 * (followers + 1)),
-        "left_out": (count - 0.5) / (total - 1 + 0.5 * (followers + 1)),
-        "gain": _in_units(2 * count + 1),
-    }
-    by_suffix = discount * followers * F.col("suffix_chance")
-    by_suffix_left_out = discount * (followers - (count == 1).cast("long")) * F.col("suffix_left_out")
-    interpolated = {
-        "chance": (count - discount + by_suffix) / total,
-        "left_out": (F.greatest(count - 1 - discount, F.lit(0.0)) + by_suffix_left_out) / (total - 1),
-        "gain": _in_units(1 + (count - discount) / by_suffix),
-    }
-    levels = [materialize(entries.where(F.col("depth") == 0)).withColumns(unigram)]
-    for depth in range(1, growth.max_depth + 1):
-        shorter = levels[-1].selectExpr(
-            "context AS suffix", "token", "chance AS suffix_chance", "left_out AS suffix_left_out"
-        )
-        admitted = entries.where((F.col("depth") == depth) & (total >= growth.min_count))
-        levels.append(materialize(admitted.join(shorter, ["token", "suffix"])).withColumns(interpolated))
-    return levels
-
-
-def _judge(smoothed: DataFrame, growth: Growth) -> DataFrame:
-    """Each context but the empty one with its `backoff`, and whether it diverges enough to be a state."""
-    bits = F.sum(F.col("count") * F.log2(F.col("left_out") / F.col("suffix_left_out"))) if growth.max_depth else 0
-    backoff = _in_units(growth.discount * F.count("*") / F.sum("count"))
-    by_context = smoothed.where(F.col("depth") > 0).groupBy("context", "suffix", "depth")
-    return by_context.agg(backoff.alias("backoff"), (F.lit(bits) >= growth.min_divergence).alias("is_state"))
-
-
-def _states(contexts: DataFrame, growth: Growth) -> DataFrame:
-    """The contexts that diverge. One that does not is kept only as a step on the way to a longer one that does."""
-    alone = contexts.withColumn("steps", F.array("context"))
-    levels = [alone.where(F.col("depth") == 1)]
-    for depth in range(2, growth.max_depth + 1):
-        ways = levels[-1].where("NOT is_state").selectExpr("context AS suffix", "steps AS way", "backoff AS so_far")
-        extended = {
-            "steps": F.coalesce(F.concat("way", "steps"), "steps"),
-            "backoff": F.zeroifnull("so_far") + F.col("backoff"),
-        }
-        level = alone.where(F.col("depth") == depth).join(ways, "suffix", "left")
-        levels.append(level.withColumns(extended).drop("way", "so_far"))
-    return union_all(*levels).where("is_state").select("context", "steps", "backoff")
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _single_rows(batches):
+            words, _ = _words(block, growth.max_depth)
+            places, suffixes = np.arange(len(words[0])), np.full(len(words[0]), ROOT)
+            for depth, hashes in enumerate(context_hashes(words)):
+                codes, examples = number_distinct(hashes[places])
+                counts = np.bincount(codes)
+                is_frequent = (counts >= growth.min_share / 2 * len(hashes)) | (depth == 0)
+                at = places[examples[is_frequent]]
+                columns = {"context": hashes[at], "suffix": suffixes[at], "count": counts[is_frequent]}
+                yield pa.record_batch({"depth": np.full(len(at), depth)} | columns)
+                places, suffixes = places[is_frequent[codes]], hashes
+
+    tokens = blocks.select(F.explode("n_tokens").alias("n")).agg(F.zeroifnull(F.sum("n"))).first()[0]
+    reports = blocks.mapInArrow(report, "depth long, context long, suffix long, count long")
+    reported = reports.groupBy("depth", "context", "suffix").agg(F.sum("count").alias("count"))
+    frequent = reported.where((F.col("depth") > 0) & (F.col("count") >= growth.broadcast_floor(tokens)))
+    found = frequent.toArrow().sort_by([("depth", "ascending"), ("context", "ascending")])
+    root = {"depth": 0, "context": ROOT, "suffix": ROOT, "count": tokens}
+    return {name: np.concatenate([[value], found[name].to_numpy()]) for name, value in root.items()}, tokens
+
+
+def _lay_out(frequent: Arrays, tokens: int, cores: int) -> Layout:
+    """Divide the tree by the reported counts, into at least as many branches a wave as there are cores."""
+    waves = min(max(math.ceil(math.sqrt(tokens / _TOKENS_OF_ONE_WAVE)), 1), _MAX_WAVES)
+    size = min(tokens // (waves * cores) + 1, _TOKENS_PER_BRANCH)
+    contexts, parents = frequent["context"], positions_in(frequent["suffix"], frequent["context"])
+    widths = frequent["count"].copy()
+    np.subtract.at(widths, parents[1:], frequent["count"][1:])
+    widths[ROOT] //= waves
+    widths = np.maximum(widths, 1)
+    lengths = widths.copy()
+    for node in reversed(range(1, len(contexts))):
+        lengths[parents[node]] += lengths[node]
+
+    starts, taken, taken_of_wave = np.zeros_like(widths), widths.copy(), np.full(waves, widths[ROOT])
+    for node in range(1, len(contexts)):
+        ends, holder = (taken_of_wave, contexts[node] % waves) if parents[node] == ROOT else (taken, parents[node])
+        starts[node] = ends[holder]
+        taken[node] += starts[node]
+        ends[holder] += lengths[node]
+    is_shared = (starts // size != (starts + lengths - 1) // size) | (frequent["depth"] == 0)
+    return Layout(contexts, starts, widths, contexts[is_shared], size, (-(-taken_of_wave // size)).tolist())
+
+
+def _count(blocks: DataFrame, layout: Broadcast, growth: Growth, wave: int) -> DataFrame:
+    """One row for each branch of a wave, with its contexts and how often each token follows them."""
+    names = _word_columns(growth)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _single_rows(batches):
+            words, _ = _words(block, growth.max_depth, wave, len(layout.value.branches))
+            yield pa.record_batch(_by_branch(layout.value.branch_of(context_hashes(words)), dict(zip(names, words))))
+
+    def count(rows: pa.Table) -> pa.Table:
+        counted = count_branch(list(_flattened(rows, names).values()), layout.value.shared_contexts, growth.min_count)
+        return pa.table({"branch": rows["branch"][:1]} | _one_row(counted))
+
+    dealt = blocks.drop("doc_id").mapInArrow(deal, f"branch int, {_array_columns(*names)}")
+    by_branch = dealt.repartitionById(layout.value.branches[wave], "branch").groupBy("branch")
+    return by_branch.applyInArrow(count, f"branch int, {_array_columns(*_COUNTED)}")
+
+
+def _sum_shared_entries(counted: list[DataFrame], layout: Broadcast) -> DataFrame:
+    """The entries that each branch has of the shared contexts, by their `place` there, with their whole `count`."""
+
+    def shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            branch = _flattened(row, _COUNTED)
+            nodes = np.repeat(positions_in(branch["context"], layout.value.shared_contexts), branch["entries"])
+            at = np.flatnonzero(nodes >= 0)
+            home = {name: pa.repeat(row[name][0], len(at)) for name in ("wave", "branch")}
+            entries = {"node": nodes[at], "token": branch["token"][branch["code"][at]], "count": branch["count"][at]}
+            yield pa.record_batch(home | {"place": at} | entries)
+
+    branches = union_all(*[rows.withColumn("wave", F.lit(wave)) for wave, rows in enumerate(counted)])
+    entries = branches.mapInArrow(shared_entries, "wave int, branch int, place long, node int, token long, count long")
+    alike = Window.partitionBy("token", "node").orderBy("wave", "branch")
+    whole = F.sum("count").over(alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return entries.withColumns({"count": whole, "is_first": F.row_number().over(alike) == 1}).drop("token")
+
+
+def _shared_contexts(summed: DataFrame, layout: Layout, growth: Growth) -> Arrays:
+    """Each shared context's `backoff`. `total` counts the tokens after it, and `followers` their kinds."""
+    sums = summed.where("is_first").groupBy("node").agg(F.sum("count").alias("total"), F.count("*").alias("followers"))
+    found, (total, followers, backoff) = _collect(sums), np.zeros((3, len(layout.shared_contexts)), np.int64)
+    total[found["node"]], followers[found["node"]] = found["total"], found["followers"]
+    backoff[1:] = in_units(growth.discount * followers[1:] / total[1:])
+    return {"context": layout.shared_contexts, "total": total, "followers": followers, "backoff": backoff}
+
+
+def _smooth(counted: DataFrame, summed: DataFrame, shared: Broadcast, growth: Growth, branches: int) -> DataFrame:
+    def smooth(row: pa.Table, sums: pa.Table) -> pa.Table:
+        branch = _flattened(row, _COUNTED)
+        smoothed = smooth_branch(branch, _arrays(sums), shared.value, growth.discount, growth.min_divergence)
+        return pa.table({"branch": row["branch"]} | _one_row(smoothed))
+
+    sides = counted, summed.select("branch", "place", "count", "is_first")
+    rows, sums = (side.repartitionById(branches, "branch").groupBy("branch") for side in sides)
+    return rows.cogroup(sums).applyInArrow(smooth, f"branch int, {_array_columns(*_SMOOTHED, *_LISTED)}")
+
+
+def _states(tree: DataFrame, growth: Growth) -> DataFrame:
+    """The contexts that diverge."""
+    parts = tree.select(F.inline(F.arrays_zip("context", "bits"))).where(F.col("context") != ROOT)
+    judged = parts.groupBy("context").agg(F.sum("bits").alias("bits"))
+    return judged.where(F.col("bits") >= growth.min_divergence).select("context")
 
 
 def _state_filter(states: DataFrame) -> np.ndarray:
@@ -318,45 +360,87 @@ def _state_filter(states: DataFrame) -> np.ndarray:
     return words
 
 
-def _terms(shortcuts: Shortcuts, max_depth: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Three kinds of rows: an entry's `key` to look up, a rare `context` with its `token`, and a text's sums so far."""
-    tokens, contexts, entries = _tokens(block["text"]), shortcuts.contexts, shortcuts.entries
-    hashes, rows = tokens.hashes[tokens.codes], block["row"].to_numpy()[tokens.owners]
-    # The last items stand for what is not found.
-    is_state, backoffs = np.append(contexts["is_state"], False), np.append(contexts["backoff"], 0)
-    gains = np.append(entries["gain"], 0)
+def _terms(blocks: DataFrame, model: SuffixTreeModel, shortcuts: Broadcast, wave: int) -> DataFrame:
+    """Two kinds of rows for the text in a `row` of a `block`: its sums over a wave, and an entry's `key` to look up."""
+    growth, names, waves = model.growth, _word_columns(model.growth), len(model.waves)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _single_rows(batches):
+            words, rows = _words(block, growth.max_depth, wave, waves)
+            contexts, matters = context_hashes(words), np.zeros(len(rows), bool)
+            # Words that lie before every possible state are blanked, and take next to no room in the shuffle.
+            for depth in range(growth.max_depth, 0, -1):
+                matters |= shortcuts.value.may_be_state(contexts[depth])
+                words[depth] *= matters
+            dealt = _by_branch(shortcuts.value.layout.branch_of(contexts), {"row": rows} | dict(zip(names, words)))
+            yield pa.record_batch({"block": pa.repeat(block["block"][0], len(dealt["branch"]))} | dealt)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task gets one branch, unless training left that empty, and then any number of tokens."""
+        scorer = None
+        for batch in with_lean_memory(batches):
+            branch, asked = batch[: batch["block"].null_count], batch[batch["block"].null_count :]
+            scorer = scorer or Scorer(_flattened(branch, _SMOOTHED), shortcuts.value.shared, growth.min_divergence)
+            rows, *words = _flattened(asked, ["row", *names]).values()
+            offsets = offsets_of(pc.list_value_length(asked["row"]).to_numpy())
+            scores, asking, keys = scorer.terms(words)
+            elsewhere = _lists({"asking": rows[asking], "key": keys}, np.searchsorted(asking, offsets))
+            yield pa.record_batch({"block": asked["block"]} | _lists({"row": rows} | scores, offsets) | elsewhere)
+
+    def add_up(scored: pa.Table) -> pa.Table:
+        terms = _flattened(scored, scored.schema.names[1:])
+        terms["n_known"] = (terms["base_score"] > 0).astype(np.int64)
+        texts, examples = number_distinct(terms["row"])
+        sums = {name: np.zeros(len(examples), np.int64) for name in _SUMS}
+        for name in _SUMS:
+            np.add.at(sums[name], texts, terms[name])
+        kinds = {"row": terms["row"][examples]} | sums, {"row": terms["asking"], "key": terms["key"]}
+        rows = pa.concat_tables(map(pa.table, kinds), promote_options="default")
+        return rows.append_column("block", pa.repeat(scored["block"][0], len(rows)))
 
-    on_way, scores = np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
-    for depth, before in reversed(list(enumerate(_context_hashes(tokens, max_depth)))):
-        nodes = positions_in(before, contexts["context"])
-        rare = np.flatnonzero((depth > 0) & (nodes < 0) & shortcuts.may_be_state(before))
-        yield _padded(row=rows[rare], context=before[rare], token=hashes[rare])
+    dealt = blocks.drop("doc_id").mapInArrow(deal, f"block long, branch int, {_array_columns('row', *names)}")
+    together = union_all(model.waves[wave].drop(*_LISTED), dealt)
+    by_branch = together.repartitionById(model.shortcuts.layout.branches[wave], "branch").sortWithinPartitions("block")
+    scored = by_branch.mapInArrow(score, f"block long, {_array_columns('row', 'base_score', 'score', 'asking', 'key')}")
+    schema = ", ".join(f"{name} long" for name in ("row", *_SUMS, "key", "block"))
+    return scored.groupBy("block").applyInArrow(add_up, schema)
 
-        on_way |= is_state[nodes] | (depth == 0)
-        keys = (before ^ hashes)[on_way]
-        found = positions_in(keys, entries["key"])
-        scores[on_way] += backoffs[nodes[on_way]] + gains[found]
-        yield _padded(row=rows[on_way][found < 0], key=keys[found < 0])
 
-    # The last depth was 0, where every token has an entry to look for.
-    per_token = {"n_known": found >= 0, "base_score": gains[found], "score": scores}
-    sums = {name: segment_sums(values, tokens.offsets) for name, values in per_token.items()}
-    yield _padded(row=block["row"], doc_id=block["doc_id"], n_tokens=tokens.counts, **sums)
+def _word_columns(growth: Growth) -> list[str]:
+    return [f"word_{distance}" for distance in range(growth.max_depth + 1)]
 
 
-def _padded(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    nulls = pa.nulls(len(columns["row"]), pa.int64())
-    return pa.record_batch([columns.get(name, nulls) for name in _TERMS.names], schema=_TERMS)
+def _array_columns(*names: str) -> str:
+    return ", ".join(f"{name} array<{'double' if name == 'bits' else 'long'}>" for name in names)
 
 
-def _in_units(factor: Column) -> Column:
-    return F.rint(F.log10(factor) / _SCORE_UNIT).cast("long")
+def _by_branch(branches: np.ndarray, columns: Arrays) -> dict[str, pa.Array]:
+    """One row for each `branch`, with its values of each column as an array."""
+    order = np.argsort(branches.astype(np.min_scalar_type(branches.max(initial=0))), kind="stable")
+    offsets = run_offsets(branches[order])
+    gathered = _lists({name: values[order] for name, values in columns.items()}, offsets)
+    return {"branch": pa.array(branches[order[offsets[:-1]]], pa.int32())} | gathered
 
 
-def _broadcast(beside: DataFrame, table: pa.Table) -> DataFrame:
-    return F.broadcast(beside.sparkSession.createDataFrame(table))
+def _lists(columns: Arrays, offsets: np.ndarray) -> dict[str, pa.Array]:
+    return {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
 
 
-def _collect(rows: DataFrame) -> dict[str, np.ndarray]:
-    table = rows.toArrow()
+def _one_row(columns: Arrays) -> dict[str, pa.Array]:
+    return {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}
+
+
+def _flattened(rows: pa.Table | pa.RecordBatch, names: Iterable[str]) -> Arrays:
+    return {name: pc.list_flatten(rows[name]).to_numpy() for name in names}
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(place, 1) for batch in with_lean_memory(batches) for place in range(len(batch)))
+
+
+def _arrays(table: pa.Table) -> Arrays:
     return {name: table[name].to_numpy() for name in table.schema.names}
+
+
+def _collect(rows: DataFrame) -> Arrays:
+    return _arrays(rows.toArrow())

@@ -51,13 +51,13 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read that back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once into a scratch table, with any `options` for the Parquet writer, and read that back.
 
     The result outlives any executor, starts a fresh lineage and has a true size for the planner to go by.
     """
     folder = _own_folder(rows.sparkSession, "step")
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.options(**options).parquet(f"{folder}/rows")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     _MATERIALIZED[stored] = folder
     return stored
@@ -68,6 +68,21 @@ def discard(materialized: DataFrame) -> None:
     _MATERIALIZED.pop(materialized).remove()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block when it ends, not at some later garbage collection.
+
+    This suits results that are stored or collected once. A DataFrame that is run again has to shuffle again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    chosen = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, chosen)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache for the actions inside the block. Lost blocks are recomputed."""

@@ -6,9 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from lendhouse.llm import suffix_tree
 from lendhouse.llm.suffix_tree import Growth, fit_suffix_tree, score_documents
 from tests.llm.corpus import documents, odd_rows, words_of
-from tests.support import bag
+from tests.support import bag, rows_shuffled_and_written
 
 END = "\n"
 GROWTH = Growth(max_depth=3, min_share=0.002, min_divergence=8)
@@ -104,6 +105,24 @@ def test_a_full_state_filter_changes_no_score(spark, training, model):
     assert bag(score_documents(docs, full)) == bag(score_documents(docs, model))
 
 
+def test_waves_and_branch_sizes_change_no_score(spark, training, model, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_TOKENS_OF_ONE_WAVE", model.train_tokens // 3)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BRANCH", model.train_tokens // 20)
+    divided, dice = fit_suffix_tree(documents(spark, training), GROWTH), random.Random(9)
+    docs = documents(spark, [(number, chain_text(dice)) for number in range(100)] + odd_rows())
+    assert len(divided.waves) == 2 and bag(divided.states) == bag(model.states)
+    assert Counter(score_documents(docs, divided).collect()) == Counter(score_documents(docs, model).collect())
+
+
+def test_rare_contexts_are_counted_and_scored_without_a_shuffled_row_for_each_token(spark):
+    dice, words = random.Random(10), [f"w{number}" for number in range(12)]
+    docs = documents(spark, [(number, " ".join(dice.choices(words, k=1_000))) for number in range(50)])
+    shuffled, _ = rows_shuffled_and_written(
+        spark, lambda: score_documents(docs, fit_suffix_tree(docs, replace(GROWTH, min_share=1.0))).collect()
+    )
+    assert shuffled < 5_000
+
+
 def test_only_contexts_that_tell_something_are_kept_and_each_is_a_distribution(training):
     plain = PlainTree([text for _, text in training], GROWTH)
     assert ("the", "to", "sail") in plain.states and ("sail",) in plain.states
