@@ -23,6 +23,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Session setting: steps that know their size take more tasks rather than larger ones than this.
+ROWS_PER_TASK_SETTING = "spark.lendhouse.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+_MIN_TASK_ROWS = 50_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `SETTINGS`, overridden by `settings`. Without `master`, spark-submit chooses it."""
@@ -35,3 +40,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many narrow rows a task should sort or aggregate at once."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for each to get `rows_per_task` at most on average, and for every core to have one if that pays."""
+    return max(-(-rows // rows_per_task(spark)), min(rows // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism), 1)

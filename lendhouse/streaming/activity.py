@@ -13,7 +13,7 @@ from lendhouse.operators.tables import broadcast_if_few, union_all
 from lendhouse.reports import popularity
 from lendhouse.runtime import cached
 from lendhouse.schemas import BIGINT, LOAN, RETURN, TEXT, TIME, Table, columns
-from lendhouse.session import shuffle_partitions
+from lendhouse.session import shuffle_partitions, tasks_for
 from lendhouse.sources.batches import BatchTable, KeyedTable
 from lendhouse.sources.versioning import DELETED, INITIAL_LOAD
 from lendhouse.sources.warehouse import Warehouse
@@ -74,18 +74,29 @@ def start_visits(
             horizons = broadcast_if_few(by_customer.agg((F.min("first_event_at") - interval(gap)).alias("horizon")))
             is_near = (F.col("customer_id") == F.col("visitor")) & (F.col("last_event_at") >= F.col("horizon"))
             known = stored.read(cycle.batch_id, lambda versions: versions.join(horizons, is_near, "left_semi"))
-            stored.upsert(_changed_visits(known, spans, gap), cycle.batch_id)
+            with cached(known):
+                stored.upsert(_changed_visits(known, spans, gap), cycle.batch_id)
 
     return run.start_in_cycles(transactions, merge)
 
 
 def _changed_visits(known: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The visits that new spans create or extend, and a deletion for each known visit that an earlier one absorbs."""
+    """The visits that new spans create or extend, and a deletion for each known visit that an earlier one absorbs.
+
+    A task sorts and sums up all spans of its customers, so both inputs are counted first to choose the number of tasks.
+    """
     tagged = union_all(known.withColumn("is_new", F.lit(False)), spans.withColumn("is_new", F.lit(True)))
-    assigned = visits.assign_visits(tagged, gap)
-    touched = visits.sum_up_visits(assigned, F.bool_or("is_new").alias("is_touched")).where("is_touched")
-    absorbed = assigned.where(~F.col("is_new") & (F.col("first_event_at") != F.col("visit_start")))
-    return union_all(touched, absorbed.withColumn("change_kind", F.lit(DELETED)))
+    tasks = tasks_for(spans.sparkSession, tagged.count())
+    assigned = visits.assign_visits(tagged.repartition(tasks, "customer_id"), gap)
+    # An absorbed visit counts twice: towards the visit that it joins, and on its own as the deletion of its key.
+    is_absorbed = ~F.col("is_new") & (F.col("first_event_at") != F.col("visit_start"))
+    roles, is_deletion = F.when(is_absorbed, F.lit([False, True])).otherwise(F.lit([False])), F.col("is_deletion")
+    start = F.when(is_deletion, F.col("first_event_at")).otherwise(F.col("visit_start"))
+    return visits.sum_up_visits(
+        assigned.withColumn("is_deletion", F.explode(roles)).withColumn("visit_start", start),
+        F.bool_or(F.col("is_new") | is_deletion).alias("is_touched"),
+        F.when(F.bool_or(is_deletion), DELETED).alias("change_kind"),
+    ).where("is_touched")
 
 
 def match_signup_loans(messages: DataFrame, salts: int) -> DataFrame:

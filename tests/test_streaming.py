@@ -4,16 +4,18 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lendhouse import schemas
 from lendhouse.operators.messages import TOPICS
 from lendhouse.plans import definitions
 from lendhouse.plans.exports import Exports
+from lendhouse.session import ROWS_PER_TASK_SETTING
 from lendhouse.sources.batches import BatchTable
 from lendhouse.sources.topics import FolderStream, FolderTopics
 from lendhouse.streaming import activity, circulation, ingest
 from lendhouse.streaming.runner import StreamRun, replay
-from tests.support import bag, day, duck, log_of, messages_of, story, transaction_message
+from tests.support import bag, day, duck, log_of, messages_of, settings, story, transaction_message
 
 
 def run_with_a_crash(archive, job, tmp_path):
@@ -60,6 +62,21 @@ def test_streams_into_one_table(spark, warehouse, odd_dir, tmp_path, start, sour
     assert_holds(warehouse.read(table), odd_dir, definition)
 
 
+def test_a_large_batch_of_visits_takes_more_tasks_and_not_larger_ones(spark, warehouse):
+    log = spark.range(2_000).selectExpr(
+        "id AS seq",
+        f"'{schemas.LOAN}' AS action_type",
+        "id AS customer_id",
+        "id AS copy_id",
+        "TIMESTAMP_NTZ '2024-03-01 09:00:00' AS event_ts",
+    )
+    with settings(spark, {ROWS_PER_TASK_SETTING: "200"}):
+        replay(log, partial(activity.start_visits, warehouse), batches=1)
+    by_task = warehouse.read("visits__changes").select(F.input_file_name().alias("file")).groupBy("file").count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 2_000 and max(sizes) < 300
+
+
 def test_availability(spark, warehouse, odd_dir, tmp_path):
     exports = Exports(spark, odd_dir)
     run_with_a_crash(exports.log, partial(circulation.start_availability, warehouse, exports.dim_book), tmp_path)
