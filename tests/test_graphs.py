@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -6,7 +7,8 @@ import pytest
 
 from lendhouse.operators.graphs import component_roots, page_rank
 from lendhouse.plans import definitions, insights
-from tests.support import bag, duck, frame
+from lendhouse.session import ROWS_PER_TASK_SETTING
+from tests.support import bag, duck, frame, rows_shuffled_and_written, settings
 
 
 def solved_exactly(nodes, steps):
@@ -34,6 +36,28 @@ def test_page_rank_with_a_cycle_a_dead_end_and_a_lone_node(spark):
     assert dict(scores.collect()) == pytest.approx(solved_exactly(nodes, steps), rel=0.001)
 
 
+def test_page_rank_does_not_shuffle_the_edges_again_for_further_passes(spark):
+    nodes = list(range(60))
+    steps = [(source, target) for source in nodes for target in nodes if target < source or target == source + 1]
+    degrees = Counter(source for source, _ in steps)
+    edges = frame(spark, "source int, target int, share double", [(*step, 1 / degrees[step[0]]) for step in steps])
+    # Each edge comes in thin strands, so that the edges outweigh all scores that are ever sent.
+    strands = edges.crossJoin(spark.range(50)).select("source", "target", (edges.share / 50).alias("share"))
+    scores, size, listed = {}, strands.count(), frame(spark, "node int", [(node,) for node in nodes])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled, _ = rows_shuffled_and_written(spark, lambda: scores.update(page_rank(listed, strands).collect()))
+    assert scores == pytest.approx(solved_exactly(nodes, steps), rel=0.001)
+    assert shuffled < 1.5 * size
+
+
+def test_page_rank_with_a_hub_whose_edges_are_dealt_out_in_parts(spark):
+    nodes, steps = list(range(6)), [(0, spoke) for spoke in range(1, 6)]
+    edges = frame(spark, "source int, target int, share double", [(*step, 0.2) for step in steps])
+    with settings(spark, {ROWS_PER_TASK_SETTING: "3"}):
+        scores = page_rank(frame(spark, "node int", [(node,) for node in nodes]), edges)
+    assert dict(scores.collect()) == pytest.approx(solved_exactly(nodes, steps), rel=0.001)
+
+
 def test_book_rank_follows_each_customer_to_their_next_book(spark, odd_dir, thin_slices):
     ordered = f"SELECT customer_id, book_id FROM ({definitions.sql_for('book_loans')}) ORDER BY 1, event_ts, seq"
     loans = duck(odd_dir).sql(ordered).fetchall()
