@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendhouse import schemas
 from lendhouse.operators import cleansing, core, star
 from lendhouse.operators.star import Dimension
-from lendhouse.operators.tables import check_constraints
+from lendhouse.operators.tables import check_constraints, narrowed_to
 from lendhouse.runtime import cached, run_together
 from lendhouse.schemas import PAIR
 from lendhouse.sources.batches import BatchTable, KeyedTable
@@ -113,9 +113,14 @@ class RunningStar:
             lambda: _extend_dimension(self._dimensions[-1], star.DATES, loan_events, batch_id),
             lambda: self._add_customers(customers, batch_id),
         )
-        dimensions = [table.read() for table in self._dimensions]
-        facts = star.keyed_facts(self._affected_pairs(batch_id), self._customers.read(), *dimensions)
-        self.facts.upsert(facts, batch_id)
+        records, (ages, locations, dates) = self._customers.read(), [table.read() for table in self._dimensions]
+        if batch_id == INITIAL_LOAD:
+            pairs = self._pairs.read_batches(batch_id)
+            self.facts.upsert(star.keyed_facts(pairs, records, ages, locations, dates), batch_id)
+            return
+        with cached(self._affected_pairs(batch_id)) as pairs:
+            their_dates = narrowed_to(dates, pairs.select("loaned_at"))
+            self.facts.upsert(star.keyed_facts(pairs, records, ages, locations, their_dates), batch_id)
 
     def _add_customers(self, customers: DataFrame, batch_id: int) -> None:
         identity = {"record_batch": F.lit(batch_id), "record_no": F.monotonically_increasing_id()}
@@ -129,19 +134,17 @@ class RunningStar:
 
     def _affected_pairs(self, batch_id: int) -> DataFrame:
         """The latest loan and return of the pairs that have an event, or a new customer record, in this batch."""
-        touched = self._pairs.read_batches(batch_id)
-        if batch_id == INITIAL_LOAD:
-            return touched
-        earlier = self._pairs.read(before=batch_id)
-        with_new_event = earlier.join(touched, PAIR, "left_semi")
-        new_records = self._customers.read_batches(batch_id).where(star.can_carry_facts())
-        with_new_record = earlier.join(new_records, "customer_id", "left_semi")
+        touched, earlier = self._pairs.read_batches(batch_id), self._pairs.read(before=batch_id)
+        with_new_event = narrowed_to(earlier, touched.select(*PAIR)).join(touched, PAIR, "left_semi")
+        new_records = self._customers.read_batches(batch_id).where(star.can_carry_facts()).select("customer_id")
+        with_new_record = narrowed_to(earlier, new_records).join(new_records, "customer_id", "left_semi")
         return star.latest_per_pair(touched.unionByName(with_new_event).unionByName(with_new_record))
 
 
 def _extend_dimension(stored: BatchTable, dimension: Dimension, rows: DataFrame, batch_id: int) -> None:
     """Add the members that `rows` bring, numbered after the highest key so far. A rebuild also checks the rules."""
-    known = stored.read(before=batch_id).select(F.col(dimension.attribute).alias("known"))
+    known = narrowed_to(stored.read(before=batch_id), rows.select(dimension.attribute))
+    known = known.select(F.col(dimension.attribute).alias("known"))
     last_key = stored.highest(F.col(dimension.key), before=batch_id) or 0
     unknown = dimension.members(rows).join(known, F.col(dimension.attribute).eqNullSafe(F.col("known")), "left_anti")
     with cached(unknown) as members:

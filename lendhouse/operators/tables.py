@@ -91,6 +91,20 @@ def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with a row of `keys`, null with null, and few others. The rows are not shuffled.
+
+    This goes ahead of an exact join, which then moves little more than its matches. Each key sets two bits in a table
+    that is small enough to broadcast however many keys there are. The fuller it is, the more other rows pass.
+    """
+    hashed = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
+    first, second = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (52, 58))
+    one, word = F.lit(1).cast("long"), F.pmod(hashed, F.lit(MAX_BROADCAST_KEYS))
+    bits = F.call_function("shiftleft", one, first).bitwiseOR(F.call_function("shiftleft", one, second))
+    marked = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(marked, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+
+
 def with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Like `withColumns`, for costly values that are filtered on afterwards.
 
