@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from lendhouse.llm.arrays import mix, number_distinct, offsets_of, positions_in, run_offsets, segment_sums, tally
+from lendhouse.llm.arrays import mix, offsets_of, positions_in, ranges, run_offsets, segment_sums, tally
 
 Arrays = dict[str, np.ndarray]
 
@@ -23,121 +23,165 @@ ROOT = 0
 SCORE_UNIT = 2.0**-34
 
 
-def context_hashes(words: list[np.ndarray]) -> list[np.ndarray]:
-    """The contexts of each depth from 0."""
-    hashes = [np.full(len(words[0]), ROOT)]
-    for before in words[1:]:
-        hashes.append(mix(hashes[-1] + before))
-    return hashes
-
-
 def in_units(factor: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(factor) / SCORE_UNIT).astype(np.int64)
 
 
 def count_branch(words: list[np.ndarray], shared_contexts: np.ndarray, min_count: int) -> Arrays:
     """The contexts that are shared or occur `min_count` times, with the place of their `suffix`, and their entries."""
-    codes, examples = number_distinct(words[0])
-    at, hashes, nodes = np.arange(len(codes)), np.full(len(codes), ROOT), np.full(len(codes), ROOT)
-    contexts, suffixes, entries = [[ROOT]], [[ROOT]], [codes]
+    codes, tokens = pd.factorize(words[0])
+    at, nodes = np.arange(len(codes)), np.full(len(codes), ROOT)
+    contexts, suffixes, entries = [[ROOT]], [[ROOT]], [(np.arange(len(tokens)), np.bincount(codes))]
     for before in words[1:]:
-        hashes = mix(hashes + before[at])
-        numbers, seen = number_distinct(hashes)
-        admitted = (np.bincount(numbers) >= min_count) | (positions_in(hashes[seen], shared_contexts) >= 0)
-        places, stays = sum(map(len, contexts)) + np.cumsum(admitted) - 1, np.flatnonzero(admitted[numbers])
-        contexts.append(hashes[seen[admitted]])
-        suffixes.append(nodes[seen[admitted]])
-        at, hashes, nodes = at[stays], hashes[stays], places[numbers[stays]]
-        entries.append(nodes * len(examples) + codes[at])
-    keys, counts = tally(np.concatenate(entries))
-    nodes, codes = np.divmod(keys, len(examples))
+        shorter = np.concatenate(contexts)
+        numbers, distinct = pd.factorize(shorter[nodes] + before[at])
+        hashes = mix(distinct)
+        admitted = (np.bincount(numbers) >= min_count) | (positions_in(hashes, shared_contexts) >= 0)
+        stays = np.flatnonzero(admitted[numbers])
+        places = (np.cumsum(admitted) - 1)[numbers[stays]]
+        contexts.append(hashes[admitted])
+        suffixes.append(np.empty_like(contexts[-1]))
+        suffixes[-1][places] = nodes[stays]
+        at, nodes = at[stays], len(shorter) + places
+        entries.append(tally(nodes * len(tokens) + codes[at]))
+    keys, counts = map(np.concatenate, zip(*entries))
+    nodes = keys // len(tokens)
     return {
-        "token": words[0][examples],
+        "token": tokens,
         "context": np.concatenate(contexts),
         "suffix": np.concatenate(suffixes),
         "depth": np.repeat(np.arange(len(contexts)), list(map(len, contexts))),
         "entries": np.bincount(nodes),
-        "code": codes,
+        "code": keys - nodes * len(tokens),
         "count": counts,
     }
 
 
+def shared_entries(branch: Arrays, shared_contexts: np.ndarray) -> Arrays:
+    """Each entry of a shared context: its `place` in the branch, the context's `node` among those, and its `key`."""
+    elsewhere = positions_in(branch["context"], shared_contexts)
+    held = np.flatnonzero(elsewhere >= 0)
+    places = ranges(offsets_of(branch["entries"])[held], branch["entries"][held])
+    nodes = np.repeat(elsewhere[held], branch["entries"][held])
+    return {"place": places, "node": nodes, "key": shared_contexts[nodes] ^ branch["token"][branch["code"][places]]}
+
+
+class _Distributions:
+    """The smoothed distributions of a branch. Entries of shared contexts have a `whole_count` over all branches."""
+
+    def __init__(self, branch: Arrays, shared: Arrays, discount: float):
+        entries, kinds = branch["entries"], len(branch["token"])
+        offsets, elsewhere = offsets_of(entries), positions_in(branch["context"], shared["context"])
+        self.is_shared = elsewhere >= 0
+        totals = np.where(self.is_shared, shared["total"][elsewhere], segment_sums(branch["count"], offsets))
+        followers = np.where(self.is_shared, shared["followers"][elsewhere], entries)
+        self.backoffs = in_units(discount * followers / totals)
+
+        self._discount, self._words = discount, slice(kinds)
+        self._mass = shared["total"][ROOT] + 0.5 * (shared["followers"][ROOT] + 1)
+        self._levels = [slice(*ends) for ends in pairwise(offsets[run_offsets(branch["depth"])[1:]])]
+        self._totals, self._followers = (np.repeat(values.astype(float), entries) for values in (totals, followers))
+        self._counts = branch["count"].astype(float)
+        self._counts[np.repeat(self.is_shared, entries)] = branch["whole_count"]
+        # The same token's entry in the suffix. In the empty context, that is at the token's code.
+        self._shorter = np.repeat(branch["suffix"] * kinds, entries) + branch["code"]
+        deep = self._shorter[offsets[np.searchsorted(branch["depth"], 2)] :]
+        deep[:] = np.searchsorted(np.repeat(np.arange(len(entries)) * kinds, entries) + branch["code"], deep)
+
+    def factors(self) -> np.ndarray:
+        """How many times likelier each entry is than backing off alone would make it."""
+        chance, factor = np.empty((2, len(self._counts)))
+        chance[self._words] = (self._counts[self._words] + 0.5) / self._mass
+        factor[self._words] = 2 * self._counts[self._words] + 1
+        for level in self._levels:
+            discounted = self._counts[level] - self._discount
+            by_suffix = self._discount * self._followers[level] * chance[self._shorter[level]]
+            chance[level] = (discounted + by_suffix) / self._totals[level]
+            factor[level] = 1 + discounted / by_suffix
+        return factor
+
+    def bits(self) -> np.ndarray:
+        """By how much each entry beats its suffix at predicting an occurrence that is left out of the counts."""
+        left_out = np.empty(len(self._counts))
+        left_out[self._words] = (self._counts[self._words] - 0.5) / (self._mass - 1)
+        for level in self._levels:
+            count = self._counts[level]
+            by_suffix = self._discount * (self._followers[level] - (count == 1)) * left_out[self._shorter[level]]
+            left_out[level] = (np.maximum(count - 1 - self._discount, 0) + by_suffix) / (self._totals[level] - 1)
+        return np.log2(left_out / left_out[self._shorter])
+
+
 def smooth_branch(branch: Arrays, summed: Arrays, shared: Arrays, discount: float, min_divergence: float) -> Arrays:
-    """Give contexts their `backoff` and `bits` of divergence and entries their `gain`, and drop what leads to no state.
+    """Give contexts their `bits` of divergence, and drop what leads to no state.
 
-    `summed` has the `count` over all branches for the entry at each `place` of a shared context. The branch that
-    `is_first` with such an entry also lists it for the others. A shared context's `bits` are this branch's part.
+    `summed` has the `whole_count` for the entry at each `place` of a shared context. The branch that `is_first` with
+    such an entry also lists its gain for the others. A shared context's `bits` are this branch's part. Entries keep
+    their counts, which take far less room than the gains that follow from them.
     """
-    nodes, kinds = np.repeat(np.arange(len(branch["context"])), branch["entries"]), len(branch["token"])
-    offsets, elsewhere = offsets_of(branch["entries"]), positions_in(branch["context"], shared["context"])
-    totals = np.where(elsewhere < 0, segment_sums(branch["count"], offsets), shared["total"][elsewhere])
-    followers = np.where(elsewhere < 0, branch["entries"], shared["followers"][elsewhere])
-    counts = branch["count"].copy()
-    counts[summed["place"]] = summed["count"]
-    shorter = np.searchsorted(nodes * kinds + branch["code"], branch["suffix"][nodes] * kinds + branch["code"])
-
-    chance, left_out, factor = np.empty((3, len(nodes)))
-    chance[:kinds] = (counts[:kinds] + 0.5) / (totals[ROOT] + 0.5 * (followers[ROOT] + 1))
-    left_out[:kinds] = (counts[:kinds] - 0.5) / (totals[ROOT] - 1 + 0.5 * (followers[ROOT] + 1))
-    factor[:kinds] = 2 * counts[:kinds] + 1
-    for start, stop in pairwise(run_offsets(branch["depth"][nodes])[1:]):
-        level = slice(start, stop)
-        count, total, distinct = counts[level], totals[nodes[level]], followers[nodes[level]]
-        by_suffix = discount * distinct * chance[shorter[level]]
-        by_suffix_left_out = discount * (distinct - (count == 1)) * left_out[shorter[level]]
-        chance[level] = (count - discount + by_suffix) / total
-        left_out[level] = (np.maximum(count - 1 - discount, 0) + by_suffix_left_out) / (total - 1)
-        factor[level] = 1 + (count - discount) / by_suffix
-
-    gains, bits = in_units(factor), segment_sums(branch["count"] * np.log2(left_out / left_out[shorter]), offsets)
-    kept = (bits >= min_divergence) | (elsewhere >= 0)
+    spread = shared_entries(branch, shared["context"])
+    order = np.argsort(summed["place"])
+    whole_counts, first = summed["whole_count"][order], np.flatnonzero(summed["is_first"][order])
+    smoothed = _Distributions(branch | {"whole_count": whole_counts}, shared, discount)
+
+    bits = segment_sums(branch["count"] * smoothed.bits(), offsets_of(branch["entries"]))
+    kept = (bits >= min_divergence) | smoothed.is_shared
     for _ in range(branch["depth"][-1]):
         kept[branch["suffix"][kept]] = True
-    listed = summed["place"][summed["is_first"]]
+    kept_entries, listed = np.repeat(kept, branch["entries"]), spread["place"][first]
     return {
         "token": branch["token"],
         "context": branch["context"][kept],
-        "bits": bits[kept],
-        "backoff": in_units(discount * followers[kept] / totals[kept]),
+        "suffix": (np.cumsum(kept) - 1)[branch["suffix"][kept]],
+        "depth": branch["depth"][kept],
         "entries": branch["entries"][kept],
-        "code": branch["code"][kept[nodes]],
-        "gain": gains[kept[nodes]],
-        "listed_key": branch["context"][nodes[listed]] ^ branch["token"][branch["code"][listed]],
-        "listed_depth": branch["depth"][nodes[listed]],
-        "listed_gain": gains[listed],
+        "code": branch["code"][kept_entries],
+        "count": branch["count"][kept_entries],
+        "whole_count": whole_counts,
+        "bits": bits[kept],
+        "listed_key": spread["key"][first],
+        "listed_depth": np.repeat(branch["depth"], branch["entries"])[listed],
+        "listed_gain": in_units(smoothed.factors()[listed]),
     }
 
 
 class Scorer:
     """A smoothed branch together with all shared contexts."""
 
-    def __init__(self, branch: Arrays, shared: Arrays, min_divergence: float):
-        own = positions_in(branch["context"], shared["context"]) < 0
-        self._shared_contexts = len(shared["context"])
+    def __init__(self, branch: Arrays, shared: Arrays, discount: float, min_divergence: float):
+        smoothed, kinds = _Distributions(branch, shared, discount), len(branch["token"])
+        own, gains = ~smoothed.is_shared, in_units(smoothed.factors())
+        self._shared_contexts = shared["context"]
         self._tokens = pd.Index(branch["token"])
         self._contexts = pd.Index(np.concatenate([shared["context"], branch["context"][own]]))
         nodes = np.repeat(self._contexts.get_indexer(branch["context"]), branch["entries"])
-        self._entries = pd.Index(self._keys(nodes, branch["code"]))
+        self._entries = pd.Index(self._keys(nodes[kinds:], branch["code"][kinds:]))
         # The last items stand for what is not found.
         self._is_state = np.concatenate([shared["is_state"], branch["bits"][own] >= min_divergence, [False]])
-        self._backoffs = np.concatenate([shared["backoff"], branch["backoff"][own], [0]])
-        self._gains = np.append(branch["gain"], 0)
-
-    def terms(self, words: list[np.ndarray]) -> tuple[Arrays, np.ndarray, np.ndarray]:
-        """Each token's scores so far. Then the places, in order, and the keys of entries that may lie elsewhere."""
-        codes, asking, keys = self._tokens.get_indexer(words[0]), [], []
-        on_way, scores = np.zeros(len(codes), bool), np.zeros(len(codes), np.int64)
-        for depth, contexts in reversed(list(enumerate(context_hashes(words)))):
-            nodes = self._contexts.get_indexer(contexts)
-            on_way |= self._is_state[nodes] | (depth == 0)
-            at = np.flatnonzero(on_way)
-            found = self._entries.get_indexer(self._keys(nodes[at], codes[at]))
-            scores[at] += self._backoffs[nodes[at]] + self._gains[found]
-            asking.append(at[(found < 0) & (nodes[at] < self._shared_contexts)])
-            keys.append(contexts[asking[-1]] ^ words[0][asking[-1]])
+        self._backoffs = np.concatenate([shared["backoff"], smoothed.backoffs[own], [0]])
+        self._base_gains, self._gains = np.append(gains[:kinds], 0), np.append(gains[kinds:], 0)
+
+    def terms(
+        self, tokens: np.ndarray, reach: np.ndarray, contexts: list[np.ndarray]
+    ) -> tuple[Arrays, np.ndarray, np.ndarray]:
+        """Each token's scores so far. Then the places, in order, and the keys of entries that may lie elsewhere.
+
+        For each depth from 1, `contexts` has the hashes for those tokens whose `reach` is at least that depth.
+        """
+        codes = self._tokens.get_indexer(tokens)
+        base_scores, unknown = self._base_gains[codes], np.flatnonzero(codes < 0)
+        on_way, scores, asking, keys = np.zeros(len(codes), bool), base_scores.copy(), [unknown], [tokens[unknown]]
+        for depth, hashes in reversed(list(enumerate(contexts, 1))):
+            at, nodes = np.flatnonzero(reach >= depth), self._contexts.get_indexer(hashes)
+            stays = np.flatnonzero(on_way[at] | self._is_state[nodes])
+            at, nodes = at[stays], nodes[stays]
+            found = self._entries.get_indexer(self._keys(nodes, codes[at]))
+            on_way[at] = True
+            scores[at] += self._backoffs[nodes] + self._gains[found]
+            missing = np.flatnonzero((found < 0) & (nodes < len(self._shared_contexts)))
+            asking.append(at[missing])
+            keys.append(self._shared_contexts[nodes[missing]] ^ tokens[asking[-1]])
         order = np.argsort(np.concatenate(asking), kind="stable")
-        # The last depth was 0, where every token has an entry to look for.
-        per_token = {"base_score": self._gains[found], "score": scores}
+        per_token = {"n_known": codes >= 0, "base_score": base_scores, "score": scores}
         return per_token, np.concatenate(asking)[order], np.concatenate(keys)[order]
 
     def _keys(self, nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:

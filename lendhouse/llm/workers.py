@@ -1,14 +1,17 @@
 """Running Python on the executors, a bounded block of texts at a time."""
 
+import gc
 import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +28,9 @@ T = TypeVar("T")
 BLOCK_BYTES = 2 * 2**20
 BLOCK_ROWS = 2**15
 
+# Just under the largest allocation that glibc adapts to.
+_REUSED_BYTES = 31 * 2**20
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
@@ -65,6 +71,23 @@ def with_lean_memory(batches: Iterator[T]) -> Iterator[T]:
     pa.default_memory_pool().release_unused()
 
 
+def with_reused_memory(batches: Iterator[T]) -> Iterator[T]:
+    """`with_lean_memory` for operators with many short tasks, each of which makes many short-lived arrays."""
+    _settle_worker()
+    return with_lean_memory(batches)
+
+
+@cache
+def _settle_worker() -> None:
+    """Spare the garbage collection after each task the loaded modules, and have freed arrays reused within a task.
+
+    Until glibc has seen one large allocation freed, it has the kernel map and clear fresh pages for smaller ones too.
+    """
+    gc.collect()
+    gc.freeze()
+    np.empty(_REUSED_BYTES, np.uint8)
+
+
 def _blocks(values: pa.Array) -> Iterator[slice]:
     """Runs of values that exceed `BLOCK_BYTES` by their last one at most."""
     _, offsets = raw_bytes(values)

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lendhouse.llm import suffix_tree
 from lendhouse.llm.suffix_tree import Growth, fit_suffix_tree, score_documents
@@ -123,6 +124,23 @@ def test_rare_contexts_are_counted_and_scored_without_a_shuffled_row_for_each_to
     assert shuffled < 5_000
 
 
+def test_shared_contexts_are_summed_without_a_shuffled_row_for_each_word_of_each_branch(spark):
+    dice, words = random.Random(11), [f"w{number}" for number in range(10_000)]
+    docs = documents(spark, [(number, " ".join(dice.choices(words, k=1_000))) for number in range(50)])
+    assert docs.count() == 50
+    shuffled, written = rows_shuffled_and_written(spark, lambda: fit_suffix_tree(docs, replace(GROWTH, min_share=1.0)))
+    assert shuffled < 1_000 and written < 1_000
+
+
+@pytest.mark.parametrize("max_depth", [1, 5])
+def test_a_block_with_more_distinct_words_than_16_bits_can_number_at_any_depth(spark, training, max_depth):
+    texts = [text for _, text in training] + [" ".join(f"v{number}" for number in range(70_000))]
+    growth, docs = replace(GROWTH, max_depth=max_depth), documents(spark, list(enumerate(texts)), partitions=1)
+    plain, scored = PlainTree(texts, growth), score_documents(docs, fit_suffix_tree(docs, growth))
+    for found, text in zip(scored.orderBy("doc_id").collect(), texts, strict=True):
+        assert found[1:] == pytest.approx(plain.result(text))
+
+
 def test_only_contexts_that_tell_something_are_kept_and_each_is_a_distribution(training):
     plain = PlainTree([text for _, text in training], GROWTH)
     assert ("the", "to", "sail") in plain.states and ("sail",) in plain.states
@@ -140,6 +158,12 @@ def test_held_out_text_beats_single_words_and_its_own_shuffle(spark, model):
     assert shuffled.score < shuffled.base_score
 
 
+def test_a_tree_of_no_depth_scores_by_single_words(spark, training, model):
+    docs = documents(spark, training)
+    flat = score_documents(docs, fit_suffix_tree(docs, replace(GROWTH, max_depth=0)))
+    assert bag(flat) == bag(score_documents(docs, model).withColumn("score", F.col("base_score")))
+
+
 def test_empty_tables(spark, model):
     assert score_documents(documents(spark, []), model).isEmpty()
     untrained = fit_suffix_tree(documents(spark, []))
