ledger_merge: stop recomputing the ledger's inputs and results

Symptom: Storing the log's ledger and merging messages into it scanned the log seven times and shuffled the stored ledger twice.
Evidence: On 0.10 GB, three log scans only drew samples, three writers each set off the same booking, and naming each loan's change took a second join of the whole ledger.
Fix: Numbering and booking share one thin sample, one writer fills the booking cache first, and the ranking that finds a row's newest version also finds its first change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 956 s, shuffle 3.23 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 15.15 -> 11.00 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 4063 -> 3350 s, shuffle 19.69 -> 15.07 GB, spill 0.00 -> 0.00 GB, read 93.10 -> 66.03 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1444 -> 1123 s, shuffle 3.35 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 19.62 -> 14.43 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -91,15 +91,18 @@ class RunningLedger:
             lambda: self.open_pairs.touched_by(transactions, batch_id),
             lambda: self.loans.highest("loan_id", before=batch_id) or 0,
         )
-        with cached(ledger.book(ledger.with_loan_ids(transactions, last_id + 1), carried)) as booked:
+        with cached(ledger.event_sample(transactions)) as sample:
+            entries = ledger.book(ledger.with_loan_ids(transactions, last_id + 1, sample), carried, sample)
+        with cached(entries) as booked:
             changed = (
                 ledger.ledger_rows(booked)
                 .where(F.col("is_new") | F.col("returned_at").isNotNull())
                 .withColumn("change_kind", F.when(F.col("is_new"), INSERTED).otherwise(ledger.CLOSED))
             )
+            # One write fills the cache first. Started side by side, each would book the events that are not in it yet.
+            self.anomalies.write(ledger.anomalies(booked), batch_id)
             run_together(
                 self._spark,
                 lambda: self.loans.upsert(changed, batch_id),
-                lambda: self.anomalies.write(ledger.anomalies(booked), batch_id),
                 lambda: self.open_pairs.update(booked, batch_id),
             )

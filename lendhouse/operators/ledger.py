@@ -22,6 +22,7 @@ from lendhouse.operators.ordering import (
     previous,
     running_min,
     running_sum,
+    thin_sample,
 )
 from lendhouse.operators.tables import conform, lookup, union_all
 from lendhouse.runtime import materialize
@@ -54,7 +55,12 @@ def loans(transactions: DataFrame) -> DataFrame:
     return bookable(transactions).where(F.col("action_type") == LOAN)
 
 
-def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+def event_sample(transactions: DataFrame) -> DataFrame:
+    """The `sample` by which `with_loan_ids` and `book` spread these transactions over tasks."""
+    return thin_sample(bookable(transactions).select("seq", "action_type", *PAIR))
+
+
+def book(transactions: DataFrame, carried: DataFrame | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Decide the outcome of every loan and return, with one shuffle by customer and copy.
 
     `carried` has the `pair_states` that earlier events left with open loans. Each goes ahead of the new events as
@@ -69,6 +75,8 @@ def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame
     if carried is not None:
         earlier = carried.withColumnRenamed("open_count", "opens").withColumn("is_new", F.lit(False))
         entries, order = union_all(entries, earlier), ["is_new", "seq"]
+        # A carried entry is one per pair and makes none hot, so the sample can do without them.
+        sample = None if sample is None else sample.withColumns(marks)
 
     opens, loans_so_far, open_count = F.col("opens"), F.col("loans_so_far"), F.col("open_count")
     just_opened = F.coalesce(F.col("previous_opens"), F.lit(0))
@@ -83,7 +91,7 @@ def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame
         "is_last": F.col("next_opens").isNull(),
     }
     return (
-        OrderedGroups.of(entries, PAIR, order)
+        OrderedGroups.of(entries, PAIR, order, sample)
         .scan(
             loans_so_far=running_sum(opens),
             previous_opens=previous(opens),
@@ -98,10 +106,11 @@ def book(transactions: DataFrame, carried: DataFrame | None = None) -> DataFrame
     )
 
 
-def with_loan_ids(transactions: DataFrame, first_id: int) -> DataFrame:
+def with_loan_ids(transactions: DataFrame, first_id: int, sample: DataFrame | None = None) -> DataFrame:
     """The bookable events, the loans among them with a `loan_id` that counts on in order of arrival."""
     returns = bookable(transactions).where(F.col("action_type") == RETURN)
-    return union_all(number_rows(loans(transactions), ["seq"], "loan_id", first_id), returns)
+    sampled_loans = None if sample is None else sample.where(F.col("action_type") == LOAN)
+    return union_all(number_rows(loans(transactions), ["seq"], "loan_id", first_id, sampled_loans), returns)
 
 
 def ledger_rows(booked: DataFrame) -> DataFrame:

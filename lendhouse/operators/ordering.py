@@ -109,11 +109,17 @@ class OrderedGroups:
     is_cut: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Sample `rows` for hot groups and slice those. Without keys, the whole table is one group."""
-        is_cut = _hot_groups(rows, keys) if keys else F.lit(True)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None = None
+    ) -> "OrderedGroups":
+        """Sample `rows` for hot groups and slice those. Without keys, the whole table is one group.
+
+        Given a `thin_sample` of the key and order columns, this does not read `rows`.
+        """
+        sample = thin_sample(rows.select(*dict.fromkeys([*keys, *order]))) if sample is None else sample
+        is_cut = _hot_groups(sample, keys) if keys else F.lit(True)
         if is_cut is not None:
-            rows = _with_slices(rows, F.when(is_cut, _position(order)), _sample_cuts(rows.where(is_cut), order))
+            rows = _with_slices(rows, F.when(is_cut, _position(order)), _sample_cuts(sample.where(is_cut), order))
         return cls(rows, tuple(keys), tuple(order), is_cut)
 
     @property
@@ -149,12 +155,15 @@ class OrderedGroups:
         return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int, sample: DataFrame | None = None
+) -> DataFrame:
     """Put a column first that counts the rows from `start` in the given order, without gaps.
 
-    The order columns are read twice ahead of the result, so cache an input that is costly to compute.
+    The order columns are read twice ahead of the result, or once given a `thin_sample` of them, so cache an input that
+    is costly to compute.
     """
-    cuts = _sample_cuts(rows, order)
+    cuts = _sample_cuts(thin_sample(rows.select(*order)) if sample is None else sample, order)
     sliced = _with_slices(rows, _position(order), cuts)
     sizes = dict(sliced.groupBy(_SLICE).count().collect()) if cuts else {}
     offsets = accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=start - 1)
@@ -163,11 +172,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int) ->
     return sliced.select((offset + place).alias(name), "*").drop(_SLICE)
 
 
-def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
-    """A thin sample, and how many of its rows stand for the smallest slice."""
-    min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    per_slice = min(SAMPLES_PER_SLICE, min_slice_rows)
-    return rows.sample(per_slice / min_slice_rows, seed=1), per_slice
+def thin_sample(rows: DataFrame) -> DataFrame:
+    """Enough rows to find hot groups and cuts by, one in 200 by default. Cache it to serve several steps."""
+    return rows.sample(_samples_per_slice(rows.sparkSession) / _min_slice_rows(rows.sparkSession), seed=1)
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
+def _samples_per_slice(spark: SparkSession) -> int:
+    """How many rows of a sample stand for the smallest slice."""
+    return min(SAMPLES_PER_SLICE, _min_slice_rows(spark))
 
 
 def _max_slices(spark: SparkSession) -> int:
@@ -178,11 +194,10 @@ def _position(order: Sequence[str]) -> Column:
     return F.struct(*order) if len(order) > 1 else F.col(order[0])
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _hot_groups(sample: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the groups that hold more than one slice's share of the table, or None if there are none."""
-    max_slices = _max_slices(rows.sparkSession)
+    max_slices, per_slice = _max_slices(sample.sparkSession), _samples_per_slice(sample.sparkSession)
     group = f"xxhash64({', '.join(keys)})"
-    sample, per_slice = _sample(rows.select(*keys))
     # The rollup adds the sample's size under the null group. Only `max_slices` groups can exceed their share.
     counts = sample.selectExpr(f"{group} AS hashed").rollup("hashed").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(max_slices + 1).collect())
@@ -191,14 +206,15 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{group} IN ({_bigints(hot)})") if hot else None
 
 
-def _sample_cuts(rows: DataFrame, order: Sequence[str]) -> list:
-    """Positions that cut the rows into at most `_max_slices` slices of about equal size, as JSON values."""
-    sample, per_slice = _sample(rows.select(_position(order).alias(_POSITION)))
+def _sample_cuts(sample: DataFrame, order: Sequence[str]) -> list:
+    """Positions that cut the sampled rows into at most `_max_slices` slices of about equal size, as JSON values."""
+    max_slices, per_slice = _max_slices(sample.sparkSession), _samples_per_slice(sample.sparkSession)
+    positions = sample.select(_position(order).alias(_POSITION))
     # One random position from each of a fixed number of hash buckets bounds the sample without counting the rows.
     bucket = F.pmod(F.xxhash64(_POSITION), F.lit(SAMPLES_PER_SLICE * MAX_SLICES))
-    bounded = sample.groupBy(bucket).agg(F.min_by(_POSITION, F.hash(_POSITION)).alias(_POSITION))
+    bounded = positions.groupBy(bucket).agg(F.min_by(_POSITION, F.hash(_POSITION)).alias(_POSITION))
     in_order = bounded.agg(F.sort_array(F.collect_list(_POSITION)).alias("sample"))
-    stride = F.greatest(F.lit(per_slice), ceiling_quotient(F.size("sample"), _max_slices(rows.sparkSession)))
+    stride = F.greatest(F.lit(per_slice), ceiling_quotient(F.size("sample"), max_slices))
     cuts = F.filter("sample", lambda _, place: (place > 0) & (place % stride == 0))
     return json.loads(in_order.select(F.to_json(cuts)).first()[0])
 

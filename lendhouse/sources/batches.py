@@ -6,7 +6,7 @@ number their batches from 0. A rebuild, or any other initial load, goes ahead of
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -139,12 +139,13 @@ class KeyedTable:
             stored, changed = narrow(stored), narrow(changed)
         if not self._changes(epoch).has_batch(epoch.batch_id + 1):
             return stored
-        recency = F.row_number().over(Window.partitionBy(*self.table.key).orderBy(F.desc("version")))
-        newest = changed.withColumn("recency", recency).where((F.col("recency") == 1) & ~_is_deletion())
-        return self._match(stored, changed, "left_anti").union(newest.select(*self.table.schema.names))
+        return self._match(stored, changed, "left_anti").union(self._newest(changed).select(*self.table.schema.names))
 
     def read_with_changes(self, since: int = INITIAL_LOAD) -> DataFrame:
         """The current rows, with `change_kind` naming the first change after the given batch."""
+        epoch = self._epoch(None)
+        if since >= epoch.batch_id:
+            return self._read_epoch_with_changes(epoch, since)
         folders = [Epoch.after(self._folder, epoch).changes.literal for epoch in versioning.epoch_ids(self._folder)]
         reader = self._tables.spark.read.schema(versioning.change_schema(self.table))
         changed = reader.parquet(*folders, recursiveFileLookup=True).where(F.col("version") > since)
@@ -160,6 +161,22 @@ class KeyedTable:
         found = self._changes(epoch).highest(F.when(F.col("change_kind") == INSERTED, F.col(column)), before)
         return self._snapshot(epoch).highest(F.col(column), epoch.batch_id + 1) if found is None else found
 
+    def _read_epoch_with_changes(self, epoch: Epoch, since: int) -> DataFrame:
+        """While no change in question is folded away, the ranking that finds a row also finds its first change."""
+        stored, changed = self._snapshot(epoch).read_batches(epoch.batch_id), self._changes(epoch).read()
+        versions = self._newest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        kind = F.when(F.col("version") > since, F.coalesce("change_kind", F.lit(UNCHANGED)))
+        newest = self._newest(changed.withColumn("first_kind", F.last(kind, ignorenulls=True).over(versions)))
+        untouched = self._match(stored, changed, "left_anti").withColumn("change_kind", F.lit(UNCHANGED))
+        return untouched.union(newest.select(*self.table.schema.names, F.coalesce("first_kind", F.lit(UNCHANGED))))
+
+    def _newest(self, changed: DataFrame) -> DataFrame:
+        recency = F.row_number().over(self._newest_first())
+        return changed.withColumn("recency", recency).where((F.col("recency") == 1) & ~_is_deletion())
+
+    def _newest_first(self) -> WindowSpec:
+        return Window.partitionBy(*self.table.key).orderBy(F.desc("version"))
+
     def _match(self, stored: DataFrame, changed: DataFrame, how: str) -> DataFrame:
         return stored.alias("stored").join(changed.alias("changed"), F.expr(versioning.same_key_sql(self.table)), how)
 

@@ -39,7 +39,15 @@ def failing(rows):
 
 def rows_shuffled_and_written(spark, action):
     """How many rows all stages of an action shuffle and write, by Spark's own task metrics."""
+    return _task_totals(spark, action)[1:]
 
+
+def rows_read(spark, action):
+    """How many rows all stages of an action read from files. A block of cached rows counts as one."""
+    return _task_totals(spark, action)[0]
+
+
+def _task_totals(spark, action):
     def totals():
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
@@ -48,12 +56,12 @@ def rows_shuffled_and_written(spark, action):
         newest_first = stages.iterator()
         while newest_first.hasNext():
             stage = newest_first.next()
-            yield stage.stageId(), stage.shuffleWriteRecords(), stage.outputRecords()
+            yield stage.stageId(), stage.inputRecords(), stage.shuffleWriteRecords(), stage.outputRecords()
 
     last_stage = next(totals())[0]
     action()
-    _, shuffled, written = map(sum, zip(*takewhile(lambda stage: stage[0] > last_stage, totals())))
-    return shuffled, written
+    _, read, shuffled, written = map(sum, zip(*takewhile(lambda stage: stage[0] > last_stage, totals())))
+    return read, shuffled, written
 
 
 def duck(folder):

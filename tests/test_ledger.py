@@ -9,7 +9,17 @@ from lendhouse.operators import core, ledger, star
 from lendhouse.schemas import LOAN, PAIR
 from lendhouse.sources.batches import BatchOrderError
 from lendhouse.sources.warehouse import Warehouse
-from tests.support import bag, day, log_of, messages_of, rows_shuffled_and_written, settings, story, transaction_message
+from tests.support import (
+    bag,
+    day,
+    log_of,
+    messages_of,
+    rows_read,
+    rows_shuffled_and_written,
+    settings,
+    story,
+    transaction_message,
+)
 
 
 def every_history(longest):
@@ -91,6 +101,24 @@ def test_a_small_batch_costs_no_more_after_the_open_pairs_grow_tenfold(spark):
     assert shuffled_later <= shuffled < 50 and written_later == written == 3
 
 
+def test_numbering_and_booking_share_one_sample_of_the_log(spark, warehouse, tmp_path):
+    rows = [row for copy in range(15_000) for row in story("L1 R2", copy_id=copy, first_seq=2 * copy)]
+    log_of(spark, rows).write.parquet(str(tmp_path / "log"))
+    log, running = spark.read.parquet(str(tmp_path / "log")), RunningLedger(warehouse)
+    # The sample, the sizes of the slices, the loans and the returns.
+    assert rows_read(spark, lambda: running.apply(log, 0)) < 4.5 * len(rows)
+    assert bag(running.loans.read()) == booked_one_by_one(rows)[0]
+
+
+def test_a_hot_pair_is_carried_over_batches_with_incomplete_and_repeated_events(spark, warehouse, thin_slices):
+    rows = story("L1 R2 R3 L4 R5 " * 20 + "L6 " + "R7 L8 " * 20 + "L8 " + "R9 L9 " * 20)
+    incomplete = [(1_000, LOAN, None, False, 7, 41), *story("L1 R2", customer_id=None, first_seq=1_001), (1_003,)]
+    running = RunningLedger(warehouse)
+    for batch_id, batch in enumerate([rows[:101], [], rows[101:150], rows[150:]]):
+        running.apply(log_of(spark, batch + incomplete), batch_id)
+    assert (bag(running.loans.read()), bag(running.anomalies.read())) == booked_one_by_one(rows)
+
+
 def test_a_rebuild_quarantines_what_it_cannot_book(spark, warehouse):
     rows = [*story("L1", customer_id=None), (1, LOAN, None, False, 7, 41), (2, "Vormerkung", None, None, None, None)]
     assert rebuild_ledger(warehouse, log_of(spark, rows)).isEmpty()

@@ -18,7 +18,17 @@ from lendhouse.sources.journal import MergeJournal
 from lendhouse.sources.paths import StoragePath
 from lendhouse.sources.versioning import DELETED, INITIAL_LOAD
 from lendhouse.sources.warehouse import Warehouse
-from tests.support import bag, failing, frame, log_of, messages_of, registration_message, story
+from tests.support import (
+    bag,
+    failing,
+    frame,
+    log_of,
+    messages_of,
+    registration_message,
+    rows_shuffled_and_written,
+    settings,
+    story,
+)
 
 AGES = schemas.DIM_AGE
 
@@ -179,6 +189,34 @@ def test_a_keyed_table_shows_the_newest_version_of_each_key(spark, warehouse):
     assert table.read(before=1).count() == 3
 
 
+@pytest.mark.parametrize("batches_per_epoch", [2, 16])
+def test_first_changes_are_named_alike_with_and_without_folding(spark, warehouse, monkeypatch, batches_per_epoch):
+    monkeypatch.setattr(batches, "MIN_BATCHES_PER_EPOCH", batches_per_epoch)
+    table, schema = KeyedTable(warehouse, AGES), "age_id bigint, age int, change_kind string"
+    assert table.read_with_changes().isEmpty()
+    table.upsert(frame(spark, AGES, [(1, 10), (2, 20), (3, 30), (4, 40), (4, 40), (None, 0)]), INITIAL_LOAD)
+    table.upsert(frame(spark, schema, [(1, 11, None), (2, None, DELETED), (5, 50, "inserted")]), 0)
+    table.upsert(frame(spark, schema, [(1, 12, "updated"), (2, 21, "inserted"), (None, 1, "updated")]), 1)
+    table.upsert(frame(spark, schema, [(3, None, DELETED), (5, 51, "updated")]), 2)
+
+    current = [(1, 12), (2, 21), (4, 40), (4, 40), (5, 51), (None, 1)]
+    for since, kinds in {
+        INITIAL_LOAD: "unchanged deleted unchanged unchanged inserted updated",
+        0: "updated inserted unchanged unchanged updated updated",
+        1: "unchanged unchanged unchanged unchanged updated unchanged",
+    }.items():
+        assert bag(table.read_with_changes(since)) == bag([(*row, kind) for row, kind in zip(current, kinds.split())])
+
+
+def test_naming_the_changes_shuffles_the_snapshot_once(spark, warehouse):
+    table = KeyedTable(warehouse, AGES)
+    table.upsert(spark.range(5_000).selectExpr("id AS age_id", "1 AS age"), INITIAL_LOAD)
+    table.upsert(frame(spark, AGES, [(1, 2)]), 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled, _ = rows_shuffled_and_written(spark, lambda: table.read_with_changes().collect())
+    assert shuffled < 1.5 * 5_000
+
+
 def test_a_merge_that_broke_off_is_repeated_under_the_same_batch_id(spark, warehouse):
     journal, arrived, seen = MergeJournal(warehouse.folder("trial")), spark.range(4).toDF("seq"), []
 
