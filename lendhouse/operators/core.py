@@ -7,6 +7,7 @@ from lendhouse import schemas
 from lendhouse.operators import cleansing
 from lendhouse.operators.ordering import number_rows
 from lendhouse.operators.tables import conform, last_per_key, lookup
+from lendhouse.runtime import materialize
 from lendhouse.schemas import LOAN, RETURN
 
 # Where a record came from. Every file record is older than every stream record, and the words sort that way.
@@ -57,7 +58,7 @@ def loan_events(transactions: DataFrame, first_id: int = 0) -> DataFrame:
 def authors(inventory: DataFrame) -> DataFrame:
     """The distinct pairs of author and origin, numbered from 0 as they first appear in the stock file."""
     first_seen = inventory.groupBy("author", "origin").agg(F.min("row_no").alias("first_row"))
-    return number_rows(first_seen, ["first_row"], "author_id", 0).drop("first_row")
+    return number_rows(materialize(first_seen), ["first_row"], "author_id", 0).drop("first_row")
 
 
 def books(inventory: DataFrame, numbered_authors: DataFrame) -> DataFrame:

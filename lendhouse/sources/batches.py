@@ -153,6 +153,10 @@ class KeyedTable:
         change_kind = F.coalesce("change_kind", F.lit(UNCHANGED)).alias("change_kind")
         return self._match(self.read(), first, "left").select("stored.*", change_kind)
 
+    def changes_of(self, batch_id: int) -> DataFrame:
+        """The versions that one batch after the initial load stored, each with its `change_kind`."""
+        return self._changes(self._epoch(batch_id)).read_batches(batch_id)
+
     def highest(self, column: str, before: int) -> int | None:
         """The greatest of a column that rises with every insertion, such as an id."""
         if self.is_blank(before):

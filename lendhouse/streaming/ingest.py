@@ -82,6 +82,10 @@ def start_ingest(
         lambda: core.backfill_customers(warehouse, existing_customers),
     )
 
+    def register(registrations: DataFrame, batch_id: int) -> None:
+        core.append_customers(warehouse, registrations, batch_id)
+        core.append_fee_payments(warehouse, registrations, batch_id)
+
     def ingest(cycle: Cycle) -> None:
         batch_id = cycle.batch_id
         with (
@@ -89,12 +93,12 @@ def start_ingest(
             cached(cleansing.desk_events_of(batch)) as transactions,
             cached(cleansing.registrations_of(batch)) as registrations,
         ):
+            # One step fills a cache before others share it. Side by side, each would read and decode what is missing.
+            core.append_loan_events(warehouse, transactions, batch_id)
             run_together(
                 spark,
                 lambda: ledger.apply(transactions, batch_id),
-                lambda: core.append_loan_events(warehouse, transactions, batch_id),
-                lambda: core.append_customers(warehouse, registrations, batch_id),
-                lambda: core.append_fee_payments(warehouse, registrations, batch_id),
+                lambda: register(registrations, batch_id),
                 lambda: core.append_ratings(warehouse, cleansing.ratings_of(batch), batch_id),
                 lambda: core.quarantine(warehouse, batch, batch_id),
             )
@@ -114,7 +118,16 @@ def start_journaled_ingest(
 ) -> StreamingQuery:
     """`start_ingest` that also notes, for each cycle and topic, what was taken, what rejected and what still waits."""
     journal, rejects = BatchTable(warehouse, CYCLE_JOURNAL), BatchTable(warehouse, schemas.REJECTS)
-    open_pairs = RunningLedger(warehouse).open_pairs.table
+    ledger = RunningLedger(warehouse)
+
+    def open_counts(batch_id: int) -> DataFrame:
+        """Rows that add up to the open loans after a cycle: the last entry and the change since, or all open pairs."""
+        earlier = journal.read_batches(batch_id - 1).where(F.col("topic") == TRANSACTIONS.topic)
+        noted = earlier.select(F.col("open_loan_count").alias("open_count"))
+        if noted.isEmpty():
+            return ledger.open_pairs.table.read(batch_id + 1).select("open_count")
+        change = F.when(F.col("change_kind") == CLOSED, -1).when(F.col("returned_at").isNull(), 1)
+        return noted.union(ledger.loans.changes_of(batch_id).select(change))
 
     def note(ingested: Ingested) -> None:
         cycle = ingested.cycle
@@ -122,7 +135,7 @@ def start_journaled_ingest(
         stacked = union_all(
             cycle.rows.select("topic", "seq"),
             rejects.read_batches(cycle.batch_id).select("topic", "reason"),
-            open_pairs.read(cycle.batch_id + 1).select(F.lit(TRANSACTIONS.topic).alias("topic"), "open_count"),
+            open_counts(cycle.batch_id).withColumn("topic", F.lit(TRANSACTIONS.topic)),
         )
         entries = stacked.groupBy("topic").agg(
             F.lit(cycle.batch_id + 1).alias("cycle_no"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendhouse.operators.ordering import OrderedGroups, running_sum
+from lendhouse.operators.ordering import OrderedGroups, running_sum, thin_sample
 from lendhouse.runtime import cached, scratch_folder, temporary_folder
 from lendhouse.sources.journal import MergeJournal
 from lendhouse.sources.paths import StoragePath
@@ -103,7 +103,9 @@ def _cycles(batch: DataFrame, topic: list[str], limit: int, first_id: int) -> It
         batch.write.parquet(f"{folder}/whole")
         # A broker's seq is unique only within a topic.
         order = [column for column in ("seq", "topic") if column in batch.columns and column not in topic]
-        placed = OrderedGroups.of(reader.parquet(f"{folder}/whole"), topic, order).scan(place=running_sum(F.lit(1)))
+        whole = reader.parquet(f"{folder}/whole")
+        with cached(thin_sample(whole.select(*topic, *order))) as sample:
+            placed = OrderedGroups.of(whole, topic, order, sample).scan(place=running_sum(F.lit(1)))
         cut = placed.rows.withColumn("cycle", F.expr(f"(place - 1) div {limit}"))
         cut.write.partitionBy("cycle").parquet(f"{folder}/cut")
         for number in range(cycles):
