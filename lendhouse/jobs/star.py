@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendhouse import schemas
 from lendhouse.operators import cleansing, core, star
 from lendhouse.operators.star import Dimension
-from lendhouse.operators.tables import check_constraints, narrowed_to
+from lendhouse.operators.tables import check_constraints, narrowed_to, narrowed_to_any
 from lendhouse.runtime import cached, run_together
 from lendhouse.schemas import PAIR
 from lendhouse.sources.batches import BatchTable, KeyedTable
@@ -107,20 +107,29 @@ class RunningStar:
 
     def apply(self, loan_events: DataFrame, customers: DataFrame, batch_id: int) -> None:
         """Take in a batch of loan events and cleaned customer records."""
-        run_together(
-            self._spark,
+        *_, dates = self._dimensions
+        steps = (
             lambda: self._pairs.write(star.latest_per_pair(loan_events), batch_id),
-            lambda: _extend_dimension(self._dimensions[-1], star.DATES, loan_events, batch_id),
             lambda: self._add_customers(customers, batch_id),
         )
-        records, (ages, locations, dates) = self._customers.read(), [table.read() for table in self._dimensions]
         if batch_id == INITIAL_LOAD:
-            pairs = self._pairs.read_batches(batch_id)
-            self.facts.upsert(star.keyed_facts(pairs, records, ages, locations, dates), batch_id)
+            run_together(self._spark, *steps, lambda: _extend_dimension(dates, star.DATES, loan_events, batch_id))
+            self._write_facts(self._pairs.read_batches(batch_id), dates.read(), batch_id)
             return
+        run_together(self._spark, *steps)
         with cached(self._affected_pairs(batch_id)) as pairs:
-            their_dates = narrowed_to(dates, pairs.select("loaned_at"))
-            self.facts.upsert(star.keyed_facts(pairs, records, ages, locations, their_dates), batch_id)
+            # Until it knows their size, Spark takes the pairs for huge and scans the dates again for a Bloom filter.
+            pairs.count()
+            # One scan of the earlier dates tells which of the batch's times are new, and gives the facts their keys.
+            times = loan_events.select("loaned_at").union(pairs.select("loaned_at"))
+            with cached(narrowed_to(dates.read(before=batch_id).select("date_id", "loaned_at"), times)) as known:
+                _extend_dimension(dates, star.DATES, loan_events, batch_id, known)
+                self._write_facts(pairs, known.union(dates.read_batches(batch_id).select(*known.columns)), batch_id)
+
+    def _write_facts(self, pairs: DataFrame, dates: DataFrame, batch_id: int) -> None:
+        ages, locations, _ = self._dimensions
+        facts = star.keyed_facts(pairs, self._customers.read(), ages.read(), locations.read(), dates)
+        self.facts.upsert(facts, batch_id)
 
     def _add_customers(self, customers: DataFrame, batch_id: int) -> None:
         identity = {"record_batch": F.lit(batch_id), "record_no": F.monotonically_increasing_id()}
@@ -134,16 +143,25 @@ class RunningStar:
 
     def _affected_pairs(self, batch_id: int) -> DataFrame:
         """The latest loan and return of the pairs that have an event, or a new customer record, in this batch."""
-        touched, earlier = self._pairs.read_batches(batch_id), self._pairs.read(before=batch_id)
-        with_new_event = narrowed_to(earlier, touched.select(*PAIR)).join(touched, PAIR, "left_semi")
+        touched, affected = self._pairs.read_batches(batch_id), {"is_affected": F.lit(True)}
         new_records = self._customers.read_batches(batch_id).where(star.can_carry_facts()).select("customer_id")
-        with_new_record = narrowed_to(earlier, new_records).join(new_records, "customer_id", "left_semi")
-        return star.latest_per_pair(touched.unionByName(with_new_event).unionByName(with_new_record))
+        earlier = narrowed_to_any(self._pairs.read(before=batch_id), touched.select(*PAIR), new_records)
+        earlier = earlier.join(new_records.withColumns(affected), "customer_id", "left")
+        # Grouping brings a pair's earlier rows to its new ones, and shows which pairs passed the narrowing by chance.
+        rows = touched.withColumns(affected).unionByName(earlier)
+        latest = star.latest_per_pair(rows, F.bool_or("is_affected").alias("is_affected"))
+        return latest.where("is_affected").drop("is_affected")
 
 
-def _extend_dimension(stored: BatchTable, dimension: Dimension, rows: DataFrame, batch_id: int) -> None:
-    """Add the members that `rows` bring, numbered after the highest key so far. A rebuild also checks the rules."""
-    known = narrowed_to(stored.read(before=batch_id), rows.select(dimension.attribute))
+def _extend_dimension(
+    stored: BatchTable, dimension: Dimension, rows: DataFrame, batch_id: int, known: DataFrame | None = None
+) -> None:
+    """Add the members that `rows` bring, numbered after the highest key so far. A rebuild also checks the rules.
+
+    A caller that has read the earlier members, at least those that `rows` mention, passes them as `known`.
+    """
+    if known is None:
+        known = narrowed_to(stored.read(before=batch_id), rows.select(dimension.attribute))
     known = known.select(F.col(dimension.attribute).alias("known"))
     last_key = stored.highest(F.col(dimension.key), before=batch_id) or 0
     unknown = dimension.members(rows).join(known, F.col(dimension.attribute).eqNullSafe(F.col("known")), "left_anti")

@@ -100,12 +100,12 @@ def with_age(customers: DataFrame, as_of: date) -> DataFrame:
     return with_computed_once(customers, age=age_years(F.col("birth_date"), as_of))
 
 
-def latest_per_pair(loan_events: DataFrame) -> DataFrame:
-    """Each customer and copy's latest loan and, independently of it, their latest return."""
+def latest_per_pair(loan_events: DataFrame, *further: Column) -> DataFrame:
+    """Each customer and copy's latest loan and, independently, their latest return, and any further aggregates."""
     return (
         loan_events.where(F.col("customer_id").isNotNull() & F.col("copy_id").isNotNull())
         .groupBy(*PAIR)
-        .agg(F.max("loaned_at").alias("loaned_at"), F.max("returned_at").alias("returned_at"))
+        .agg(F.max("loaned_at").alias("loaned_at"), F.max("returned_at").alias("returned_at"), *further)
     )
 
 

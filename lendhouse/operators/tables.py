@@ -97,12 +97,28 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     This goes ahead of an exact join, which then moves little more than its matches. Each key sets two bits in a table
     that is small enough to broadcast however many keys there are. The fuller it is, the more other rows pass.
     """
-    hashed = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
+    marked, same_word, has_bits = _marks_of(keys, rows.schema)
+    return rows.join(marked, same_word & has_bits, "left_semi")
+
+
+def narrowed_to_any(rows: DataFrame, *key_tables: DataFrame) -> DataFrame:
+    """The rows that `narrowed_to` keeps for at least one of the key tables, found in a single scan."""
+    probed = rows.withColumn("_passes", F.lit(False))
+    for keys in key_tables:
+        marked, same_word, has_bits = _marks_of(keys, rows.schema)
+        passes = F.col("_passes") | has_bits
+        probed = probed.join(marked, same_word, "left").select(*rows.columns, passes.alias("_passes"))
+    return probed.where("_passes").drop("_passes")
+
+
+def _marks_of(keys: DataFrame, schema: StructType) -> tuple[DataFrame, Column, Column]:
+    """The table of the keys' bits, and for a row of `schema` how to find its word there and test its bits."""
+    hashed = F.xxhash64(*[F.col(name).cast(schema[name].dataType) for name in keys.columns])
     first, second = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (52, 58))
     one, word = F.lit(1).cast("long"), F.pmod(hashed, F.lit(MAX_BROADCAST_KEYS))
     bits = F.call_function("shiftleft", one, first).bitwiseOR(F.call_function("shiftleft", one, second))
     marked = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    return rows.join(marked, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+    return marked, word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits
 
 
 def with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:

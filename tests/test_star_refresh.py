@@ -3,9 +3,9 @@
 from datetime import date
 
 from lendhouse.jobs.star import RunningStar
-from lendhouse.operators.tables import narrowed_to
+from lendhouse.operators.tables import narrowed_to, narrowed_to_any
 from lendhouse.sources.versioning import INITIAL_LOAD
-from tests.support import bag, frame, rows_shuffled_and_written, settings
+from tests.support import bag, day, frame, rows_read, rows_shuffled_and_written, settings
 
 
 def loans_numbered(spark, start, stop):
@@ -31,3 +31,41 @@ def test_narrowing_keeps_every_match_with_nulls_repeats_and_a_narrower_key_type(
     rows = frame(spark, "key bigint", [(None,), (7,), *[(number,) for number in range(1_000)]])
     keys = frame(spark, "key int", [(None,), (7,), (7,), (-1,)])
     assert bag(narrowed_to(rows, keys)) == bag([(None,), (7,), (7,)])
+
+
+def test_a_batch_scans_the_earlier_pairs_and_dates_once_each(spark, warehouse):
+    customers = spark.range(10).selectExpr("id AS customer_id", "DATE '1990-1-1' AS birth_date", "'01067' AS postcode")
+    star = RunningStar(warehouse, date(2024, 10, 1))
+    star.apply(loans_numbered(spark, 0, 20_000), customers, INITIAL_LOAD)
+    star.apply(loans_numbered(spark, 20_000, 20_010), customers.limit(0), 0)
+    read = rows_read(spark, lambda: star.apply(loans_numbered(spark, 19_990, 20_020), customers.limit(1), 1))
+    assert read < 2.5 * 20_000
+
+
+def test_a_batch_with_nulls_and_repeats_writes_just_the_facts_it_affects(spark, warehouse):
+    def apply(events, customer_ids, batch_id):
+        schema = "customer_id bigint, copy_id bigint, loaned_at timestamp_ntz, returned_at timestamp_ntz"
+        records = [(customer_id, date(1990, 1, 1), "01067") for customer_id in customer_ids]
+        customers = frame(spark, "customer_id bigint, birth_date date, postcode string", records)
+        star.apply(frame(spark, schema, events), customers, batch_id)
+
+    star = RunningStar(warehouse, date(2024, 10, 1))
+    history = [(1, 10, day(1), None), (1, 11, day(2), None), (2, 10, day(3), day(5)), (None, 10, day(4), None)]
+    apply(history, [1], INITIAL_LOAD)
+    returned_twice, without_copy = [(1, 10, None, day(8))] * 2, (1, None, day(6), None)
+    apply([*returned_twice, without_copy, (1, 12, day(4), None), (1, 13, None, None)], [2, 2, None], 0)
+    apply([], [], 1)
+
+    changed = [(1, 10, 1, 7), (1, 12, 4, None), (2, 10, 3, 2), (2, 10, 3, 2)]
+    columns = ("customer_id", "copy_id", "date_id", "duration_days")
+    assert bag(warehouse.read("fact_loan__changes").select(*columns)) == bag(changed)
+    assert bag(star.read().select(*columns)) == bag([*changed, (1, 11, 2, None)])
+    dates = warehouse.read("dim_date").select("date_id", "loaned_at")
+    assert bag(dates) == bag(list(enumerate(map(day, [1, 2, 3, 4, 6]), 1)))
+
+
+def test_narrowing_by_several_key_tables_keeps_each_match_once(spark):
+    rows = frame(spark, "a bigint, b bigint", [(None, 1), (7, 8), *[(number, number) for number in range(1_000)]])
+    pairs, singles = frame(spark, "a int, b int", [(None, 1), (7, 7), (5, 5)]), frame(spark, "a int", [(7,), (7,)])
+    assert bag(narrowed_to_any(rows, pairs, singles)) == bag([(None, 1), (5, 5), (7, 7), (7, 8)])
+    assert narrowed_to_any(rows, pairs.limit(0), singles.limit(0)).isEmpty()
